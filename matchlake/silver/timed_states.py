@@ -1,0 +1,49 @@
+"""Participant frames with their frame's time, straight from raw timelines."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matchlake.functions.arrays import first_per_field
+from matchlake.operators.flatten import Part, document_schema
+from matchlake.operators.merge import first_per_key
+from matchlake.silver.fields import typed
+from matchlake.silver.table import PRECEDENCE, parse_documents
+from matchlake.silver.timelines import FRAMES, PARTICIPANT_FRAMES
+
+
+def parse_timed_states(raw: DataFrame, stats: Sequence[str]) -> DataFrame:
+    """The join of the participant frames and the frames, without flattening either first.
+
+    Whole frames are shuffled, a tenth as many rows as there are states. Copies of a frame that
+    list the same players cannot add a key, so the first shuffle keeps only the earliest. That
+    leaves a few versions per frame however often a match was fetched, and it is then safe to
+    partition by match, which the steps that follow reuse.
+    """
+    state_path = PARTICIPANT_FRAMES.row_path
+    members_path = state_path.removesuffix(".*")
+    fields = [f for f in PARTICIPANT_FRAMES.only(*stats).fields if f.name not in FRAMES.keys]
+    nested = FRAMES.only("timestamp", typed(members_path, document_schema(fields, members_path)))
+    state = ", ".join(
+        f.select("m.key" if f.part is Part.MEMBER_NAME else f.path.replace(state_path, "m.value"))
+        for f in fields
+    )
+    copies = nested.occurrences(parse_documents(raw, [nested])).selectExpr(
+        *FRAMES.columns, *PRECEDENCE, "participant_frames", "map_keys(participant_frames) AS listed"
+    )
+    version = f"""struct(
+        {", ".join(PRECEDENCE)},
+        timestamp,
+        transform(map_entries(participant_frames), m -> struct({state})) AS states)"""
+    return (
+        first_per_key(copies, [*FRAMES.keys, "listed"], PRECEDENCE)
+        .repartition("match_id")
+        .groupBy(*FRAMES.keys)
+        .agg(F.expr(f"sort_array(collect_list({version})) AS versions"))
+        .selectExpr(*FRAMES.keys, "versions[0].timestamp AS timestamp", "versions.states")
+        .select(*FRAMES.columns, F.inline(first_per_field(F.flatten("states"), "participant_id")))
+        .where("participant_id IS NOT NULL")
+    )
