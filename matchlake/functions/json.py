@@ -66,12 +66,18 @@ def _level_by_level(text: str, schema: DataType) -> str:
         )
         fields = ", ".join(f"{value} AS {name}" for name, value in zip(schema.names, values))
         parsed = f"from_json({text}, 'struct<{','.join(shallow)}>')"
-        return _let("item", parsed, f"IF(item IS NULL, NULL, struct({fields}))")
-    if isinstance(schema, ArrayType | MapType | StructType):
+        return _if_object(text, _let("item", parsed, f"struct({fields})"))
+    if isinstance(schema, StructType):
+        return _if_object(text, f"from_json({text}, '{schema.simpleString()}')")
+    if isinstance(schema, ArrayType | MapType):
         return f"from_json({text}, '{schema.simpleString()}')"
     return f"try_cast({text} AS {schema.simpleString()})"
 
 
+def _if_object(text: str, parsed: str) -> str:
+    return rf"IF({text} RLIKE r'\A\s*\{{', {parsed}, NULL)"
+
+
 def _accepts_anything(schema: DataType) -> bool:
     return schema.typeName() in ("string", "variant")
 

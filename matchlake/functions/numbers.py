@@ -15,6 +15,11 @@ def share_true(flag: str) -> Column:
     return F.avg(F.col(flag).cast("double"))
 
 
+def quantile_sketch(column: str, shares: list[float]) -> Column:
+    """Aggregate: values that occur in `column`, each within 0.1 percent of the wanted rank."""
+    return F.percentile_approx(column, shares, accuracy=1000)
+
+
 def round_down(value: Column, step: int) -> Column:
     """The greatest multiple of `step` that is not above `value`, for negative values too."""
     return value - F.pmod(value, F.lit(step))

@@ -12,6 +12,7 @@ from matchlake.functions.text import UNKNOWN, is_blank
 from matchlake.gold.labels import match_labels
 from matchlake.gold.snapshots import INTERVAL_MINUTES, frame_snapshots, stats_of
 from matchlake.gold.tables import AGGREGATES, END_STATS, FRAME_STATS, MATCHUP, both_sides
+from matchlake.operators.flatten import Field
 from matchlake.operators.joins import pair_sides
 from matchlake.silver.matches import MATCHES, TEAM_A, TEAM_B
 from matchlake.silver.participants import PARTICIPANTS
@@ -25,7 +26,7 @@ _CHAMPION_COLUMNS = {
 }
 
 
-def lane_players(*columns: str) -> SilverTable:
+def lane_players(*columns: str | Field) -> SilverTable:
     """The participant columns that pairing needs, and `columns`."""
     return PARTICIPANTS.only("team_id", "team_position", *columns)
 

@@ -95,6 +95,17 @@ def fields_from_text(rows: DataFrame, column: str, path: str, fields: Sequence[F
     return rows.selectExpr("*", *_selections(fields, level, _parsed(column, fields, level), []))
 
 
+def values_at(document: str, path: str) -> str:
+    """SQL for an array of all the values at `path` in a parsed `document`, without exploding."""
+    values = f"array({document})"
+    levels = _levels(steps_of(path))
+    for level, deeper in zip(levels, levels[1:]):
+        collection = _member("item", deeper[len(level) : -1])
+        elements = f"map_values({collection})" if deeper[-1] == _MEMBERS else collection
+        values = f"flatten(array_compact(transform({values}, item -> {elements})))"
+    return values
+
+
 def _levels(row_steps: Steps) -> list[Steps]:
     """The document itself, then each collection element on the way to a row."""
     ends = [end for end, step in enumerate(row_steps, 1) if step in (_ELEMENTS, _MEMBERS)]

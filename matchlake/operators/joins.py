@@ -11,6 +11,14 @@ from matchlake.operators.schemas import union_all
 
 SALTS = 8
 
+# Keys are under 100 bytes, so this many make a broadcast of at most about 25 MB.
+BROADCAST_KEYS = 250_000
+
+
+def broadcast_if_small(keys: DataFrame, count: int) -> DataFrame:
+    """Mark a frame of keys for broadcast if its known row `count` allows; else it is shuffled."""
+    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+
 
 def pair_sides(rows: DataFrame, group: str, on: str, is_a: Column, is_b: Column) -> DataFrame:
     """Within each `group`, match rows of side a and side b that agree `on` a column.

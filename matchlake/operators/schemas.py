@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -34,8 +35,9 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFrame:
     """A few constant rows, built inside the JVM so that no Python worker has to start."""
-    structs = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+    text = F.lit(json.dumps(rows))
+    parsed = F.from_json(text, F.schema_of_json(text))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

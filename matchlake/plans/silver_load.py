@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from matchlake.bronze.chunks import plan_chunks
 from matchlake.bronze.tables import BronzeTable
 from matchlake.errors import Stopped
+from matchlake.operators.joins import BROADCAST_KEYS
 from matchlake.operators.merge import absent_rows
 from matchlake.plans.control import Outcome, StopSignal
 from matchlake.session import persisted, run_together
@@ -22,9 +23,6 @@ from matchlake.sources.lake import Lake, Layer
 from matchlake.sources.run_log import RunLog
 from matchlake.sources.table import Table
 
-# Up to this many documents, a batch's keys (under 100 bytes each) are broadcast.
-SMALL_BATCH = 250_000
-
 
 def load_silver(
     lake: Lake,
@@ -75,7 +73,7 @@ def merge_batch(
     if len(tables) == 1 and not silver.has(tables[0]):
         return {tables[0].name: merge(tables[0])}
     with persisted(documents):
-        is_small = documents.count() <= SMALL_BATCH
+        is_small = documents.count() <= BROADCAST_KEYS
         return run_together(raw.sparkSession, {t.name: partial(merge, t, is_small) for t in tables})
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType
 
 from matchlake.bronze.tables import MATCH_DETAILS_RAW
+from matchlake.functions.text import snake_name
 from matchlake.silver.fields import MATCH_ID, text, typed
 from matchlake.silver.table import SilverTable
 
@@ -64,7 +65,9 @@ SCALAR_TYPES = (
     | dict.fromkeys(_FRACTIONS, DoubleType())
 )
 
-# When the table is stored, `challenges_json` is spread into one column per key.
+# Objects kept as JSON text. When the table is stored, challenges get one column per key.
+NESTED_FIELDS = ("challenges", "perks", "missions", "PlayerBehavior")
+
 PARTICIPANTS = SilverTable(
     name="match_participants",
     source=MATCH_DETAILS_RAW,
@@ -73,9 +76,6 @@ PARTICIPANTS = SilverTable(
     fields=(
         MATCH_ID,
         *(typed(f"{PARTICIPANT}.{name}", data_type) for name, data_type in SCALAR_TYPES.items()),
-        text(f"{PARTICIPANT}.challenges", "challenges_json"),
-        text(f"{PARTICIPANT}.perks", "perks_json"),
-        text(f"{PARTICIPANT}.missions", "missions_json"),
-        text(f"{PARTICIPANT}.PlayerBehavior", "player_behavior_json"),
+        *(text(f"{PARTICIPANT}.{name}", f"{snake_name(name)}_json") for name in NESTED_FIELDS),
     ),
 )

@@ -43,7 +43,11 @@ def parse_timed_states(raw: DataFrame, stats: Sequence[str]) -> DataFrame:
         .repartition("match_id")
         .groupBy(*FRAMES.keys)
         .agg(F.expr(f"sort_array(collect_list({version})) AS versions"))
-        .selectExpr(*FRAMES.keys, "versions[0].timestamp AS timestamp", "versions.states")
-        .select(*FRAMES.columns, F.inline(first_per_field(F.flatten("states"), "participant_id")))
+        .selectExpr(
+            *FRAMES.keys,
+            "versions[0].timestamp AS timestamp",
+            "flatten(array_compact(versions.states)) AS states",
+        )
+        .select(*FRAMES.columns, F.inline(first_per_field(F.col("states"), "participant_id")))
         .where("participant_id IS NOT NULL")
     )

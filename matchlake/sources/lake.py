@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from typing import Protocol
 
@@ -61,6 +62,10 @@ class Layer:
     def has(self, declared: Declared) -> bool:
         return self.table(declared).exists()
 
+    def require(self, tables: Iterable[Declared]) -> None:
+        if absent := [table.name for table in tables if not self.has(table)]:
+            raise MissingInput(f"{self.location} lacks {', '.join(absent)}")
+
     def read(self, declared: Declared) -> DataFrame:
         return self.table(declared).read()
 
@@ -107,5 +112,10 @@ class Lake:
     def logs(self) -> Location:
         return self.root / "_logs"
 
+    @property
+    def streams(self) -> Location:
+        """Progress and state of the streaming jobs."""
+        return self.root / "streams"
+
     def new_run(self) -> RunLog:
         return RunLog(self.logs)

@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.errors import MissingInput
 
@@ -38,6 +39,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
     def children(self) -> list[str]:
         """Sorted names of the entries in this folder; none if it is absent."""
         if not self.exists():
@@ -45,6 +49,14 @@ class Location:
         entries = self._file_system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def numbered(self, prefix: str) -> list[Location]:
+        """The entries named `<prefix><number>`, oldest first."""
+        return [self / name for name in self.children() if name.startswith(prefix)]
+
+    def next_numbered(self, prefix: str) -> Location:
+        taken = [int(entry.uri.rpartition(prefix)[2]) for entry in self.numbered(prefix)]
+        return self / f"{prefix}{max(taken, default=0) + 1:08d}"
+
     def read_text(self) -> str:
         """Content of a small control file."""
         stream = self._file_system.open(self._path)
@@ -74,16 +86,26 @@ class Location:
 def scratch_location(spark: SparkSession) -> Location:
     """A new, empty folder that every executor can reach, removed when the application ends."""
     folder = Location(spark, _shared_root(spark)) / f"matchlake-{uuid.uuid4().hex}"
-    folder._file_system.mkdirs(folder._path)
+    folder.make_folder()
     folder._file_system.deleteOnExit(folder._path)
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Cut lineage by writing to the shared folder; the result outlives any executor."""
-    target = scratch_location(rows.sparkSession) / "rows"
-    rows.write.parquet(target.uri)
-    return rows.sparkSession.read.schema(rows.schema).parquet(target.uri)
+def write_parquet(rows: DataFrame, folder: Location) -> int:
+    """Write `rows` into a new folder and return their number, counted on the way."""
+    written = Observation()
+    rows.observe(written, F.expr("count(*) AS rows")).write.parquet(folder.uri)
+    return written.get["rows"]
+
+
+def materialize(rows: DataFrame, folder: Location | None = None) -> tuple[DataFrame, int]:
+    """Cut lineage by writing to the shared folder, which outlives any executor.
+
+    Returns the stored rows and their number.
+    """
+    folder = folder or scratch_location(rows.sparkSession) / "rows"
+    count = write_parquet(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri), count
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -12,14 +12,13 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from matchlake.errors import MissingInput
 from matchlake.operators.merge import absent_rows
 from matchlake.operators.schemas import empty_frame, union_widened, void_to_string
-from matchlake.sources.location import Location
+from matchlake.sources.location import Location, write_parquet
 
 _LOAD_PREFIX = "load="
 _MARKER = "_LOAD.json"
@@ -111,8 +110,7 @@ class Table:
         return self.replace(self.read().hint("rebalance"))
 
     def _load_folders(self) -> list[Location]:
-        names = self.location.children()
-        return [self.location / name for name in names if name.startswith(_LOAD_PREFIX)]
+        return self.location.numbered(_LOAD_PREFIX)
 
     def _parts(self) -> list[DataFrame]:
         """One scan for each schema that the table has been written with."""
@@ -131,11 +129,8 @@ class Table:
         ]
 
     def _write(self, rows: DataFrame) -> tuple[Location, int]:
-        taken = [int(folder.uri.rpartition("=")[2]) for folder in self._load_folders()]
-        folder = self.location / f"{_LOAD_PREFIX}{max(taken, default=0) + 1:08d}"
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(folder.uri)
-        return folder, written.get["rows"]
+        folder = self.location.next_numbered(_LOAD_PREFIX)
+        return folder, write_parquet(rows, folder)
 
     @staticmethod
     def _publish(load: Load) -> None:

@@ -1,0 +1,33 @@
+"""Every report whose result can be stated in SQL, compared with that statement."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from matchlake.reference_sql import reference_queries
+from matchlake.reports import REPORTS
+from tests.compare import assert_same_table, run_sql
+
+STATEMENTS = {name: sql for name, sql in reference_queries().items() if name in REPORTS}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, sample, awkward):
+    """Both results of each selected case. They are small, so several are computed at a time."""
+    folders = {"sample": sample, "awkward": awkward}
+
+    def both(name: str, data: str):
+        return REPORTS[name](spark, folders[data]).toArrow(), run_sql(folders[data], STATEMENTS[name])
+
+    selected = [i.callspec.params for i in request.session.items if "results" in i.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(both, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_report_agrees_with_sql(results, name, data):
+    actual, expected = results[name, data].result()
+    assert expected.num_rows > 0
+    assert_same_table(actual, expected)
