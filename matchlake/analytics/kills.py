@@ -10,12 +10,12 @@ from matchlake.operators.joins import as_of_join
 from matchlake.silver.matches import MATCHES
 from matchlake.silver.participants import PARTICIPANTS
 from matchlake.silver.readers import open_silver
+from matchlake.silver.timed_states import TimedStates
 from matchlake.silver.timelines import (
     ASSIST_IDS,
     EVENTS,
     FRAMES,
     KILLER_ID,
-    PARTICIPANT_FRAMES,
     POSITION_X,
     POSITION_Y,
     VICTIM_ID,
@@ -117,12 +117,12 @@ def score_disagreements(participants: DataFrame, frames: DataFrame, events: Data
 
 def kill_gold_context(spark: SparkSession, folder: str) -> DataFrame:
     """The killer's and the victim's last known gold and level before every kill."""
-    events, frames, states = open_silver(spark, folder).read_all(
-        EVENTS.only("type", "timestamp", KILLER_ID, VICTIM_ID),
-        FRAMES,
-        PARTICIPANT_FRAMES.only("total_gold", "level"),
+    return kill_context(
+        *open_silver(spark, folder).read_all(
+            EVENTS.only("type", "timestamp", KILLER_ID, VICTIM_ID),
+            TimedStates(["total_gold", "level"]),
+        )
     )
-    return kill_context(events, states.join(frames, list(FRAMES.keys)))
 
 
 def team_fights(spark: SparkSession, folder: str) -> DataFrame:

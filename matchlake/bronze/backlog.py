@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
 from matchlake.bronze.tables import (
+    BRONZE_TABLES,
     LEAGUE_ENTRIES_RAW,
     MATCH_IDS_RAW,
     PER_MATCH_TABLES,
@@ -23,21 +24,31 @@ from matchlake.operators.schemas import union_all
 from matchlake.sources.lake import Layer
 
 
+def stacked_rows(bronze: Layer, tables: Sequence[BronzeTable]) -> DataFrame:
+    """The rows of several tables, with their `table_name` and their key as `record_key`."""
+    return union_all(
+        bronze.read(table)
+        .withColumnRenamed(table.key, "record_key")
+        .withColumn("table_name", F.lit(table.name))
+        for table in tables
+    )
+
+
 def match_listings(match_lists: DataFrame) -> DataFrame:
-    """(puuid, match_id) for every string in every stored list, repeats included."""
-    parsed = parse_document("raw_json", ArrayType(VariantType()))
+    """A `match_id` for every string in every stored list, with its list's envelope."""
+    elements = F.flatten(parse_document("raw_json", ArrayType(VariantType())))
     return (
-        match_lists.select("puuid", F.explode(F.flatten(parsed)).alias("element"))
-        .where(F.schema_of_variant("element") == "STRING")
-        .select("puuid", F.col("element").cast("string").alias("match_id"))
+        match_lists.select("puuid", "ingested_at", "region", F.explode(elements).alias("match_id"))
+        .where("schema_of_variant(match_id) = 'STRING'")
+        .withColumn("match_id", F.col("match_id").cast("string"))
     )
 
 
-def wanted_keys(bronze: Layer, table: BronzeTable) -> DataFrame:
-    """The keys, with repeats, that a per-player or per-match table should hold."""
+def wanted_rows(bronze: Layer, table: BronzeTable) -> DataFrame:
+    """Every mention of a key that a per-player or per-match table should hold."""
     if table in PER_MATCH_TABLES:
-        return match_listings(bronze.read(MATCH_IDS_RAW)).select(table.key)
-    return bronze.read(LEAGUE_ENTRIES_RAW).select(table.key)
+        return match_listings(bronze.read(MATCH_IDS_RAW))
+    return bronze.read(LEAGUE_ENTRIES_RAW)
 
 
 def key_states(bronze: Layer, tables: Sequence[BronzeTable]) -> DataFrame:
@@ -46,8 +57,8 @@ def key_states(bronze: Layer, tables: Sequence[BronzeTable]) -> DataFrame:
     A key is stored whatever its document says: an error body is not fetched again.
     """
     key = tables[0].key
-    sightings = [wanted_keys(bronze, tables[0]).withColumn("wanted", F.lit(True))]
-    sightings += [bronze.read(table).select(key, F.lit(True).alias(table.name)) for table in tables]
+    sightings = [wanted_rows(bronze, tables[0]).selectExpr(key, "true AS wanted")]
+    sightings += [bronze.read(table).selectExpr(key, f"true AS {table.name}") for table in tables]
     names = [table.name for table in tables]
     return (
         union_all(sightings)
@@ -64,6 +75,12 @@ def all_key_states(bronze: Layer) -> DataFrame:
     return union_all(key_states(bronze, tables) for tables in (PER_PLAYER_TABLES, PER_MATCH_TABLES))
 
 
+def bronze_stored_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys that each bronze table holds and a collector may skip. Reads only key columns."""
+    rows = stacked_rows(Layer.open(spark, folder), BRONZE_TABLES)
+    return rows.select("table_name", "record_key").distinct()
+
+
 def bronze_fetch_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that a restarted collector still has to fetch, per bronze table."""
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from matchlake.bronze.backlog import key_states
+from matchlake.bronze.backlog import key_states, stacked_rows
 from matchlake.bronze.tables import (
     LEAGUE_ENTRIES_RAW,
     PER_MATCH_TABLES,
@@ -19,22 +19,26 @@ from matchlake.bronze.tables import (
 )
 from matchlake.functions.http import is_final_answer
 from matchlake.functions.json import is_valid_json, parse_document
+from matchlake.operators.joins import salted_lookup
 from matchlake.operators.merge import first_per_key
-from matchlake.operators.schemas import union_all
 from matchlake.session import persisted, run_together
 from matchlake.sources.feeds import API_RESPONSES
 from matchlake.sources.lake import Lake, Layer
 from matchlake.sources.run_log import RunLog
 
 
+def ladder_pages(responses: DataFrame) -> DataFrame:
+    """The final answers to requests for a ladder page, each once."""
+    is_page = F.col("path").startswith(f"{LEAGUE_ENTRIES_RAW.endpoint}/")
+    return responses.where(is_page & _is_final()).dropDuplicates(["response_id"])
+
+
 def ladder_entries(responses: DataFrame) -> DataFrame:
-    """Split the accepted ladder pages into one record per listed player."""
-    pages = responses.where(
-        F.col("path").startswith(f"{LEAGUE_ENTRIES_RAW.endpoint}/") & _is_final()
-    ).dropDuplicates(["response_id"])
+    """Split the pages that are JSON arrays into one record per listed player."""
     elements = F.flatten(parse_document("body", ArrayType(StringType())))
     return (
-        pages.select(
+        ladder_pages(responses)
+        .select(
             F.explode(elements).alias("raw_json"),
             F.col("path").alias("endpoint"),
             "status_code",
@@ -63,10 +67,8 @@ def land_ladder(bronze: Layer, responses: DataFrame, log: RunLog) -> int:
     """Append every sighting of a player who was not on the stored ladder before this call."""
     table = LEAGUE_ENTRIES_RAW
     stored = bronze.read(table).select("puuid", F.lit(True).alias("is_stored")).distinct()
-    with (
-        log.stage(table.name, endpoint=table.endpoint) as figures,
-        persisted(ladder_entries(responses).join(stored, "puuid", "left")) as entries,
-    ):
+    entries = salted_lookup(ladder_entries(responses), stored, ["puuid"], spread_by="raw_json")
+    with log.stage(table.name, endpoint=table.endpoint) as figures, persisted(entries):
         new_entries = entries.where(F.col("is_stored").isNull())
         appended = bronze.table(table).append(table.envelope(new_entries))
         log.info(table.name, "batch_written", endpoint=table.endpoint, batch=appended)
@@ -103,16 +105,6 @@ def land_wanted(
         return run_together(bronze.spark, {table.name: partial(land, table) for table in tables})
 
 
-def stacked_rows(bronze: Layer, tables: Sequence[BronzeTable]) -> DataFrame:
-    """The rows of several tables, with their `table_name` and their key as `record_key`."""
-    return union_all(
-        bronze.read(table)
-        .withColumnRenamed(table.key, "record_key")
-        .withColumn("table_name", F.lit(table.name))
-        for table in tables
-    )
-
-
 def bronze_ingest_league_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Land the waiting ladder pages in a working copy and return the rows appended."""
     lake = Lake.scratch(spark, folder)

@@ -5,4 +5,4 @@
     UNION
     SELECT unnest(['match_details_raw', 'match_timelines_raw']), match_id FROM listed_match_ids
 )
-EXCEPT SELECT * FROM stored_keys
+EXCEPT SELECT * FROM bronze_stored_keys

@@ -19,6 +19,7 @@ from matchlake.silver.participants import PARTICIPANTS
 from matchlake.silver.players import LEAGUE_ENTRIES
 from matchlake.silver.readers import Silver, open_silver
 from matchlake.silver.table import SilverTable
+from matchlake.silver.timed_states import TimedStates
 from matchlake.silver.timelines import PARTICIPANT_FRAMES
 
 _CHAMPION_COLUMNS = {
@@ -56,13 +57,14 @@ def pair_intervals(
     sides stays two players.
     """
     stats = stats_of(timed_states)
-    entry = f"struct(struct(participant_id, interval_min), struct({', '.join(stats)}))"
-    per_match = (
-        frame_snapshots(timed_states, minutes)
-        .groupBy("match_id")
-        .agg(F.expr(f"map_from_entries(collect_list({entry})) AS snapshots"))
+    entry = f"struct(participant_id, struct({', '.join(stats)}))"
+    by_minute = ", ".join(
+        f"{minute}L, map_from_entries(collect_list({entry}) FILTER (WHERE interval_min = {minute}))"
+        for minute in minutes
     )
-    lookup = "snapshots[struct(participant_id_{0} AS participant_id, interval_min)] AS {0}"
+    snapshots = frame_snapshots(timed_states, minutes)
+    per_match = snapshots.groupBy("match_id").agg(F.expr(f"map({by_minute}) AS snapshots"))
+    lookup = "snapshots[interval_min][participant_id_{0}] AS {0}"
     return (
         pairs.join(per_match, "match_id", "left")
         .withColumn("interval_min", F.explode(F.lit(list(minutes)).cast("array<bigint>")))
@@ -109,7 +111,7 @@ def read_intervals(
     minutes: Sequence[int] = INTERVAL_MINUTES,
 ) -> DataFrame:
     """`pair_intervals` of `participants`; empty as long as no timeline at all is known."""
-    rows = pair_intervals(lane_pairs(participants), silver.timed_states(*stats), minutes)
+    rows = pair_intervals(lane_pairs(participants), silver.read(TimedStates(stats)), minutes)
     return rows if has_timelines(silver) else rows.limit(0)
 
 

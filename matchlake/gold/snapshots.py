@@ -10,6 +10,7 @@ from matchlake.functions.numbers import MILLIS_PER_MINUTE
 from matchlake.gold.tables import FRAME_STATS
 from matchlake.operators.joins import nearest_to_targets
 from matchlake.silver.readers import open_silver
+from matchlake.silver.timed_states import TimedStates
 from matchlake.silver.timelines import PARTICIPANT_FRAMES
 
 INTERVAL_MINUTES = (5, 10, 15, 20)
@@ -45,4 +46,4 @@ def stats_of(timed_states: DataFrame) -> list[str]:
 
 def nearest_frame_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Every player's frame nearest to 5, 10, 15 and 20 minutes, within two minutes either way."""
-    return frame_snapshots(open_silver(spark, folder).timed_states(*FRAME_STATS))
+    return frame_snapshots(open_silver(spark, folder).read(TimedStates(FRAME_STATS)))

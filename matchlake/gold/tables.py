@@ -97,7 +97,7 @@ AGGREGATES = GoldTable(
         win_rate_a=DoubleType(),
         sample_size=LongType(),
     ),
-    inputs=(PARTICIPANTS, MATCHES, LEAGUE_ENTRIES),
+    inputs=(*INTERVALS.inputs, MATCHES, LEAGUE_ENTRIES),
     primary_key=("champion_a_id", "champion_b_id", "lane", "interval_min", "patch", "tier"),
     required=(*MATCHUP, "interval_min", "patch", "tier"),
 )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.http import limit_windows, method_key, used_counts
 from matchlake.functions.numbers import MICROS_PER_SECOND, round_down
+from matchlake.operators.merge import first_per_key
 from matchlake.operators.running import running_total, trailing_counts
 from matchlake.sources.feeds import API_CALLS
 from matchlake.sources.lake import Layer
@@ -55,6 +56,17 @@ def header_usage(calls: DataFrame) -> DataFrame:
     )
 
 
+def throttle_waits(usage: DataFrame) -> DataFrame:
+    """From `header_usage`, the pause that each call demands: its longest window near the limit.
+
+    A header does not say when its window began, so the whole window has to pass.
+    """
+    binding = ["-window_seconds", "scope", "window_no"]
+    columns = ["call_id", "method_key", "window_seconds", "scope", "max_calls", "used"]
+    longest = first_per_key(usage.where("near_limit"), ["call_id"], binding, columns)
+    return longest.withColumnRenamed("window_seconds", "wait_seconds")
+
+
 def app_sliding_usage(calls: DataFrame, limits: Mapping[int, int] = DEFAULT_LIMITS) -> DataFrame:
     """At every call, the calls of its run and route in each window ending then."""
     names = {seconds: f"calls_{seconds}s" for seconds in limits}
@@ -112,6 +124,11 @@ def rate_header_usage(spark: SparkSession, folder: str) -> DataFrame:
     return header_usage(read_calls(spark, folder, "path", *headers))
 
 
+def rate_throttle_waits(spark: SparkSession, folder: str) -> DataFrame:
+    """The calls after which the collector has to pause, for how long, and because of which limit."""
+    return throttle_waits(rate_header_usage(spark, folder))
+
+
 def rate_app_sliding_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding use of the default limits at every call, flagged from 80 percent."""
     return app_sliding_usage(read_calls(spark, folder, "run_id", "route", "requested_at"))

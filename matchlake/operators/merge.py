@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.operators.joins import BROADCAST_KEYS, salted_lookup
 from matchlake.operators.schemas import quoted
 
 
@@ -27,7 +28,26 @@ def first_per_key(
     return winners.selectExpr(*(name if name in keys else f"winner.{name}" for name in columns))
 
 
-def absent_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in `stored`. Repeats are kept, and a null key never matches."""
-    absent = rows.join(stored.select(*keys), list(keys), "left_anti")
+def absent_rows(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], spread_by: str | None = None
+) -> DataFrame:
+    """The rows whose key is not in `stored`. Repeats are kept, and a null key never matches.
+
+    If a key may repeat without bound, name a column to `spread_by`: the join is then salted.
+    """
+    if spread_by is None:
+        absent = rows.join(stored.select(*keys), list(keys), "left_anti")
+    else:
+        absent = salted_lookup(rows, stored.select(*keys).distinct(), keys, spread_by, "left_anti")
     return absent.selectExpr(*map(quoted, rows.columns))
+
+
+def narrowed_to_batch(stored: DataFrame, batch_keys: DataFrame, batch_size: int) -> DataFrame:
+    """Of a large table, only the rows that a batch of known size can collide with.
+
+    A small batch's keys are broadcast and filter the scan, so that the shuffle which follows
+    grows with the batch and not with the table. A large batch meets the whole table.
+    """
+    if batch_size > BROADCAST_KEYS:
+        return stored
+    return stored.join(F.broadcast(batch_keys), batch_keys.columns, "left_semi")

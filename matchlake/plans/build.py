@@ -19,6 +19,7 @@ from matchlake.silver.catalog import SILVER_TABLES
 from matchlake.silver.readers import StoredSilver
 from matchlake.sources.lake import Lake
 from matchlake.sources.location import Location
+from matchlake.sources.table import Table
 
 TABLE_NAMES = tuple(table.name for table in (*SILVER_TABLES, *GOLD_TABLES))
 
@@ -78,13 +79,16 @@ def smoke_run(lake: Lake, files: Location) -> DataFrame:
     return table_counts(lake)
 
 
-def register_views(lake: Lake) -> list[str]:
-    """Make every stored table available to `spark.sql` under its name."""
+def stored_tables(lake: Lake) -> dict[str, Table]:
+    """The bronze, silver and gold tables that exist, by name."""
     layers = [(lake.bronze, BRONZE_TABLES), (lake.silver, SILVER_TABLES), (lake.gold, GOLD_TABLES)]
-    stored = {t.name: layer.read(t) for layer, tables in layers for t in tables if layer.has(t)}
-    for name, rows in stored.items():
-        rows.createOrReplaceTempView(name)
-    return list(stored)
+    return {t.name: layer.table(t) for layer, tables in layers for t in tables if layer.has(t)}
+
+
+def register_views(lake: Lake) -> None:
+    """Make every stored table, as it is now, available to `spark.sql` under its name."""
+    for name, table in stored_tables(lake).items():
+        table.read().createOrReplaceTempView(name)
 
 
 def materialize_all_layers(spark: SparkSession, folder: str) -> DataFrame:

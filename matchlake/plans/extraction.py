@@ -7,8 +7,8 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.bronze.backlog import all_key_states
-from matchlake.bronze.landing import land_ladder, land_wanted, stacked_rows
+from matchlake.bronze.backlog import all_key_states, stacked_rows
+from matchlake.bronze.landing import land_ladder, land_wanted
 from matchlake.bronze.tables import (
     BRONZE_TABLES,
     LEAGUE_ENTRIES_RAW,

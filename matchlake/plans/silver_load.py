@@ -7,13 +7,11 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchlake.bronze.chunks import plan_chunks
 from matchlake.bronze.tables import BronzeTable
 from matchlake.errors import Stopped
-from matchlake.operators.joins import BROADCAST_KEYS
-from matchlake.operators.merge import absent_rows
+from matchlake.operators.merge import absent_rows, narrowed_to_batch
 from matchlake.plans.control import Outcome, StopSignal
 from matchlake.session import persisted, run_together
 from matchlake.silver.catalog import SILVER_TABLES, by_source
@@ -63,18 +61,23 @@ def merge_batch(
     """Parse one batch of a bronze table once and insert its absent keys into all `tables`."""
     documents = parse_documents(raw, tables)
 
-    def merge(table: SilverTable, is_small: bool = False) -> int:
+    def merge(table: SilverTable, batch_size: int | None) -> int:
         with log.stage(table.name):
-            target = silver.table(table)
-            added = _append(target, _new_rows(table, documents, target, is_small), tag)
+            rows, target = table.from_documents(documents), silver.table(table)
+            if target.exists():
+                owners = documents.selectExpr(f"document_key AS {table.keys[0]}")
+                stored = narrowed_to_batch(target.read(), owners, batch_size)
+                rows = absent_rows(rows, stored, table.keys)
+            added = _append(target, rows, tag)
             log.info(table.name, "silver_chunk_written", chunk=tag, chunk_rows=added)
         return added
 
+    # The first load of a single table uses the documents only once and needs no cache.
     if len(tables) == 1 and not silver.has(tables[0]):
-        return {tables[0].name: merge(tables[0])}
+        return {tables[0].name: merge(tables[0], batch_size=None)}
     with persisted(documents):
-        is_small = documents.count() <= BROADCAST_KEYS
-        return run_together(raw.sparkSession, {t.name: partial(merge, t, is_small) for t in tables})
+        size = documents.count()
+        return run_together(raw.sparkSession, {t.name: partial(merge, t, size) for t in tables})
 
 
 def _load_source(
@@ -104,21 +107,6 @@ def _load_source(
     return {table.name: Outcome(added[table.name]) for table in tables}
 
 
-def _new_rows(table: SilverTable, documents: DataFrame, target: Table, is_small: bool) -> DataFrame:
-    """A small batch first narrows the stored keys to its own matches or players.
-
-    The shuffle then grows with the batch and not with the table.
-    """
-    rows = table.from_documents(documents)
-    if not target.exists():
-        return rows
-    stored = target.read()
-    if is_small:
-        in_batch = documents.select(F.col("document_key").alias(table.keys[0]))
-        stored = stored.join(F.broadcast(in_batch), table.keys[0], "left_semi")
-    return absent_rows(rows, stored, table.keys)
-
-
 def _append(target: Table, rows: DataFrame, tag: str | None) -> int:
     if "challenges_json" not in rows.columns:
         return target.append(rows, tag)

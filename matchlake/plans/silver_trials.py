@@ -135,7 +135,7 @@ def merge_insert_only(
     target = lake.silver.table(entries)
     for number, load in enumerate([raw.where(F.col("ingested_at") < first_load_before), raw], 1):
         rows = entries.row_by_row(load).withColumn("load_no", F.lit(number))
-        target.insert_absent(rows, entries.keys)
+        target.insert_absent(rows, entries.keys, spread_by="league_points")
     return target.read()
 
 

@@ -14,14 +14,14 @@ WITH ladder AS (
     FROM ladder
     UNION SELECT unnest(['match_details_raw', 'match_timelines_raw']), match_id FROM listed
 ), afterwards AS (
-    SELECT * FROM stored_keys
+    SELECT * FROM bronze_stored_keys
     UNION SELECT 'league_entries_raw', puuid FROM ladder
     UNION (SELECT * FROM wanted INTERSECT SELECT table_name, record_key FROM first_answers)
 ), missing AS (
     SELECT * FROM wanted EXCEPT SELECT * FROM afterwards
 )
 SELECT name AS table_name,
-       (SELECT count(*) FROM stored_keys WHERE table_name = name) AS keys_before,
+       (SELECT count(*) FROM bronze_stored_keys WHERE table_name = name) AS keys_before,
        (SELECT count(*) FROM afterwards WHERE table_name = name) AS keys_after,
        (SELECT count(*) FROM missing WHERE table_name = name) AS keys_missing
 FROM unnest(['league_entries_raw', 'accounts_raw', 'summoners_raw', 'match_ids_raw',

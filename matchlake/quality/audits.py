@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from matchlake.bronze.backlog import match_listings
-from matchlake.bronze.landing import stacked_rows
+from matchlake.bronze.backlog import match_listings, stacked_rows
 from matchlake.bronze.tables import (
     BRONZE_TABLES,
     MATCH_DETAILS_RAW,

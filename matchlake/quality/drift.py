@@ -1,73 +1,93 @@
-"""The drift policy for participant fields, applied per patch.
+"""Noticing when the API's documents drift away from the declared fields.
 
 A field whose type changed fails, one that has all but vanished warns, and a new one is dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
 
+from matchlake.errors import CheckFailed
 from matchlake.functions.text import patch_of
 from matchlake.operators.schemas import union_all
+from matchlake.silver.catalog import SILVER_TABLES
 from matchlake.silver.fields import text
 from matchlake.silver.matches import MATCHES
 from matchlake.silver.participants import NESTED_FIELDS, PARTICIPANT, PARTICIPANTS, SCALAR_TYPES
-from matchlake.silver.readers import ParsedSilver
+from matchlake.silver.readers import ParsedSilver, open_silver
 from matchlake.sources.lake import Layer
 
 VANISHED_ABOVE = 0.95
 
 _JSON_TYPES = {"long": "number", "double": "number", "string": "string", "boolean": "boolean"}
+_EXPECTED = {field: _JSON_TYPES[data_type.typeName()] for field, data_type in SCALAR_TYPES.items()}
 
 
 def participant_drift(participants: DataFrame) -> DataFrame:
-    """Judge every declared or observed field, from rows of `patch` and `participant_json`."""
-    members = F.from_json("participant_json", MapType(StringType(), VariantType()))
-    sql_type = F.substring_index(F.schema_of_variant("value"), "(", 1)
-    json_type = (
-        F.when(F.col("sql_type").isin("BIGINT", "DECIMAL", "DOUBLE"), "number")
-        .when(F.col("sql_type") != "VOID", F.lower("sql_type"))
-        .alias("json_type")
-    )
-    observed = (
-        participants.select("patch", F.posexplode(members).alias("index", "field", "value"))
-        .withColumn("sql_type", F.when(~F.col("field").isin(*NESTED_FIELDS), sql_type))
-        .groupBy("patch", "field", "sql_type", (F.col("index") == 0).alias("is_first"))
-        .agg(F.count("*").alias("members"))
+    """Judge every declared or observed field, from rows of `patch` and `participant_json`.
+
+    Participants with the same fields and types are counted together first, so only one example
+    of each layout is taken apart.
+    """
+    layout = "coalesce(schema_of_variant(try_parse_json(participant_json)), participant_json)"
+    layouts = participants.groupBy("patch", F.expr(f"md5({layout})")).agg(
+        F.count("*").alias("players"), F.min("participant_json").alias("example")
     )
-    sizes = observed.groupBy("patch").agg(F.expr("sum(IF(is_first, members, 0)) AS participants"))
-    expected = ", ".join(f"'{f}', '{_JSON_TYPES[t.typeName()]}'" for f, t in SCALAR_TYPES.items())
-    declared = sizes.selectExpr("patch", f"explode(map({expected})) AS (field, expected)")
-    per_field = (
-        union_all([observed.select("patch", "field", json_type, "members"), declared])
-        .groupBy("patch", "field")
+    declared = ", ".join(f"'{field}', '{kind}'" for field, kind in _EXPECTED.items())
+    fields = f"""map_zip_with(
+        map({declared}),
+        from_json(example, 'map<string,variant>'),
+        (field, expected, value) -> struct(expected AS expected, schema_of_variant(value) AS found))"""
+    found = """CASE WHEN types.found RLIKE '^(BIGINT|DECIMAL|DOUBLE)' THEN 'number'
+        WHEN types.found <> 'VOID' THEN lower(types.found) END"""
+    # Every layout lists the declared fields, so those rows have counted all participants.
+    everyone = F.max("players").over(Window.partitionBy("patch"))
+    return (
+        layouts.selectExpr("patch", "players", f"explode({fields}) AS (field, types)")
+        .where(~F.col("field").isin(*NESTED_FIELDS))
+        .selectExpr("patch", "field", "players", "types.expected", f"{found} AS found")
+        .groupBy("patch", "field", "expected")
         .agg(
-            F.max("expected").alias("expected"),
-            F.expr("sum(IF(json_type IS NULL, 0, members)) AS filled"),
-            *(
-                F.expr(f"sum(IF(json_type = '{kind}', members, 0)) AS {kind}s")
-                for kind in ("number", "string", "boolean")
-            ),
+            F.sum("players").alias("players"),
+            F.expr("sum(IF(found IS NULL, 0, players)) AS filled"),
+            F.expr("sum(IF(found <> expected, players, 0)) AS wrong_type"),
         )
-    )
-    return (
-        per_field.where(~F.col("field").isin(*NESTED_FIELDS))
-        .join(sizes, "patch")
+        .withColumn("participants", everyone)
         .selectExpr(
             "patch",
             "field",
             "participants",
             "(participants - filled) / participants AS null_rate",
-            """filled - CASE expected WHEN 'number' THEN numbers WHEN 'string' THEN strings
-                WHEN 'boolean' THEN booleans ELSE filled END AS wrong_type""",
+            "wrong_type",
             f"""CASE WHEN expected IS NULL THEN 'drop' WHEN wrong_type > 0 THEN 'fail'
                 WHEN null_rate > {VANISHED_ABOVE} THEN 'warn' ELSE 'keep' END AS action""",
         )
     )
 
 
+def require_no_type_changes(findings: Iterable[Row]) -> None:
+    if failed := {finding.field for finding in findings if finding.action == "fail"}:
+        raise CheckFailed(f"changed type: {', '.join(sorted(failed))}")
+
+
+def null_rates(rows: DataFrame) -> DataFrame:
+    """Per column the share of nulls (null without rows), and whether it has all but vanished."""
+    filled = ", ".join(f"'{name}', count({name})" for name in rows.columns)
+    return (
+        rows.selectExpr("count(*) AS row_count", f"map({filled}) AS filled")
+        .selectExpr("row_count", "explode(filled) AS (column_name, filled)")
+        .selectExpr(
+            "column_name",
+            "row_count",
+            "try_divide(row_count - filled, row_count) AS null_rate",
+            f"(null_rate > {VANISHED_ABOVE}) IS TRUE AS has_vanished",
+        )
+    )
+
+
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per patch and participant field: null rate, values of the wrong type, and the action."""
     matches, participants = ParsedSilver(Layer.open(spark, folder)).read_all(
@@ -75,3 +95,12 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     )
     patches = matches.select("match_id", patch_of(F.col("game_version")).alias("patch"))
     return participant_drift(participants.join(patches, "match_id"))
+
+
+def silver_null_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The null rate of every column of the ten silver tables that the drift report leaves out."""
+    tables = [table for table in SILVER_TABLES if table is not PARTICIPANTS]
+    return union_all(
+        null_rates(rows).selectExpr(f"'{table.name}' AS table_name", "*")
+        for table, rows in zip(tables, open_silver(spark, folder).read_all(*tables))
+    )

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.bronze.landing import stacked_rows
+from matchlake.bronze.backlog import stacked_rows
 from matchlake.bronze.tables import BRONZE_TABLES
 from matchlake.functions.text import or_unknown
 from matchlake.session import ship_with_tasks
@@ -96,7 +96,7 @@ def _tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             except ValueError:
                 continue
             seen = set()
-            for path, kind, count, example in _value_groups("$", [document]):
+            for path, kind, count, example in _value_groups(document):
                 key = (table_name, path, _TYPE_NAMES[kind])
                 occurrences[key] += count
                 seen.add(key)
@@ -107,22 +107,32 @@ def _tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist([dict(zip(_PARTIAL.names, row)) for row in rows], _PARTIAL)
 
 
-def _value_groups(path: str, values: list) -> Iterator[tuple[str, type, int, object]]:
-    """(path, type, count, example) for all `values` at `path`, then for everything below them."""
-    kinds = Counter(map(type, values))
-    for kind, count in kinds.items():
-        alike = values if len(kinds) == 1 else [value for value in values if type(value) is kind]
-        yield path, kind, count, alike[0]
-        if kind is list:
-            yield from _value_groups(f"{path}[]", list(chain.from_iterable(alike)))
-        elif kind is dict and path.rpartition(".")[2] in KEYED_BY_ID:
-            yield from _value_groups(f"{path}.*", list(chain.from_iterable(map(dict.values, alike))))
-        elif kind is dict:
-            members = defaultdict(list)
-            for name, value in chain.from_iterable(map(dict.items, alike)):
-                members[name].append(value)
-            for name, below in members.items():
-                yield from _value_groups(f"{path}.{name}", below)
+def _value_groups(document: object) -> Iterator[tuple[str, type, int, object]]:
+    """(path, type, count, example) for a document, taking all the values of one path together."""
+    pending = [("$", [document])]
+    while pending:
+        path, values = pending.pop()
+        kinds = set(map(type, values))
+        for kind in kinds:
+            alike = values if len(kinds) == 1 else [v for v in values if type(v) is kind]
+            yield path, kind, len(alike), alike[0]
+            if kind is list:
+                pending.append((f"{path}[]", list(chain.from_iterable(alike))))
+            elif kind is dict and path.rpartition(".")[2] in KEYED_BY_ID:
+                pending.append((f"{path}.*", list(chain.from_iterable(map(dict.values, alike)))))
+            elif kind is dict:
+                pending += [(f"{path}.{name}", below) for name, below in _by_member(alike).items()]
+
+
+def _by_member(objects: list[dict]) -> dict[str, list]:
+    """Objects with the same names are transposed in one go, not member by member."""
+    layouts, members = defaultdict(list), defaultdict(list)
+    for item in objects:
+        layouts[tuple(item)].append(item.values())
+    for names, rows in layouts.items():
+        for name, column in zip(names, zip(*rows)):
+            members[name] += column
+    return members
 
 
 def _example_text(value: object) -> str | None:

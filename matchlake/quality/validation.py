@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.errors import CheckFailed
 from matchlake.gold.matchups import end_of_game_aggregates, lane_players
-from matchlake.gold.tables import AGGREGATES, INTERVALS, MATCHUP
+from matchlake.gold.tables import AGGREGATES, MATCHUP
 from matchlake.operators.compare import reconcile
 from matchlake.operators.joins import salted_lookup
-from matchlake.plans.build import build_lake
+from matchlake.plans.gold_build import build_gold
+from matchlake.plans.silver_load import load_silver
+from matchlake.session import run_together
 from matchlake.silver.matches import MATCHES
 from matchlake.silver.players import LEAGUE_ENTRIES
 from matchlake.silver.readers import ParsedSilver, Silver, StoredSilver
@@ -20,6 +23,12 @@ from matchlake.sources.lake import Lake
 
 GROUP = (*MATCHUP, "patch", "tier")
 
+_COUNTED_FROM = (
+    MATCHES.only("game_version"),
+    lane_players("champion_id", "champion_name", "puuid"),
+    LEAGUE_ENTRIES.only("tier"),
+)
+
 # Written apart from the gold code on purpose, so that a mistake there is not repeated here.
 _SAMPLE_SIZES = """
     WITH ranked_tiers AS (
@@ -47,11 +56,7 @@ _SAMPLE_SIZES = """
 
 def silver_sample_sizes(silver: Silver) -> DataFrame:
     """The number of lane pairs in each matchup group, using no gold table."""
-    matches, participants, ladder = silver.read_all(
-        MATCHES.only("game_version"),
-        lane_players("champion_id", "champion_name", "puuid"),
-        LEAGUE_ENTRIES.only("tier"),
-    )
+    matches, participants, ladder = silver.read_all(*_COUNTED_FROM)
     player_tiers = salted_lookup(participants, ladder, ["puuid"], "match_id")
     return matches.sparkSession.sql(
         _SAMPLE_SIZES, matches=matches, participants=participants, player_tiers=player_tiers
@@ -66,7 +71,7 @@ def compare_with_silver(aggregates: DataFrame, silver: Silver) -> DataFrame:
 
 def validate_lake(lake: Lake) -> int:
     """Fail unless the stored aggregates agree with stored silver; returns the groups compared."""
-    lake.silver.require(AGGREGATES.inputs)
+    lake.silver.require(_COUNTED_FROM)
     report = compare_with_silver(lake.gold.read(AGGREGATES), StoredSilver(lake.silver))
     groups = dict(report.groupBy("status").count().collect())
     if set(groups) <= {"missing"}:
@@ -77,9 +82,14 @@ def validate_lake(lake: Lake) -> int:
 
 
 def gold_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the aggregates and their silver inputs, then compare the two group by group."""
+    """Store the aggregates and the silver columns behind them, then compare group by group."""
     lake = Lake.scratch(spark, folder)
-    build_lake(lake, {table.name for table in (*AGGREGATES.inputs, *INTERVALS.inputs, AGGREGATES)})
+    with lake.new_run() as log:
+        builds = {
+            "silver": partial(load_silver, lake, _COUNTED_FROM, log=log),
+            "gold": partial(build_gold, ParsedSilver(lake.bronze), lake.gold, log, [AGGREGATES]),
+        }
+        run_together(spark, builds)
     return compare_with_silver(lake.gold.read(AGGREGATES), StoredSilver(lake.silver))
 
 

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.analytics import champions, kills, leads, loadouts, network, players, vision
-from matchlake.bronze import backlog, landing
+from matchlake.bronze import backlog, landing, work_list
 from matchlake.gold import labels, matchups, snapshots
 from matchlake.models import lane_strength, playstyles, positions, win_probability
 from matchlake.monitoring import rate_limits, requests, run_logs
@@ -24,11 +24,15 @@ from matchlake.streaming import matches, monitors, responses
 Report = Callable[[SparkSession, str], DataFrame]
 
 _ALL: tuple[Report, ...] = (
+    backlog.bronze_stored_keys,
     backlog.bronze_fetch_backlog,
     backlog.listed_match_ids,
     landing.bronze_ingest_league_pages,
     landing.bronze_ingest_players,
     landing.bronze_ingest_matches,
+    work_list.bronze_request_plan,
+    work_list.ladder_page_progress,
+    work_list.bronze_unusable_keys,
     challenges.challenge_column_catalog,
     challenges.participant_challenges,
     current_ladder.league_entries_upsert,
@@ -65,6 +69,7 @@ _ALL: tuple[Report, ...] = (
     audits.bronze_table_audit,
     audits.match_coverage_audit,
     drift.schema_drift_report,
+    drift.silver_null_rates,
     keys.gold_key_violations,
     profile.json_field_profile,
     profile.event_field_catalog,
@@ -72,6 +77,7 @@ _ALL: tuple[Report, ...] = (
     validation.gold_validation,
     validation.gold_staleness_report,
     rate_limits.rate_header_usage,
+    rate_limits.rate_throttle_waits,
     rate_limits.rate_app_sliding_usage,
     rate_limits.rate_method_sliding_usage,
     requests.request_retry_outcomes,

@@ -84,26 +84,17 @@ def export_database(
 def gold_export_database(spark: SparkSession, folder: str) -> DataFrame:
     """Build gold and load it into the database that `URL_SETTING` names, or an embedded one.
 
-    If the database rolls the load back, it is repeated with the offending rows set aside. Gives
-    per table the rows in gold, those set aside, those loaded, and whether that was necessary.
+    Rows that break a key are set aside. Gives per table the rows in gold, set aside and loaded.
     """
     lake, built = scratch_gold(spark, folder)
     url = spark.conf.get(URL_SETTING, None)
     database = Database(spark, url) if url else embedded_database(spark, "serving")
-    try:
-        loaded, rolled_back = export_database(lake.gold, database), False
-    except LoadRolledBack:
-        loaded, rolled_back = export_database(lake.gold, database, lake.root / "rejects"), True
     report = [
         {"table_name": name, "gold_rows": built[name].rows, "loaded_rows": rows}
-        for name, rows in loaded.items()
+        for name, rows in export_database(lake.gold, database, lake.root / "rejects").items()
     ]
     return literal_rows(spark, report).selectExpr(
-        "table_name",
-        "gold_rows",
-        "gold_rows - loaded_rows AS rejected_rows",
-        "loaded_rows",
-        f"{rolled_back} AS first_load_rolled_back",
+        "table_name", "gold_rows", "gold_rows - loaded_rows AS rejected_rows", "loaded_rows"
     )
 
 

@@ -24,7 +24,26 @@ SETTINGS = {
     # shuffle output has been measured; anything larger is joined by shuffle.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    # Fused code for the widest tables is one huge method that the JVM is slow to compile.
+    "spark.sql.codegen.maxFields": "45",
+    # Let adaptive execution size the partitions of cached steps too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Streams that drop nothing as late keep more state than fits on an executor's heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# These are for sessions that this library starts; most cannot be changed afterwards.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # One build generates several hundred classes, which chunks and micro-batches use again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -40,14 +59,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a configured session. Without `master`, spark-submit decides where it runs."""
-    builder = (
-        SparkSession.builder.appName("matchlake")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("matchlake")
+    builder = builder.config(map=_STARTUP_SETTINGS | dict(settings or {}))
     if master is not None:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

@@ -1,7 +1,7 @@
 """Reading silver tables, from storage or straight from bronze.
 
-Both readers give the same rows, so gold and every report run on a loaded lake as well as on
-raw data that has never been loaded.
+Both readers give the same rows, so gold and the reports run on a loaded lake as well as on raw
+data that has never been loaded.
 """
 
 from __future__ import annotations
@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.bronze.tables import BronzeTable
-from matchlake.operators.flatten import fields_from_text
 from matchlake.silver.catalog import SILVER_TABLES, by_source
 from matchlake.silver.table import SilverTable, parse_documents, without_copies
-from matchlake.silver.timed_states import parse_timed_states
-from matchlake.silver.timelines import EVENTS, FRAMES, PARTICIPANT_FRAMES
+from matchlake.silver.timed_states import TimedStates
 from matchlake.sources.lake import Layer
 
+Readable = SilverTable | TimedStates
+
 
 @dataclass(frozen=True)
 class StoredSilver:
@@ -31,22 +31,14 @@ class StoredSilver:
         return self.layer.has(table)
 
     def is_empty(self, table: SilverTable) -> bool:
-        return not self.layer.read(table).select(*table.keys).take(1)
+        return not self.read(table.only()).take(1)
 
-    def read(self, table: SilverTable) -> DataFrame:
-        rows = self.layer.read(table)
-        in_event_json = [field for field in table.fields if field.name not in rows.columns]
-        if in_event_json:
-            rows = fields_from_text(rows, "event_json", EVENTS.row_path, in_event_json)
-        return rows.selectExpr(*table.columns)
+    def read(self, table: Readable) -> DataFrame:
+        return table.from_layer(self.layer)
 
-    def read_all(self, *tables: SilverTable) -> list[DataFrame]:
+    def read_all(self, *tables: Readable) -> list[DataFrame]:
         return [self.read(table) for table in tables]
 
-    def timed_states(self, *stats: str) -> DataFrame:
-        """The participant frames' keys and `stats`, with the `timestamp` of their frame."""
-        return self.read(PARTICIPANT_FRAMES.only(*stats)).join(self.read(FRAMES), list(FRAMES.keys))
-
 
 @dataclass(frozen=True)
 class ParsedSilver:
@@ -63,10 +55,10 @@ class ParsedSilver:
         keys = table.only()
         return not keys.occurrences(parse_documents(self._raw(table.source), [keys])).take(1)
 
-    def read(self, table: SilverTable) -> DataFrame:
-        return table.from_bronze(self._raw(table.source))
+    def read(self, table: Readable) -> DataFrame:
+        return self.read_all(table)[0]
 
-    def read_all(self, *tables: SilverTable) -> list[DataFrame]:
+    def read_all(self, *tables: Readable) -> list[DataFrame]:
         """Several tables for one query, with each source scanned and parsed only once."""
         documents = {}
         for source, group in by_source(tables).items():
@@ -74,10 +66,6 @@ class ParsedSilver:
             documents[source] = without_copies(parsed) if len(group) > 1 else parsed
         return [table.from_documents(documents[table.source]) for table in tables]
 
-    def timed_states(self, *stats: str) -> DataFrame:
-        """The participant frames' keys and `stats`, with the `timestamp` of their frame."""
-        return parse_timed_states(self._raw(FRAMES.source), stats)
-
     def _raw(self, source: BronzeTable) -> DataFrame:
         raw = self.bronze.read(source)
         if self.ingested_before is None:
@@ -91,6 +79,4 @@ Silver = StoredSilver | ParsedSilver
 def open_silver(spark: SparkSession, folder: str) -> Silver:
     """The silver tables in `folder` if it has any, else those that its bronze tables give."""
     layer = Layer.open(spark, folder)
-    names = {name.removesuffix(".parquet") for name in layer.location.children()}
-    is_silver = any(table.name in names for table in SILVER_TABLES)
-    return StoredSilver(layer) if is_silver else ParsedSilver(layer)
+    return StoredSilver(layer) if layer.has_any(SILVER_TABLES) else ParsedSilver(layer)

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake.bronze.tables import PER_MATCH_TABLES, BronzeTable
+from matchlake.errors import MissingInput
 from matchlake.functions.json import parse_document
-from matchlake.operators.flatten import Field, document_schema, flatten
+from matchlake.operators.flatten import Field, document_schema, fields_from_text, flatten
 from matchlake.operators.merge import first_per_key
 from matchlake.operators.schemas import struct_of
 from matchlake.silver.fields import strictly
+from matchlake.sources.lake import Layer
 
 PRECEDENCE = ("ingested_at", "tie_breaker", "place")
 
@@ -33,6 +35,7 @@ class SilverTable:
     row_path: str
     keys: tuple[str, ...]
     fields: tuple[Field, ...]
+    json_column: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -63,6 +66,15 @@ class SilverTable:
     def from_documents(self, documents: DataFrame) -> DataFrame:
         return first_per_key(self.occurrences(documents), self.keys, PRECEDENCE, self.columns)
 
+    def from_layer(self, silver: Layer) -> DataFrame:
+        """The stored rows. A field without a column is read from the row's JSON, if that is kept."""
+        rows = silver.read(self)
+        if unstored := [field for field in self.fields if field.name not in rows.columns]:
+            if self.json_column is None:
+                raise MissingInput(f"{self.name} is stored without {unstored[0].name}")
+            rows = fields_from_text(rows, self.json_column, self.row_path, unstored)
+        return rows.selectExpr(*self.columns)
+
     def from_bronze(self, raw: DataFrame) -> DataFrame:
         return self.from_documents(parse_documents(raw, [self]))
 

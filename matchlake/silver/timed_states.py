@@ -1,53 +1,64 @@
-"""Participant frames with their frame's time, straight from raw timelines."""
+"""Participant frames together with the time of their frame."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from matchlake.functions.arrays import first_per_field
-from matchlake.operators.flatten import Part, document_schema
+from matchlake.operators.flatten import document_schema
 from matchlake.operators.merge import first_per_key
 from matchlake.silver.fields import typed
-from matchlake.silver.table import PRECEDENCE, parse_documents
+from matchlake.silver.table import PRECEDENCE
 from matchlake.silver.timelines import FRAMES, PARTICIPANT_FRAMES
+from matchlake.sources.lake import Layer
 
+_STATE = PARTICIPANT_FRAMES.row_path
+_MEMBERS = _STATE.removesuffix(".*")
 
-def parse_timed_states(raw: DataFrame, stats: Sequence[str]) -> DataFrame:
-    """The join of the participant frames and the frames, without flattening either first.
-
-    Whole frames are shuffled, a tenth as many rows as there are states. Copies of a frame that
-    list the same players cannot add a key, so the first shuffle keeps only the earliest. That
-    leaves a few versions per frame however often a match was fetched, and it is then safe to
-    partition by match, which the steps that follow reuse.
-    """
-    state_path = PARTICIPANT_FRAMES.row_path
-    members_path = state_path.removesuffix(".*")
-    fields = [f for f in PARTICIPANT_FRAMES.only(*stats).fields if f.name not in FRAMES.keys]
-    nested = FRAMES.only("timestamp", typed(members_path, document_schema(fields, members_path)))
-    state = ", ".join(
-        f.select("m.key" if f.part is Part.MEMBER_NAME else f.path.replace(state_path, "m.value"))
-        for f in fields
-    )
-    copies = nested.occurrences(parse_documents(raw, [nested])).selectExpr(
-        *FRAMES.columns, *PRECEDENCE, "participant_frames", "map_keys(participant_frames) AS listed"
-    )
-    version = f"""struct(
-        {", ".join(PRECEDENCE)},
-        timestamp,
-        transform(map_entries(participant_frames), m -> struct({state})) AS states)"""
-    return (
-        first_per_key(copies, [*FRAMES.keys, "listed"], PRECEDENCE)
-        .repartition("match_id")
-        .groupBy(*FRAMES.keys)
-        .agg(F.expr(f"sort_array(collect_list({version})) AS versions"))
-        .selectExpr(
-            *FRAMES.keys,
-            "versions[0].timestamp AS timestamp",
-            "flatten(array_compact(versions.states)) AS states",
+
+class TimedStates:
+    """A view that reads like a silver table: the participant frames' `stats` and `timestamp`."""
+
+    def __init__(self, stats: Sequence[str]) -> None:
+        self._states = PARTICIPANT_FRAMES.only(*stats)
+        self._stats = [field for field in self._states.fields if field.name in stats]
+        members = typed(_MEMBERS, document_schema(self._stats, below=_MEMBERS), "members")
+        self._whole_frames = FRAMES.only("timestamp", members)
+        self.source = FRAMES.source
+        self.fields = self._whole_frames.fields
+
+    def from_layer(self, silver: Layer) -> DataFrame:
+        return self._states.from_layer(silver).join(FRAMES.from_layer(silver), list(FRAMES.keys))
+
+    def from_documents(self, documents: DataFrame) -> DataFrame:
+        """The same rows as joining the two tables, without flattening either first.
+
+        Whole frames are shuffled, a tenth as many rows as there are states. Copies of a frame
+        that list the same players cannot add a key, so the first shuffle keeps only the earliest.
+        That leaves a few versions per frame however often a match was fetched, and it is then
+        safe to partition by match, which the steps that follow reuse. A state is kept if it is
+        the first with its participant id in those versions, oldest first.
+        """
+        copies = self._whole_frames.occurrences(documents).selectExpr(
+            *FRAMES.columns,
+            *PRECEDENCE,
+            "try_cast(map_keys(members) AS ARRAY<BIGINT>) AS ids",
+            "map_values(members) AS states",
+        )
+        so_far = f"(PARTITION BY match_id, frame_index ORDER BY {', '.join(PRECEDENCE)})"
+        values = (field.select(field.path.replace(_STATE, "state")) for field in self._stats)
+        return (
+            first_per_key(copies, [*FRAMES.keys, "ids"], PRECEDENCE)
+            .repartition("match_id")
+            .selectExpr(
+                *FRAMES.keys,
+                f"first(timestamp) OVER {so_far} AS timestamp",
+                f"flatten(collect_list(ids) OVER {so_far}) AS ids_so_far",
+                "ids",
+                "states",
+            )
+            .selectExpr("* EXCEPT (states)", "posexplode(states) AS (place, state)")
+            .where("array_position(ids_so_far, ids[place]) > size(ids_so_far) - size(ids) + place")
+            .selectExpr(*FRAMES.columns, "ids[place] AS participant_id", *values)
         )
-        .select(*FRAMES.columns, F.inline(first_per_field(F.col("states"), "participant_id")))
-        .where("participant_id IS NOT NULL")
-    )

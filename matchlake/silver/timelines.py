@@ -72,6 +72,7 @@ EVENTS = SilverTable(
         number(f"{_EVENT}.participantId"),
         text(_EVENT, "event_json"),
     ),
+    json_column="event_json",
 )
 
 # Fields that only some types of event have. They are stored inside `event_json`, and become

@@ -42,16 +42,14 @@ class Location:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
-    def children(self) -> list[str]:
-        """Sorted names of the entries in this folder; none if it is absent."""
-        if not self.exists():
-            return []
-        entries = self._file_system.listStatus(self._path)
+    def children(self, pattern: str = "*") -> list[str]:
+        """Sorted names of the entries in this folder that match a glob; none if it is absent."""
+        entries = self._file_system.globStatus((self / pattern)._path) or []
         return sorted(entry.getPath().getName() for entry in entries)
 
     def numbered(self, prefix: str) -> list[Location]:
         """The entries named `<prefix><number>`, oldest first."""
-        return [self / name for name in self.children() if name.startswith(prefix)]
+        return [self / name for name in self.children(f"{prefix}*")]
 
     def next_numbered(self, prefix: str) -> Location:
         taken = [int(entry.uri.rpartition(prefix)[2]) for entry in self.numbered(prefix)]

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from matchlake.errors import MissingInput
-from matchlake.operators.merge import absent_rows
+from matchlake.operators.merge import absent_rows, narrowed_to_batch
 from matchlake.operators.schemas import empty_frame, union_widened, void_to_string
+from matchlake.session import persisted
 from matchlake.sources.location import Location, write_parquet
 
 _LOAD_PREFIX = "load="
@@ -101,9 +102,18 @@ class Table:
             self._publish(Load(folder, rows.schema, count, replaces=True, tag=tag))
         return count
 
-    def insert_absent(self, rows: DataFrame, keys: Sequence[str], tag: str | None = None) -> int:
-        """Append the rows whose key is not stored yet. Stored rows are never updated."""
-        return self.append(absent_rows(rows, self.read(), keys) if self.exists() else rows, tag)
+    def insert_absent(
+        self, rows: DataFrame, keys: Sequence[str], spread_by: str | None = None
+    ) -> int:
+        """Append the `absent_rows`. Stored rows are never updated."""
+        if not self.exists():
+            return self.append(rows)
+        with persisted(rows):
+            size = rows.count()
+            if not size:
+                return 0
+            stored = narrowed_to_batch(self.read(), rows.select(*keys), size)
+            return self.append(absent_rows(rows, stored, keys, spread_by))
 
     def compact(self) -> int:
         """Rewrite many small loads as one load of evenly sized files."""

@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType
 from matchlake.bronze.tables import MATCH_DETAILS_RAW, PER_MATCH_TABLES
 from matchlake.functions.text import patch_of
 from matchlake.gold.matchups import lane_pairs, lane_players
-from matchlake.operators.merge import absent_rows, first_per_key
+from matchlake.operators.merge import absent_rows, first_per_key, narrowed_to_batch
 from matchlake.operators.schemas import struct_of, union_all
 from matchlake.plans.silver_load import merge_batch
 from matchlake.session import persisted
@@ -74,7 +74,9 @@ def totals_writer(details: DataFrame, lake: Lake) -> DataStreamWriter:
     def add(batch: DataFrame, batch_id: int) -> None:
         documents = parse_documents(batch, [_PLAYERS]).dropna(subset="document_key")
         firsts = first_per_key(documents, ["document_key"], ["ingested_at", "tie_breaker"])
-        with persisted(absent_rows(firsts, counted.read(), ["document_key"])) as new:
+        with persisted(firsts):
+            known = narrowed_to_batch(counted.read(), firsts.select("document_key"), firsts.count())
+            new = absent_rows(firsts, known, ["document_key"])
             if (tag := f"batch {batch_id}") not in totals.tags():
                 totals.replace(_with_games_added(totals.read(), new), tag)
             counted.append(new.select("document_key"))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from matchlake.bronze.landing import first_answers, stacked_rows
+from matchlake.bronze.backlog import stacked_rows
+from matchlake.bronze.landing import first_answers
 from matchlake.bronze.tables import PER_MATCH_TABLES, PER_PLAYER_TABLES, BronzeTable
 from matchlake.session import run_together
 from matchlake.sources.feeds import API_RESPONSES
