@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.silver.participants import PARTICIPANTS
@@ -30,12 +30,14 @@ def playstyles(participants: DataFrame, styles: int = 5, seed: int = 7) -> DataF
     """
     used = participants.where(F.col("time_played") >= MIN_SECONDS_PLAYED).dropna(subset=STATS)
     per_minute = (f"{stat} / time_played * 60 AS {stat}" for stat in STATS)
-    rates, count = materialize(used.selectExpr(*PARTICIPANTS.keys, *per_minute))
-    if not count:
+    rates, _ = materialize(used.selectExpr(*PARTICIPANTS.keys, *per_minute))
+    scaled = _scaled_stats(rates)
+    if not scaled:
         return rates.selectExpr(*PARTICIPANTS.keys, "0 AS cluster_id", "0D AS squared_distance")
-    points = _standardized(rates).withColumn("features", array_to_vector(F.col("point")))
+    points = rates.selectExpr(*PARTICIPANTS.keys, f"array({', '.join(scaled)}) AS point")
+    points = points.withColumn("features", array_to_vector(F.col("point")))
     model = KMeans(k=styles, seed=seed, tol=1e-2, predictionCol="cluster_id").fit(points)
-    clustered = _without_empty_clusters(model.transform(points), styles)
+    clustered = _without_empty_clusters(model.transform(points), styles, len(scaled))
     return clustered.select(*PARTICIPANTS.keys, "cluster_id", "squared_distance")
 
 
@@ -44,41 +46,39 @@ def playstyle_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return playstyles(open_silver(spark, folder).read(PARTICIPANTS.only("time_played", *STATS)))
 
 
-def _standardized(rates: DataFrame) -> DataFrame:
-    """The stats as one array, `point`. A stat that never varies becomes 0."""
-    moments = rates.selectExpr(*(f"array(avg({s}), stddev_pop({s}))" for s in STATS)).first()
-    scaled = (
-        f"({stat} - {mean}D) / {deviation}D" if deviation else "0D"
-        for stat, (mean, deviation) in zip(STATS, moments)
-    )
-    return rates.selectExpr(*PARTICIPANTS.keys, f"array({', '.join(scaled)}) AS point")
+def _scaled_stats(rates: DataFrame) -> list[str]:
+    """SQL for each standardised stat. One that never varies adds no distance and is left out."""
+    moments = (f"IF(min({s}) < max({s}), array(avg({s}), stddev_pop({s})), NULL)" for s in STATS)
+    measured = zip(STATS, rates.selectExpr(*moments).first())
+    return [f"({stat} - {found[0]}D) / {found[1]}D" for stat, found in measured if found]
 
 
-def _without_empty_clusters(assigned: DataFrame, styles: int) -> DataFrame:
-    """Add distances. K-means can leave a cluster empty; it then gets the farthest point."""
+def _without_empty_clusters(assigned: DataFrame, styles: int, dimensions: int) -> DataFrame:
+    """Add distances to the true cluster means, which the fitted centres only approach.
+
+    K-means can leave a cluster empty. It then gets the farthest point of any cluster that has
+    more than one distinct point.
+    """
+    mean = F.array(*(F.expr(f"avg(point[{axis}])") for axis in range(dimensions)))
     while True:
-        measured, used_ids = _with_distances(assigned)
-        unused = sorted(set(range(styles)) - used_ids)
-        if not unused:
+        means = dict(assigned.groupBy("cluster_id").agg(mean).collect())
+        measured = assigned.withColumn("squared_distance", _distance_to(means))
+        if len(means) == styles:
             return measured
-        mixed = measured.groupBy("cluster_id").agg(
+        clusters = measured.groupBy("cluster_id").agg(
             F.expr("min(point) <> max(point) AS is_mixed"),
             F.expr("max(struct(squared_distance, point)) AS farthest"),
         )
-        (point,) = mixed.where("is_mixed").selectExpr("max(farthest).point").first()
+        (point,) = clusters.where("is_mixed").selectExpr("max(farthest).point").first()
         if point is None:
             return measured
-        moved = F.when(F.col("point") == F.lit(point), unused[0]).otherwise(F.col("cluster_id"))
-        assigned = assigned.withColumn("cluster_id", moved)
-
-
-def _with_distances(assigned: DataFrame) -> tuple[DataFrame, set[int]]:
-    """Distances to the true cluster means, which the fitted centres only approach."""
-    mean = F.expr(f"array({', '.join(f'avg(point[{i}])' for i in range(len(STATS)))})")
-    means = dict(assigned.groupBy("cluster_id").agg(mean).collect())
-    cases = (
-        f"WHEN {cluster} THEN " + " + ".join(f"pow(point[{i}] - {m}D, 2)" for i, m in enumerate(centre))
-        for cluster, centre in means.items()
-    )
-    distance = F.expr(f"CASE cluster_id {' '.join(cases)} END")
-    return assigned.withColumn("squared_distance", distance), set(means)
+        moved = F.when(F.col("point") == F.lit(point), min(set(range(styles)) - set(means)))
+        assigned = assigned.withColumn("cluster_id", moved.otherwise(F.col("cluster_id")))
+
+
+def _distance_to(means: dict[int, list[float]]) -> Column:
+    def squares(mean: list[float]) -> str:
+        return " + ".join(f"pow(point[{axis}] - {value}D, 2)" for axis, value in enumerate(mean))
+
+    cases = " ".join(f"WHEN {cluster} THEN {squares(mean)}" for cluster, mean in means.items())
+    return F.expr(f"CASE cluster_id {cases} END")

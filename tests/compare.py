@@ -10,21 +10,32 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from matchlake.reference_sql import reference_queries
 from tests.builders import INPUT_TABLES
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
+        connection.sql("SET TimeZone = 'UTC'")
         for name in INPUT_TABLES:
             if (file := Path(folder) / f"{name}.parquet").exists():
                 connection.read_parquet(str(file)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
+def stated_rows(folder: str, name: str) -> list[dict]:
+    """The rows of one of the library's SQL files."""
+    return run_sql(folder, reference_queries()[name]).to_pylist()
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples in a fixed order."""
     chosen = result.select(*columns) if columns else result
-    return sorted((tuple(row) for row in chosen.collect()), key=_nulls_first)
+    return in_order(tuple(row) for row in chosen.collect())
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -40,10 +51,6 @@ def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
     )
 
 
-def _nulls_first(row: tuple) -> list[tuple]:
-    return [(value is not None, value) for value in row]
-
-
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):
