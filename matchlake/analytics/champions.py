@@ -95,7 +95,8 @@ def head_to_head(pairs: DataFrame) -> DataFrame:
         pairs.where("win_a IS NOT NULL AND champion_a_id <> champion_b_id")
         .selectExpr(
             "lane",
-            """stack(2, champion_a_id, champion_b_id, win_a, champion_b_id, champion_a_id, NOT win_a)
+            """stack(2, champion_a_id, champion_b_id, win_a,
+                        champion_b_id, champion_a_id, NOT win_a)
                 AS (champion_id, opponent_id, won)""",
         )
         .groupBy("lane", "champion_id", "opponent_id")

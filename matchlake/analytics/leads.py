@@ -62,9 +62,8 @@ def gold_swings(participants: DataFrame, teams: DataFrame, states: DataFrame) ->
         )
         .where("is_complete")
     )
-    before = (
-        Window.partitionBy("match_id").orderBy("frame_index").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_order = Window.partitionBy("match_id").orderBy("frame_index")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     a_is_ahead = F.when(F.col("lead") != 0, F.col("lead") > 0)
     outcomes = teams.where(F.col("team_id") == TEAM_A).select("match_id", "win")
     return (

@@ -13,7 +13,9 @@ from matchlake.silver.readers import open_silver
 from matchlake.sources.location import materialize
 
 
-def crawl_depths(participants: DataFrame, ladder: DataFrame, start_tier: str = TIERS[0]) -> DataFrame:
+def crawl_depths(
+    participants: DataFrame, ladder: DataFrame, start_tier: str = TIERS[0]
+) -> DataFrame:
     """Per player the fewest shared matches between them and `start_tier`; null if unreachable."""
     memberships, _ = materialize(humans(participants).select("match_id", "puuid"))
     listed = ladder.select("puuid", "tier", F.lit(True).alias("on_ladder"))

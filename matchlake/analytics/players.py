@@ -122,7 +122,8 @@ def player_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def ladder_standings(spark: SparkSession, folder: str) -> DataFrame:
     """All players of each region's ladder, ranked by their latest tier, division and points."""
-    return standings(newest_per_player(sightings(Layer.open(spark, folder).read(LEAGUE_ENTRIES_RAW))))
+    raw = Layer.open(spark, folder).read(LEAGUE_ENTRIES_RAW)
+    return standings(newest_per_player(sightings(raw)))
 
 
 def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ WITH starts AS (
 )
 SELECT k.match_id, (row_number() OVER (PARTITION BY k.match_id ORDER BY start_ms))::INT AS fight_no,
        start_ms, max(timestamp) AS end_ms, count(*) AS kills,
-       len([id FOR id IN list_distinct(flatten(list(list_concat([killer_id, victim_id], assist_ids))))
+       len([id FOR id IN list_distinct(flatten(list([killer_id, victim_id] || assist_ids)))
            IF id > 0]) AS players
 FROM kill_events k ASOF JOIN starts s ON s.match_id = k.match_id AND timestamp >= start_ms
 GROUP BY k.match_id, start_ms

@@ -92,7 +92,7 @@ def build(spark: SparkSession, args: Namespace) -> None:
             min_sample_size=args.min_sample_size,
             stop=stop,
         )
-    _print_counts({name: "skipped" if done.skipped else done.rows for name, done in outcomes.items()})
+    _print_counts({name: "skipped" if o.skipped else o.rows for name, o in outcomes.items()})
 
 
 def smoke(spark: SparkSession, args: Namespace) -> None:

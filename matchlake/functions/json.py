@@ -60,11 +60,9 @@ def _level_by_level(text: str, schema: DataType) -> str:
     if isinstance(schema, StructType) and _holds_collection(schema):
         deferred = {field.name for field in schema if _holds_collection(field.dataType)}
         shallow = (f"{f.name}:string" if f.name in deferred else f.simpleString() for f in schema)
-        values = (
-            _level_by_level(f"item.{f.name}", f.dataType) if f.name in deferred else f"item.{f.name}"
-            for f in schema
-        )
-        fields = ", ".join(f"{value} AS {name}" for name, value in zip(schema.names, values))
+        values = {name: f"item.{name}" for name in schema.names}
+        values |= {name: _level_by_level(values[name], schema[name].dataType) for name in deferred}
+        fields = ", ".join(f"{value} AS {name}" for name, value in values.items())
         parsed = f"from_json({text}, 'struct<{','.join(shallow)}>')"
         return _if_object(text, _let("item", parsed, f"struct({fields})"))
     if isinstance(schema, StructType):

@@ -20,10 +20,10 @@ def match_labels(matches: DataFrame, participants: DataFrame, ladder: DataFrame)
     A participant without a tier votes for UNKNOWN, which can win. The join to the ladder is
     salted because all bots share one puuid.
     """
-    voters = salted_lookup(
-        participants.select("match_id", "puuid"), ladder.select("puuid", "tier"), ["puuid"], "match_id"
-    )
-    tiers = most_frequent(voters.withColumn("tier", or_unknown(F.col("tier"))), ["match_id"], "tier")
+    players = participants.select("match_id", "puuid")
+    voters = salted_lookup(players, ladder.select("puuid", "tier"), ["puuid"], spread_by="match_id")
+    votes = voters.withColumn("tier", or_unknown(F.col("tier")))
+    tiers = most_frequent(votes, ["match_id"], "tier")
     return matches.join(tiers, "match_id", "left").select(
         "match_id",
         patch_of(F.col("game_version")).alias("patch"),

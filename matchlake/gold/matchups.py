@@ -65,11 +65,12 @@ def pair_intervals(
     snapshots = frame_snapshots(timed_states, minutes)
     per_match = snapshots.groupBy("match_id").agg(F.expr(f"map({by_minute}) AS snapshots"))
     lookup = "snapshots[interval_min][participant_id_{0}] AS {0}"
+    side_stats = (f"{side}.{stat} AS {stat}_{side}" for stat in stats for side in "ab")
     return (
         pairs.join(per_match, "match_id", "left")
         .withColumn("interval_min", F.explode(F.lit(list(minutes)).cast("array<bigint>")))
         .selectExpr("* EXCEPT (snapshots)", *map(lookup.format, "ab"))
-        .selectExpr("* EXCEPT (a, b)", *(f"{x}.{stat} AS {stat}_{x}" for stat in stats for x in "ab"))
+        .selectExpr("* EXCEPT (a, b)", *side_stats)
     )
 
 

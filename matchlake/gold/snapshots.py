@@ -19,7 +19,9 @@ INTERVAL_MINUTES = (5, 10, 15, 20)
 TOLERANCE_MS = 2 * MILLIS_PER_MINUTE
 
 
-def frame_snapshots(timed_states: DataFrame, minutes: Sequence[int] = INTERVAL_MINUTES) -> DataFrame:
+def frame_snapshots(
+    timed_states: DataFrame, minutes: Sequence[int] = INTERVAL_MINUTES
+) -> DataFrame:
     """Per player and minute, their row from the nearest frame that has one. Time 0 is no frame."""
     nearest = nearest_to_targets(
         timed_states.where("timestamp > 0"),

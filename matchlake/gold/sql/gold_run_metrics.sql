@@ -1,6 +1,7 @@
 SELECT
     (SELECT count(*) FROM lane_pairs) AS detail_rows,
-    (SELECT count(*) FROM kept_participants WHERE coalesce(team_position, '') = '') AS filtered_rows,
+    (SELECT count(*) FROM kept_participants WHERE coalesce(team_position, '') = '')
+        AS filtered_rows,
     (SELECT count(DISTINCT match_id) FROM lane_pairs) AS unique_matches,
     (SELECT count(*) FROM (SELECT DISTINCT unnest([champion_a_id, champion_b_id]) FROM lane_pairs))
         AS unique_champions,

@@ -35,8 +35,12 @@ def champion_lane_strength(spark: SparkSession, folder: str) -> DataFrame:
 
 def _rate_lane(records: pd.DataFrame) -> pd.DataFrame:
     totals = records.groupby(["lane", "champion_id"], as_index=False)[["games", "wins"]].sum()
-    own, other = (np.searchsorted(totals["champion_id"], records[c]) for c in ("champion_id", "opponent_id"))
-    log_strength = _maximize_likelihood(own, other, records["games"].to_numpy(), totals["wins"].to_numpy())
+    log_strength = _maximize_likelihood(
+        own=np.searchsorted(totals["champion_id"], records["champion_id"]),
+        other=np.searchsorted(totals["champion_id"], records["opponent_id"]),
+        games=records["games"].to_numpy(),
+        wins=totals["wins"].to_numpy(),
+    )
     return totals.assign(strength=np.exp(log_strength))
 
 

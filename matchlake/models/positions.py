@@ -83,8 +83,8 @@ def missing_position_model(spark: SparkSession, folder: str) -> DataFrame:
 def _position_profiles(training: DataFrame) -> DataFrame:
     """One row that lists each position with the mean and variance of every feature."""
     bells = ", ".join(
-        f"struct(avg(features[{i}]) AS mean, var_pop(features[{i}]) + {_VARIANCE_FLOOR} AS variance)"
-        for i in range(len(STATS))
+        f"struct(avg({feature}) AS mean, var_pop({feature}) + {_VARIANCE_FLOOR} AS variance)"
+        for feature in (f"features[{index}]" for index in range(len(STATS)))
     )
     profiles = training.groupBy("position").agg(F.expr(f"array({bells}) AS bells"))
     return profiles.selectExpr("collect_list(struct(position, bells))")

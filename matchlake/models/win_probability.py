@@ -33,7 +33,8 @@ def win_examples(matches: DataFrame, teams: DataFrame, intervals: DataFrame) ->
         .where("is_usable")
         .join(matches.dropna(subset="game_id"), "match_id")
         .join(outcomes, "match_id")
-        .select("match_id", is_held_out().alias("is_held_out"), F.col("win").alias("win_a"), "leads")
+        .withColumn("is_held_out", is_held_out())
+        .selectExpr("match_id", "is_held_out", "win AS win_a", "leads")
     )
 
 
@@ -51,7 +52,8 @@ def predict_wins(examples: DataFrame) -> DataFrame:
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
         terms = (f"leads[{i}] * {weight}D" for i, weight in enumerate(model.coefficients.toArray()))
         log_odds = " + ".join([f"{model.intercept}D", *terms])
-    return examples.selectExpr("* EXCEPT (leads)", f"1 / (1 + exp(-({log_odds}))) AS win_probability")
+    probability = F.expr(f"1 / (1 + exp(-({log_odds})))")
+    return examples.withColumn("win_probability", probability).drop("leads")
 
 
 def win_probability_model(spark: SparkSession, folder: str) -> DataFrame:

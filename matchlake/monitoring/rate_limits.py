@@ -21,6 +21,9 @@ THROTTLE_AT = 0.8
 
 _SLICE_MICROS = 300 * MICROS_PER_SECOND
 
+# Longer than the span between any two dates, yet small enough to count in microseconds.
+_ALL_TIME_SECONDS = 10**12
+
 
 def read_calls(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """`call_id` and `columns` of each call once, however often its record was delivered."""
@@ -92,7 +95,7 @@ def method_sliding_usage(calls: DataFrame) -> DataFrame:
     windows = instants.select(
         "*", F.posexplode_outer(F.array_distinct(limit_windows("method_limit"))).alias("index", "w")
     )
-    start = f"coalesce(try_subtract(at, try_multiply(w.window_seconds, {MICROS_PER_SECOND})), -{2**62})"
+    start = f"at - least(w.window_seconds, {_ALL_TIME_SECONDS}) * {MICROS_PER_SECOND}"
     edges = windows.selectExpr(
         *keys,
         "at",
@@ -101,7 +104,8 @@ def method_sliding_usage(calls: DataFrame) -> DataFrame:
         f"""stack(2, at, 1, IF(index > 0, 0, calls), {start}, -1, 0L)
             AS (edge, direction, arrivals)""",
     ).where("direction = 1 OR max_calls IS NOT NULL")
-    totals = running_total(edges, keys, "edge", "arrivals", round_down(F.col("edge"), _SLICE_MICROS))
+    time_slice = round_down(F.col("edge"), _SLICE_MICROS)
+    totals = running_total(edges, keys, "edge", "arrivals", time_slice)
     loads = (
         totals.dropna(subset=limit)
         .groupBy(*keys, *limit, "at")
@@ -125,7 +129,7 @@ def rate_header_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rate_throttle_waits(spark: SparkSession, folder: str) -> DataFrame:
-    """The calls after which the collector has to pause, for how long, and because of which limit."""
+    """The calls after which the collector has to pause: for how long, and for which limit."""
     return throttle_waits(rate_header_usage(spark, folder))
 
 

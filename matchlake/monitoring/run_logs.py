@@ -73,14 +73,16 @@ def file_summaries(lines: DataFrame) -> DataFrame:
         "errors": "count_if(severity = 'ERROR')",
         "rows_written": """zeroifnull(sum(CASE event_type
             WHEN 'batch_written' THEN batch WHEN 'silver_chunk_written' THEN chunk_rows END))""",
-        "throttle_seconds": "zeroifnull(sum(IF(event_type = 'rate_limit.throttle', wait_seconds, 0)))",
+        "throttle_seconds": """zeroifnull(
+            sum(wait_seconds) FILTER (WHERE event_type = 'rate_limit.throttle'))""",
         "unfinished_stages": """greatest(
             count_if(event_type = 'stage_start') - count_if(event_type = 'stage_complete'), 0)""",
         "first_ts": "min(ts)",
         "last_ts": "max(ts)",
     }
     entries = parse_lines(lines, StructType([*LOG_SCHEMA, *_FIGURES]))
-    return entries.groupBy("file_path").agg(*(F.expr(f"{sql} AS {n}") for n, sql in figures.items()))
+    aggregates = (F.expr(sql).alias(name) for name, sql in figures.items())
+    return entries.groupBy("file_path").agg(*aggregates)
 
 
 def run_log_incidents(spark: SparkSession, folder: str) -> DataFrame:

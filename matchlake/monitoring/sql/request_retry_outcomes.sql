@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT *, status_code = 429 OR status_code >= 500 OR (
         status_code = 200 AND NOT contains(coalesce(content_type, ''), 'application/json')
     ) AS retryable
@@ -13,6 +13,6 @@ SELECT request_id, count(*) OVER request AS attempts, status_code AS last_status
                 THEN coalesce(try_cast(regexp_extract(retry_after, '^[-+ .0-9]+$') AS DOUBLE), 1)
                 WHEN retryable THEN least(pow(2, attempt - 1), 60) ELSE 0 END)
            OVER request AS backoff_seconds
-FROM judged
+FROM classified
 WINDOW request AS (PARTITION BY request_id)
 QUALIFY row_number() OVER (request ORDER BY attempt DESC, call_id DESC) = 1

@@ -83,7 +83,8 @@ def flatten(documents: DataFrame, column: str, row_path: str, fields: Sequence[F
         carried += [field.name for field in fields_at[level]]
         place, value = f"_place{len(places)}", Part.VALUE
         parts = [place, Part.MEMBER_NAME, value] if deeper[-1] == _MEMBERS else [place, value]
-        rows = rows.selectExpr(*carried, *places, f"posexplode(_collection) AS ({', '.join(parts)})")
+        exploded = f"posexplode(_collection) AS ({', '.join(parts)})"
+        rows = rows.selectExpr(*carried, *places, exploded)
         places.append(place)
     taken = _selections(fields_at[levels[-1]], levels[-1], value, places)
     return rows.selectExpr(*carried, *taken, f"struct({', '.join(places) or 0}) AS place")

@@ -25,19 +25,14 @@ def connected_components(memberships: DataFrame, group: str, node: str) -> DataF
     shrinks by a constant factor each time, so even a long chain takes a logarithmic number of
     iterations.
     """
-    all_groups, remaining = materialize(
-        memberships.groupBy(group).agg(F.collect_set(node).alias("nodes")).select("nodes")
-    )
-    groups, merges = all_groups, []
+    groups, remaining = materialize(_node_sets(memberships, group, node))
+    merges: list[DataFrame] = []
     while remaining or not merges:
         members = _members_with_leader(groups, seed=len(merges))
         merges.append(members.groupBy("node").agg(F.expr("min(leader).node AS merged")))
-        contracted = (
-            salted_lookup(members.drop("leader"), merges[-1], ["node"], "group")
-            .groupBy("group")
-            .agg(F.expr("sort_array(collect_set(merged)) AS nodes"))
-        )
-        groups, remaining = materialize(contracted.where("size(nodes) > 1").select("nodes").distinct())
+        renamed = salted_lookup(members.drop("leader"), merges[-1], ["node"], spread_by="group")
+        contracted = _node_sets(renamed, "group", "merged")
+        groups, remaining = materialize(contracted.where("size(nodes) > 1"))
     roots = merges.pop()
     for earlier in reversed(merges):
         later = roots.selectExpr("node AS merged", "merged AS root")
@@ -73,6 +68,12 @@ def hops_from(sources: DataFrame, memberships: DataFrame, group: str, node: str)
     return memberships.sparkSession.read.schema(schema).parquet(levels.uri)
 
 
+def _node_sets(memberships: DataFrame, group: str, node: str) -> DataFrame:
+    """The distinct groups, each as a sorted array of `nodes`."""
+    nodes = F.sort_array(F.collect_set(node)).alias("nodes")
+    return memberships.groupBy(group).agg(nodes).select("nodes").distinct()
+
+
 def _members_with_leader(groups: DataFrame, seed: int) -> DataFrame:
     """(group, node, leader), the leader being the group's node with the lowest hash."""
     return groups.selectExpr(

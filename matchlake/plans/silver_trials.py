@@ -122,7 +122,7 @@ def materialize_silver_league(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_insert_only(
-    spark: SparkSession, folder: str, first_load_before: datetime = datetime(2025, 3, 15, tzinfo=UTC)
+    spark: SparkSession, folder: str, split_at: datetime = datetime(2025, 3, 15, tzinfo=UTC)
 ) -> DataFrame:
     """Merge early ladder rows and then all of them, with nothing but insert-if-absent.
 
@@ -133,7 +133,7 @@ def merge_insert_only(
     raw = lake.bronze.read(LEAGUE_ENTRIES_RAW)
     entries = LEAGUE_ENTRIES.only("tier", "league_points", "wins")
     target = lake.silver.table(entries)
-    for number, load in enumerate([raw.where(F.col("ingested_at") < first_load_before), raw], 1):
+    for number, load in enumerate([raw.where(F.col("ingested_at") < split_at), raw], 1):
         rows = entries.row_by_row(load).withColumn("load_no", F.lit(number))
         target.insert_absent(rows, entries.keys, spread_by="league_points")
     return target.read()

@@ -27,7 +27,7 @@ _EXPECTED = {field: _JSON_TYPES[data_type.typeName()] for field, data_type in SC
 
 
 def participant_drift(participants: DataFrame) -> DataFrame:
-    """Judge every declared or observed field, from rows of `patch` and `participant_json`.
+    """Classify every declared or observed field, from rows of `patch` and `participant_json`.
 
     Participants with the same fields and types are counted together first, so only one example
     of each layout is taken apart.
@@ -40,7 +40,7 @@ def participant_drift(participants: DataFrame) -> DataFrame:
     fields = f"""map_zip_with(
         map({declared}),
         from_json(example, 'map<string,variant>'),
-        (field, expected, value) -> struct(expected AS expected, schema_of_variant(value) AS found))"""
+        (field, kind, value) -> struct(kind AS expected, schema_of_variant(value) AS found))"""
     found = """CASE WHEN types.found RLIKE '^(BIGINT|DECIMAL|DOUBLE)' THEN 'number'
         WHEN types.found <> 'VOID' THEN lower(types.found) END"""
     # Every layout lists the declared fields, so those rows have counted all participants.

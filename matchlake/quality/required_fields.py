@@ -84,7 +84,9 @@ def _inspect(raw: DataFrame, table: BronzeTable) -> DataFrame:
         for field in fields
     )
     gaps = "transform(filter(findings, f -> f.missing > 0), f -> f.object_kind || '.' || f.field)"
-    reason = f"IF(findings IS NULL, 'invalid JSON', 'missing ' || nullif(array_join({gaps}, ', '), ''))"
+    reason = f"""IF(findings IS NULL,
+        'invalid JSON',
+        'missing ' || nullif(array_join({gaps}, ', '), ''))"""
     row = [table.key, "ingested_at", "raw_json"]
     return (
         raw.select(*row, parsed.alias("if_valid", "document"))

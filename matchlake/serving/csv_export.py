@@ -39,11 +39,11 @@ def export_csv(gold: Layer, target: Location) -> Export:
     """
     gold.require(GOLD_TABLES)
     folder = target.next_numbered(_PREFIX)
-    writes = {
-        table.name: partial(write_csv, gold.read(table).selectExpr(*table.columns), folder / table.name)
-        for table in GOLD_TABLES
-    }
-    rows = run_together(gold.spark, writes)
+
+    def write(table: GoldTable) -> int:
+        return write_csv(gold.read(table).selectExpr(*table.columns), folder / table.name)
+
+    rows = run_together(gold.spark, {table.name: partial(write, table) for table in GOLD_TABLES})
     tables = {t.name: {"rows": rows[t.name], "columns": t.columns} for t in GOLD_TABLES}
     (folder / _MANIFEST).write_text(json.dumps(tables, indent=2))
     return Export(folder, tables)
@@ -79,8 +79,8 @@ def gold_export_csv(spark: SparkSession, folder: str) -> DataFrame:
     lake, _ = scratch_gold(spark, folder)
     export = export_csv(lake.gold, lake.root / "csv")
     return union_all(
-        read_records(export.location / table.name).select(F.lit(table.name).alias("table_name"), "line")
-        for table in (DETAIL, INTERVALS)
+        read_records(export.location / name).selectExpr(f"'{name}' AS table_name", "line")
+        for name in (DETAIL.name, INTERVALS.name)
     )
 
 

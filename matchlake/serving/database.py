@@ -112,7 +112,9 @@ def _create_missing(database: Database) -> None:
                     setup.execute(statement)
 
 
-def _swap_in(database: Database, staging: Mapping[GoldTable, str], counts: Mapping[str, int]) -> None:
+def _swap_in(
+    database: Database, staging: Mapping[GoldTable, str], counts: Mapping[str, int]
+) -> None:
     try:
         with database.transaction() as swap:
             for table, source in staging.items():

@@ -67,7 +67,7 @@ class SilverTable:
         return first_per_key(self.occurrences(documents), self.keys, PRECEDENCE, self.columns)
 
     def from_layer(self, silver: Layer) -> DataFrame:
-        """The stored rows. A field without a column is read from the row's JSON, if that is kept."""
+        """The stored rows. A field without a column is read from `json_column`."""
         rows = silver.read(self)
         if unstored := [field for field in self.fields if field.name not in rows.columns]:
             if self.json_column is None:

@@ -93,8 +93,8 @@ def readiness_view(details: DataFrame, timelines: DataFrame, lake: Lake) -> Live
     sides = {"detail_at": details, "timeline_at": timelines}
     arrivals = union_all(
         MATCHES.only()
-        .row_by_row(raw.withColumnRenamed("match_id", "filed_under"), ["filed_under", "ingested_at"])
-        .where("match_id = filed_under")
+        .row_by_row(raw.withColumnRenamed("match_id", "stored_key"), ["stored_key", "ingested_at"])
+        .where("match_id = stored_key")
         .selectExpr("match_id", f"ingested_at AS {name}")
         for name, raw in sides.items()
     )

@@ -26,9 +26,10 @@ def rate_window_view(calls: DataFrame, lake: Lake, max_delay: str | None = None)
     """Calls per run and route in two-minute windows that start every minute."""
     if max_delay is not None:
         calls = calls.withWatermark("requested_at", max_delay)
+    window = F.window("requested_at", f"{WATCHED_SECONDS} seconds", "1 minute")
     windows = (
         calls.dropDuplicates(["call_id", "requested_at"])
-        .groupBy("run_id", "route", F.window("requested_at", f"{WATCHED_SECONDS} seconds", "1 minute"))
+        .groupBy("run_id", "route", window)
         .agg(
             F.count("*").alias("calls"),
             F.count_if(F.col("status_code") == TOO_MANY_REQUESTS).alias("rejected"),

@@ -34,7 +34,8 @@ class LiveView:
         return for_each_batch(self.aggregate, record, self.location / "progress")
 
     def read(self) -> DataFrame:
-        return first_per_key(self._changes().read(), self.keys, ["-batch_id"], self.aggregate.columns)
+        changes = self._changes().read()
+        return first_per_key(changes, self.keys, ["-batch_id"], self.aggregate.columns)
 
     def _changes(self) -> Table:
         return Table(self.location / "changes", _stamped(self.aggregate, 0).schema)

@@ -26,6 +26,9 @@ ODD_NAMES = ['a "b", c', "two\nlines", "cr\rlf", " padded ", "back\\slash", "",
 PLAYERS = [f"p{number}" for number in range(30)] + ["P0", "é"]
 MISFITS = [None, "7", 1.5, True, "n/a", [1], {"a": 1}]
 VERSIONS = ["31.9.1.1", "31.9.2.1", "31.10.1.1", "31.10.1.1", "31.11.5", "31", "", None]
+LOG_EVENTS = """
+    stage_start stage_complete batch_written silver_chunk_written rate_limit.throttle
+""".split()
 CHALLENGES = [
     None,
     {},
@@ -75,9 +78,10 @@ def _spoil(random: Random, values: dict, names: list[str], share: float = 0.04)
 
 def _participant(random: Random, number: int, a_wins: bool) -> dict:
     champion = random.choice([1, 2, 3]) + (number % 5) * 2
+    keystone = random.choice([8, 9])
     styles = [
         {"description": "subStyle", "selections": [{"perk": 1}]},
-        {"description": "primaryStyle", "selections": [{"perk": random.choice([8, 9])}, {"perk": 2}]},
+        {"description": "primaryStyle", "selections": [{"perk": keystone}, {"perk": 2}]},
         {"description": "primaryStyle", "selections": []},
     ]
     values = participant(
@@ -100,7 +104,8 @@ def _participant(random: Random, number: int, a_wins: bool) -> dict:
 
 def _team(random: Random, team_id: int, a_wins: bool) -> dict:
     bans = [
-        {"championId": random.choice([-1, 1, 2, 30]), "pickTurn": random.randrange(6)} for _ in range(4)
+        {"championId": random.choice([-1, 1, 2, 30]), "pickTurn": random.randrange(6)}
+        for _ in range(4)
     ]
     objectives = {
         name: _spoil(random, {"first": random.random() < 0.6, "kills": 2}, ["first", "kills"], 0.1)
@@ -217,7 +222,8 @@ def _ladder_entry(random: Random, puuid: str | None) -> dict:
 
 
 def _account(random: Random, puuid: str | None) -> dict:
-    return {"puuid": puuid, "gameName": random.choice(ODD_NAMES), "tagLine": random.choice(["EU", 77])}
+    name, tag = random.choice(ODD_NAMES), random.choice(["EU", 77])
+    return {"puuid": puuid, "gameName": name, "tagLine": tag}
 
 
 def _summoner(random: Random, puuid: str | None) -> dict:
@@ -230,8 +236,9 @@ def _match_list(random: Random, _: str | None) -> list:
 
 
 def _per_player(random: Random, build) -> list[dict]:
+    days, regions = [0, 0, 20, 35], ["euw", "kr"]
     rows = [
-        raw(puuid, build(random, puuid), random.choice([0, 0, 20, 35]), random.choice(["euw", "kr"]))
+        raw(puuid, build(random, puuid), random.choice(days), random.choice(regions))
         for puuid in random.choices(PLAYERS, k=50) + ["p0"] * 25
     ]
     rows += [rows[0], raw("p1", build(random, "ELSEWHERE")), raw("p2", build(random, None))]
@@ -305,9 +312,7 @@ def _log_lines(random: Random) -> list[dict]:
             random.choice([0, 299.999999, 300, 3599, 3600]),
             run_id=random.choice(["a", "a", "b", None]),
             severity=random.choice(["INFO"] * 9 + ["WARNING"] * 9 + ["ERROR", "warning", None]),
-            event_type=random.choice(
-                "stage_start stage_complete batch_written silver_chunk_written rate_limit.throttle".split()
-            ),
+            event_type=random.choice(LOG_EVENTS),
             batch=random.choice([50, None]),
             chunk_rows=7,
             wait_seconds=random.choice([0.25, 2, None]),

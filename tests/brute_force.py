@@ -37,7 +37,8 @@ def patches(folder: str) -> dict[str, str]:
     found = {}
     for match_id, info in match_infos(folder):
         version = info.get("gameVersion")
-        found.setdefault(match_id, "UNKNOWN" if version is None else ".".join(version.split(".")[:2]))
+        patch = "UNKNOWN" if version is None else ".".join(version.split(".")[:2])
+        found.setdefault(match_id, patch)
     return found
 
 

@@ -97,7 +97,8 @@ def test_a_cut_off_file_fails_the_load(lake, tmp_path):
 
 def test_chunks_cover_every_row_in_order_and_split_a_large_batch(spark, tmp_path):
     rows = [raw(f"M{n}", {}, day=0 if n < 60 else n) for n in range(100)]
-    table = Layer.open(spark, write_tables(tmp_path, match_details_raw=rows)).read(MATCH_DETAILS_RAW)
+    folder = write_tables(tmp_path, match_details_raw=rows)
+    table = Layer.open(spark, folder).read(MATCH_DETAILS_RAW)
     chunks = plan_chunks(table, "match_id", chunk_rows=25)
     parts = [rows_of(table.where(chunk.condition), "ingested_at", "match_id") for chunk in chunks]
     assert [len(part) for part in parts] == [chunk.rows for chunk in chunks]

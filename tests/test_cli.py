@@ -4,6 +4,7 @@ import json
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchlake.cli import main
 from matchlake.gold.tables import AGGREGATES
@@ -86,7 +87,7 @@ def test_the_gold_check_fails_on_empty_or_different_gold(spark, tidy, untidy, tm
     assert main(elsewhere) == 1
     assert "has no rows" in capsys.readouterr().err
     stored = Lake.at(spark, tidy).gold.read(AGGREGATES)
-    altered = stored.withColumn("sample_size", stored.sample_size + (stored.lane == "TOP").cast("int"))
+    altered = stored.withColumn("sample_size", F.expr("sample_size + int(lane = 'TOP')"))
     Lake.at(spark, tidy, gold=str(tmp_path)).gold.table(AGGREGATES).replace(altered)
     assert main(elsewhere) == 1
     assert "'different': 2" in capsys.readouterr().err
@@ -124,7 +125,8 @@ def test_landing_and_upkeep(lake, awkward, capsys):
 
 def test_a_stream_catches_up_in_small_batches(lake, tmp_path):
     for key in ("M1", "M2"):
-        write_tables(tmp_path / "in/match_details_raw" / key, match_details_raw=[raw(key, detail(key))])
+        delivery = tmp_path / "in" / "match_details_raw" / key
+        write_tables(delivery, match_details_raw=[raw(key, detail(key))])
     options = ["--lake", lake.root.uri, "--max-bytes", "1"]
     assert main(["stream", "totals", str(tmp_path / "in"), *options]) == 0
     assert totals_table(lake).tags() == {"batch 1"}

@@ -53,7 +53,7 @@ def test_distinct_players_beyond_the_size_of_a_sketch(spark):
         "string(id % 2) AS match_id", "string(id DIV 2) AS puuid", "1L AS champion_id"
     )
     matches = spark.range(2).selectExpr("string(id) AS match_id", "'31.' || id AS game_version")
-    estimates = [players for players, in rows_of(distinct_players(participants, matches), "players")]
+    estimates = [row.players for row in distinct_players(participants, matches).collect()]
     assert estimates == pytest.approx([100_000] * 6, rel=0.03)
 
 
@@ -62,7 +62,8 @@ def test_gold_lead_quantiles(spark, folder):
     leads = defaultdict(list)
     for row in stated_rows(folder, "gold_matchup_intervals"):
         if None not in (row["total_gold_a"], row["total_gold_b"]):
-            leads[row["lane"], row["interval_min"]].append(row["total_gold_a"] - row["total_gold_b"])
+            lead = row["total_gold_a"] - row["total_gold_b"]
+            leads[row["lane"], row["interval_min"]].append(lead)
     estimates = rows_of(approx_gold_lead_quantiles(spark, folder))
     assert [row[:3] for row in estimates] == in_order((*key, len(v)) for key, v in leads.items())
     for row in estimates:

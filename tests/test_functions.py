@@ -17,7 +17,7 @@ from matchlake.functions.text import SNAKE_CASE, WHOLE_NUMBER, patch_of, snake_n
 
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.text(max_size=5),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3),
+    lambda inner: st.lists(inner) | st.dictionaries(st.text(max_size=3), inner),
     max_leaves=8,
 )
 
@@ -39,7 +39,8 @@ def python_accepts(text: str) -> bool:
 
 def test_only_one_whole_json_value_is_valid(spark):
     valid = ["{}", " [1] ", "null", "0", '"text"', '{"a": 1, "a": 2}']
-    invalid = [None, "", " ", "{} x", "{}{}", "1,2", "{}]", "{'a': 1}", "NaN", "[1,]", '"a\nb"', "01"]
+    invalid = [None, "", " ", "{} x", "{}{}", "1,2", "{}]"]
+    invalid += ["{'a': 1}", "NaN", "[1,]", '"a\nb"', "01"]
     expected = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
     assert_maps(spark, is_valid_json("text"), expected)
 

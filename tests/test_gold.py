@@ -14,9 +14,10 @@ from tests.compare import rows_of
 @pytest.fixture
 def build(lake, tmp_path):
     def run(details, timelines, tables=GOLD_TABLES, **options):
-        inputs = {"match_details_raw": details, "match_timelines_raw": timelines}
-        given = {name: [raw("key", d) for d in docs] for name, docs in inputs.items() if docs is not None}
-        write_tables(tmp_path / "bronze", league_entries_raw=[], **given)
+        given = {"league_entries_raw": [], "match_details_raw": [raw("key", d) for d in details]}
+        if timelines is not None:
+            given["match_timelines_raw"] = [raw("key", document) for document in timelines]
+        write_tables(tmp_path / "bronze", **given)
         with lake.new_run() as log:
             return build_gold(ParsedSilver(lake.bronze), lake.gold, log, tables, **options)
 
@@ -25,9 +26,10 @@ def build(lake, tmp_path):
 
 def test_two_whole_matches(lake, build):
     lost = [participant(n, win=n > 5, kills=0) for n in range(1, 11)]
-    outcomes = build([detail("M1"), detail("M2", participants=lost)], [timeline("M1"), timeline("M2")])
+    details = [detail("M1"), detail("M2", participants=lost)]
+    outcomes = build(details, [timeline("M1"), timeline("M2")])
     assert [outcome.rows for outcome in outcomes.values()] == [10, 40, 20]
-    assert [lake.gold.read(table).schema for table in GOLD_TABLES] == [t.schema for t in GOLD_TABLES]
+    assert all(lake.gold.read(table).schema == table.schema for table in GOLD_TABLES)
     assert [len(table.columns) for table in GOLD_TABLES] == [21, 19, 36]
     top = lake.gold.read(AGGREGATES).where("lane = 'TOP' AND interval_min = 10").first()
     assert (top.champion_a_id, top.champion_b_id, top.patch, top.tier) == (1, 6, "31.10", "UNKNOWN")
@@ -36,8 +38,8 @@ def test_two_whole_matches(lake, build):
 
 
 def test_blank_positions_and_short_games_are_reported(lake, build):
-    positions = {1: "", 2: None}
-    players = [participant(n) | ({"teamPosition": positions[n]} if n < 3 else {}) for n in range(1, 11)]
+    players = [participant(1, teamPosition=""), participant(2, teamPosition=None)]
+    players += [participant(number) for number in range(3, 11)]
     ten_minutes = timeline("M1", [frame(minute) for minute in range(11)])
     outcomes = build([detail("M1", participants=players)], [ten_minutes], [DETAIL, INTERVALS])
     assert outcomes[DETAIL.name].figures == {"filtered_rows": 2}

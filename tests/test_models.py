@@ -17,7 +17,8 @@ def assert_solves_the_rating_equations(ratings: list[tuple], records: list[dict]
     totals = defaultdict(lambda: np.zeros(3))
     for r in records:
         own, other = strength[r["lane"], r["champion_id"]], strength[r["lane"], r["opponent_id"]]
-        totals[r["lane"], r["champion_id"]] += r["games"], r["wins"], r["games"] * own / (own + other)
+        expected_wins = r["games"] * own / (own + other)
+        totals[r["lane"], r["champion_id"]] += r["games"], r["wins"], expected_wins
     assert strength.keys() == totals.keys()
     for lane, champion, games, wins, own in ratings:
         played, won, expected_wins = totals[lane, champion]
@@ -37,7 +38,8 @@ def test_lane_strength_converges_on_huge_and_one_sided_records(spark):
     both_ways = duels + [(b, a, games, games - wins) for a, b, games, wins in duels]
     names = ("lane", "champion_id", "opponent_id", "games", "wins")
     records = [dict(zip(names, ("TOP", *duel))) for duel in both_ways]
-    assert_solves_the_rating_equations(rows_of(bradley_terry(spark.createDataFrame(records))), records)
+    ratings = rows_of(bradley_terry(spark.createDataFrame(records)))
+    assert_solves_the_rating_equations(ratings, records)
 
 
 def test_win_probability_beats_the_base_rate_on_held_out_matches(spark, large_sample):
@@ -54,7 +56,8 @@ def test_win_probability_uses_exactly_the_complete_matches(spark, sample):
         if row["interval_min"] == 15:
             lanes[row["match_id"]].append(None not in list(row.values())[7:])
     game_ids = {row["match_id"]: row["game_id"] for row in stated_rows(sample, "silver_matches")}
-    wins = {r["match_id"]: r["win"] for r in stated_rows(sample, "silver_match_teams") if r["team_id"] == 100}
+    teams = stated_rows(sample, "silver_match_teams")
+    wins = {team["match_id"]: team["win"] for team in teams if team["team_id"] == 100}
     expected = sorted(
         (match_id, game_ids[match_id] % 5 == 0, wins[match_id])
         for match_id, complete in lanes.items()
@@ -66,7 +69,10 @@ def test_win_probability_uses_exactly_the_complete_matches(spark, sample):
 def test_held_out_outcomes_do_not_reach_the_win_model(spark):
     def predictions(outcome: str) -> list[float]:
         examples = spark.range(60).selectExpr(
-            "id AS match_id", "id % 5 = 0 AS is_held_out", f"{outcome} AS win_a", "array(id * 1D, 0D) AS leads"
+            "id AS match_id",
+            "id % 5 = 0 AS is_held_out",
+            f"{outcome} AS win_a",
+            "array(double(id), 0D) AS leads",
         )
         return [p for _, p in rows_of(predict_wins(examples), "match_id", "win_probability")]
 
@@ -121,7 +127,8 @@ def test_playstyle_distances_are_to_the_cluster_means(spark):
     stats = np.random.default_rng(1).integers(0, 50, (80, 7))
     stats[:, 2] = 7
     points = (stats - stats.mean(0)) / np.where(stats.std(0) > 0, stats.std(0), 1)
-    _, _, clusters, distances = map(np.array, zip(*rows_of(playstyles(performances(spark, stats.tolist())))))
+    result = rows_of(playstyles(performances(spark, stats.tolist())))
+    _, _, clusters, distances = map(np.array, zip(*result))
     means = np.array([points[clusters == cluster].mean(0) for cluster in range(5)])
     assert distances == pytest.approx(((points - means[clusters]) ** 2).sum(1))
 

@@ -29,7 +29,8 @@ def random() -> Random:
 
 
 def test_first_per_key_takes_one_whole_row(spark):
-    rows = spark.createDataFrame([("a", 2, 1), ("a", 1, None), (None, 1, 5)], "k string, at int, v int")
+    data = [("a", 2, 1), ("a", 1, None), (None, 1, 5)]
+    rows = spark.createDataFrame(data, "k string, at int, v int")
     assert rows_of(first_per_key(rows, ["k"], ["at"])) == [(None, 1, 5), ("a", 1, None)]
 
 
@@ -50,7 +51,8 @@ def test_pair_sides_equals_a_self_join(spark, random):
     data = [(random.randrange(6), random.choice("xy"), random.randrange(3), n) for n in range(60)]
     rows = spark.createDataFrame(data, "game int, lane string, side int, n int")
     paired = pair_sides(rows, "game", "lane", F.col("side") == 0, F.col("side") == 1)
-    expected = [(a[3], b[3]) for a in data for b in data if a[:2] == b[:2] and (a[2], b[2]) == (0, 1)]
+    side_a, side_b = ([row for row in data if row[2] == side] for side in (0, 1))
+    expected = [(a[3], b[3]) for a in side_a for b in side_b if a[:2] == b[:2]]
     assert rows_of(paired, "n_a", "n_b") == in_order(expected)
 
 
@@ -67,8 +69,9 @@ def test_nearest_to_targets(spark, random):
     expected = []
     for key in range(15):
         for target in (5, 8, 30):
-            near = [(abs(at - target), at, i) for k, at, i in data if k == key and abs(at - target) <= 4]
-            expected += [(key, target, *min(near))] if near else []
+            own = [(abs(at - target), at, index) for k, at, index in data if k == key]
+            if near := [row for row in own if row[0] <= 4]:
+                expected.append((key, target, *min(near)))
     nearest = nearest_to_targets(rows, ["k"], "at", [5, 8, 30], tolerance=4, index="index")
     assert rows_of(nearest, "k", "target", "distance", "at", "index") == expected
 
@@ -81,7 +84,9 @@ def test_as_of_join(spark, random):
     probes = [(maybe(4), maybe(9)) for _ in range(60)]
 
     def latest(key, time):
-        known = [r for r in history if None not in (key, time, r[1]) and r[0] == key and r[1] <= time]
+        if key is None or time is None:
+            return None
+        known = [row for row in history if row[0] == key and row[1] is not None and row[1] <= time]
         return max(known)[3] if known else None
 
     joined = as_of_join(
@@ -96,9 +101,9 @@ def test_as_of_join(spark, random):
 
 
 def test_running_total_crosses_slices(spark, random):
-    data = [(random.choice("aab"), random.randrange(-20, 50), random.randrange(3)) for _ in range(90)]
+    data = [(random.choice("aab"), random.randrange(-20, 50), n % 3) for n in range(90)]
     rows = spark.createDataFrame(data, "k string, at int, w int")
-    expected = [(k, at, w, sum(r[2] for r in data if r[0] == k and r[1] <= at)) for k, at, w in data]
+    expected = [(*row, sum(w for k, at, w in data if k == row[0] and at <= row[1])) for row in data]
     totals = running_total(rows, ["k"], "at", "w", round_down(F.col("at"), 7))
     assert rows_of(totals) == in_order(expected)
 
@@ -115,7 +120,8 @@ def test_trailing_counts_include_ties_and_exclude_the_window_start(spark, random
 
 
 def test_most_frequent_breaks_ties_by_value(spark):
-    rows = spark.createDataFrame([(1, v) for v in "bbaac"] + [(2, v) for v in "zza"], "k int, v string")
+    data = [(1, value) for value in "bbaac"] + [(2, value) for value in "zza"]
+    rows = spark.createDataFrame(data, "k int, v string")
     assert rows_of(most_frequent(rows, ["k"], "v")) == [(1, "a", 2, 5), (2, "z", 2, 3)]
 
 
@@ -143,7 +149,7 @@ def test_union_widens_types(spark):
     old = spark.sql("SELECT 1L AS number, NULL AS late, array(1L) AS mixed, NULL AS never")
     new = spark.sql("SELECT 2.5D AS number, true AS late, 'x' AS mixed, 3L AS added")
     merged = void_to_string(union_widened([old, new]))
-    assert [kind for _, kind in merged.dtypes] == ["double", "boolean", "string", "string", "bigint"]
+    assert [kind for _, kind in merged.dtypes] == "double boolean string string bigint".split()
     assert rows_of(merged) == [(1.0, None, "[1]", None, None), (2.5, True, "x", None, 3)]
 
 

@@ -24,7 +24,8 @@ def walk(value: object, path: str = "$"):
             yield from walk(element, f"{path}[]")
     if isinstance(value, dict):
         for name, member in value.items():
-            yield from walk(member, f"{path}.{'*' if path.endswith('.participantFrames') else name}")
+            step = "*" if path.endswith(".participantFrames") else name
+            yield from walk(member, f"{path}.{step}")
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
@@ -38,12 +39,14 @@ def test_field_profile(spark, request, data):
             for key, value in found:
                 values[key].append(value)
     profile = rows_of(json_field_profile(spark, folder))
-    assert [row[:5] for row in profile] == in_order((*k, len(values[k]), documents[k]) for k in values)
+    expected = in_order((*key, len(found), documents[key]) for key, found in values.items())
+    assert [row[:5] for row in profile] == expected
     for table_name, path, kind, _, _, example in profile:
         if kind in ("object", "array", "null"):
             assert example is None
         else:
-            assert (example if kind == "string" else json.loads(example)) in values[table_name, path, kind]
+            value = example if kind == "string" else json.loads(example)
+            assert value in values[table_name, path, kind]
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
@@ -53,7 +56,7 @@ def test_drift_report(spark, request, data):
     for (match_id, _), element in kept_participants(folder).items():
         by_patch[patch_of[match_id]].append(element)
 
-    def judge(field: str, elements: list[dict]) -> tuple:
+    def classify(field: str, elements: list[dict]) -> tuple:
         kinds = [json_type(element.get(field)) for element in elements]
         null_rate = kinds.count("null") / len(kinds)
         if field not in SCALAR_TYPES:
@@ -64,7 +67,7 @@ def test_drift_report(spark, request, data):
         return null_rate, wrong, "fail" if wrong else "warn" if null_rate > 0.95 else "keep"
 
     expected_rows = in_order(
-        (patch, field, len(elements), *judge(field, elements))
+        (patch, field, len(elements), *classify(field, elements))
         for patch, elements in by_patch.items()
         for field in set(SCALAR_TYPES).union(*elements) - set(NESTED_FIELDS)
     )

@@ -39,7 +39,8 @@ def executed_scans(rows: DataFrame) -> list[str]:
         if kind.endswith("QueryStageExec"):
             return below(node.plan())
         groups = node.children(), node.subqueries()
-        return [scan for nodes in groups for i in range(nodes.size()) for scan in below(nodes.apply(i))]
+        inputs = [nodes.apply(index) for nodes in groups for index in range(nodes.size())]
+        return [scan for child in inputs for scan in below(child)]
 
     rows.collect()
     return below(rows._jdf.queryExecution().executedPlan())

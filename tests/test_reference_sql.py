@@ -17,7 +17,8 @@ def results(request, spark, sample, awkward):
     folders = {"sample": sample, "awkward": awkward}
 
     def both(name: str, data: str):
-        return REPORTS[name](spark, folders[data]).toArrow(), run_sql(folders[data], STATEMENTS[name])
+        folder = folders[data]
+        return REPORTS[name](spark, folder).toArrow(), run_sql(folder, STATEMENTS[name])
 
     selected = [i.callspec.params for i in request.session.items if "results" in i.fixturenames]
     pool = ThreadPoolExecutor(4)

@@ -39,7 +39,11 @@ def served_lanes(database: Database) -> list[list[tuple]]:
 
 
 def test_csv_dialect(spark, lake):
-    data = [(None, "", True, -1), (" a\\b ", 'say "hi", ok', False, None), ("x\ny", "#\r", None, 10**12)]
+    data = [
+        (None, "", True, -1),
+        (" a\\b ", 'say "hi", ok', False, None),
+        ("x\ny", "#\r", None, 10**12),
+    ]
     rows = spark.createDataFrame(data, "a string, b string, c boolean, d bigint")
     assert write_csv(rows.coalesce(1), lake.root / "csv") == 3
     records = [",,t,-1", ' a\\b ,"say ""hi"", ok",f,', '"x\ny",#\r,,1000000000000']
@@ -131,7 +135,8 @@ def test_a_lookup_reads_one_shard_and_finds_a_blank_patch(spark, lake):
     assert look_up(lake.root / "lookups", "patch_tier", "", 'É, "x"').count() == 40
     found = look_up(lake.root / "lookups", "pair_lane", 7, 7, "lane3")
     own_file = found.selectExpr("input_file_name()").first()[0]
-    others = [f for f in Path(lake.root.uri).glob("lookups/pair_lane/*/part-*") if str(f) not in own_file]
+    files = Path(lake.root.uri).glob("lookups/pair_lane/*/part-*")
+    others = [file for file in files if str(file) not in own_file]
     for file in others:
         file.write_text("made unreadable for the test")
     assert others and rows_of(found, "lane", "patch") == [("lane3", "")]

@@ -112,6 +112,6 @@ def test_the_log_of_a_failed_run_is_written(lake):
         raise ValueError("went wrong")
     file = Path(lake.logs.uri) / log.run_id / "asset.jsonl"
     start, failure = map(json.loads, file.read_text().splitlines())
-    assert all(isinstance(line[field], str) for line in (start, failure) for field in REQUIRED_FIELDS)
+    assert all(type(line[field]) is str for line in (start, failure) for field in REQUIRED_FIELDS)
     assert (start["event_type"], start["endpoint"]) == ("stage_start", "/x")
     assert (failure["severity"], failure["message"]) == ("ERROR", "went wrong")

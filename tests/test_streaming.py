@@ -54,7 +54,8 @@ def crash(monkeypatch):
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 def test_every_answered_key_is_landed_once(spark, request, data):
     folder = request.getfixturevalue(data)
-    keys = [(row["table_name"], row["record_key"], 1) for row in stated_rows(folder, "first_answers")]
+    answers = stated_rows(folder, "first_answers")
+    keys = [(answer["table_name"], answer["record_key"], 1) for answer in answers]
     assert [row[:3] for row in rows_of(stream_bronze_landing(spark, folder))] == in_order(keys)
 
 
