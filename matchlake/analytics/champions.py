@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.numbers import share_true
-from matchlake.functions.text import patch_of
+from matchlake.gold.labels import patches_of
 from matchlake.gold.matchups import lane_pairs, lane_players
 from matchlake.operators.ranking import page_of, top_per_group
 from matchlake.operators.schemas import union_all
@@ -32,7 +32,7 @@ def patch_rates(matches: DataFrame, participants: DataFrame, bans: DataFrame) ->
 
     A champion banned by both teams of a match counts as banned once.
     """
-    patches = ranked(matches).select("match_id", patch_of(F.col("game_version")).alias("patch"))
+    patches = patches_of(ranked(matches))
     patch_sizes = patches.groupBy("patch").agg(F.count("*").alias("patch_matches"))
     mentions = union_all(
         [

@@ -2,35 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.text import or_unknown, patch_of
+from matchlake.functions.text import UNKNOWN, or_unknown, patch_of
 from matchlake.operators.joins import salted_lookup
-from matchlake.operators.ranking import most_frequent
 from matchlake.silver.matches import MATCHES
 from matchlake.silver.participants import PARTICIPANTS
 from matchlake.silver.players import LEAGUE_ENTRIES
 from matchlake.silver.readers import open_silver
 
 
-def match_labels(matches: DataFrame, participants: DataFrame, ladder: DataFrame) -> DataFrame:
-    """Each match's patch, and the tier that most of its participants have.
+def with_match_tier(participants: DataFrame, ladder: DataFrame) -> DataFrame:
+    """Add each participant's own tier as `vote`, and their match's commonest vote as `tier`.
 
-    A participant without a tier votes for UNKNOWN, which can win. The join to the ladder is
-    salted because all bots share one puuid.
+    A participant without a tier votes for UNKNOWN, which can win; ties go to the lowest text.
+    The join to the ladder is salted because all bots share one puuid.
     """
-    players = participants.select("match_id", "puuid")
-    voters = salted_lookup(players, ladder.select("puuid", "tier"), ["puuid"], spread_by="match_id")
-    votes = voters.withColumn("tier", or_unknown(F.col("tier")))
-    tiers = most_frequent(votes, ["match_id"], "tier")
-    return matches.join(tiers, "match_id", "left").select(
-        "match_id",
-        patch_of(F.col("game_version")).alias("patch"),
-        or_unknown(F.col("tier")).alias("tier"),
-        F.zeroifnull("votes").alias("tier_votes"),
-        F.zeroifnull("voters").alias("participants"),
+    votes = ladder.selectExpr("puuid", "tier AS vote")
+    commonest = F.mode("vote", deterministic=True).over(Window.partitionBy("match_id"))
+    return (
+        salted_lookup(participants, votes, ["puuid"], spread_by="match_id")
+        .withColumn("vote", or_unknown(F.col("vote")))
+        .withColumn("tier", commonest)
+    )
+
+
+def patches_of(matches: DataFrame) -> DataFrame:
+    return matches.select("match_id", patch_of(F.col("game_version")).alias("patch"))
+
+
+def labelled_players(matches: DataFrame, participants: DataFrame, ladder: DataFrame) -> DataFrame:
+    """The participants with their match's `patch` and `tier`."""
+    tiered = with_match_tier(participants, ladder).drop("puuid", "vote")
+    return tiered.join(patches_of(matches), "match_id", "left").fillna(UNKNOWN, "patch")
+
+
+def match_labels(matches: DataFrame, participants: DataFrame, ladder: DataFrame) -> DataFrame:
+    """Each match's patch and tier, with the votes for that tier and all votes."""
+    tiers = (
+        with_match_tier(participants, ladder)
+        .groupBy("match_id", "tier")
+        .agg(F.expr("count_if(vote = tier) AS tier_votes"), F.count("*").alias("participants"))
     )
+    unvoted = {"tier": UNKNOWN, "tier_votes": 0, "participants": 0}
+    return patches_of(matches).join(tiers, "match_id", "left").fillna(unvoted)
 
 
 def match_patch_tier(spark: SparkSession, folder: str) -> DataFrame:

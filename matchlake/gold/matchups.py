@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.numbers import share_true
-from matchlake.functions.text import UNKNOWN, is_blank
-from matchlake.gold.labels import match_labels
+from matchlake.functions.text import is_blank
+from matchlake.gold.labels import labelled_players
 from matchlake.gold.snapshots import INTERVAL_MINUTES, frame_snapshots, stats_of
 from matchlake.gold.tables import AGGREGATES, END_STATS, FRAME_STATS, MATCHUP, both_sides
 from matchlake.operators.flatten import Field
@@ -33,7 +33,6 @@ def lane_players(*columns: str | Field) -> SilverTable:
 
 
 GOLD_PLAYERS = lane_players("champion_id", "champion_name", "win", *END_STATS)
-VOTING_PLAYERS = PARTICIPANTS.only(*GOLD_PLAYERS.columns, "puuid")
 
 
 def lane_pairs(participants: DataFrame) -> DataFrame:
@@ -80,16 +79,14 @@ def without_intervals(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(dict.fromkeys(absent, F.lit(None).cast("bigint")))
 
 
-def matchup_aggregates(
-    intervals: DataFrame, labels: DataFrame, min_sample_size: int = 1
-) -> DataFrame:
+def matchup_aggregates(intervals: DataFrame, min_sample_size: int = 1) -> DataFrame:
     """Mean stats and win rate per champion pair, lane, minute, patch and tier.
 
-    `sample_size` counts rows with null stats too; the means skip them. Sides are not swapped.
+    The pairs must come from `read_labelled_players`. `sample_size` counts rows with null stats
+    too; the means skip them. Sides are not swapped.
     """
     return (
-        intervals.join(labels, "match_id", "left")
-        .fillna(UNKNOWN, ["patch", "tier"])
+        intervals.withColumnsRenamed({"patch_a": "patch", "tier_a": "tier"})
         .groupBy(*MATCHUP, "interval_min", "patch", "tier")
         .agg(
             *(F.avg(stat).alias(f"avg_{stat}") for stat in both_sides(END_STATS + FRAME_STATS)),
@@ -101,6 +98,13 @@ def matchup_aggregates(
     )
 
 
+def read_labelled_players(silver: Silver) -> DataFrame:
+    voters = PARTICIPANTS.only(*GOLD_PLAYERS.columns, "puuid")
+    return labelled_players(
+        *silver.read_all(MATCHES.only("game_version"), voters, LEAGUE_ENTRIES.only("tier"))
+    )
+
+
 def has_timelines(silver: Silver) -> bool:
     return not silver.is_empty(PARTICIPANT_FRAMES)
 
@@ -118,11 +122,7 @@ def read_intervals(
 
 def end_of_game_aggregates(silver: Silver) -> DataFrame:
     """The aggregates as they are before any timeline is loaded."""
-    matches, participants, ladder = silver.read_all(
-        MATCHES.only("game_version"), VOTING_PLAYERS, LEAGUE_ENTRIES.only("tier")
-    )
-    labels = match_labels(matches, participants, ladder)
-    return matchup_aggregates(without_intervals(lane_pairs(participants)), labels)
+    return matchup_aggregates(without_intervals(lane_pairs(read_labelled_players(silver))))
 
 
 def matchup_aggregates_without_timelines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Most frequent values and top rows."""
+"""The top rows of a group or of a whole frame."""
 
 from __future__ import annotations
 
@@ -8,19 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def most_frequent(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key the commonest `value`, its count `votes`, and the count of all rows, `voters`.
-
-    Ties go to the lowest value.
-    """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("votes"))
-    return counts.groupBy(*keys).agg(
-        F.min_by(value, F.struct(-F.col("votes"), value)).alias(value),
-        F.max("votes").alias("votes"),
-        F.sum("votes").alias("voters"),
-    )
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.errors import CheckFailed
-from matchlake.functions.text import patch_of
+from matchlake.gold.labels import patches_of
 from matchlake.operators.schemas import union_all
 from matchlake.silver.catalog import SILVER_TABLES
 from matchlake.silver.fields import text
@@ -93,8 +93,7 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     matches, participants = ParsedSilver(Layer.open(spark, folder)).read_all(
         MATCHES.only("game_version"), PARTICIPANTS.only(text(PARTICIPANT, "participant_json"))
     )
-    patches = matches.select("match_id", patch_of(F.col("game_version")).alias("patch"))
-    return participant_drift(participants.join(patches, "match_id"))
+    return participant_drift(participants.join(patches_of(matches), "match_id"))
 
 
 def silver_null_rates(spark: SparkSession, folder: str) -> DataFrame:

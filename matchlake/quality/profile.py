@@ -93,7 +93,7 @@ def _tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for table_name, raw_json in zip(batch["table_name"].to_pylist(), batch["raw_json"]):
             try:
                 document = json.loads(raw_json.as_py(), parse_constant=_refuse)
-            except ValueError:
+            except (ValueError, RecursionError):
                 continue
             seen = set()
             for path, kind, count, example in _value_groups(document):

@@ -66,6 +66,11 @@ def build_session(
     return configure(builder.getOrCreate())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so executors need no copy of the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
