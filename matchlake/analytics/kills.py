@@ -10,7 +10,6 @@ from matchlake.operators.joins import as_of_join
 from matchlake.silver.matches import MATCHES
 from matchlake.silver.participants import PARTICIPANTS
 from matchlake.silver.readers import open_silver
-from matchlake.silver.timed_states import TimedStates
 from matchlake.silver.timelines import (
     ASSIST_IDS,
     EVENTS,
@@ -19,6 +18,7 @@ from matchlake.silver.timelines import (
     POSITION_X,
     POSITION_Y,
     VICTIM_ID,
+    timed_states,
 )
 
 FIGHT_GAP_MS = 15_000
@@ -30,7 +30,7 @@ def kills_of(events: DataFrame) -> DataFrame:
     return events.where("type = 'CHAMPION_KILL'")
 
 
-def kill_context(events: DataFrame, timed_states: DataFrame) -> DataFrame:
+def kill_context(events: DataFrame, states: DataFrame) -> DataFrame:
     """Each kill with both players' gold and level in their last frame that is not after it."""
     kill = [*EVENTS.keys, "timestamp", "killer_id", "victim_id"]
     involved = kills_of(events).selectExpr(
@@ -38,7 +38,7 @@ def kill_context(events: DataFrame, timed_states: DataFrame) -> DataFrame:
     )
     stats = {"gold": "total_gold", "level": "level"}
     known = as_of_join(
-        involved, timed_states, PARTICIPANTS.keys, "timestamp", list(stats.values()), "frame_index"
+        involved, states, PARTICIPANTS.keys, "timestamp", list(stats.values()), "frame_index"
     )
     return known.groupBy(*kill).agg(
         *(
@@ -120,7 +120,7 @@ def kill_gold_context(spark: SparkSession, folder: str) -> DataFrame:
     return kill_context(
         *open_silver(spark, folder).read_all(
             EVENTS.only("type", "timestamp", KILLER_ID, VICTIM_ID),
-            TimedStates(["total_gold", "level"]),
+            timed_states("total_gold", "level"),
         )
     )
 

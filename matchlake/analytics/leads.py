@@ -13,7 +13,7 @@ from matchlake.silver.matches import MATCHES, OBJECTIVES, TEAM_A, TEAM_B, TEAMS
 from matchlake.silver.participants import PARTICIPANTS
 from matchlake.silver.players import LEAGUE_ENTRIES
 from matchlake.silver.readers import open_silver
-from matchlake.silver.timed_states import TimedStates
+from matchlake.silver.timelines import timed_states
 
 LEAD_STEP = 500
 
@@ -112,7 +112,7 @@ def approx_gold_lead_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_gold_swings(spark: SparkSession, folder: str) -> DataFrame:
     """Lead changes and comebacks in each match."""
-    tables = PARTICIPANTS.only("team_id"), TEAMS, TimedStates(["total_gold"])
+    tables = PARTICIPANTS.only("team_id"), TEAMS, timed_states("total_gold")
     return gold_swings(*open_silver(spark, folder).read_all(*tables))
 
 

@@ -19,8 +19,7 @@ from matchlake.silver.participants import PARTICIPANTS
 from matchlake.silver.players import LEAGUE_ENTRIES
 from matchlake.silver.readers import Silver, open_silver
 from matchlake.silver.table import SilverTable
-from matchlake.silver.timed_states import TimedStates
-from matchlake.silver.timelines import PARTICIPANT_FRAMES
+from matchlake.silver.timelines import PARTICIPANT_FRAMES, timed_states
 
 _CHAMPION_COLUMNS = {
     f"champion_{what}_{side}": f"champion_{side}_{what}" for what in ("id", "name") for side in "ab"
@@ -47,7 +46,7 @@ def lane_pairs(participants: DataFrame) -> DataFrame:
 
 
 def pair_intervals(
-    pairs: DataFrame, timed_states: DataFrame, minutes: Sequence[int] = INTERVAL_MINUTES
+    pairs: DataFrame, states: DataFrame, minutes: Sequence[int] = INTERVAL_MINUTES
 ) -> DataFrame:
     """Every pair at every minute, with both sides' snapshots; null where a side has none.
 
@@ -55,13 +54,13 @@ def pair_intervals(
     the match serves both sides. They are looked up by participant: a champion played on both
     sides stays two players.
     """
-    stats = stats_of(timed_states)
+    stats = stats_of(states)
     entry = f"struct(participant_id, struct({', '.join(stats)}))"
     by_minute = ", ".join(
         f"{minute}L, map_from_entries(collect_list({entry}) FILTER (WHERE interval_min = {minute}))"
         for minute in minutes
     )
-    snapshots = frame_snapshots(timed_states, minutes)
+    snapshots = frame_snapshots(states, minutes)
     per_match = snapshots.groupBy("match_id").agg(F.expr(f"map({by_minute}) AS snapshots"))
     lookup = "snapshots[interval_min][participant_id_{0}] AS {0}"
     side_stats = (f"{side}.{stat} AS {stat}_{side}" for stat in stats for side in "ab")
@@ -116,7 +115,7 @@ def read_intervals(
     minutes: Sequence[int] = INTERVAL_MINUTES,
 ) -> DataFrame:
     """`pair_intervals` of `participants`; empty as long as no timeline at all is known."""
-    rows = pair_intervals(lane_pairs(participants), silver.read(TimedStates(stats)), minutes)
+    rows = pair_intervals(lane_pairs(participants), silver.read(timed_states(*stats)), minutes)
     return rows if has_timelines(silver) else rows.limit(0)
 
 

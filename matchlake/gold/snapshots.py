@@ -10,8 +10,7 @@ from matchlake.functions.numbers import MILLIS_PER_MINUTE
 from matchlake.gold.tables import FRAME_STATS
 from matchlake.operators.joins import nearest_to_targets
 from matchlake.silver.readers import open_silver
-from matchlake.silver.timed_states import TimedStates
-from matchlake.silver.timelines import PARTICIPANT_FRAMES
+from matchlake.silver.timelines import PARTICIPANT_FRAMES, timed_states
 
 INTERVAL_MINUTES = (5, 10, 15, 20)
 
@@ -19,12 +18,10 @@ INTERVAL_MINUTES = (5, 10, 15, 20)
 TOLERANCE_MS = 2 * MILLIS_PER_MINUTE
 
 
-def frame_snapshots(
-    timed_states: DataFrame, minutes: Sequence[int] = INTERVAL_MINUTES
-) -> DataFrame:
+def frame_snapshots(states: DataFrame, minutes: Sequence[int] = INTERVAL_MINUTES) -> DataFrame:
     """Per player and minute, their row from the nearest frame that has one. Time 0 is no frame."""
     nearest = nearest_to_targets(
-        timed_states.where("timestamp > 0"),
+        states.where("timestamp > 0"),
         keys=["match_id", "participant_id"],
         time="timestamp",
         targets=[minute * MILLIS_PER_MINUTE for minute in minutes],
@@ -38,14 +35,14 @@ def frame_snapshots(
         "frame_index",
         "timestamp",
         "distance AS distance_ms",
-        *stats_of(timed_states),
+        *stats_of(states),
     )
 
 
-def stats_of(timed_states: DataFrame) -> list[str]:
-    return [c for c in timed_states.columns if c not in (*PARTICIPANT_FRAMES.keys, "timestamp")]
+def stats_of(states: DataFrame) -> list[str]:
+    return [c for c in states.columns if c not in (*PARTICIPANT_FRAMES.keys, "timestamp")]
 
 
 def nearest_frame_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Every player's frame nearest to 5, 10, 15 and 20 minutes, within two minutes either way."""
-    return frame_snapshots(open_silver(spark, folder).read(TimedStates(FRAME_STATS)))
+    return frame_snapshots(open_silver(spark, folder).read(timed_states(*FRAME_STATS)))

@@ -90,10 +90,15 @@ def flatten(documents: DataFrame, column: str, row_path: str, fields: Sequence[F
     return rows.selectExpr(*carried, *taken, f"struct({', '.join(places) or 0}) AS place")
 
 
+def element_columns(fields: Sequence[Field], path: str, column: str) -> list[str]:
+    """SQL for the `fields` at or below `path`, whose parsed value is in `column`."""
+    return _selections(fields, steps_of(path), column, [])
+
+
 def fields_from_text(rows: DataFrame, column: str, path: str, fields: Sequence[Field]) -> DataFrame:
     """Add `fields` that lie below `path`, whose value `column` holds as JSON text."""
-    level = steps_of(path)
-    return rows.selectExpr("*", *_selections(fields, level, _parsed(column, fields, level), []))
+    parsed = _parsed(column, fields, steps_of(path))
+    return rows.selectExpr("*", *element_columns(fields, path, parsed))
 
 
 def values_at(document: str, path: str) -> str:
@@ -130,7 +135,9 @@ def _selections(fields: Sequence[Field], level: Steps, value: str, places: list[
     def source(field: Field) -> str:
         if field.part is Part.POSITION:
             return f"CAST({places[-1]} AS BIGINT)"
-        return field.part if field.steps == level else _member(parent, field.steps[len(level) :])
+        if field.part is Part.MEMBER_NAME:
+            return field.part
+        return value if field.steps == level else _member(parent, field.steps[len(level) :])
 
     return [field.select(source(field)) for field in fields]
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.joins import BROADCAST_KEYS, salted_lookup
 from matchlake.operators.schemas import quoted
+from matchlake.sources.location import materialize
 
 
 def first_per_key(
@@ -46,8 +47,13 @@ def narrowed_to_batch(stored: DataFrame, batch_keys: DataFrame, batch_size: int)
     """Of a large table, only the rows that a batch of known size can collide with.
 
     A small batch's keys are broadcast and filter the scan, so that the shuffle which follows
-    grows with the batch and not with the table. A large batch meets the whole table.
+    grows with the batch and not with the table. A large batch is first reduced to the keys that
+    are stored already, usually few. Only if those are many does it meet the whole table.
     """
+    keys = batch_keys.columns
+    if batch_size > BROADCAST_KEYS:
+        known = stored.select(*keys).distinct().join(batch_keys.distinct(), keys, "left_semi")
+        batch_keys, batch_size = materialize(known)
     if batch_size > BROADCAST_KEYS:
         return stored
-    return stored.join(F.broadcast(batch_keys), batch_keys.columns, "left_semi")
+    return stored.join(F.broadcast(batch_keys), keys, "left_semi")

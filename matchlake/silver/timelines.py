@@ -5,12 +5,14 @@ from pyspark.sql.types import ArrayType, LongType
 from matchlake.bronze.tables import MATCH_TIMELINES_RAW
 from matchlake.functions.text import WHOLE_NUMBER, snake_name
 from matchlake.silver.fields import MATCH_ID, member_name, number, position, text, typed
+from matchlake.silver.frame_contents import FrameContents
 from matchlake.silver.table import SilverTable
 
 _FRAME = "info.frames[]"
 _STATE = f"{_FRAME}.participantFrames.*"
 _EVENT = f"{_FRAME}.events[]"
 _FRAME_INDEX = position(_FRAME, "frame_index")
+_FRAME_TIME = number(f"{_FRAME}.timestamp")
 
 # The numbers in the API's participant frame and in its two optional groups, in column order.
 STATE_FIELDS = """
@@ -41,12 +43,13 @@ FRAMES = SilverTable(
     source=MATCH_TIMELINES_RAW,
     row_path=_FRAME,
     keys=("match_id", "frame_index"),
-    fields=(MATCH_ID, _FRAME_INDEX, number(f"{_FRAME}.timestamp")),
+    fields=(MATCH_ID, _FRAME_INDEX, _FRAME_TIME),
 )
 
-PARTICIPANT_FRAMES = SilverTable(
+PARTICIPANT_FRAMES = FrameContents(
     name="match_timeline_participant_frames",
     source=MATCH_TIMELINES_RAW,
+    frames=FRAMES,
     row_path=_STATE,
     keys=("match_id", "frame_index", "participant_id"),
     fields=(
@@ -57,9 +60,10 @@ PARTICIPANT_FRAMES = SilverTable(
     ),
 )
 
-EVENTS = SilverTable(
+EVENTS = FrameContents(
     name="match_timeline_events",
     source=MATCH_TIMELINES_RAW,
+    frames=FRAMES,
     row_path=_EVENT,
     keys=("match_id", "frame_index", "event_index"),
     fields=(
@@ -86,3 +90,8 @@ CREATOR_ID = number(f"{_EVENT}.creatorId")
 WARD_TYPE = text(f"{_EVENT}.wardType")
 ITEM_ID = number(f"{_EVENT}.itemId")
 BEFORE_ID = number(f"{_EVENT}.beforeId")
+
+
+def timed_states(*stats: str) -> SilverTable:
+    """The participant frames' `stats`, with the `timestamp` of their frame."""
+    return PARTICIPANT_FRAMES.only(*stats, _FRAME_TIME)

@@ -41,10 +41,15 @@ def test_absent_rows_keeps_repeats_and_null_keys(spark, spread_by):
     assert rows_of(absent_rows(rows, stored, ["k"], spread_by)) == [(2, "b"), (2, "b"), (3, None)]
 
 
-def test_only_a_small_batch_is_broadcast(spark):
-    stored, batch = spark.range(5), spark.range(3, 9)
-    assert rows_of(narrowed_to_batch(stored, batch, BROADCAST_KEYS)) == [(3,), (4,)]
-    assert narrowed_to_batch(stored, batch, BROADCAST_KEYS + 1) is stored
+@pytest.mark.parametrize("size", [6, BROADCAST_KEYS + 1])
+def test_stored_rows_are_narrowed_to_a_batch_of_any_size(spark, size):
+    stored, batch = spark.range(5), spark.range(3, 3 + size)
+    assert rows_of(narrowed_to_batch(stored, batch, size)) == [(3,), (4,)]
+
+
+def test_too_many_shared_keys_are_not_broadcast(spark):
+    stored = spark.range(BROADCAST_KEYS + 1)
+    assert narrowed_to_batch(stored, stored, BROADCAST_KEYS + 1) is stored
 
 
 def test_pair_sides_equals_a_self_join(spark, random):
