@@ -9,14 +9,18 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from matchlake.bronze.adoption import adopt_tables
 from matchlake.bronze.json_files import DEFAULT_REGION, land_json_files
 from matchlake.bronze.tables import LEAGUE_ENTRIES_RAW, MATCH_DETAILS_RAW, MATCH_TIMELINES_RAW
 from matchlake.errors import CheckFailed, JobFailed
-from matchlake.plans.build import TABLE_NAMES, build_lake, register_views, smoke_run, stored_tables
+from matchlake.gold.tables import GOLD_TABLES
+from matchlake.plans.build import TABLE_NAMES, build_lake, smoke_run
+from matchlake.plans.catalog import register_views, stored_tables
 from matchlake.plans.control import StopSignal
 from matchlake.plans.extraction import run_extraction
 from matchlake.plans.replay import TEAM_FEATS, replay_fields
@@ -28,7 +32,7 @@ from matchlake.reports import REPORTS
 from matchlake.serving.csv_export import export_csv
 from matchlake.serving.database import export_database
 from matchlake.session import build_session
-from matchlake.silver.current_ladder import ladder_table, upsert_ladder
+from matchlake.silver.current_ladder import CURRENT_LADDER, upsert_ladder
 from matchlake.silver.matches import TEAMS
 from matchlake.sources.feeds import API_CALLS, API_RESPONSES, RUN_LOG_LINES
 from matchlake.sources.jdbc import Database
@@ -36,8 +40,8 @@ from matchlake.sources.lake import Declared, Lake, Layer
 from matchlake.sources.location import Location
 from matchlake.sources.table import Table
 from matchlake.streaming.inbox import Inbox, catch_up
-from matchlake.streaming.matches import readiness_view, silver_writer, totals_writer
-from matchlake.streaming.monitors import incident_window_view, rate_window_view
+from matchlake.streaming.matches import readiness_writer, silver_writer, totals_writer
+from matchlake.streaming.monitors import incident_writer, rate_writer
 from matchlake.streaming.responses import landing_writer
 
 # Each stream's inputs, and what builds its writer from them and the lake.
@@ -45,13 +49,11 @@ _STREAMS: dict[str, tuple[Sequence[Declared], Callable[..., DataStreamWriter]]]
     "landing": ([API_RESPONSES], landing_writer),
     "silver": ([MATCH_DETAILS_RAW], silver_writer),
     "totals": ([MATCH_DETAILS_RAW], totals_writer),
-    "readiness": (
-        [MATCH_DETAILS_RAW, MATCH_TIMELINES_RAW],
-        lambda *inputs: readiness_view(*inputs).writer(),
-    ),
-    "rates": ([API_CALLS], lambda *inputs: rate_window_view(*inputs).writer()),
-    "incidents": ([RUN_LOG_LINES], lambda *inputs: incident_window_view(*inputs).writer()),
+    "readiness": ([MATCH_DETAILS_RAW, MATCH_TIMELINES_RAW], readiness_writer),
+    "rates": ([API_CALLS], rate_writer),
+    "incidents": ([RUN_LOG_LINES], incident_writer),
 }
+_WINDOWED_STREAMS = ("rates", "incidents")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -70,7 +72,7 @@ def land(spark: SparkSession, args: Namespace) -> None:
     """Land waiting API responses in the six bronze tables."""
     responses = Layer.open(spark, args.folder)
     responses.require([API_RESPONSES])
-    with _stop_on_termination() as stop:
+    with _stop_on_signal() as stop:
         _print_counts(run_extraction(_lake(spark, args), responses.read(API_RESPONSES), stop))
 
 
@@ -81,9 +83,15 @@ def load_files(spark: SparkSession, args: Namespace) -> None:
         _print_counts(land_json_files(lake.bronze, files, log, args.region))
 
 
+def adopt(spark: SparkSession, args: Namespace) -> None:
+    """Copy raw tables that were collected with other tools into a new lake's bronze layer."""
+    source = Layer.open(spark, args.folder).location
+    _print_counts(adopt_tables(_lake(spark, args).bronze, source, args.format))
+
+
 def build(spark: SparkSession, args: Namespace) -> None:
     """Load silver from bronze and rebuild gold."""
-    with _stop_on_termination() as stop:
+    with _stop_on_signal() as stop:
         outcomes = build_lake(
             _lake(spark, args),
             args.tables,
@@ -106,7 +114,8 @@ def smoke(spark: SparkSession, args: Namespace) -> None:
 def update_ladder(spark: SparkSession, args: Namespace) -> None:
     """Upsert the raw ladder rows into the table of each player's newest sighting."""
     lake = _lake(spark, args)
-    print(f"{upsert_ladder(ladder_table(lake), lake.bronze.read(LEAGUE_ENTRIES_RAW))} players")
+    players = upsert_ladder(lake.silver.table(CURRENT_LADDER), lake.bronze.read(LEAGUE_ENTRIES_RAW))
+    print(f"{players} players")
 
 
 def replay_feats(spark: SparkSession, args: Namespace) -> None:
@@ -130,7 +139,9 @@ def check_gold(spark: SparkSession, args: Namespace) -> None:
 
 def check_keys(spark: SparkSession, args: Namespace) -> None:
     """Check gold against the NOT NULL and primary key rules of the serving database."""
-    broken = key_violations(_lake(spark, args).gold).where("bad_rows > 0").collect()
+    gold = _lake(spark, args).gold
+    gold.require(GOLD_TABLES)
+    broken = key_violations(gold).where("bad_rows > 0").collect()
     if broken:
         raise CheckFailed(", ".join(f"{r.table_name} {r.rule}: {r.bad_rows} rows" for r in broken))
 
@@ -146,6 +157,7 @@ def check_drift(spark: SparkSession, args: Namespace) -> None:
 def check_fields(spark: SparkSession, args: Namespace) -> None:
     """Put match documents that lack a required field in quarantine; fail if there are any."""
     lake = _lake(spark, args)
+    lake.bronze.require([MATCH_DETAILS_RAW])
     check_required_fields(lake.bronze, Table(lake.root / "quarantine"), fail=True)
 
 
@@ -165,6 +177,8 @@ def export_jdbc(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream over the Parquet files that arrive in <folder>/<input table>."""
     inputs, make_writer = _STREAMS[args.name]
+    if args.name in _WINDOWED_STREAMS:
+        make_writer = partial(make_writer, max_delay=args.max_delay)
     inboxes = (Inbox(Location(spark, args.folder) / t.name, t, args.max_bytes) for t in inputs)
     writer = make_writer(*(inbox.stream() for inbox in inboxes), _lake(spark, args))
     if args.every:
@@ -206,9 +220,13 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("folder")
     command.add_argument("--region", default=DEFAULT_REGION)
 
+    command = add(adopt)
+    command.add_argument("folder")
+    command.add_argument("--format", default="parquet")
+
     command = add(build)
     command.add_argument("--tables", nargs="+", choices=TABLE_NAMES, default=TABLE_NAMES)
-    command.add_argument("--chunk-rows", type=int, help="load bronze in resumable chunks")
+    command.add_argument("--chunk-rows", type=int, default=5_000_000, help="bronze rows per step")
     command.add_argument("--strict", action="store_true", help="fail on an unreadable number")
     command.add_argument("--min-sample-size", type=int, default=1)
 
@@ -228,6 +246,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("folder")
     command.add_argument("--every", help="keep running with this interval, such as '1 minute'")
     command.add_argument("--max-bytes", type=int, help="input size of a micro-batch")
+    command.add_argument("--max-delay", help="when rates and incidents close a window: '7 days'")
 
     query, named = add(sql), add(report, on_lake=False)
     query.add_argument("statement")
@@ -244,14 +263,23 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
 
 
 @contextmanager
-def _stop_on_termination() -> Iterator[StopSignal]:
-    """Turn SIGTERM into a stop after the running step."""
+def _stop_on_signal() -> Iterator[StopSignal]:
+    """Turn the first SIGINT or SIGTERM into a stop after the running step; a second one aborts."""
     stop = StopSignal()
-    previous = signal.signal(signal.SIGTERM, lambda *_: stop.request())
+
+    def restore() -> None:
+        for number, handler in previous.items():
+            signal.signal(number, handler)
+
+    def request_stop(*_: object) -> None:
+        stop.request()
+        restore()
+
+    previous = {n: signal.signal(n, request_stop) for n in (signal.SIGINT, signal.SIGTERM)}
     try:
         yield stop
     finally:
-        signal.signal(signal.SIGTERM, previous)
+        restore()
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:

@@ -20,6 +20,9 @@ def top_per_group(
 
 
 def page_of(rows: DataFrame, order: Sequence[Column], size: int, offset: int = 0) -> DataFrame:
-    """`size` rows after the first `offset` in `order`, with their overall `place` from 1."""
+    """`size` rows after the first `offset` in `order`, with their overall `place` from 1.
+
+    Each task keeps only its best rows, and the window numbers just the page.
+    """
     page = rows.orderBy(*order).offset(offset).limit(size)
     return page.withColumn("place", F.row_number().over(Window.orderBy(*order)) + offset)

@@ -1,4 +1,4 @@
-"""Building the whole lake, and querying what was built."""
+"""Building the whole lake, from bronze or from files."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.bronze.json_files import land_json_files
-from matchlake.bronze.tables import BRONZE_TABLES
 from matchlake.errors import JobFailed, MissingInput
 from matchlake.gold.tables import GOLD_TABLES
 from matchlake.operators.schemas import union_all
@@ -19,7 +18,6 @@ from matchlake.silver.catalog import SILVER_TABLES
 from matchlake.silver.readers import StoredSilver
 from matchlake.sources.lake import Lake
 from matchlake.sources.location import Location
-from matchlake.sources.table import Table
 
 TABLE_NAMES = tuple(table.name for table in (*SILVER_TABLES, *GOLD_TABLES))
 
@@ -79,18 +77,6 @@ def smoke_run(lake: Lake, files: Location) -> DataFrame:
     return table_counts(lake)
 
 
-def stored_tables(lake: Lake) -> dict[str, Table]:
-    """The bronze, silver and gold tables that exist, by name."""
-    layers = [(lake.bronze, BRONZE_TABLES), (lake.silver, SILVER_TABLES), (lake.gold, GOLD_TABLES)]
-    return {t.name: layer.table(t) for layer, tables in layers for t in tables if layer.has(t)}
-
-
-def register_views(lake: Lake) -> None:
-    """Make every stored table, as it is now, available to `spark.sql` under its name."""
-    for name, table in stored_tables(lake).items():
-        table.read().createOrReplaceTempView(name)
-
-
 def materialize_all_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Build all eleven silver and three gold tables in a scratch lake and count their rows."""
     lake = Lake.scratch(spark, folder)

@@ -24,6 +24,8 @@ def replay_fields(lake: Lake, table: SilverTable, fields: Sequence[Field]) -> in
 
     No row is added or lost, other columns keep their values, and repeating it changes nothing.
     """
+    lake.bronze.require([table.source])
+    lake.silver.require([table])
     stored = lake.silver.table(table)
     replayed = table.only(*fields).from_bronze(lake.bronze.read(table.source))
     narrow = stored.read().drop(*(field.name for field in fields))

@@ -20,10 +20,6 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.columnarReaderBatchSize": "128",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # File sizes say little about exploded JSON. A join side is broadcast only once its
-    # shuffle output has been measured; anything larger is joined by shuffle.
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Fused code for the widest tables is one huge method that the JVM is slow to compile.
     "spark.sql.codegen.maxFields": "45",
     # Let adaptive execution size the partitions of cached steps too.
@@ -48,10 +44,17 @@ _STARTUP_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `SETTINGS` to a session. A value that the cluster or the user has set is kept."""
+    """Tune a session for the jobs. A value that the cluster or the user has set is kept."""
     for key, value in SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+        _set_default(spark, key, value)
+    # File sizes say little about exploded JSON. A join side is broadcast only once its shuffle
+    # output has been measured; anything larger is joined by shuffle.
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        _set_default(spark, "spark.sql.adaptive.autoBroadcastJoinThreshold", "10m")
+    if is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        _set_default(spark, "spark.sql.shuffle.partitions", str(cores))
     return spark
 
 
@@ -100,3 +103,8 @@ def run_together(
             for name, action in actions.items()
         }
     return {name: future.result() for name, future in futures.items()}
+
+
+def _set_default(spark: SparkSession, key: str, value: str) -> None:
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)

@@ -28,8 +28,7 @@ _TYPE_OF_KINDS = {
 def challenge_members(participants: DataFrame) -> DataFrame:
     """One row per participant and `column_name`, with its `key`, variant `value` and `kind`.
 
-    If two keys give one name, the later wins. A participant without challenges keeps one row of
-    nulls, and `is_first` is true on exactly one row of every participant.
+    If two keys give one name, the later wins.
     """
     named = F.expr(
         f"""transform(
@@ -40,35 +39,23 @@ def challenge_members(participants: DataFrame) -> DataFrame:
                 m.value AS value))"""
     )
     latest = first_per_field(F.reverse(named), "column_name")
-    return (
-        participants.select(
-            *PARTICIPANTS.keys,
-            F.posexplode_outer(latest).alias("index", "member"),
-        )
-        .select(*PARTICIPANTS.keys, "member.*", (F.zeroifnull("index") == 0).alias("is_first"))
-        .withColumn("kind", _kind_of(F.col("value")))
-    )
+    members = participants.select(*PARTICIPANTS.keys, F.inline(latest))
+    return members.withColumn("kind", _kind_of(F.col("value")))
 
 
 def column_catalog(participants: DataFrame) -> DataFrame:
     """Per challenge column its type, how many participants fill it, and the keys behind it."""
-    counts = (
-        challenge_members(participants)
-        .groupBy("column_name", "key", "kind", "is_first")
-        .agg(F.count("*").alias("members"))
-    )
-    everyone = counts.select(F.sum(F.when(F.col("is_first"), F.col("members")))).scalar()
     types = F.create_map(*(F.lit(part) for pair in _TYPE_OF_KINDS.items() for part in pair))
-    filled = F.when(F.col("kind").isNotNull(), F.col("members")).otherwise(0)
     return (
-        counts.dropna(subset="column_name")
+        challenge_members(participants)
+        .groupBy("column_name", "key")
+        .agg(F.bit_or("kind").alias("kinds"), F.count("kind").alias("filled_rows"))
         .groupBy("column_name")
         .agg(
-            F.coalesce(types[F.bit_or("kind")], F.lit("string")).alias("data_type"),
-            F.sum(filled).alias("filled_rows"),
-            F.collect_set("key").alias("keys"),
+            F.coalesce(types[F.bit_or("kinds")], F.lit("string")).alias("data_type"),
+            F.sum("filled_rows").alias("filled_rows"),
+            F.collect_list("key").alias("keys"),
         )
-        .withColumn("fill_rate", F.col("filled_rows") / everyone)
     )
 
 
@@ -78,8 +65,7 @@ def spread_challenges(participants: DataFrame) -> DataFrame:
     Reads `participants` once to find the columns, so pass it persisted. With more than
     `MAX_COLUMNS` keys the JSON column is kept instead, and nothing is lost.
     """
-    catalog = column_catalog(participants).drop("fill_rate")
-    columns = catalog.orderBy("column_name").take(MAX_COLUMNS + 1)
+    columns = column_catalog(participants).orderBy("column_name").take(MAX_COLUMNS + 1)
     if len(columns) > MAX_COLUMNS:
         return participants
     if not columns:
@@ -99,8 +85,11 @@ def spread_challenges(participants: DataFrame) -> DataFrame:
 
 def challenge_column_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The name, type and fill rate of the silver column of every challenge key in the data."""
-    catalog = column_catalog(_read_challenges(spark, folder))
-    return catalog.select("column_name", "data_type", "filled_rows", "fill_rate")
+    participants = _read_challenges(spark, folder)
+    # Unlike count(*), this needs the same columns as the catalog and so shares its shuffle.
+    everyone = participants.selectExpr("count(challenges_json) + count_if(challenges_json IS NULL)")
+    catalog = column_catalog(participants).drop("keys")
+    return catalog.withColumn("fill_rate", F.col("filled_rows") / everyone.scalar())
 
 
 def participant_challenges(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,16 +6,28 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, TimestampType
 
 from matchlake.bronze.tables import LEAGUE_ENTRIES_RAW
+from matchlake.operators.schemas import struct_of
 from matchlake.silver.players import LEAGUE_ENTRIES
-from matchlake.sources.lake import Lake
+from matchlake.sources.lake import Lake, PlainTable
 from matchlake.sources.table import Table
 
-TABLE_NAME = "current_ladder"
-
 _VALUES = ("queue_type", "tier", "rank", "league_points", "wins", "losses")
 
+CURRENT_LADDER = PlainTable(
+    "current_ladder",
+    struct_of(
+        puuid=StringType(),
+        region=StringType(),
+        **{name: LEAGUE_ENTRIES.schema[name].dataType for name in _VALUES},
+        raw_json=StringType(),
+        first_seen=TimestampType(),
+        last_seen=TimestampType(),
+    ),
+)
+
 
 def sightings(raw: DataFrame) -> DataFrame:
     """Each readable ladder row, shaped like a row of the current ladder.
@@ -49,16 +61,12 @@ def upsert_ladder(ladder: Table, raw: DataFrame) -> int:
     return ladder.replace(newest_per_player(rows))
 
 
-def ladder_table(lake: Lake) -> Table:
-    return Table(lake.silver.location / TABLE_NAME)
-
-
 def league_entries_upsert(
     spark: SparkSession, folder: str, split_at: datetime = datetime(2025, 3, 15, tzinfo=UTC)
 ) -> DataFrame:
     """Each player's newest sighting, upserted in two loads of which the older arrives late."""
     lake = Lake.scratch(spark, folder)
-    raw, ladder = lake.bronze.read(LEAGUE_ENTRIES_RAW), ladder_table(lake)
+    raw, ladder = lake.bronze.read(LEAGUE_ENTRIES_RAW), lake.silver.table(CURRENT_LADDER)
     is_recent = F.col("ingested_at") >= split_at
     upsert_ladder(ladder, raw.where(is_recent))
     upsert_ladder(ladder, raw.where(~is_recent))

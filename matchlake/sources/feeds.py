@@ -1,22 +1,12 @@
 """What the collector hands over: its responses, its request log and its run logs."""
 
-from __future__ import annotations
-
-from dataclasses import dataclass
-
-from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
 from matchlake.operators.schemas import struct_of
-
-
-@dataclass(frozen=True)
-class Feed:
-    name: str
-    schema: StructType
-
+from matchlake.sources.lake import PlainTable
 
 # One row per delivery of a response; rows with the same response_id are copies.
-API_RESPONSES = Feed(
+API_RESPONSES = PlainTable(
     "api_responses",
     struct_of(
         response_id=LongType(),
@@ -30,7 +20,7 @@ API_RESPONSES = Feed(
 )
 
 # One row per delivery of an HTTP attempt's record; rows with the same call_id are copies.
-API_CALLS = Feed(
+API_CALLS = PlainTable(
     "api_calls",
     struct_of(
         call_id=LongType(),
@@ -52,6 +42,6 @@ API_CALLS = Feed(
 )
 
 # One row per unparsed line of a run's log files.
-RUN_LOG_LINES = Feed(
+RUN_LOG_LINES = PlainTable(
     "run_log_lines", struct_of(line_id=LongType(), file_path=StringType(), line=StringType())
 )

@@ -26,6 +26,12 @@ class Declared(Protocol):
     def schema(self) -> StructType: ...
 
 
+@dataclass(frozen=True)
+class PlainTable:
+    name: str
+    schema: StructType
+
+
 @dataclass(frozen=True)
 class Layer:
     """A folder of tables, optionally a working copy laid over a read-only `base`."""

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType, StringType, TimestampType
 
 from matchlake.bronze.tables import MATCH_DETAILS_RAW, PER_MATCH_TABLES
 from matchlake.functions.text import patch_of
@@ -21,7 +21,7 @@ from matchlake.silver.fields import text
 from matchlake.silver.matches import MATCHES
 from matchlake.silver.participants import PARTICIPANTS
 from matchlake.silver.table import parse_documents
-from matchlake.sources.lake import Lake, Layer
+from matchlake.sources.lake import Lake, Layer, PlainTable
 from matchlake.sources.table import Table
 from matchlake.streaming.inbox import (
     Inbox,
@@ -41,6 +41,21 @@ _MATCHUP = {
 _COUNTS = {"games": "1L", "decided": "bigint(win_a IS NOT NULL)", "wins_a": "bigint(win_a IS TRUE)"}
 _PLAYERS = lane_players("champion_id", "win", text("info.gameVersion"))
 
+MATCHUP_TOTALS = PlainTable(
+    "matchup_totals", struct_of(**_MATCHUP, **dict.fromkeys(_COUNTS, LongType()))
+)
+READINESS = LiveView(
+    name="match_readiness",
+    keys=("match_id",),
+    schema=struct_of(
+        match_id=StringType(),
+        detail_at=TimestampType(),
+        timeline_at=TimestampType(),
+        ready_at=TimestampType(),
+        status=StringType(),
+    ),
+)
+
 
 def silver_writer(details: DataFrame, lake: Lake) -> DataStreamWriter:
     """Merge raw details, arriving in order of ingestion, into the five silver match tables.
@@ -55,19 +70,14 @@ def silver_writer(details: DataFrame, lake: Lake) -> DataStreamWriter:
     return for_each_batch(details, merge, lake.streams / "silver")
 
 
-def totals_table(lake: Lake) -> Table:
-    schema = struct_of(**_MATCHUP, **dict.fromkeys(_COUNTS, LongType()))
-    return Table(lake.gold.location / "matchup_totals", schema)
-
-
 def totals_writer(details: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Add each match, from its first valid document only, to the running `totals_table`.
+    """Add each match, from its first valid document only, to the running `MATCHUP_TOTALS`.
 
     The totals are tagged with the batch that last changed them, and the batch's matches are
     listed as counted only afterwards. A batch that comes again after a crash at any point is
     thus added exactly once.
     """
-    totals = totals_table(lake)
+    totals = lake.gold.table(MATCHUP_TOTALS)
     home = lake.streams / "totals"
     counted = Table(home / "counted_matches", struct_of(document_key=StringType()))
 
@@ -84,8 +94,8 @@ def totals_writer(details: DataFrame, lake: Lake) -> DataStreamWriter:
     return for_each_batch(details, add, home / "progress")
 
 
-def readiness_view(details: DataFrame, timelines: DataFrame, lake: Lake) -> LiveView:
-    """When each match got its first usable detail and timeline, and so became ready.
+def readiness_writer(details: DataFrame, timelines: DataFrame, lake: Lake) -> DataStreamWriter:
+    """Keep in `READINESS` when each match got its first usable detail and timeline.
 
     Both streams feed one aggregate with two timestamps a match. A stream-stream join would hold
     every copy in state, and without a watermark could not report a match that is still waiting.
@@ -109,7 +119,7 @@ def readiness_view(details: DataFrame, timelines: DataFrame, lake: Lake) -> Live
                 WHEN detail_at IS NULL THEN 'waiting_for_detail' ELSE 'ready' END AS status""",
         )
     )
-    return LiveView(state, ["match_id"], lake.streams / "readiness")
+    return READINESS.writer(state, lake)
 
 
 def stream_silver_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,18 +131,17 @@ def stream_silver_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_matchup_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stream all raw details into running game and win counts per matchup and patch."""
-    return totals_table(_replay_details(spark, folder, totals_writer)).read()
+    return _replay_details(spark, folder, totals_writer).gold.read(MATCHUP_TOTALS)
 
 
 def stream_match_readiness(spark: SparkSession, folder: str) -> DataFrame:
     """Stream details and timelines out of order; returns when each match became ready."""
-    bronze = Layer.open(spark, folder)
+    lake, bronze = Lake.scratch(spark), Layer.open(spark, folder)
     inboxes = [Inbox.scratch(spark, table) for table in PER_MATCH_TABLES]
-    view = readiness_view(*(inbox.stream() for inbox in inboxes), Lake.scratch(spark))
     order = in_any_order("match_id", "ingested_at")
     for _ in zip(*(inbox.deliveries(bronze.read(inbox.declared), order) for inbox in inboxes)):
-        catch_up(view.writer())
-    return view.read()
+        catch_up(readiness_writer(*(inbox.stream() for inbox in inboxes), lake))
+    return READINESS.read(lake)
 
 
 def _with_games_added(totals: DataFrame, documents: DataFrame) -> DataFrame:

@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
 
 from matchlake.functions.http import TOO_MANY_REQUESTS
 from matchlake.monitoring.rate_limits import DEFAULT_LIMITS, is_near_limit
 from matchlake.monitoring.run_logs import incidents
+from matchlake.operators.schemas import struct_of
 from matchlake.sources.feeds import API_CALLS, RUN_LOG_LINES
 from matchlake.sources.lake import Lake, Layer
 from matchlake.streaming.inbox import Inbox, catch_up, in_any_order
@@ -21,9 +24,33 @@ WATCHED_SECONDS = 120
 ALERT_AT_ERRORS = 1
 ALERT_AT_WARNINGS = 5
 
+RATE_WINDOWS = LiveView(
+    name="rate_windows",
+    keys=("run_id", "route", "window_start"),
+    schema=struct_of(
+        run_id=StringType(),
+        route=StringType(),
+        window_start=TimestampType(),
+        calls=LongType(),
+        rejected=LongType(),
+        near_limit=BooleanType(),
+    ),
+)
+INCIDENT_WINDOWS = LiveView(
+    name="incident_windows",
+    keys=("run_id", "window_start"),
+    schema=struct_of(
+        run_id=StringType(),
+        window_start=TimestampType(),
+        errors=LongType(),
+        warnings=LongType(),
+        first_ts=TimestampType(),
+    ),
+)
 
-def rate_window_view(calls: DataFrame, lake: Lake, max_delay: str | None = None) -> LiveView:
-    """Calls per run and route in two-minute windows that start every minute."""
+
+def rate_writer(calls: DataFrame, lake: Lake, max_delay: str | None = None) -> DataStreamWriter:
+    """Count calls per run and route in two-minute `RATE_WINDOWS` that start every minute."""
     if max_delay is not None:
         calls = calls.withWatermark("requested_at", max_delay)
     window = F.window("requested_at", f"{WATCHED_SECONDS} seconds", "1 minute")
@@ -37,11 +64,14 @@ def rate_window_view(calls: DataFrame, lake: Lake, max_delay: str | None = None)
         .selectExpr("run_id", "route", "window.start AS window_start", "calls", "rejected")
         .withColumn("near_limit", is_near_limit(F.col("calls"), DEFAULT_LIMITS[WATCHED_SECONDS]))
     )
-    return LiveView(windows, ["run_id", "route", "window_start"], lake.streams / "rate_windows")
+    return RATE_WINDOWS.writer(windows, lake)
+
 
+def incident_writer(lines: DataFrame, lake: Lake, max_delay: str | None = None) -> DataStreamWriter:
+    """Count errors and warnings per run in five-minute `INCIDENT_WINDOWS`.
 
-def incident_window_view(lines: DataFrame, lake: Lake, max_delay: str | None = None) -> LiveView:
-    """Errors and warnings per run and five minutes. Unreadable lines are passed over."""
+    Unreadable lines are passed over.
+    """
     found = incidents(lines).dropna(subset=["run_id", "ts"])
     if max_delay is not None:
         found = found.withWatermark("ts", max_delay)
@@ -54,7 +84,7 @@ def incident_window_view(lines: DataFrame, lake: Lake, max_delay: str | None = N
         )
         .selectExpr("run_id", "window.start AS window_start", "errors", "warnings", "first_ts")
     )
-    return LiveView(windows, ["run_id", "window_start"], lake.streams / "incident_windows")
+    return INCIDENT_WINDOWS.writer(windows, lake)
 
 
 def alerts(incident_windows: DataFrame) -> DataFrame:
@@ -65,18 +95,17 @@ def alerts(incident_windows: DataFrame) -> DataFrame:
 
 def stream_rate_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the request log out of order; returns every window and whether it neared the limit."""
-    inbox = Inbox.scratch(spark, API_CALLS)
-    view = rate_window_view(inbox.stream(), Lake.scratch(spark))
-    for _ in inbox.deliveries(Layer.open(spark, folder).read(API_CALLS), in_any_order("call_id")):
-        catch_up(view.writer())
-    return view.read()
+    lake, inbox = Lake.scratch(spark), Inbox.scratch(spark, API_CALLS)
+    calls = Layer.open(spark, folder).read(API_CALLS)
+    for _ in inbox.deliveries(calls, in_any_order("call_id")):
+        catch_up(rate_writer(inbox.stream(), lake))
+    return RATE_WINDOWS.read(lake)
 
 
 def stream_log_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the run logs out of order; returns the windows with an error or many warnings."""
-    inbox = Inbox.scratch(spark, RUN_LOG_LINES)
-    view = incident_window_view(inbox.stream(), Lake.scratch(spark))
+    lake, inbox = Lake.scratch(spark), Inbox.scratch(spark, RUN_LOG_LINES)
     lines = Layer.open(spark, folder).read(RUN_LOG_LINES)
     for _ in inbox.deliveries(lines, in_any_order("line_id")):
-        catch_up(view.writer())
-    return alerts(view.read())
+        catch_up(incident_writer(inbox.stream(), lake))
+    return alerts(INCIDENT_WINDOWS.read(lake))

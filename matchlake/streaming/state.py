@@ -1,45 +1,40 @@
-"""Keeping the results of a streaming aggregation in a table."""
+"""Keeping the results of a streaming aggregation in the lake."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StructField, StructType
 
 from matchlake.operators.merge import first_per_key
-from matchlake.sources.location import Location
+from matchlake.sources.lake import Lake
 from matchlake.sources.table import Table
 from matchlake.streaming.inbox import for_each_batch
 
 
 @dataclass(frozen=True)
 class LiveView:
-    """A streaming `aggregate` with one row per key, stored under `location` with its progress.
+    """The stored result of a streaming aggregate that has one row per key.
 
     Each batch appends only the rows that changed, so its cost does not grow with the view. A
     key's row from the latest batch is current, which makes a repeated batch harmless.
     """
 
-    aggregate: DataFrame
-    keys: Sequence[str]
-    location: Location
+    name: str
+    keys: tuple[str, ...]
+    schema: StructType
 
-    def writer(self) -> DataStreamWriter:
+    def writer(self, aggregate: DataFrame, lake: Lake) -> DataStreamWriter:
         def record(changed: DataFrame, batch_id: int) -> None:
-            self._changes().append(_stamped(changed, batch_id))
+            self.changes(lake).append(changed.selectExpr("*", f"{batch_id}L AS batch_id"))
 
-        return for_each_batch(self.aggregate, record, self.location / "progress")
+        return for_each_batch(aggregate, record, lake.streams / self.name / "progress")
 
-    def read(self) -> DataFrame:
-        changes = self._changes().read()
-        return first_per_key(changes, self.keys, ["-batch_id"], self.aggregate.columns)
+    def read(self, lake: Lake) -> DataFrame:
+        return first_per_key(self.changes(lake).read(), self.keys, ["-batch_id"], self.schema.names)
 
-    def _changes(self) -> Table:
-        return Table(self.location / "changes", _stamped(self.aggregate, 0).schema)
-
-
-def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    def changes(self, lake: Lake) -> Table:
+        stamped = StructType([*self.schema, StructField("batch_id", LongType())])
+        return Table(lake.streams / self.name / "changes", stamped)

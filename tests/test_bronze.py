@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from matchlake.bronze.adoption import adopt_tables
 from matchlake.bronze.backlog import bronze_fetch_backlog, stacked_rows
 from matchlake.bronze.chunks import plan_chunks
 from matchlake.bronze.json_files import land_json_files
@@ -95,6 +96,16 @@ def test_a_cut_off_file_fails_the_load(lake, tmp_path):
     assert not lake.bronze.has(ACCOUNTS_RAW)
 
 
+def test_adopted_tables_keep_their_times_and_are_copied_once(spark, lake, awkward):
+    original = Layer.open(spark, awkward).read(ACCOUNTS_RAW)
+    elsewhere = original.withColumn("status_code", original.status_code.cast("bigint"))
+    elsewhere.write.parquet((lake.root / "old" / ACCOUNTS_RAW.name).uri)
+    assert adopt_tables(lake.bronze, lake.root / "old") == {ACCOUNTS_RAW.name: original.count()}
+    assert adopt_tables(lake.bronze, lake.root / "old") == {}
+    assert lake.bronze.read(ACCOUNTS_RAW).schema == ACCOUNTS_RAW.schema
+    assert rows_of(lake.bronze.read(ACCOUNTS_RAW)) == rows_of(original)
+
+
 def test_chunks_cover_every_row_in_order_and_split_a_large_batch(spark, tmp_path):
     rows = [raw(f"M{n}", {}, day=0 if n < 60 else n) for n in range(100)]
     folder = write_tables(tmp_path, match_details_raw=rows)

@@ -12,8 +12,8 @@ from matchlake.plans.build import table_counts
 from matchlake.reports import REPORTS
 from matchlake.sources.jdbc import embedded_database
 from matchlake.sources.lake import Lake
-from matchlake.streaming.matches import totals_table
-from tests.builders import detail, frame, ladder_entry, raw, timeline, write_tables
+from matchlake.streaming.matches import MATCHUP_TOTALS
+from tests.builders import call, detail, frame, ladder_entry, raw, timeline, write_tables
 from tests.compare import assert_same_rows, rows_of, stated_rows
 
 
@@ -129,8 +129,16 @@ def test_a_stream_catches_up_in_small_batches(lake, tmp_path):
         write_tables(delivery, match_details_raw=[raw(key, detail(key))])
     options = ["--lake", lake.root.uri, "--max-bytes", "1"]
     assert main(["stream", "totals", str(tmp_path / "in"), *options]) == 0
-    assert totals_table(lake).tags() == {"batch 1"}
-    assert rows_of(totals_table(lake).read(), "games") == [(2,)] * 5
+    assert lake.gold.table(MATCHUP_TOTALS).tags() == {"batch 1"}
+    assert rows_of(lake.gold.read(MATCHUP_TOTALS), "games") == [(2,)] * 5
+
+
+def test_a_live_view_can_be_queried_by_name(spark, lake, tmp_path):
+    write_tables(tmp_path / "in" / "api_calls", api_calls=[call(1, 0), call(2, 1)])
+    on_lake, output = ["--lake", lake.root.uri], str(tmp_path / "out")
+    assert main(["stream", "rates", str(tmp_path / "in"), "--max-delay", "1 day", *on_lake]) == 0
+    assert main(["sql", "SELECT calls FROM rate_windows", "--output", output, *on_lake]) == 0
+    assert rows_of(spark.read.parquet(output)) == [(2,), (2,)]
 
 
 @pytest.mark.parametrize(

@@ -15,7 +15,7 @@ from matchlake.plans.silver_load import load_silver
 from matchlake.plans.silver_trials import silver_match_participants
 from matchlake.silver import challenges
 from matchlake.silver.catalog import MATCH_TABLES, SILVER_TABLES, TIMELINE_TABLES
-from matchlake.silver.current_ladder import ladder_table, upsert_ladder
+from matchlake.silver.current_ladder import CURRENT_LADDER, upsert_ladder
 from matchlake.silver.matches import MATCHES, TEAMS
 from matchlake.silver.participants import PARTICIPANTS, SCALAR_TYPES
 from matchlake.silver.players import ACCOUNTS, LEAGUE_ENTRIES
@@ -151,8 +151,9 @@ def test_replaying_twice_changes_nothing(lake, tmp_path):
 
 def test_the_ladder_survives_repeated_and_failed_loads(lake, awkward, tmp_path):
     (tmp_path / "bronze").symlink_to(awkward)
-    rows, ladder = lake.bronze.read(LEAGUE_ENTRIES_RAW), ladder_table(lake)
+    rows, ladder = lake.bronze.read(LEAGUE_ENTRIES_RAW), lake.silver.table(CURRENT_LADDER)
     upsert_ladder(ladder, rows)
+    assert ladder.read().schema == CURRENT_LADDER.schema
     before = rows_of(ladder.read())
     upsert_ladder(ladder, rows.where("region = 'kr'"))
     with pytest.raises(PySparkException, match="lost input"):

@@ -11,8 +11,8 @@ from matchlake.silver.participants import PARTICIPANTS
 from matchlake.sources.feeds import API_CALLS, API_RESPONSES
 from matchlake.sources.table import Table
 from matchlake.streaming.inbox import Inbox, catch_up
-from matchlake.streaming.matches import silver_writer, totals_table, totals_writer
-from matchlake.streaming.monitors import rate_window_view
+from matchlake.streaming.matches import MATCHUP_TOTALS, silver_writer, totals_writer
+from matchlake.streaming.monitors import RATE_WINDOWS, rate_writer
 from matchlake.streaming.responses import landing_writer, stream_bronze_landing
 from tests.builders import call, detail, participant, raw, response, write_tables
 from tests.compare import in_order, rows_of, stated_rows
@@ -86,19 +86,18 @@ def test_totals_count_a_match_once_across_a_crash(lake, arrive, crash, after_app
     crash(totals_writer(stream, lake), "counted_matches", after_append)
     stream = arrive(MATCH_DETAILS_RAW, [raw(key, detail(key), day=1) for key in ("M1", "M2")])
     catch_up(totals_writer(stream, lake))
-    assert rows_of(totals_table(lake).read(), "games", "decided", "wins_a") == [(2, 2, 2)] * 5
+    assert rows_of(lake.gold.read(MATCHUP_TOTALS), "games", "decided", "wins_a") == [(2, 2, 2)] * 5
 
 
 def test_windows_count_late_and_repeated_calls_once_across_a_crash(lake, arrive, crash):
-    view = rate_window_view(arrive(API_CALLS, [call(1, 90_000), call(2, 0)]), lake)
-    crash(view.writer(), "changes", after_append=True)
-    view = rate_window_view(arrive(API_CALLS, [call(2, 0), call(3, 59, status_code=429)]), lake)
-    catch_up(view.writer())
-    assert rows_of(view.read(), "calls", "rejected") == [(1, 0), (1, 0), (2, 1), (2, 1)]
+    stream = arrive(API_CALLS, [call(1, 90_000), call(2, 0)])
+    crash(rate_writer(stream, lake), "changes", after_append=True)
+    stream = arrive(API_CALLS, [call(2, 0), call(3, 59, status_code=429)])
+    catch_up(rate_writer(stream, lake))
+    assert rows_of(RATE_WINDOWS.read(lake), "calls", "rejected") == [(1, 0), (1, 0), (2, 1), (2, 1)]
 
 
 def test_a_delay_limit_closes_old_windows(lake, arrive):
     for calls in ([call(1, 90_000)], [call(2, 90_001)], [call(3, 0)]):
-        view = rate_window_view(arrive(API_CALLS, calls), lake, max_delay="1 hour")
-        catch_up(view.writer())
-    assert rows_of(view.read(), "calls") == [(2,), (2,)]
+        catch_up(rate_writer(arrive(API_CALLS, calls), lake, max_delay="1 hour"))
+    assert rows_of(RATE_WINDOWS.read(lake), "calls") == [(2,), (2,)]
