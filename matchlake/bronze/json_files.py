@@ -35,13 +35,9 @@ def land_documents(
     bronze: Layer, table: BronzeTable, documents: DataFrame, region: str = DEFAULT_REGION
 ) -> int:
     """Append `raw_json` documents under the key that each one states; leave out those without."""
-    records = documents.select(
-        F.get_json_object("raw_json", f"$.{table.document_key}").alias(table.key),
-        "raw_json",
-        F.lit(OK).alias("status_code"),
-        F.lit(region).alias("region"),
-    )
-    return bronze.table(table).append(table.envelope(records.dropna(subset=table.key)))
+    keyed = table.with_stated_key(documents, table.key).dropna(subset=table.key)
+    records = keyed.withColumns({"status_code": F.lit(OK), "region": F.lit(region)})
+    return bronze.table(table).append(table.envelope(records))
 
 
 def land_json_files(

@@ -36,17 +36,13 @@ def ladder_pages(responses: DataFrame) -> DataFrame:
 def ladder_entries(responses: DataFrame) -> DataFrame:
     """Split the pages that are JSON arrays into one record per listed player."""
     elements = F.flatten(parse_document("body", ArrayType(StringType())))
-    return (
-        ladder_pages(responses)
-        .select(
-            F.explode(elements).alias("raw_json"),
-            F.col("path").alias("endpoint"),
-            "status_code",
-            "region",
-        )
-        .withColumn("puuid", F.get_json_object("raw_json", "$.puuid"))
-        .where(F.col("puuid").isNotNull())
+    entries = ladder_pages(responses).select(
+        F.explode(elements).alias("raw_json"),
+        F.col("path").alias("endpoint"),
+        "status_code",
+        "region",
     )
+    return LEAGUE_ENTRIES_RAW.with_stated_key(entries, "puuid").dropna(subset="puuid")
 
 
 def first_answers(responses: DataFrame, table: BronzeTable) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType, TimestampType
 
+from matchlake.functions.json import parse_document
+from matchlake.operators.flatten import Field, document_schema
 from matchlake.operators.schemas import struct_of
 
 
@@ -36,6 +38,12 @@ class BronzeTable:
             region=StringType(),
         )
 
+    def with_stated_key(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add as `name` the key that each `raw_json` states; null if it is invalid or has none."""
+        schema = document_schema([Field(name, self.document_key, StringType())])
+        parsed = rows.withColumn(name, F.explode_outer(parse_document("raw_json", schema)))
+        return parsed.withColumn(name, F.col(f"{name}.{self.document_key}"))
+
     def envelope(self, records: DataFrame) -> DataFrame:
         """Stamp a batch of (key, raw_json, status_code, region) with one time of ingestion.
 

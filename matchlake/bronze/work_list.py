@@ -16,7 +16,6 @@ from matchlake.bronze.tables import (
     BronzeTable,
 )
 from matchlake.functions.json import parse_document
-from matchlake.operators.flatten import Field, document_schema
 from matchlake.operators.merge import absent_rows, first_per_key
 from matchlake.operators.schemas import union_all
 from matchlake.sources.feeds import API_RESPONSES
@@ -91,14 +90,13 @@ def page_progress(responses: DataFrame) -> DataFrame:
 
 def unusable_keys(raw: DataFrame, table: BronzeTable) -> DataFrame:
     """Keys whose every stored copy is an error body, unreadable, or without its own key."""
-    schema, content = _ANY_LIST, "document"
     if table.document_key:
-        schema = document_schema([Field("key", table.document_key, StringType())])
-        content = f"document.{table.document_key}"
+        read = table.with_stated_key(raw, "content")
+    else:
+        read = raw.withColumn("content", F.explode_outer(parse_document("raw_json", _ANY_LIST)))
     return (
-        raw.withColumn("document", F.explode_outer(parse_document("raw_json", schema)))
-        .groupBy(F.lit(table.name).alias("table_name"), F.col(table.key).alias("record_key"))
-        .agg(F.count("*").alias("copies"), F.count(content).alias("usable"))
+        read.groupBy(F.lit(table.name).alias("table_name"), F.col(table.key).alias("record_key"))
+        .agg(F.count("*").alias("copies"), F.count("content").alias("usable"))
         .where("usable = 0")
         .drop("usable")
     )

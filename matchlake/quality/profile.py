@@ -90,19 +90,20 @@ def event_field_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def _tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         occurrences, documents, examples = Counter(), Counter(), {}
-        for table_name, raw_json in zip(batch["table_name"].to_pylist(), batch["raw_json"]):
+        texts = Counter(zip(batch["table_name"].to_pylist(), batch["raw_json"].to_pylist()))
+        for (table_name, raw_json), copies in texts.items():
             try:
-                document = json.loads(raw_json.as_py(), parse_constant=_refuse)
+                document = json.loads(raw_json, parse_constant=_refuse)
             except (ValueError, RecursionError):
                 continue
             seen = set()
             for path, kind, count, example in _value_groups(document):
                 key = (table_name, path, _TYPE_NAMES[kind])
-                occurrences[key] += count
+                occurrences[key] += count * copies
                 seen.add(key)
                 if key not in examples:
                     examples[key] = _example_text(example)
-            documents.update(seen)
+            documents.update(dict.fromkeys(seen, copies))
         rows = [(*map(_utf8, k), occurrences[k], documents[k], examples[k]) for k in examples]
         yield pa.RecordBatch.from_pylist([dict(zip(_PARTIAL.names, row)) for row in rows], _PARTIAL)
 

@@ -18,7 +18,6 @@ from matchlake.plans.silver_load import merge_batch
 from matchlake.session import persisted
 from matchlake.silver.catalog import MATCH_TABLES
 from matchlake.silver.fields import text
-from matchlake.silver.matches import MATCHES
 from matchlake.silver.participants import PARTICIPANTS
 from matchlake.silver.table import parse_documents
 from matchlake.sources.lake import Lake, Layer, PlainTable
@@ -102,11 +101,10 @@ def readiness_writer(details: DataFrame, timelines: DataFrame, lake: Lake) -> Da
     """
     sides = {"detail_at": details, "timeline_at": timelines}
     arrivals = union_all(
-        MATCHES.only()
-        .row_by_row(raw.withColumnRenamed("match_id", "stored_key"), ["stored_key", "ingested_at"])
-        .where("match_id = stored_key")
+        table.with_stated_key(raw, "stated_id")
+        .where("stated_id = match_id")
         .selectExpr("match_id", f"ingested_at AS {name}")
-        for name, raw in sides.items()
+        for table, (name, raw) in zip(PER_MATCH_TABLES, sides.items())
     )
     state = (
         arrivals.groupBy("match_id")

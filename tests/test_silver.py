@@ -117,6 +117,13 @@ def test_challenge_columns_appear_and_widen_across_loads(lake, tmp_path):
     assert stored == [(None, None, None), (2.0, None, None), (2.5, [1], True)]
 
 
+def test_hundreds_of_challenge_keys_each_get_a_column(spark, tmp_path):
+    values = {f"key{n}": n for n in range(300)}
+    folder = write_tables(tmp_path, match_details_raw=[with_challenges("M1", values)])
+    stored = silver_match_participants(spark, folder).first()
+    assert {key: stored[f"challenges_{key}"] for key in values} == values
+
+
 def test_too_many_challenge_keys_stay_in_one_json_column(spark, tmp_path):
     values = {f"key{n}": n for n in range(challenges.MAX_COLUMNS + 1)}
     folder = write_tables(tmp_path, match_details_raw=[with_challenges("M1", values)])
