@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from matchlake.bronze.chunks import plan_chunks
 from matchlake.bronze.tables import BronzeTable
 from matchlake.errors import Stopped
+from matchlake.operators.joins import broadcast_if_small
 from matchlake.operators.merge import absent_rows, narrowed_to_batch
 from matchlake.plans.control import Outcome, StopSignal
 from matchlake.session import persisted, run_together
@@ -66,8 +67,8 @@ def merge_batch(
             rows, target = table.from_documents(documents), silver.table(table)
             if target.exists():
                 owners = documents.selectExpr(f"document_key AS {table.keys[0]}")
-                stored = narrowed_to_batch(target.read(), owners, batch_size)
-                rows = absent_rows(rows, stored, table.keys)
+                stored_keys = target.read().select(*table.keys)
+                rows = _without(rows, narrowed_to_batch(stored_keys, owners, batch_size))
             added = _append(target, rows, tag)
             log.info(table.name, "silver_chunk_written", chunk=tag, chunk_rows=added)
         return added
@@ -107,6 +108,14 @@ def _load_source(
     return {table.name: Outcome(added[table.name]) for table in tables}
 
 
+def _without(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Most batches share few keys with the table, or none; their rows then need no shuffle."""
+    count = stored_keys.count()
+    if not count:
+        return rows
+    return absent_rows(rows, broadcast_if_small(stored_keys, count), stored_keys.columns)
+
+
 def _append(target: Table, rows: DataFrame, tag: str | None) -> int:
     if "challenges_json" not in rows.columns:
         return target.append(rows, tag)
