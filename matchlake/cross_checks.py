@@ -12,7 +12,7 @@ from pathlib import Path
 _TABLE_USE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
-def reference_queries(*more_folders: Path) -> dict[str, str]:
+def sql_statements(*more_folders: Path) -> dict[str, str]:
     """A self-contained statement for every SQL file in this package and in `more_folders`."""
     texts = {
         file.stem: file.read_text()

@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.codegen.maxFields": "45",
     # Let adaptive execution size the partitions of cached steps too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A name that occurs twice in an object is valid JSON and must not cost the whole value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams that drop nothing as late keep more state than fits on an executor's heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

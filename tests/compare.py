@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from matchlake.reference_sql import reference_queries
+from matchlake.cross_checks import sql_statements
 from tests.builders import INPUT_TABLES
 
 
@@ -25,7 +25,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 
 def stated_rows(folder: str, name: str) -> list[dict]:
     """The rows of one of the library's SQL files."""
-    return run_sql(folder, reference_queries()[name]).to_pylist()
+    return run_sql(folder, sql_statements()[name]).to_pylist()
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from matchlake.bronze.adoption import adopt_tables
-from matchlake.bronze.backlog import bronze_fetch_backlog, stacked_rows
+from matchlake.bronze.backlog import bronze_fetch_backlog, listed_match_ids, stacked_rows
 from matchlake.bronze.chunks import plan_chunks
 from matchlake.bronze.json_files import land_json_files
 from matchlake.bronze.tables import ACCOUNTS_RAW, BRONZE_TABLES, MATCH_DETAILS_RAW
@@ -76,6 +76,12 @@ def test_absent_tables_count_as_empty_in_the_backlog(spark, tmp_path):
     assert backlog == [("match_ids_raw", "a"), ("summoners_raw", "a")]
 
 
+def test_only_the_strings_of_a_match_list_count(spark, tmp_path):
+    listing = '["M1", "7", 7, null, ["M2"], {"twice": 1, "twice": 2}]'
+    folder = write_tables(tmp_path, match_ids_raw=[raw("a", listing)])
+    assert rows_of(listed_match_ids(spark, folder)) == [("7", 1), ("M1", 1)]
+
+
 def test_json_files_keep_every_field_and_drop_keyless_elements(lake, tmp_path):
     account = {"puuid": " Ä ", "extra": {"deep": [1, 2.5, None, "😀"]}}
     elements = [account, account, {"puuid": None}, {}, None, 3]

@@ -4,11 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from matchlake.reference_sql import reference_queries
+from matchlake.cross_checks import sql_statements
 from matchlake.reports import REPORTS
 from tests.compare import assert_same_table, run_sql
 
-STATEMENTS = {name: sql for name, sql in reference_queries().items() if name in REPORTS}
+STATEMENTS = {name: sql for name, sql in sql_statements().items() if name in REPORTS}
 
 
 @pytest.fixture(scope="module")
