@@ -20,7 +20,7 @@ from matchlake.bronze.tables import LEAGUE_ENTRIES_RAW, MATCH_DETAILS_RAW, MATCH
 from matchlake.errors import CheckFailed, JobFailed
 from matchlake.gold.tables import GOLD_TABLES
 from matchlake.plans.build import TABLE_NAMES, build_lake, smoke_run
-from matchlake.plans.catalog import register_views, stored_tables
+from matchlake.plans.catalog import LIVE_VIEWS, register_views, stored_tables
 from matchlake.plans.control import StopSignal
 from matchlake.plans.extraction import run_extraction
 from matchlake.plans.replay import TEAM_FEATS, replay_fields
@@ -125,9 +125,12 @@ def replay_feats(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite each table of several loads as one, and list the folders no longer in use."""
-    for table in stored_tables(_lake(spark, args)).values():
+    lake = _lake(spark, args)
+    jobs = [(table, table.compact) for table in stored_tables(lake).values()]
+    jobs += [(view.changes(lake), partial(view.compact, lake)) for view in LIVE_VIEWS]
+    for table, rewrite in jobs:
         if len(table.loads()) > 1:
-            table.compact()
+            rewrite()
         for folder in table.unused_folders():
             print(folder)
 

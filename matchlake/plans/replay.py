@@ -28,9 +28,10 @@ def replay_fields(lake: Lake, table: SilverTable, fields: Sequence[Field]) -> in
     lake.silver.require([table])
     stored = lake.silver.table(table)
     replayed = table.only(*fields).from_bronze(lake.bronze.read(table.source))
-    narrow = stored.read().drop(*(field.name for field in fields))
-    wide = narrow.join(replayed, list(table.keys), "left")
-    return stored.replace(wide.select(narrow["*"], *(field.name for field in fields)))
+    added = [field.name for field in fields]
+    narrow = stored.read().drop(*added)
+    wide = narrow.join(replayed, list(table.keys), "left").select(narrow["*"], *added)
+    return stored.replace(wide, stored.tags())
 
 
 def replay_team_feats(spark: SparkSession, folder: str) -> DataFrame:

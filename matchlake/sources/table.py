@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,13 +27,13 @@ _MARKER = "_LOAD.json"
 
 @dataclass(frozen=True)
 class Load:
-    """One finished write. `tag` is the writer's name for it, used to resume a job."""
+    """One finished write. `tags` name the batches that it holds, so that a job can resume."""
 
     location: Location
     schema: StructType
     rows: int
     replaces: bool
-    tag: str | None
+    tags: list[str]
 
 
 class Table:
@@ -73,7 +73,7 @@ class Table:
         return loads
 
     def tags(self) -> set[str]:
-        return {load.tag for load in self.loads() if load.tag is not None}
+        return {tag for load in self.loads() for tag in load.tags}
 
     def unused_folders(self) -> list[str]:
         """Replaced and unfinished loads, for a retention job to remove."""
@@ -92,14 +92,16 @@ class Table:
     def append(self, rows: DataFrame, tag: str | None = None) -> int:
         """Add `rows`, creating the table if need be, and return how many there were."""
         folder, count = self._write(rows)
-        self._publish(Load(folder, rows.schema, count, replaces=False, tag=tag))
+        self._publish(Load(folder, rows.schema, count, replaces=False, tags=[tag] if tag else []))
         return count
 
-    def replace(self, rows: DataFrame, tag: str | None = None, keep_if_empty: bool = False) -> int:
+    def replace(
+        self, rows: DataFrame, tags: Iterable[str] = (), keep_if_empty: bool = False
+    ) -> int:
         """Make `rows` the whole table; `keep_if_empty` keeps what is stored if there are none."""
         folder, count = self._write(rows)
         if count or not (keep_if_empty and self.exists()):
-            self._publish(Load(folder, rows.schema, count, replaces=True, tag=tag))
+            self._publish(Load(folder, rows.schema, count, replaces=True, tags=sorted(tags)))
         return count
 
     def insert_absent(
@@ -116,8 +118,8 @@ class Table:
             return self.append(absent_rows(rows, stored, keys, spread_by))
 
     def compact(self) -> int:
-        """Rewrite many small loads as one load of evenly sized files."""
-        return self.replace(self.read().hint("rebalance"))
+        """Rewrite many small loads as one. The scan packs small files, so rows keep their order."""
+        return self.replace(self.read(), self.tags())
 
     def _load_folders(self) -> list[Location]:
         return self.location.numbered(_LOAD_PREFIX)
@@ -147,7 +149,7 @@ class Table:
         facts = {
             "rows": load.rows,
             "replaces": load.replaces,
-            "tag": load.tag,
+            "tags": load.tags,
             "schema": load.schema.toNullable().jsonValue(),
         }
         (load.location / _MARKER).write_text(json.dumps(facts))

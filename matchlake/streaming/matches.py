@@ -87,7 +87,7 @@ def totals_writer(details: DataFrame, lake: Lake) -> DataStreamWriter:
             known = narrowed_to_batch(counted.read(), firsts.select("document_key"), firsts.count())
             new = absent_rows(firsts, known, ["document_key"])
             if (tag := f"batch {batch_id}") not in totals.tags():
-                totals.replace(_with_games_added(totals.read(), new), tag)
+                totals.replace(_with_games_added(totals.read(), new), [tag])
             counted.append(new.select("document_key"))
 
     return for_each_batch(details, add, home / "progress")

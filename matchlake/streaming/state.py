@@ -33,8 +33,15 @@ class LiveView:
         return for_each_batch(aggregate, record, lake.streams / self.name / "progress")
 
     def read(self, lake: Lake) -> DataFrame:
-        return first_per_key(self.changes(lake).read(), self.keys, ["-batch_id"], self.schema.names)
+        return self._current(lake).drop("batch_id")
+
+    def compact(self, lake: Lake) -> int:
+        """Drop the rows that later ones have replaced. The stream must not be running."""
+        return self.changes(lake).replace(self._current(lake))
 
     def changes(self, lake: Lake) -> Table:
         stamped = StructType([*self.schema, StructField("batch_id", LongType())])
         return Table(lake.streams / self.name / "changes", stamped)
+
+    def _current(self, lake: Lake) -> DataFrame:
+        return first_per_key(self.changes(lake).read(), self.keys, ["-batch_id"])

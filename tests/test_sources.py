@@ -80,10 +80,11 @@ def test_a_working_copy_leaves_its_base_unchanged(spark, table, tmp_path):
     assert (ids(table), ids(copy)) == ([0, 1], [0, 1, 2])
 
 
-def test_compaction_keeps_the_rows(spark, table):
+def test_compaction_keeps_the_rows_and_tags(spark, table):
     for start in range(3):
-        table.append(spark.range(start, start + 1))
+        table.append(spark.range(start, start + 1), tag=str(start))
     assert table.compact() == 3
+    assert table.tags() == {"0", "1", "2"}
     assert (len(table.loads()), len(table.unused_folders()), ids(table)) == (1, 3, [0, 1, 2])
 
 

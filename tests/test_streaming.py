@@ -94,6 +94,7 @@ def test_windows_count_late_and_repeated_calls_once_across_a_crash(lake, arrive,
     crash(rate_writer(stream, lake), "changes", after_append=True)
     stream = arrive(API_CALLS, [call(2, 0), call(3, 59, status_code=429)])
     catch_up(rate_writer(stream, lake))
+    assert RATE_WINDOWS.compact(lake) == 4
     assert rows_of(RATE_WINDOWS.read(lake), "calls", "rejected") == [(1, 0), (1, 0), (2, 1), (2, 1)]
 
 
