@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from contextlib import nullcontext
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -88,10 +89,11 @@ def gold_export_database(spark: SparkSession, folder: str) -> DataFrame:
     """
     lake, built = scratch_gold(spark, folder)
     url = spark.conf.get(URL_SETTING, None)
-    database = Database(spark, url) if url else embedded_database(spark, "serving")
+    with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
+        loaded = export_database(lake.gold, database, lake.root / "rejects")
     report = [
         {"table_name": name, "gold_rows": built[name].rows, "loaded_rows": rows}
-        for name, rows in export_database(lake.gold, database, lake.root / "rejects").items()
+        for name, rows in loaded.items()
     ]
     return literal_rows(spark, report).selectExpr(
         "table_name", "gold_rows", "gold_rows - loaded_rows AS rejected_rows", "loaded_rows"

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from matchlake.session import build_session
+from matchlake.sources.jdbc import embedded_database
 from matchlake.sources.lake import Lake
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
@@ -42,3 +43,9 @@ def awkward(tmp_path_factory) -> str:
 def lake(spark, tmp_path) -> Lake:
     """An empty lake; fill its bronze layer with `write_tables(tmp_path / "bronze", ...)`."""
     return Lake.at(spark, str(tmp_path))
+
+
+@pytest.fixture
+def database(spark):
+    with embedded_database(spark) as empty:
+        yield empty

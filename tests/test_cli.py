@@ -1,7 +1,6 @@
 """The whole lake from the command line."""
 
 import json
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +9,6 @@ from matchlake.cli import main
 from matchlake.gold.tables import AGGREGATES
 from matchlake.plans.build import table_counts
 from matchlake.reports import REPORTS
-from matchlake.sources.jdbc import embedded_database
 from matchlake.sources.lake import Lake
 from matchlake.streaming.matches import MATCHUP_TOTALS
 from tests.builders import call, detail, frame, ladder_entry, raw, timeline, write_tables
@@ -107,12 +105,11 @@ def test_tables_can_be_queried_by_name(spark, tidy, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(10,)]
 
 
-def test_exports(spark, tidy, untidy, tmp_path):
-    url = embedded_database(spark, uuid.uuid4().hex).url
+def test_exports(database, tidy, untidy, tmp_path):
     assert main(["export-files", "--lake", tidy, str(tmp_path)]) == 0
     assert main(["export-files", "--lake", str(tmp_path), str(tmp_path)]) == 1
-    assert main(["export-jdbc", "--lake", tidy, url]) == 0
-    assert main(["export-jdbc", *untidy, url]) == 1
+    assert main(["export-jdbc", "--lake", tidy, database.url]) == 0
+    assert main(["export-jdbc", *untidy, database.url]) == 1
 
 
 def test_landing_and_upkeep(lake, awkward, capsys):

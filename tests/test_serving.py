@@ -1,6 +1,5 @@
 """CSV exports, database loads and lookup layouts."""
 
-import uuid
 from pathlib import Path
 
 import pytest
@@ -8,10 +7,10 @@ import pytest
 from matchlake.errors import LoadRolledBack, MissingInput
 from matchlake.gold.tables import AGGREGATES, DETAIL, GOLD_TABLES, GoldTable
 from matchlake.serving.csv_export import compare_export, current_export, export_csv
-from matchlake.serving.database import export_database, gold_export_database, qualified
+from matchlake.serving.database import URL_SETTING, export_database, gold_export_database, qualified
 from matchlake.serving.lookup import look_up, write_layouts
 from matchlake.sources.copy_csv import read_csv, read_records, write_csv
-from matchlake.sources.jdbc import Database, embedded_database
+from matchlake.sources.jdbc import Database
 from matchlake.sources.table import Table
 from tests.awkward import ODD_NAMES
 from tests.compare import rows_of
@@ -29,11 +28,6 @@ def store_gold(lake, *lanes: str, tables=GOLD_TABLES) -> None:
         lake.gold.table(table).replace(gold_rows(lake.spark, table, *lanes).coalesce(1))
 
 
-@pytest.fixture
-def database(spark) -> Database:
-    return embedded_database(spark, uuid.uuid4().hex)
-
-
 def served_lanes(database: Database) -> list[list[tuple]]:
     return [rows_of(database.read_table(qualified(table.name)), "lane") for table in GOLD_TABLES]
 
@@ -120,12 +114,14 @@ def test_rows_staged_twice_by_a_retried_task_are_loaded_once(lake, database, mon
     assert served_lanes(database) == [[("TOP",)]] * 3
 
 
-def test_the_database_report_counts_what_the_database_holds(spark, sample):
-    report = gold_export_database(spark, sample).collect()
-    served = embedded_database(spark, "serving")
+def test_the_database_report_counts_what_the_database_holds(spark, sample, database):
+    with_url = spark.newSession()
+    with_url.conf.set(URL_SETTING, database.url)
+    report = gold_export_database(with_url, sample).collect()
     assert len(report) == 3
+    assert report == gold_export_database(spark, sample).collect()
     for row in report:
-        assert 0 < row.loaded_rows == served.read_table(qualified(row.table_name)).count()
+        assert 0 < row.loaded_rows == database.read_table(qualified(row.table_name)).count()
         assert row.gold_rows == row.loaded_rows + row.rejected_rows
 
 
