@@ -23,9 +23,9 @@ def read_json_arrays(files: Location) -> DataFrame:
     """One `raw_json` row per element of each file's top-level array, with all of its fields.
 
     An array cannot be split, so one task reads each file: spread a large dump over many.
-    A file that is not a JSON array fails the job.
+    An empty file gives nothing; any other that is not a JSON array fails the job.
     """
-    texts = files.spark.read.text(files.uri, wholetext=True)
+    texts = files.spark.read.text(files.uri, wholetext=True).where("value <> ''")
     elements = F.flatten(parse_document("value", ArrayType(StringType())))
     refusal = F.raise_error(F.concat(F.lit("not a JSON array: "), F.col("_metadata.file_path")))
     return texts.select(F.explode(F.coalesce(elements, refusal)).alias("raw_json"))

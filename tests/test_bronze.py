@@ -1,5 +1,6 @@
 """Landing responses and files."""
 
+import gzip
 import json
 from pathlib import Path
 
@@ -94,6 +95,14 @@ def test_json_files_keep_every_field_and_drop_keyless_elements(lake, tmp_path):
     assert (row.puuid, json.loads(row.raw_json), row.region) == (" Ä ", account, "americas")
 
 
+def test_compressed_files_are_read_and_empty_ones_give_nothing(lake, tmp_path):
+    (folder := tmp_path / "accounts_raw.json").mkdir()
+    for number, text in enumerate([b'[{"puuid": "a"}]', b"[]", b""]):
+        (folder / f"{number}.json.gz").write_bytes(gzip.compress(text))
+    with lake.new_run() as log:
+        assert land_json_files(lake.bronze, lake.root, log) == {"accounts_raw": 1}
+
+
 def test_a_cut_off_file_fails_the_load(lake, tmp_path):
     # The text is cut off on purpose.
     (tmp_path / "accounts_raw.json").write_text('[{"puuid": "a"}, {"pu')
