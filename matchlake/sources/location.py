@@ -65,12 +65,15 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small control file that becomes visible whole or not at all."""
         folder, _, name = self.uri.rpartition("/")
         draft = Location(self.spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
         stream = self._file_system.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
