@@ -119,6 +119,19 @@ def not_white_space(data: np.ndarray) -> np.ndarray:
     return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
 
 
+def is_capital(data: np.ndarray) -> np.ndarray:
+    return (data >= ord("A")) & (data <= ord("Z"))
+
+
+def is_digit(data: np.ndarray) -> np.ndarray:
+    return (data >= ord("0")) & (data <= ord("9"))
+
+
+def is_alphanumeric(data: np.ndarray) -> np.ndarray:
+    """True for ASCII letters and digits, and for all bytes of characters beyond ASCII."""
+    return is_capital(data & 0xDF) | is_digit(data) | (data >= 0x80)
+
+
 def find_words(in_word: np.ndarray, bounds: np.ndarray) -> Words:
     """The longest runs of marked bytes inside each text."""
     continues = np.zeros(len(in_word) + 1, bool)
