@@ -18,9 +18,11 @@ from matchlake.silver.timelines import (
     POSITION_X,
     POSITION_Y,
     VICTIM_ID,
+    events_of,
     timed_states,
 )
 
+KILLS = events_of("CHAMPION_KILL")
 FIGHT_GAP_MS = 15_000
 FIGHT_MIN_KILLS = 3
 CELL_SIZE = 1000
@@ -119,7 +121,7 @@ def kill_gold_context(spark: SparkSession, folder: str) -> DataFrame:
     """The killer's and the victim's last known gold and level before every kill."""
     return kill_context(
         *open_silver(spark, folder).read_all(
-            EVENTS.only("type", "timestamp", KILLER_ID, VICTIM_ID),
+            KILLS.only("type", "timestamp", KILLER_ID, VICTIM_ID),
             timed_states("total_gold", "level"),
         )
     )
@@ -127,7 +129,7 @@ def kill_gold_context(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_fights(spark: SparkSession, folder: str) -> DataFrame:
     """Kills that follow each other closely, grouped into numbered fights."""
-    columns = EVENTS.only("type", "timestamp", KILLER_ID, VICTIM_ID, ASSIST_IDS)
+    columns = KILLS.only("type", "timestamp", KILLER_ID, VICTIM_ID, ASSIST_IDS)
     return fights(open_silver(spark, folder).read(columns))
 
 
@@ -135,7 +137,7 @@ def kill_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     """Where on the map kills happen in each ten minutes of the game."""
     return kills_per_cell(
         *open_silver(spark, folder).read_all(
-            EVENTS.only("type", "timestamp", POSITION_X, POSITION_Y, ASSIST_IDS),
+            KILLS.only("type", "timestamp", POSITION_X, POSITION_Y, ASSIST_IDS),
             MATCHES.only("map_id"),
         )
     )
@@ -147,6 +149,6 @@ def timeline_kill_reconcile(spark: SparkSession, folder: str) -> DataFrame:
         *open_silver(spark, folder).read_all(
             PARTICIPANTS.only("kills", "deaths", "assists"),
             FRAMES.only(),
-            EVENTS.only("type", KILLER_ID, VICTIM_ID, ASSIST_IDS),
+            KILLS.only("type", KILLER_ID, VICTIM_ID, ASSIST_IDS),
         )
     )

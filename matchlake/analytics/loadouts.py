@@ -12,10 +12,11 @@ from matchlake.operators.ranking import top_per_group
 from matchlake.silver.fields import number, text
 from matchlake.silver.participants import PARTICIPANTS
 from matchlake.silver.readers import open_silver
-from matchlake.silver.timelines import BEFORE_ID, EVENTS, ITEM_ID
+from matchlake.silver.timelines import BEFORE_ID, ITEM_ID, events_of
 
 OPENING_ITEMS = 3
 
+_SHOPPING = events_of("ITEM_PURCHASED", "ITEM_UNDO")
 _PERKS = document_schema([text("styles[].description"), number("styles[].selections[].perk")])
 
 
@@ -70,6 +71,6 @@ def opening_item_builds(spark: SparkSession, folder: str) -> DataFrame:
     return opening_builds(
         *open_silver(spark, folder).read_all(
             PARTICIPANTS.only("champion_id", "win"),
-            EVENTS.only("type", "participant_id", ITEM_ID, BEFORE_ID),
+            _SHOPPING.only("type", "participant_id", ITEM_ID, BEFORE_ID),
         )
     )

@@ -9,7 +9,9 @@ from matchlake.functions.numbers import game_phase
 from matchlake.functions.text import or_unknown
 from matchlake.silver.participants import PARTICIPANTS
 from matchlake.silver.readers import open_silver
-from matchlake.silver.timelines import CREATOR_ID, EVENTS, KILLER_ID, WARD_TYPE
+from matchlake.silver.timelines import CREATOR_ID, KILLER_ID, WARD_TYPE, events_of
+
+_WARD_EVENTS = events_of("WARD_PLACED", "WARD_KILL")
 
 
 def ward_counts(events: DataFrame, participants: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def ward_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Wards placed and destroyed per position, ward type and five-minute phase."""
     return ward_counts(
         *open_silver(spark, folder).read_all(
-            EVENTS.only("type", "timestamp", CREATOR_ID, KILLER_ID, WARD_TYPE),
+            _WARD_EVENTS.only("type", "timestamp", CREATOR_ID, KILLER_ID, WARD_TYPE),
             PARTICIPANTS.only("team_position"),
         )
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,53 +11,103 @@ from pyspark.sql import functions as F
 from matchlake.functions.numbers import MICROS_PER_SECOND, round_down
 from matchlake.operators.running import running_total
 
+Position = tuple[int, int]
+
 _SHARES_PER_BATCH = 1024
 _HOUR = 3600 * MICROS_PER_SECOND
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Chunk:
     """The rows from position `first` to `last`.
 
     A position is the time of ingestion in microseconds and a hash of the key, which lets a
-    chunk end inside a very large batch.
+    chunk end inside a very large batch. Bronze only grows, so as long as as many `rows` lie
+    between the bounds, they are the same rows.
     """
 
-    key: str
-    first: tuple[int, int]
-    last: tuple[int, int]
+    first: Position
+    last: Position
     rows: int
 
     @property
-    def tag(self) -> str:
-        """Bronze only grows, so the same bounds and row count mean the same rows."""
-        return f"chunk {self.first} to {self.last}, {self.rows} rows"
+    def cuts(self) -> list[Position]:
+        """The first position inside, and the first beyond."""
+        return [self.first, (self.last[0], self.last[1] + 1)]
 
-    @property
-    def condition(self) -> Column:
+    def covers(self, other: Chunk) -> bool:
+        return self.first <= other.first and other.last <= self.last
+
+    def condition(self, key: str) -> Column:
         """The plain time range in front lets the scan skip files and row groups."""
-        times = (F.timestamp_micros(F.lit(micros)) for micros, _ in (self.first, self.last))
-        bounds = (_position(*map(F.lit, bound)) for bound in (self.first, self.last))
-        return F.col("ingested_at").between(*times) & _row_position(self.key).between(*bounds)
+        return F.expr(
+            f"ingested_at >= timestamp_micros({self.first[0]}L)"
+            f" AND ingested_at <= timestamp_micros({self.last[0]}L)"
+            f" AND {_row_position(key)} BETWEEN {_position(*self.first)} AND {_position(*self.last)}"
+        )
+
+
+def cut_at(raw: DataFrame, key: str, cuts: Iterable[Position]) -> list[Chunk]:
+    """The rows between neighbouring `cuts`, oldest first. Reads no document."""
+    return _chunks(_counted(raw, key), F.expr(_bisection(sorted(set(cuts)))))
 
 
-def plan_chunks(raw: DataFrame, key: str, chunk_rows: float) -> list[Chunk]:
-    """Chunks of about `chunk_rows` rows, oldest first, that together cover every row."""
+def plan_chunks(raw: DataFrame, key: str, chunk_rows: float, at_least: int = 1) -> list[Chunk]:
+    """Chunks of about `chunk_rows` rows, oldest first, that together cover every row.
+
+    However skewed the rows are, there are `at_least` so many chunks if there are as many positions.
+    """
     if chunk_rows <= 0:
         raise ValueError("chunk_rows must be positive")
-    counts = raw.groupBy(_row_position(key).alias("position")).agg(F.count("*").alias("rows"))
-    hour = round_down(F.col("position.micros"), _HOUR)
-    chunks = (
-        running_total(counts, [], "position", "rows", hour)
-        .groupBy(F.floor((F.col("total") - F.col("rows")) / chunk_rows))
-        .agg(F.min("position"), F.max("position"), F.sum("rows"))
-    )
-    return [Chunk(key, tuple(low), tuple(high), n) for _, low, high, n in sorted(chunks.collect())]
+    counts = _counted(raw, key).groupBy("position").agg(F.sum("rows").alias("rows"))
+    totals = running_total(counts, [], "position", "rows", round_down(F.col("position.micros"), _HOUR))
+    chunks = _chunks(totals, F.floor((F.col("total") - F.col("rows")) / chunk_rows))
+    while len(chunks) < at_least and (divisible := [c for c in chunks if c.first != c.last]):
+        largest = max(divisible, key=lambda chunk: chunk.rows)
+        chunks = cut_at(raw, key, [largest.last, *(chunk.first for chunk in chunks)])
+    return chunks
+
+
+def unchanged(loaded: Sequence[Chunk], stretches: Sequence[Chunk], chunk_rows: float) -> list[Chunk]:
+    """The `loaded` chunks that no row has joined since, given the table `cut_at` their bounds.
+
+    Neighbours are joined up to `chunk_rows`, so that many small loads leave a short list.
+    """
+    intact = [c for c in loaded if sum(s.rows for s in stretches if c.covers(s)) == c.rows]
+    kept, follows = [], False
+    for stretch in stretches:
+        is_loaded = any(chunk.covers(stretch) for chunk in intact)
+        if is_loaded and follows and kept[-1].rows + stretch.rows <= chunk_rows:
+            kept[-1] = Chunk(kept[-1].first, stretch.last, kept[-1].rows + stretch.rows)
+        elif is_loaded:
+            kept.append(stretch)
+        follows = is_loaded
+    return kept
+
+
+def _counted(raw: DataFrame, key: str) -> DataFrame:
+    return raw.selectExpr(f"{_row_position(key)} AS position", "1L AS rows")
+
+
+def _chunks(counted: DataFrame, number: Column) -> list[Chunk]:
+    groups = counted.groupBy(number.alias("number"))
+    bounds = groups.agg(F.min("position"), F.max("position"), F.sum("rows")).collect()
+    return sorted(Chunk(tuple(first), tuple(last), rows) for _, first, last, rows in bounds)
+
+
+def _bisection(cuts: Sequence[Position], skipped: int = 0) -> str:
+    """SQL for the number of `cuts` that are not after `position`."""
+    if not cuts:
+        return f"{skipped}L"
+    middle = len(cuts) // 2
+    before = _bisection(cuts[:middle], skipped)
+    after = _bisection(cuts[middle + 1 :], skipped + middle + 1)
+    return f"IF(position < {_position(*cuts[middle])}, {before}, {after})"
 
 
-def _row_position(key: str) -> Column:
-    return _position(F.unix_micros("ingested_at"), F.pmod(F.hash(key), F.lit(_SHARES_PER_BATCH)))
+def _row_position(key: str) -> str:
+    return _position("unix_micros(ingested_at)", f"pmod(hash({key}), {_SHARES_PER_BATCH})")
 
 
-def _position(micros: Column, share: Column) -> Column:
-    return F.struct(micros.cast("bigint").alias("micros"), share.cast("int").alias("share"))
+def _position(micros: int | str, share: int | str) -> str:
+    return f"struct(bigint({micros}) AS micros, {share} AS share)"

@@ -11,24 +11,34 @@ from pyspark.sql.types import ArrayType, StringType
 from matchlake.bronze.tables import SELF_KEYED_TABLES, BronzeTable
 from matchlake.functions.http import OK
 from matchlake.functions.json import parse_document
+from matchlake.operators.running import running_total
 from matchlake.session import run_together
 from matchlake.sources.lake import Layer
-from matchlake.sources.location import Location
+from matchlake.sources.location import Location, materialize
 from matchlake.sources.run_log import RunLog
 
 DEFAULT_REGION = "americas"
 
+# Small enough for a task's memory even if the file is compressed twentyfold.
+WHOLE_FILE_BYTES = 8 << 20
 
-def read_json_arrays(files: Location) -> DataFrame:
+
+def read_json_arrays(files: Location, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """One `raw_json` row per element of each file's top-level array, with all of its fields.
 
-    An array cannot be split, so one task reads each file: spread a large dump over many.
+    A file of up to `whole_file_bytes` is read by one task; a larger one is shared among many.
     An empty file gives nothing; any other that is not a JSON array fails the job.
     """
-    texts = files.spark.read.text(files.uri, wholetext=True).where("value <> ''")
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    texts = files.spark.read.text(files.uri, wholetext=True).where(is_small).where("value <> ''")
+    arrays = texts.selectExpr("_metadata.file_path", "value", "0 AS fillers")
+    fragments = files.spark.read.text(files.uri, lineSep="}").where(~is_small)
+    if not fragments.isEmpty():
+        arrays = arrays.union(_short_arrays(fragments))
     elements = F.flatten(parse_document("value", ArrayType(StringType())))
-    refusal = F.raise_error(F.concat(F.lit("not a JSON array: "), F.col("_metadata.file_path")))
-    return texts.select(F.explode(F.coalesce(elements, refusal)).alias("raw_json"))
+    refusal = F.raise_error(F.concat(F.lit("not a JSON array: "), F.col("file_path")))
+    placed = F.posexplode(F.coalesce(elements, refusal)).alias("place", "raw_json")
+    return arrays.select("fillers", placed).where("place >= fillers").select("raw_json")
 
 
 def land_documents(
@@ -54,3 +64,39 @@ def land_json_files(
     sources = {table: folder / f"{table.name}.json" for table in SELF_KEYED_TABLES}
     present = {t.name: partial(land, t, files) for t, files in sources.items() if files.exists()}
     return run_together(bronze.spark, present)
+
+
+def _short_arrays(fragments: DataFrame) -> DataFrame:
+    """Cut files, read as the texts between closing braces, after each top-level object.
+
+    Running counts of quotes and then of brackets tell which braces those are. Each piece is made
+    an array of its own, which starts with a filler if the piece starts with a comma.
+    """
+
+    def running(rows: DataFrame, weight: str, name: str) -> DataFrame:
+        weighed, _ = materialize(rows.withColumn("weight", F.expr(weight)))
+        totals = running_total(weighed, ["file_path"], "position", "weight", F.col("block"))
+        return totals.withColumnRenamed("total", name)
+
+    rows = fragments.selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS position",
+        "value",
+    )
+    unescaped = r"regexp_replace(value || '}', r'\\.', '')"
+    rows = running(rows, f"""regexp_count({unescaped}, '"')""", "quotes")
+    reopened = f"""repeat('"', int((quotes - weight) % 2)) || {unescaped}"""
+    bare = f"""regexp_replace({reopened}, '"[^"]*"?', '')"""
+    rows = running(rows, rf"regexp_count({bare}, r'[\[{{]') - regexp_count({bare}, r'[\]}}]')", "depth")
+    pieces, _ = materialize(
+        running(rows, "int(depth = 1 AND quotes % 2 = 0)", "cuts")
+        .groupBy("file_path", F.expr("cuts - weight AS piece"))
+        .agg(F.expr("sort_array(collect_list(struct(block, position, value))).value AS parts"))
+    )
+    ends = pieces.groupBy("file_path").agg(F.max("piece").alias("piece"), F.lit("").alias("end"))
+    return pieces.join(ends, ["file_path", "piece"], "left").selectExpr(
+        "file_path",
+        "IF(piece > 0, '[null', '') || array_join(parts, '}') || coalesce(end, '}]') AS value",
+        "int(piece > 0) AS fillers",
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from matchlake.bronze.backlog import key_states, stacked_rows
+from matchlake.bronze.batches import append_batches
 from matchlake.bronze.tables import (
     LEAGUE_ENTRIES_RAW,
     PER_MATCH_TABLES,
@@ -21,12 +22,24 @@ from matchlake.functions.http import is_final_answer
 from matchlake.functions.json import is_valid_json, parse_document
 from matchlake.operators.joins import salted_lookup
 from matchlake.operators.merge import first_per_key
+from matchlake.plans.control import StopSignal
 from matchlake.session import persisted, run_together
 from matchlake.sources.feeds import API_RESPONSES
 from matchlake.sources.lake import Lake, Layer
 from matchlake.sources.run_log import RunLog
 
 
+def of_ladders(responses: DataFrame, queue: str | None, tiers: Sequence[str] | None) -> DataFrame:
+    """Only the pages of one `queue` and of some `tiers`; None leaves the choice open."""
+    if queue is None and tiers is None:
+        return responses
+    page = rf"\A{re.escape(LEAGUE_ENTRIES_RAW.endpoint)}/([^/]+)/([^/]+)/I\?page="
+    for part, allowed in enumerate([None if queue is None else [queue], tiers], 1):
+        if allowed is not None:
+            responses = responses.where(F.regexp_extract("path", page, part).isin(list(allowed)))
+    return responses
+
+
 def ladder_pages(responses: DataFrame) -> DataFrame:
     """The final answers to requests for a ladder page, each once."""
     is_page = F.col("path").startswith(f"{LEAGUE_ENTRIES_RAW.endpoint}/")
@@ -37,10 +50,11 @@ def ladder_entries(responses: DataFrame) -> DataFrame:
     """Split the pages that are JSON arrays into one record per listed player."""
     elements = F.flatten(parse_document("body", ArrayType(StringType())))
     entries = ladder_pages(responses).select(
-        F.explode(elements).alias("raw_json"),
+        F.posexplode(elements).alias("place", "raw_json"),
         F.col("path").alias("endpoint"),
         "status_code",
         "region",
+        "response_id",
     )
     return LEAGUE_ENTRIES_RAW.with_stated_key(entries, "puuid").dropna(subset="puuid")
 
@@ -59,15 +73,21 @@ def first_answers(responses: DataFrame, table: BronzeTable) -> DataFrame:
     return first_per_key(answers, [table.key], ["received_at", "response_id"], record)
 
 
-def land_ladder(bronze: Layer, responses: DataFrame, log: RunLog) -> int:
+def land_ladder(
+    bronze: Layer,
+    responses: DataFrame,
+    log: RunLog,
+    batch_size: int | None = None,
+    stop: StopSignal | None = None,
+) -> int:
     """Append every sighting of a player who was not on the stored ladder before this call."""
     table = LEAGUE_ENTRIES_RAW
     stored = bronze.read(table).select("puuid", F.lit(True).alias("is_stored")).distinct()
-    entries = salted_lookup(ladder_entries(responses), stored, ["puuid"], spread_by="raw_json")
+    entries = ladder_entries(responses).withColumn("sighting", F.hash("response_id", "place"))
+    entries = salted_lookup(entries, stored, ["puuid"], spread_by="sighting")
     with log.stage(table.name, endpoint=table.endpoint) as figures, persisted(entries):
         new_entries = entries.where(F.col("is_stored").isNull())
-        appended = bronze.table(table).append(table.envelope(new_entries))
-        log.info(table.name, "batch_written", endpoint=table.endpoint, batch=appended)
+        appended = append_batches(bronze, table, new_entries, log, batch_size, stop)
         players = entries.select("puuid", "is_stored").distinct()
         total, skipped = players.select(F.count("*"), F.count("is_stored")).first()
         figures.update(total=total, new=total - skipped, skipped=skipped)
@@ -75,7 +95,12 @@ def land_ladder(bronze: Layer, responses: DataFrame, log: RunLog) -> int:
 
 
 def land_wanted(
-    bronze: Layer, responses: DataFrame, tables: Sequence[BronzeTable], log: RunLog
+    bronze: Layer,
+    responses: DataFrame,
+    tables: Sequence[BronzeTable],
+    log: RunLog,
+    batch_size: int | None = None,
+    stop: StopSignal | None = None,
 ) -> dict[str, int]:
     """Append one row for each answered key that is wanted and not stored yet.
 
@@ -94,9 +119,7 @@ def land_wanted(
                 records = first_answers(responses, table).join(
                     open_keys, F.col(table.key) == F.col("record_key"), "left_semi"
                 )
-                appended = bronze.table(table).append(table.envelope(records))
-                log.info(table.name, "batch_written", endpoint=table.endpoint, batch=appended)
-            return appended
+                return append_batches(bronze, table, records, log, batch_size, stop)
 
         return run_together(bronze.spark, {table.name: partial(land, table) for table in tables})
 
@@ -104,8 +127,7 @@ def land_wanted(
 def bronze_ingest_league_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Land the waiting ladder pages in a working copy and return the rows appended."""
     lake = Lake.scratch(spark, folder)
-    with lake.new_run() as log:
-        land_ladder(lake.bronze, lake.bronze.read(API_RESPONSES), log)
+    land_ladder(lake.bronze, lake.bronze.read(API_RESPONSES), lake.new_run())
     return lake.bronze.changes().read(LEAGUE_ENTRIES_RAW).drop("ingested_at")
 
 
@@ -131,8 +153,7 @@ def _land_in_working_copy(
     spark: SparkSession, folder: str, tables: Sequence[BronzeTable]
 ) -> DataFrame:
     lake = Lake.scratch(spark, folder)
-    with lake.new_run() as log:
-        land_wanted(lake.bronze, lake.bronze.read(API_RESPONSES), tables, log)
+    land_wanted(lake.bronze, lake.bronze.read(API_RESPONSES), tables, lake.new_run())
     return stacked_rows(lake.bronze.changes(), tables)
 
 

@@ -44,15 +44,16 @@ class BronzeTable:
         parsed = rows.withColumn(name, F.explode_outer(parse_document("raw_json", schema)))
         return parsed.withColumn(name, F.col(f"{name}.{self.document_key}"))
 
-    def envelope(self, records: DataFrame) -> DataFrame:
-        """Stamp a batch of (key, raw_json, status_code, region) with one time of ingestion.
+    def envelope(self, records: DataFrame, at: Column | None = None, *carry: str) -> DataFrame:
+        """Stamp records (key, raw_json, status_code, region) as ingested `at`, or else now.
 
         Records without an `endpoint` column get the table's.
         """
-        stamps = {"ingested_at": F.current_timestamp()}
+        stamps = {"ingested_at": F.current_timestamp() if at is None else at}
         if "endpoint" not in records.columns:
             stamps["endpoint"] = F.lit(self.endpoint)
-        return records.withColumns(stamps).to(self.schema)
+        carried = [records.schema[name] for name in carry]
+        return records.withColumns(stamps).to(StructType([*self.schema, *carried]))
 
 
 LEAGUE_ENTRIES_RAW = BronzeTable(

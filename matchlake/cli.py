@@ -19,11 +19,13 @@ from matchlake.bronze.json_files import DEFAULT_REGION, land_json_files
 from matchlake.bronze.tables import LEAGUE_ENTRIES_RAW, MATCH_DETAILS_RAW, MATCH_TIMELINES_RAW
 from matchlake.errors import CheckFailed, JobFailed
 from matchlake.gold.tables import GOLD_TABLES
-from matchlake.plans.build import TABLE_NAMES, build_lake, smoke_run
+from matchlake.monitoring.run_logs import post_mortem
+from matchlake.plans.build import TABLE_NAMES, build_lake, refresh_lake, smoke_run
 from matchlake.plans.catalog import LIVE_VIEWS, register_views, stored_tables
-from matchlake.plans.control import StopSignal
-from matchlake.plans.extraction import run_extraction
+from matchlake.plans.control import Outcome, StopSignal
+from matchlake.plans.extraction import Landing, run_extraction
 from matchlake.plans.replay import TEAM_FEATS, replay_fields
+from matchlake.plans.silver_load import CHUNK_ROWS
 from matchlake.quality.drift import require_no_type_changes, schema_drift_report
 from matchlake.quality.keys import key_violations
 from matchlake.quality.required_fields import check_required_fields
@@ -32,8 +34,9 @@ from matchlake.reports import REPORTS
 from matchlake.serving.csv_export import export_csv
 from matchlake.serving.database import export_database
 from matchlake.session import build_session
-from matchlake.silver.current_ladder import CURRENT_LADDER, upsert_ladder
+from matchlake.silver.current_ladder import upsert_ladder
 from matchlake.silver.matches import TEAMS
+from matchlake.silver.readers import SilverFolder
 from matchlake.sources.feeds import API_CALLS, API_RESPONSES, RUN_LOG_LINES
 from matchlake.sources.jdbc import Database
 from matchlake.sources.lake import Declared, Lake, Layer
@@ -70,17 +73,22 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Land waiting API responses in the six bronze tables."""
-    responses = Layer.open(spark, args.folder)
-    responses.require([API_RESPONSES])
+    lake, responses = _lake(spark, args), _responses(spark, args)
     with _stop_on_signal() as stop:
-        _print_counts(run_extraction(_lake(spark, args), responses.read(API_RESPONSES), stop))
+        _print_counts(run_extraction(lake, responses, _landing(args), stop))
+
+
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Land waiting API responses, add the new rows to silver and rebuild gold."""
+    lake, responses = _lake(spark, args), _responses(spark, args)
+    with _stop_on_signal() as stop:
+        _print_outcomes(refresh_lake(lake, responses, _landing(args), stop))
 
 
 def load_files(spark: SparkSession, args: Namespace) -> None:
     """Land JSON-array files, named <bronze table>.json, in bronze."""
     lake, files = _lake(spark, args), Layer.open(spark, args.folder).location
-    with lake.new_run() as log:
-        _print_counts(land_json_files(lake.bronze, files, log, args.region))
+    _print_counts(land_json_files(lake.bronze, files, lake.new_run(), args.region))
 
 
 def adopt(spark: SparkSession, args: Namespace) -> None:
@@ -100,7 +108,13 @@ def build(spark: SparkSession, args: Namespace) -> None:
             min_sample_size=args.min_sample_size,
             stop=stop,
         )
-    _print_counts({name: "skipped" if o.skipped else o.rows for name, o in outcomes.items()})
+    _print_outcomes(outcomes)
+
+
+def status(spark: SparkSession, args: Namespace) -> None:
+    """Tell from a run's log folder which tables it finished, even if it was killed."""
+    tables = post_mortem(spark, args.folder, TABLE_NAMES).collect()
+    _print_counts({table.table_name: table.status for table in sorted(tables)})
 
 
 def smoke(spark: SparkSession, args: Namespace) -> None:
@@ -114,8 +128,7 @@ def smoke(spark: SparkSession, args: Namespace) -> None:
 def update_ladder(spark: SparkSession, args: Namespace) -> None:
     """Upsert the raw ladder rows into the table of each player's newest sighting."""
     lake = _lake(spark, args)
-    players = upsert_ladder(lake.silver.table(CURRENT_LADDER), lake.bronze.read(LEAGUE_ENTRIES_RAW))
-    print(f"{players} players")
+    print(f"{upsert_ladder(lake, lake.bronze.read(LEAGUE_ENTRIES_RAW))} players")
 
 
 def replay_feats(spark: SparkSession, args: Namespace) -> None:
@@ -129,7 +142,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     jobs = [(table, table.compact) for table in stored_tables(lake).values()]
     jobs += [(view.changes(lake), partial(view.compact, lake)) for view in LIVE_VIEWS]
     for table, rewrite in jobs:
-        if len(table.loads()) > 1:
+        if len(table.manifest().loads) > 1:
             rewrite()
         for folder in table.unused_folders():
             print(folder)
@@ -198,7 +211,8 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run a report on a folder of tables."""
-    _deliver(REPORTS[args.name](spark, args.folder), args)
+    folder = SilverFolder(args.folder) if args.from_silver else args.folder
+    _deliver(REPORTS[args.name](spark, folder), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -217,7 +231,15 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(f"--{layer}", help=f"instead of <lake>/{layer}")
         return command
 
-    add(land).add_argument("folder", help="holds api_responses.parquet")
+    for command in (add(land), add(refresh)):
+        command.add_argument("folder", help="holds api_responses.parquet")
+        command.add_argument("--queue", help="land only this queue's ladder pages")
+        command.add_argument("--tiers", nargs="+", help="land only these tiers' ladder pages")
+        command.add_argument(
+            "--batch-size", type=int, default=Landing().batch_size, help="0 for a batch per table"
+        )
+
+    add(status, on_lake=False).add_argument("folder", help="<lake>/_logs/<run id>")
 
     command = add(load_files)
     command.add_argument("folder")
@@ -229,7 +251,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add(build)
     command.add_argument("--tables", nargs="+", choices=TABLE_NAMES, default=TABLE_NAMES)
-    command.add_argument("--chunk-rows", type=int, default=5_000_000, help="bronze rows per step")
+    command.add_argument("--chunk-rows", type=int, default=CHUNK_ROWS, help="bronze rows per step")
     command.add_argument("--strict", action="store_true", help="fail on an unreadable number")
     command.add_argument("--min-sample-size", type=int, default=1)
 
@@ -254,7 +276,8 @@ def _parser() -> argparse.ArgumentParser:
     query, named = add(sql), add(report, on_lake=False)
     query.add_argument("statement")
     named.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
-    named.add_argument("folder", help="holds bronze tables and feeds, or silver tables")
+    named.add_argument("folder", help="holds bronze tables and feeds")
+    named.add_argument("--from-silver", action="store_true", help="the folder is a silver layer")
     for command in (query, named):
         command.add_argument("--output", help="write all rows as Parquet to this new folder")
         command.add_argument("--show", type=int, default=20, help="rows to print otherwise")
@@ -265,6 +288,16 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
     return Lake.at(spark, args.lake, args.bronze, args.silver, args.gold)
 
 
+def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
+    folder = Layer.open(spark, args.folder)
+    folder.require([API_RESPONSES])
+    return folder.read(API_RESPONSES)
+
+
+def _landing(args: Namespace) -> Landing:
+    return Landing(args.queue, args.tiers, args.batch_size or None)
+
+
 @contextmanager
 def _stop_on_signal() -> Iterator[StopSignal]:
     """Turn the first SIGINT or SIGTERM into a stop after the running step; a second one aborts."""
@@ -292,6 +325,10 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.show(args.show, truncate=False)
 
 
+def _print_outcomes(outcomes: Mapping[str, Outcome]) -> None:
+    _print_counts({name: "skipped" if o.skipped else o.rows for name, o in outcomes.items()})
+
+
 def _print_counts(counts: Mapping[str, object]) -> None:
     for name, count in counts.items():
         print(f"{name}: {count}")

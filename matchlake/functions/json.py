@@ -7,6 +7,8 @@ The expressions are put together as SQL text, which reaches the JVM in a single
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
@@ -16,7 +18,10 @@ _STRICT = """map(
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'misfit')"""
 
-_IS_SOLE_VALUE = "enclosed.complete AND size(enclosed.items) = 1"
+# A member name that no text can know, and so cannot supply in place of the enclosing document.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_ITEMS = f"enclosed.{_SEAL}['items']"
+_IS_SOLE_VALUE = f"map_keys(enclosed.{_SEAL}) = array('items', '{_SEAL}') AND size({_ITEMS}) = 1"
 
 
 def parse_document(column: str, schema: DataType) -> Column:
@@ -27,7 +32,7 @@ def parse_document(column: str, schema: DataType) -> Column:
     through a generator, so the text is parsed once whatever is done with it afterwards.
     """
     outcome = f"""CASE
-        WHEN enclosed.misfit IS NULL THEN IF({_IS_SOLE_VALUE}, enclosed.items, NULL)
+        WHEN enclosed.misfit IS NULL THEN IF({_IS_SOLE_VALUE}, {_ITEMS}, NULL)
         WHEN {_is_valid(column)} THEN array({_level_by_level(column, schema)})
     END"""
     return F.expr(_let("enclosed", _parse_enclosed(column, schema), outcome))
@@ -43,9 +48,12 @@ def _is_valid(text: str) -> str:
 
 
 def _parse_enclosed(text: str, schema: DataType) -> str:
-    """Parse `text` inside an outer document whose last field is reached only if all is well."""
-    enclosed = f"""concat('{{"items":[', {text}, '],"complete":true}}')"""
-    outer = f"items array<{schema.simpleString()}>, complete boolean, misfit string"
+    """Parse `text` inside an outer document whose last member is reached only if all is well.
+
+    That document is read as a map, so a text that closes the list and opens another shows.
+    """
+    enclosed = f"""concat('{{"{_SEAL}":{{"items":[', {text}, '],"{_SEAL}":[]}}}}')"""
+    outer = f"{_SEAL} map<string, array<{schema.simpleString()}>>, misfit string"
     return f"from_json({enclosed}, '{outer}', {_STRICT})"
 
 

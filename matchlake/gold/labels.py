@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.text import UNKNOWN, or_unknown, patch_of
 from matchlake.operators.joins import salted_lookup
 from matchlake.silver.matches import MATCHES
-from matchlake.silver.participants import PARTICIPANTS
+from matchlake.silver.participants import NOT_A_PLAYER, PARTICIPANTS
 from matchlake.silver.players import LEAGUE_ENTRIES
 from matchlake.silver.readers import open_silver
 
@@ -17,12 +17,13 @@ def with_match_tier(participants: DataFrame, ladder: DataFrame) -> DataFrame:
     """Add each participant's own tier as `vote`, and their match's commonest vote as `tier`.
 
     A participant without a tier votes for UNKNOWN, which can win; ties go to the lowest text.
-    The join to the ladder is salted because all bots share one puuid.
+    The join to the ladder is salted for the puuids that many share, as all bots do.
     """
     votes = ladder.selectExpr("puuid", "tier AS vote")
+    is_shared = F.col("puuid").isin(*NOT_A_PLAYER)
     commonest = F.mode("vote", deterministic=True).over(Window.partitionBy("match_id"))
     return (
-        salted_lookup(participants, votes, ["puuid"], spread_by="match_id")
+        salted_lookup(participants, votes, ["puuid"], "match_id", is_hot=is_shared)
         .withColumn("vote", or_unknown(F.col("vote")))
         .withColumn("tier", commonest)
     )

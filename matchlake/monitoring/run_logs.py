@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from matchlake.functions.json import parse_document
-from matchlake.operators.schemas import struct_of
+from matchlake.operators.schemas import literal_rows, struct_of
 from matchlake.sources.feeds import RUN_LOG_LINES
 from matchlake.sources.lake import Layer
 from matchlake.sources.run_log import REQUIRED_FIELDS
@@ -85,6 +85,24 @@ def file_summaries(lines: DataFrame) -> DataFrame:
     return entries.groupBy("file_path").agg(*aggregates)
 
 
+def post_mortem(spark: SparkSession, run_folder: str, tables: Sequence[str]) -> DataFrame:
+    """From one run's log files alone: each table's `status` and, if complete, its rows written."""
+    schema = StructType([*LOG_SCHEMA, *struct_of(rows=LongType())])
+    stages = (
+        parse_lines(read_log_lines(spark, run_folder), schema)
+        .groupBy(F.col("asset_name").alias("table_name"))
+        .agg(
+            F.expr("any(event_type = 'stage_start') AS has_started"),
+            F.expr("any(event_type = 'stage_complete') AS has_ended"),
+            F.expr("sum(rows) FILTER (WHERE event_type = 'stage_complete') AS rows_written"),
+        )
+    )
+    status = """CASE WHEN has_started AND has_ended THEN 'complete'
+        WHEN has_started THEN 'unfinished' ELSE 'not_started' END AS status"""
+    expected = literal_rows(spark, [{"table_name": name} for name in tables])
+    return expected.join(stages, "table_name", "left").selectExpr("table_name", status, "rows_written")
+
+
 def run_log_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """All warnings and errors in the run logs, for a post-mortem."""
     return incidents(read_log_lines(spark, folder))

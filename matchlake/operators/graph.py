@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from matchlake.operators.joins import broadcast_if_small, salted_lookup
+from matchlake.operators.joins import BROADCAST_KEYS, salted_lookup
 from matchlake.sources.location import materialize, scratch_location
 
 
@@ -58,7 +58,10 @@ def hops_from(sources: DataFrame, memberships: DataFrame, group: str, node: str)
     for depth in count(1):
         if not size:
             break
-        touched = memberships.join(broadcast_if_small(frontier, size), node, "left_semi")
+        if size <= BROADCAST_KEYS:
+            touched = memberships.join(F.broadcast(frontier), node, "left_semi")
+        else:
+            touched = salted_lookup(memberships, frontier, [node], group, "left_semi")
         reached = memberships.join(touched.select(group).distinct(), group, "left_semi")
         # Links go both ways, so a neighbour that is not new lies in one of the last two levels.
         fresh = reached.select(node).distinct().join(frontier.union(previous), node, "left_anti")

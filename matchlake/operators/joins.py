@@ -49,15 +49,18 @@ def salted_lookup(
     spread_by: str,
     how: str = "left",
     salts: int = SALTS,
+    is_hot: Column | None = None,
 ) -> DataFrame:
     """Join `facts` to a table with one row per key, when one key may dominate the facts.
 
     The facts of a key are dealt over `salts` partitions by a hash of `spread_by`, which is
     stable when a task is retried. Because both sides are shuffled just for this join, adaptive
-    execution is free to split those partitions further, or to broadcast a small lookup.
+    execution is free to split those partitions further, or to broadcast a small lookup. If the
+    dominant keys are known, `is_hot` picks them out and no other row of `lookup` is copied.
     """
-    spread = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    ways = F.lit(salts) if is_hot is None else F.when(is_hot, salts).otherwise(1)
+    spread = facts.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlake.sources.location import materialize
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
@@ -26,3 +28,20 @@ def page_of(rows: DataFrame, order: Sequence[Column], size: int, offset: int = 0
     """
     page = rows.orderBy(*order).offset(offset).limit(size)
     return page.withColumn("place", F.row_number().over(Window.orderBy(*order)) + offset)
+
+
+def numbered_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `row_no`, from 0 in `order`, without bringing the rows into one task.
+
+    Sorted ranges are numbered on their own and stored, so the numbers never change afterwards.
+    """
+    ranges = rows.repartitionByRange(*order, F.hash(*rows.columns)).sortWithinPartitions(*order)
+    marks = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    marked, _ = materialize(ranges.withColumns(marks))
+    shifts = (
+        marked.groupBy("_range")
+        .agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
+        .selectExpr("_range", "sum(size) OVER (ORDER BY _range) - size - first_id AS _shift")
+    )
+    row_no = (F.col("_id") + F.col("_shift")).alias("row_no")
+    return marked.join(F.broadcast(shifts), "_range").select(*rows.columns, row_no)

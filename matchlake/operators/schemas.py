@@ -45,28 +45,38 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def void_to_string(rows: DataFrame) -> DataFrame:
+def storable(schema: StructType) -> StructType:
     """Give columns that have only ever held null a type that other systems accept."""
-    void = [field.name for field in rows.schema if isinstance(field.dataType, NullType)]
-    return rows.withColumns(dict.fromkeys(void, F.lit(None).cast("string"))) if void else rows
+    types = {field.name: field.dataType for field in schema}
+    return struct_of(**{name: StringType() if t == NullType() else t for name, t in types.items()})
 
 
-def union_widened(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack frames whose columns differ in type, using the narrowest type that fits them all."""
+def widened(schemas: Iterable[StructType]) -> StructType:
+    """All their columns, each with the narrowest type that fits all schemas."""
     types: dict[str, DataType] = {}
-    for frame in frames:
-        for field in frame.schema:
+    for schema in schemas:
+        for field in schema.toNullable():
             types[field.name] = _wider(types.get(field.name, NullType()), field.dataType)
+    return struct_of(**types)
+
 
-    def widen(frame: DataFrame) -> DataFrame:
-        changed = {
-            field.name: _convert(field, types[field.name])
-            for field in frame.schema
-            if field.dataType != types[field.name]
-        }
-        return frame.withColumns(changed) if changed else frame
+def converted(rows: DataFrame, schema: StructType) -> DataFrame:
+    """`rows` with the types that `schema` has for its columns."""
+    types = {field.name: field.dataType for field in schema.toNullable()}
+    changed = {
+        field.name: _convert(field, types[field.name])
+        for field in rows.schema.toNullable()
+        if field.dataType != types.get(field.name, field.dataType)
+    }
+    return rows.withColumns(changed) if changed else rows
 
-    return union_all(widen(frame) for frame in frames)
+
+def union_widened(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack frames whose columns differ in type."""
+    if len(frames) == 1:
+        return frames[0]
+    schema = widened(frame.schema for frame in frames)
+    return union_all(converted(frame, schema) for frame in frames)
 
 
 def _wider(first: DataType, second: DataType) -> DataType:
@@ -77,5 +87,6 @@ def _wider(first: DataType, second: DataType) -> DataType:
 
 
 def _convert(field: StructField, target: DataType) -> Column:
-    column = F.col(quoted(field.name))
+    """Text is the widest type, so a text column that gets another has only ever held null."""
+    column = F.lit(None) if field.dataType == StringType() else F.col(quoted(field.name))
     return F.to_json(column) if isinstance(field.dataType, ArrayType) else column.cast(target)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,16 @@ from matchlake.bronze.json_files import land_json_files
 from matchlake.errors import JobFailed, MissingInput
 from matchlake.gold.tables import GOLD_TABLES
 from matchlake.operators.schemas import union_all
+from matchlake.plans.catalog import register_views
 from matchlake.plans.control import Outcome, StopSignal
+from matchlake.plans.extraction import WHOLE_STAGES, Landing, run_extraction
 from matchlake.plans.gold_build import build_gold
-from matchlake.plans.silver_load import load_silver
+from matchlake.plans.silver_load import CHUNK_ROWS, load_silver
 from matchlake.silver.catalog import SILVER_TABLES
 from matchlake.silver.readers import StoredSilver
-from matchlake.sources.lake import Lake
+from matchlake.sources.lake import Declared, Lake
 from matchlake.sources.location import Location
+from matchlake.sources.run_log import RunLog
 
 TABLE_NAMES = tuple(table.name for table in (*SILVER_TABLES, *GOLD_TABLES))
 
@@ -26,10 +30,12 @@ def build_lake(
     lake: Lake,
     names: Collection[str] = TABLE_NAMES,
     *,
-    chunk_rows: float | None = None,
+    chunk_rows: float = CHUNK_ROWS,
+    ingested_before: datetime | None = None,
     strict: bool = False,
     min_sample_size: int = 1,
     stop: StopSignal | None = None,
+    log: RunLog | None = None,
 ) -> dict[str, Outcome]:
     """Load the named silver tables from bronze, then rebuild the named gold tables from silver.
 
@@ -37,30 +43,49 @@ def build_lake(
     """
     if unknown := set(names) - set(TABLE_NAMES):
         raise MissingInput(f"no such table: {', '.join(sorted(unknown))}")
-    silver_tables = [table for table in SILVER_TABLES if table.name in names]
-    gold_tables = [table for table in GOLD_TABLES if table.name in names]
-    stop = stop or StopSignal()
-    with lake.new_run() as log:
-        outcomes = load_silver(
-            lake, silver_tables, chunk_rows=chunk_rows, strict=strict, stop=stop, log=log
-        )
-        if gold_tables:
-            stop.before_step("gold")
-            silver = StoredSilver(lake.silver)
-            outcomes |= build_gold(silver, lake.gold, log, gold_tables, min_sample_size)
+    stop, log = stop or StopSignal(), log or lake.new_run()
+    outcomes = load_silver(
+        lake,
+        [table for table in SILVER_TABLES if table.name in names],
+        chunk_rows=chunk_rows,
+        ingested_before=ingested_before,
+        strict=strict,
+        stop=stop,
+        log=log,
+    )
+    if gold := [table for table in GOLD_TABLES if table.name in names]:
+        stop.before_step("gold")
+        outcomes |= build_gold(StoredSilver(lake.silver), lake.gold, log, gold, min_sample_size)
     return outcomes
 
 
-def table_counts(lake: Lake) -> DataFrame:
-    """The stored rows of each silver and gold table; `passed` if there are any."""
-    layers = {"silver": (lake.silver, SILVER_TABLES), "gold": (lake.gold, GOLD_TABLES)}
-    counts = union_all(
+def refresh_lake(
+    lake: Lake,
+    responses: DataFrame,
+    landing: Landing = WHOLE_STAGES,
+    stop: StopSignal | None = None,
+) -> dict[str, Outcome]:
+    """Land `responses` in bronze, add the new rows to silver and rebuild gold, in one run."""
+    log = lake.new_run()
+    landed = run_extraction(lake, responses, landing, stop, log)
+    outcomes = {name: Outcome(rows) for name, rows in landed.items()}
+    return outcomes | build_lake(lake, stop=stop, log=log)
+
+
+def layer_counts(name: str, layer: Layer, tables: Iterable[Declared]) -> DataFrame:
+    """(table_name, layer, row_count) for the stored rows of each table."""
+    return union_all(
         layer.read(table).selectExpr(
             f"'{table.name}' AS table_name", f"'{name}' AS layer", "count(*) AS row_count"
         )
-        for name, (layer, tables) in layers.items()
         for table in tables
     )
+
+
+def table_counts(lake: Lake) -> DataFrame:
+    """The stored rows of each silver and gold table; `passed` if there are any."""
+    silver = layer_counts("silver", lake.silver, SILVER_TABLES)
+    counts = silver.union(layer_counts("gold", lake.gold, GOLD_TABLES))
     return counts.withColumn("passed", F.col("row_count") > 0)
 
 
@@ -71,14 +96,17 @@ def smoke_run(lake: Lake, files: Location) -> DataFrame:
     """
     if any(layer.location.children() for layer in (lake.bronze, lake.silver, lake.gold)):
         raise JobFailed(f"a smoke run needs an empty location, and {lake.root} holds tables")
-    with lake.new_run() as log:
-        land_json_files(lake.bronze, files, log)
+    land_json_files(lake.bronze, files, lake.new_run())
     build_lake(lake)
     return table_counts(lake)
 
 
 def materialize_all_layers(spark: SparkSession, folder: str) -> DataFrame:
-    """Build all eleven silver and three gold tables in a scratch lake and count their rows."""
+    """Build all eleven silver and three gold tables in a scratch lake and count their rows.
+
+    Afterwards the session's SQL knows the tables by name.
+    """
     lake = Lake.scratch(spark, folder)
     build_lake(lake)
+    register_views(lake)
     return table_counts(lake).select("table_name", "row_count")

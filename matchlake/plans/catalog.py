@@ -11,16 +11,12 @@ from matchlake.sources.table import Table
 from matchlake.streaming.matches import MATCHUP_TOTALS, READINESS
 from matchlake.streaming.monitors import INCIDENT_WINDOWS, RATE_WINDOWS
 
-LIVE_VIEWS = (READINESS, RATE_WINDOWS, INCIDENT_WINDOWS)
+LIVE_VIEWS = (CURRENT_LADDER, MATCHUP_TOTALS, READINESS, RATE_WINDOWS, INCIDENT_WINDOWS)
 
 
 def stored_tables(lake: Lake) -> dict[str, Table]:
     """The tables of the three layers that exist."""
-    layers = [
-        (lake.bronze, BRONZE_TABLES),
-        (lake.silver, (*SILVER_TABLES, CURRENT_LADDER)),
-        (lake.gold, (*GOLD_TABLES, MATCHUP_TOTALS)),
-    ]
+    layers = [(lake.bronze, BRONZE_TABLES), (lake.silver, SILVER_TABLES), (lake.gold, GOLD_TABLES)]
     return {t.name: layer.table(t) for layer, tables in layers for t in tables if layer.has(t)}
 
 
@@ -29,4 +25,5 @@ def register_views(lake: Lake) -> None:
     for name, table in stored_tables(lake).items():
         table.read().createOrReplaceTempView(name)
     for view in LIVE_VIEWS:
-        view.read(lake).createOrReplaceTempView(view.name)
+        if view.changes(lake).exists():
+            view.read(lake).createOrReplaceTempView(view.name)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 
 from matchlake.errors import Stopped
+from matchlake.sources.location import Location
+from matchlake.sources.run_log import RunLog
 
 
 class StopSignal:
@@ -27,6 +30,21 @@ class StopSignal:
             raise Stopped(f"stopped before {name}")
 
 
+class WatchedLog(RunLog):
+    """A run's log that calls `react` once it has stored a line with a given (asset, event type)."""
+
+    def __init__(
+        self, logs: Location, moments: Collection[tuple[str, str]], react: Callable[[], None]
+    ) -> None:
+        super().__init__(logs)
+        self._moments, self._react = moments, react
+
+    def info(self, asset: str, event_type: str, **facts: object) -> None:
+        super().info(asset, event_type, **facts)
+        if (asset, event_type) in self._moments:
+            self._react()
+
+
 @dataclass(frozen=True)
 class Outcome:
     """What a run did to one table: the rows it wrote, or that an input was absent."""

@@ -2,42 +2,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import suppress
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.bronze.backlog import all_key_states, stacked_rows
-from matchlake.bronze.landing import land_ladder, land_wanted
-from matchlake.bronze.tables import (
-    BRONZE_TABLES,
-    LEAGUE_ENTRIES_RAW,
-    PER_MATCH_TABLES,
-    PER_PLAYER_TABLES,
+from matchlake.bronze.landing import (
+    first_answers,
+    ladder_entries,
+    land_ladder,
+    land_wanted,
+    of_ladders,
 )
+from matchlake.bronze.tables import BRONZE_TABLES, LEAGUE_ENTRIES_RAW, MATCH_IDS_RAW
 from matchlake.errors import Stopped
 from matchlake.operators.schemas import literal_rows, union_all
-from matchlake.plans.control import StopSignal
+from matchlake.plans.control import StopSignal, WatchedLog
 from matchlake.sources.feeds import API_RESPONSES
 from matchlake.sources.lake import Lake, Layer
+from matchlake.sources.run_log import RunLog
+
+SOLO_QUEUE = "RANKED_SOLO_5x5"
+TOP_TIERS = ("CHALLENGER", "GRANDMASTER", "MASTER")
+
+
+@dataclass(frozen=True)
+class Landing:
+    """Whose ladder pages count (None: all), and the most rows in a batch (None: a whole stage)."""
+
+    queue: str | None = None
+    tiers: Sequence[str] | None = None
+    batch_size: int | None = 200
+
+
+WHOLE_STAGES = Landing(batch_size=None)
 
 
 def run_extraction(
-    lake: Lake, responses: DataFrame, stop: StopSignal | None = None
+    lake: Lake,
+    responses: DataFrame,
+    landing: Landing = Landing(),
+    stop: StopSignal | None = None,
+    log: RunLog | None = None,
 ) -> dict[str, int]:
     """Land the ladder, then its players' documents, then the matches that they list.
 
-    Each stage sees what the earlier ones appended and skips stored keys, so a stopped run is
-    finished by running it again. Returns the rows appended per table.
+    Each stage sees what the earlier ones appended and skips stored keys, so a run stopped between
+    two stages or batches is finished by running it again. Returns the rows appended per table.
     """
-    stop = stop or StopSignal()
-    with lake.new_run() as log:
-        stop.before_step("the ladder")
-        appended = {LEAGUE_ENTRIES_RAW.name: land_ladder(lake.bronze, responses, log)}
-        stop.before_step("the players")
-        appended |= land_wanted(lake.bronze, responses, PER_PLAYER_TABLES, log)
-        stop.before_step("the matches")
-        appended |= land_wanted(lake.bronze, responses, PER_MATCH_TABLES, log)
+    stop, log, appended = stop or StopSignal(), log or lake.new_run(), {}
+    for table in BRONZE_TABLES:
+        stop.before_step(table.name)
+        if table is LEAGUE_ENTRIES_RAW:
+            pages = of_ladders(responses, landing.queue, landing.tiers)
+            appended[table.name] = land_ladder(lake.bronze, pages, log, landing.batch_size, stop)
+        else:
+            appended |= land_wanted(lake.bronze, responses, [table], log, landing.batch_size, stop)
     return appended
 
 
@@ -65,6 +88,49 @@ def bronze_extraction_run(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake.scratch(spark, folder)
     responses = lake.bronze.read(API_RESPONSES)
     with suppress(Stopped):
-        run_extraction(lake, responses, StopSignal(max_steps=1))
-    run_extraction(lake, responses)
+        run_extraction(lake, responses, WHOLE_STAGES, StopSignal(max_steps=1))
+    run_extraction(lake, responses, WHOLE_STAGES)
     return key_progress(Layer.open(spark, folder), lake.bronze)
+
+
+def bronze_configured_run(
+    spark: SparkSession, folder: str, queue: str = SOLO_QUEUE, tiers: Sequence[str] = TOP_TIERS
+) -> DataFrame:
+    """Land some tiers of one ladder in batches, with a stop amid the match lists and a restart.
+
+    A batch holds two thirds of the new match lists. Gives per table the rows appended by the time
+    of the stop and in all, the largest batch, and the wanted keys that no response answered.
+    """
+    lake = Lake.scratch(spark, folder)
+    responses = lake.bronze.read(API_RESPONSES)
+    new_players = ladder_entries(of_ladders(responses, queue, tiers))
+    players = new_players.select("puuid").union(lake.bronze.read(LEAGUE_ENTRIES_RAW).select("puuid"))
+    answered = players.intersect(first_answers(responses, MATCH_IDS_RAW).select("puuid"))
+    new_lists = answered.subtract(lake.bronze.read(MATCH_IDS_RAW).select("puuid")).count()
+    landing = Landing(queue, tiers, 2 * new_lists // 3 or Landing().batch_size)
+
+    stop = StopSignal()
+    moments = [(MATCH_IDS_RAW.name, event) for event in ("batch_written", "stage_complete")]
+    with suppress(Stopped):
+        run_extraction(lake, responses, landing, stop, WatchedLog(lake.logs, moments, stop.request))
+    at_stop = _appended_batches(lake).selectExpr("table_name", "rows_added AS rows_at_stop")
+    run_extraction(lake, responses, landing)
+    figures = ["rows_at_stop", "rows_added", "largest_batch", "keys_missing"]
+    return (
+        key_progress(Layer.open(spark, folder), lake.bronze)
+        .join(at_stop, "table_name", "left")
+        .join(_appended_batches(lake), "table_name", "left")
+        .selectExpr("table_name", f"{landing.batch_size}L AS batch_size", *figures)
+        .fillna(0)
+    )
+
+
+def _appended_batches(lake: Lake) -> DataFrame:
+    """What a working copy has gained up to now; later appends do not change the result."""
+    rows = stacked_rows(lake.bronze.changes(), BRONZE_TABLES)
+    return (
+        rows.groupBy("table_name", "ingested_at")
+        .count()
+        .groupBy("table_name")
+        .agg(F.sum("count").alias("rows_added"), F.max("count").alias("largest_batch"))
+    )

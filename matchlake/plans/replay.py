@@ -31,7 +31,7 @@ def replay_fields(lake: Lake, table: SilverTable, fields: Sequence[Field]) -> in
     added = [field.name for field in fields]
     narrow = stored.read().drop(*added)
     wide = narrow.join(replayed, list(table.keys), "left").select(narrow["*"], *added)
-    return stored.replace(wide, stored.tags())
+    return stored.replace(wide)
 
 
 def replay_team_feats(spark: SparkSession, folder: str) -> DataFrame:

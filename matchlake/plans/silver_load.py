@@ -1,123 +1,195 @@
-"""Loading silver tables from bronze. Loads only insert absent keys, so they are safe to repeat."""
+"""Loading silver tables from bronze. Loads only insert absent keys, so they are safe to repeat.
+
+Each table notes the chunks of bronze that it has taken. A run counts the rows in those again,
+from two narrow columns, and parses only what is new or lies in a chunk that a late row has joined.
+"""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import astuple, dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from matchlake.bronze.chunks import plan_chunks
+from matchlake.bronze.chunks import Chunk, cut_at, plan_chunks, unchanged
 from matchlake.bronze.tables import BronzeTable
 from matchlake.errors import Stopped
-from matchlake.operators.joins import broadcast_if_small
+from matchlake.operators.joins import BROADCAST_KEYS, broadcast_if_small
 from matchlake.operators.merge import absent_rows, narrowed_to_batch
 from matchlake.plans.control import Outcome, StopSignal
 from matchlake.session import persisted, run_together
 from matchlake.silver.catalog import SILVER_TABLES, by_source
 from matchlake.silver.challenges import spread_challenges
+from matchlake.silver.frame_contents import FrameContents
 from matchlake.silver.table import SilverTable, parse_documents
+from matchlake.sources.key_index import loads_holding
 from matchlake.sources.lake import Lake, Layer
 from matchlake.sources.run_log import RunLog
-from matchlake.sources.table import Table
+from matchlake.sources.table import Notes, Table
+
+# A chunk of timelines, the largest documents, is then some 200 GB of JSON.
+CHUNK_ROWS = 1_000_000
+
+_LOADED = "bronze_chunks"
 
 
 def load_silver(
     lake: Lake,
     tables: Sequence[SilverTable] = SILVER_TABLES,
     *,
-    chunk_rows: float | None = None,
+    chunk_rows: float = CHUNK_ROWS,
+    min_chunks: int = 1,
+    ingested_before: datetime | None = None,
     strict: bool = False,
     stop: StopSignal | None = None,
     log: RunLog | None = None,
 ) -> dict[str, Outcome]:
     """Bring `tables` up to date; those whose bronze table is absent are skipped with a warning.
 
-    With `chunk_rows` the input is taken oldest first in chunks of about that size, each stored
-    before the next begins; a later run passes over the chunks that are done. With `strict` an
-    unreadable number fails the run instead of becoming null.
+    The input is taken oldest first in chunks of about `chunk_rows`, each cached and stored before
+    the next begins; a first load takes `min_chunks` at least. With `strict` an unreadable number
+    fails the run instead of becoming null.
     """
-    stop = stop or StopSignal()
+    log = log or lake.new_run()
+    run = _Run(lake, chunk_rows, min_chunks, ingested_before, stop or StopSignal(), log)
     groups = by_source(table.strict() if strict else table for table in tables)
-    with log or lake.new_run() as run:
-        loads = {
-            source.name: partial(_load_source, lake, source, group, chunk_rows, stop, run)
-            for source, group in groups.items()
-        }
-        parts = run_together(lake.spark, loads).values()
-        outcomes = {name: outcome for part in parts for name, outcome in part.items()}
-        rows = {name: outcome.rows for name, outcome in outcomes.items()}
-        run.info("silver", "silver_loaded", tables=rows, total_rows=sum(rows.values()))
+    loads = {source.name: partial(run.load, source, group) for source, group in groups.items()}
+    parts = run_together(lake.spark, loads).values()
+    outcomes = {name: outcome for part in parts for name, outcome in part.items()}
+    rows = {name: outcome.rows for name, outcome in outcomes.items()}
+    log.info("silver", "silver_loaded", tables=rows, total_rows=sum(rows.values()))
     return outcomes
 
 
+@contextmanager
+def logged_stages(log: RunLog, tables: Sequence[SilverTable]) -> Iterator[Counter[str]]:
+    """A stage for each table, whose last line gives the rows counted for it in the block."""
+    added: Counter[str] = Counter()
+    with ExitStack() as stages:
+        figures = {table.name: stages.enter_context(log.stage(table.name)) for table in tables}
+        yield added
+        for name, last_line in figures.items():
+            last_line["rows"] = added[name]
+
+
 def merge_batch(
     raw: DataFrame,
     tables: Sequence[SilverTable],
     silver: Layer,
     log: RunLog,
-    tag: str | None = None,
+    notes: Mapping[SilverTable, Notes] | None = None,
 ) -> dict[str, int]:
     """Parse one batch of a bronze table once and insert its absent keys into all `tables`."""
     documents = parse_documents(raw, tables)
 
-    def merge(table: SilverTable, batch_size: int | None) -> int:
-        with log.stage(table.name):
-            rows, target = table.from_documents(documents), silver.table(table)
-            if target.exists():
-                owners = documents.selectExpr(f"document_key AS {table.keys[0]}")
-                stored_keys = target.read().select(*table.keys)
-                rows = _without(rows, narrowed_to_batch(stored_keys, owners, batch_size))
-            added = _append(target, rows, tag)
-            log.info(table.name, "silver_chunk_written", chunk=tag, chunk_rows=added)
+    def store(table: SilverTable, rows: DataFrame) -> int:
+        added = _append(silver.table(table), rows, notes[table] if notes else None)
+        log.info(table.name, "silver_chunk_written", chunk_rows=added)
         return added
 
-    # The first load of a single table uses the documents only once and needs no cache.
-    if len(tables) == 1 and not silver.has(tables[0]):
-        return {tables[0].name: merge(tables[0], batch_size=None)}
-    with persisted(documents):
-        size = documents.count()
-        return run_together(raw.sparkSession, {t.name: partial(merge, t, size) for t in tables})
-
-
-def _load_source(
-    lake: Lake,
-    source: BronzeTable,
-    tables: Sequence[SilverTable],
-    chunk_rows: float | None,
-    stop: StopSignal,
-    log: RunLog,
-) -> dict[str, Outcome]:
-    if not lake.bronze.has(source):
-        for table in tables:
-            log.warning(table.name, "input_absent", message=f"{source.name} does not exist")
-        return {table.name: Outcome(skipped=True) for table in tables}
-    raw = lake.bronze.read(source)
-    chunks = plan_chunks(raw, source.key, chunk_rows) if chunk_rows else []
-    batches = {chunk.tag: raw.where(chunk.condition) for chunk in chunks} or {None: raw}
-    done = {table: lake.silver.table(table).tags() for table in tables}
-    added: Counter[str] = Counter()
-    for tag, batch in batches.items():
-        pending = [table for table in tables if tag not in done[table]]
-        allowed = [table for table in pending if stop.allows_step()]
-        if allowed:
-            added.update(merge_batch(batch, allowed, lake.silver, log, tag))
-        if allowed != pending:
-            raise Stopped(f"stopped while loading {source.name}")
-    return {table.name: Outcome(added[table.name]) for table in tables}
+    def merge(table: SilverTable, batch: _Batch) -> int:
+        return store(table, batch.absent_from(silver.table(table), table))
 
-
-def _without(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """Most batches share few keys with the table, or none; their rows then need no shuffle."""
-    count = stored_keys.count()
-    if not count:
-        return rows
-    return absent_rows(rows, broadcast_if_small(stored_keys, count), stored_keys.columns)
-
-
-def _append(target: Table, rows: DataFrame, tag: str | None) -> int:
+    # The first load of one small table uses the documents only once and needs no cache.
+    if len(tables) == 1 and not (isinstance(tables[0], FrameContents) or silver.has(tables[0])):
+        return {tables[0].name: store(tables[0], tables[0].from_documents(documents))}
+    with persisted(documents):
+        batch = _Batch.of(documents)
+        return run_together(raw.sparkSession, {t.name: partial(merge, t, batch) for t in tables})
+
+
+@dataclass(frozen=True)
+class _Batch:
+    """Cached documents, their number, and the keys that occur twice if those are few."""
+
+    documents: DataFrame
+    size: int
+    refetched: DataFrame | None
+
+    @classmethod
+    def of(cls, documents: DataFrame) -> _Batch:
+        copies = documents.groupBy("document_key").count()
+        ((size, repeated),) = copies.selectExpr("sum(count)", "count_if(count > 1)").collect()
+        refetched = F.broadcast(copies.where("count > 1")) if repeated <= BROADCAST_KEYS else None
+        return cls(documents, size or 0, refetched)
+
+    def rows(self, table: SilverTable) -> DataFrame:
+        if isinstance(table, FrameContents) and self.refetched is not None:
+            return table.from_mostly_single(self.documents, self.refetched)
+        return table.from_documents(self.documents)
+
+    def absent_from(self, target: Table, table: SilverTable) -> DataFrame:
+        """Most batches share few keys with the table, or none; their rows then need no shuffle."""
+        rows = self.rows(table)
+        if not target.exists():
+            return rows
+        owners = self.documents.selectExpr(f"document_key AS {table.keys[0]}")
+        loads = loads_holding(target, owners, self.size) if isinstance(table, FrameContents) else None
+        stored = narrowed_to_batch(target.read(loads).select(*table.keys), owners, self.size)
+        count = stored.count()
+        return absent_rows(rows, broadcast_if_small(stored, count), table.keys) if count else rows
+
+
+@dataclass(frozen=True)
+class _Run:
+    lake: Lake
+    chunk_rows: float
+    min_chunks: int
+    ingested_before: datetime | None
+    stop: StopSignal
+    log: RunLog
+
+    def load(self, source: BronzeTable, tables: Sequence[SilverTable]) -> dict[str, Outcome]:
+        if not self.lake.bronze.has(source):
+            for table in tables:
+                self.log.warning(table.name, "input_absent", message=f"{source.name} does not exist")
+            return {table.name: Outcome(skipped=True) for table in tables}
+        raw = self.lake.bronze.read(source)
+        if self.ingested_before is not None:
+            raw = raw.where(F.col("ingested_at") < self.ingested_before)
+        with logged_stages(self.log, tables) as added:
+            for batch, notes in self._pending(raw, source.key, tables):
+                allowed = [table for table in notes if self.stop.allows_step()]
+                if allowed:
+                    added.update(merge_batch(batch, allowed, self.lake.silver, self.log, notes))
+                if len(allowed) < len(notes):
+                    raise Stopped(f"stopped while loading {source.name}")
+        return {table.name: Outcome(added[table.name]) for table in tables}
+
+    def _pending(
+        self, raw: DataFrame, key: str, tables: Sequence[SilverTable]
+    ) -> Iterator[tuple[DataFrame, dict[SilverTable, Notes]]]:
+        """Each chunk to load, with the tables that lack it and what they will have taken then."""
+        loaded = {table: _loaded_chunks(self.lake.silver.table(table)) for table in tables}
+        cuts = [cut for chunks in loaded.values() for chunk in chunks for cut in chunk.cuts]
+        stretches = cut_at(raw, key, cuts)
+        loaded = {t: unchanged(chunks, stretches, self.chunk_rows) for t, chunks in loaded.items()}
+        if not stretches:
+            yield raw, {table: {} for table in tables if not self.lake.silver.has(table)}
+        for stretch in stretches:
+            lacking = [t for t in tables if not any(chunk.covers(stretch) for chunk in loaded[t])]
+            chunks, at_least = [stretch] if lacking else [], 1 if cuts else self.min_chunks
+            if lacking and (stretch.rows > self.chunk_rows or at_least > 1):
+                chunks = plan_chunks(raw.where(stretch.condition(key)), key, self.chunk_rows, at_least)
+            for chunk in chunks:
+                for table in lacking:
+                    loaded[table].append(chunk)
+                notes = {table: {_LOADED: list(map(astuple, loaded[table]))} for table in lacking}
+                yield raw.where(chunk.condition(key)), notes
+
+
+def _loaded_chunks(table: Table) -> list[Chunk]:
+    noted = table.manifest().notes.get(_LOADED, [])
+    return [Chunk(tuple(first), tuple(last), rows) for first, last, rows in noted]
+
+
+def _append(target: Table, rows: DataFrame, notes: Notes | None) -> int:
     if "challenges_json" not in rows.columns:
-        return target.append(rows, tag)
+        return target.append(rows, notes)
     with persisted(rows):
-        return target.append(spread_challenges(rows), tag)
+        return target.append(spread_challenges(rows), notes)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,11 +98,12 @@ def materialize_silver_matches(spark: SparkSession, folder: str) -> DataFrame:
 def materialize_silver_timelines(spark: SparkSession, folder: str, chunks: int = 3) -> DataFrame:
     """Load the three timeline tables in chunks, stopping inside one and then resuming."""
     lake = Lake.scratch(spark, folder)
-    chunk_rows = lake.bronze.read(MATCH_TIMELINES_RAW).count() / chunks
+    chunk_rows = max(lake.bronze.read(MATCH_TIMELINES_RAW).count() / chunks, 1)
+    load = partial(load_silver, lake, TIMELINE_TABLES, chunk_rows=chunk_rows, min_chunks=chunks)
     inside_second_chunk = StopSignal(max_steps=len(TIMELINE_TABLES) + 1)
     with suppress(Stopped):
-        load_silver(lake, TIMELINE_TABLES, chunk_rows=chunk_rows, stop=inside_second_chunk)
-    load_silver(lake, TIMELINE_TABLES, chunk_rows=chunk_rows)
+        load(stop=inside_second_chunk)
+    load()
     figures = [_match_count(), F.max("frame_index").alias("max_frame_index")]
     return union_all(_measure(lake, table, figures) for table in TIMELINE_TABLES)
 
@@ -134,8 +136,8 @@ def merge_insert_only(
     entries = LEAGUE_ENTRIES.only("tier", "league_points", "wins")
     target = lake.silver.table(entries)
     for number, load in enumerate([raw.where(F.col("ingested_at") < split_at), raw], 1):
-        rows = entries.row_by_row(load).withColumn("load_no", F.lit(number))
-        target.insert_absent(rows, entries.keys, spread_by="league_points")
+        rows = entries.row_by_row(load.withColumn("delivery", F.hash(*raw.columns)), ["delivery"])
+        target.insert_absent(rows.withColumn("load_no", F.lit(number)), entries.keys, "delivery")
     return target.read()
 
 

@@ -9,46 +9,77 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
+from matchlake.bronze.tables import MATCH_DETAILS_RAW
 from matchlake.errors import CheckFailed
 from matchlake.gold.labels import patches_of
-from matchlake.operators.schemas import union_all
+from matchlake.operators.schemas import struct_of, union_all
 from matchlake.silver.catalog import SILVER_TABLES
-from matchlake.silver.fields import text
+from matchlake.silver.fields import text, typed
 from matchlake.silver.matches import MATCHES
 from matchlake.silver.participants import NESTED_FIELDS, PARTICIPANT, PARTICIPANTS, SCALAR_TYPES
-from matchlake.silver.readers import ParsedSilver, open_silver
+from matchlake.silver.readers import open_silver
+from matchlake.silver.table import parse_documents, without_copies
 from matchlake.sources.lake import Layer
 
 VANISHED_ABOVE = 0.95
 
-_JSON_TYPES = {"long": "number", "double": "number", "string": "string", "boolean": "boolean"}
-_EXPECTED = {field: _JSON_TYPES[data_type.typeName()] for field, data_type in SCALAR_TYPES.items()}
+# A signature gives each declared field one letter, the first of its value's variant type: B for
+# a boolean, S for a string, V for null or absent, and so on. All numbers get N.
+_EXPECTED = {
+    field: {"string": "S", "boolean": "B"}.get(data_type.typeName(), "N")
+    for field, data_type in SCALAR_TYPES.items()
+}
+_OTHERS = ArrayType(struct_of(field=StringType(), found=StringType()))
+_SIGNATURES = PARTICIPANTS.only(
+    text(f"{PARTICIPANT}.letters"), typed(f"{PARTICIPANT}.others", _OTHERS)
+)
 
 
-def participant_drift(participants: DataFrame) -> DataFrame:
-    """Classify every declared or observed field, from rows of `patch` and `participant_json`.
+def participant_signatures(details: DataFrame) -> DataFrame:
+    """Each kept participant's `patch`, the `letters` of its declared fields, and the `others`.
 
-    Participants with the same fields and types are counted together first, so only one example
-    of each layout is taken apart.
+    Participants are reduced to these as they are parsed, so none of their JSON is shuffled.
     """
-    layout = "coalesce(schema_of_variant(try_parse_json(participant_json)), participant_json)"
-    layouts = participants.groupBy("patch", F.expr(f"md5({layout})")).agg(
-        F.count("*").alias("players"), F.min("participant_json").alias("example")
-    )
-    declared = ", ".join(f"'{field}', '{kind}'" for field, kind in _EXPECTED.items())
-    fields = f"""map_zip_with(
-        map({declared}),
-        from_json(example, 'map<string,variant>'),
-        (field, kind, value) -> struct(kind AS expected, schema_of_variant(value) AS found))"""
-    found = """CASE WHEN types.found RLIKE '^(BIGINT|DECIMAL|DOUBLE)' THEN 'number'
-        WHEN types.found <> 'VOID' THEN lower(types.found) END"""
-    # Every layout lists the declared fields, so those rows have counted all participants.
+    versions = MATCHES.only("game_version")
+    documents = parse_documents(details, [versions, PARTICIPANTS.only(text(PARTICIPANT, "whole"))])
+    known = ", ".join(map(repr, [*_EXPECTED, *NESTED_FIELDS]))
+    blank = ", ".join(f"'{field}', 'V'" for field in _EXPECTED)
+    letter = "IF(type RLIKE '^(BIGINT|D)', 'N', left(type, 1))"
+    typed_members = f"""transform(document.info.participants, whole -> struct(
+        from_json(whole, 'participantId bigint').participantId AS id,
+        transform_values(
+            transform_values(from_json(whole, 'map<string,variant>'), (_, v) -> schema_of_variant(v)),
+            (_, type) -> {letter}) AS types))"""
+    signatures = f"""transform({typed_members}, one -> struct(
+        one.id AS participantId,
+        left(array_join(map_values(
+            map_zip_with(map({blank}), one.types, (_, absent, found) -> coalesce(found, absent))
+        ), ''), {len(_EXPECTED)}) AS letters,
+        transform(
+            array_except(map_keys(one.types), array({known})),
+            field -> struct(field, one.types[field] AS found)) AS others))"""
+    signed = F.col("document").withField("info.participants", F.expr(signatures))
+    documents = without_copies(documents.withColumn("document", signed))
+    patches = patches_of(versions.from_documents(documents))
+    return _SIGNATURES.from_documents(documents).join(patches, "match_id")
+
+
+def participant_drift(signatures: DataFrame) -> DataFrame:
+    """Classify every declared or observed field. Equal signatures are taken apart only once."""
+    declared = ", ".join(f"'{field}', '{letter}'" for field, letter in _EXPECTED.items())
+    fields = f"""concat(
+        transform(map_entries(map({declared})), (one, at) -> struct(
+            one.key AS field, one.value AS expected, substr(letters, at + 1, 1) AS found)),
+        transform(others, one -> struct(one.field, string(NULL) AS expected, one.found)))"""
+    # Every signature lists the declared fields, so those rows have counted all participants.
     everyone = F.max("players").over(Window.partitionBy("patch"))
     return (
-        layouts.selectExpr("patch", "players", f"explode({fields}) AS (field, types)")
-        .where(~F.col("field").isin(*NESTED_FIELDS))
-        .selectExpr("patch", "field", "players", "types.expected", f"{found} AS found")
+        signatures.groupBy("patch", "letters", "others")
+        .agg(F.count("*").alias("players"))
+        .selectExpr("patch", "players", f"inline({fields})")
+        .withColumn("found", F.expr("nullif(found, 'V')"))
         .groupBy("patch", "field", "expected")
         .agg(
             F.sum("players").alias("players"),
@@ -90,10 +121,9 @@ def null_rates(rows: DataFrame) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per patch and participant field: null rate, values of the wrong type, and the action."""
-    matches, participants = ParsedSilver(Layer.open(spark, folder)).read_all(
-        MATCHES.only("game_version"), PARTICIPANTS.only(text(PARTICIPANT, "participant_json"))
-    )
-    return participant_drift(participants.join(patches_of(matches), "match_id"))
+    bronze = Layer.open(spark, folder)
+    bronze.require([MATCH_DETAILS_RAW])
+    return participant_drift(participant_signatures(bronze.read(MATCH_DETAILS_RAW)))
 
 
 def silver_null_rates(spark: SparkSession, folder: str) -> DataFrame:

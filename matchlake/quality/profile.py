@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain
@@ -14,20 +15,20 @@ from pyspark.sql import functions as F
 from matchlake.bronze.backlog import stacked_rows
 from matchlake.bronze.tables import BRONZE_TABLES
 from matchlake.functions.text import or_unknown
-from matchlake.session import ship_with_tasks
 from matchlake.silver.readers import open_silver
 from matchlake.silver.timelines import EVENTS
 from matchlake.sources.lake import Layer
+from matchlake.sources.shipping import ship_package
 
 # Objects whose member names are ids; all their members are profiled under one path.
 KEYED_BY_ID = ("participantFrames",)
 
+# Numbers are decoded as the bytes that spell them.
 _TYPE_NAMES = {
     dict: "object",
     list: "array",
     str: "string",
-    int: "number",
-    float: "number",
+    bytes: "number",
     bool: "boolean",
     type(None): "null",
 }
@@ -46,10 +47,10 @@ _PARTIAL = pa.schema(
 def field_profile(documents: DataFrame) -> DataFrame:
     """Per `table_name`, JSON path and type: values, documents holding one, and an example.
 
-    No built-in function walks JSON of unknown depth. Each Arrow batch of `raw_json` is therefore
-    tallied in Python, and only those tallies, a few hundred rows a batch, are shuffled.
+    Variants respell numbers, and walking them takes a pass per level. Each Arrow batch of
+    `raw_json` is therefore tallied in Python, and only the tallies, some hundred rows, are shuffled.
     """
-    ship_with_tasks(__name__)
+    ship_package(documents.sparkSession)
     tallies = documents.select("table_name", "raw_json").mapInArrow(
         _tally_batches,
         "table_name string, path string, json_type string,"
@@ -93,8 +94,8 @@ def _tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         texts = Counter(zip(batch["table_name"].to_pylist(), batch["raw_json"].to_pylist()))
         for (table_name, raw_json), copies in texts.items():
             try:
-                document = json.loads(raw_json, parse_constant=_refuse)
-            except (ValueError, RecursionError):
+                document = _decoded(raw_json)
+            except ValueError:
                 continue
             seen = set()
             for path, kind, count, example in _value_groups(document):
@@ -108,6 +109,20 @@ def _tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist([dict(zip(_PARTIAL.names, row)) for row in rows], _PARTIAL)
 
 
+def _decoded(text: str) -> object:
+    """The fast scanner has a fixed limit of depth; the plain one takes over beyond it."""
+    decoder = json.JSONDecoder(parse_float=str.encode, parse_int=str.encode, parse_constant=_refuse)
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        decoder.scan_once, usual_limit = json.scanner.py_make_scanner(decoder), sys.getrecursionlimit()
+    sys.setrecursionlimit(usual_limit + 2 * len(text))
+    try:
+        return decoder.decode(text)
+    finally:
+        sys.setrecursionlimit(usual_limit)
+
+
 def _value_groups(document: object) -> Iterator[tuple[str, type, int, object]]:
     """(path, type, count, example) for a document, taking all the values of one path together."""
     pending = [("$", [document])]
@@ -139,7 +154,9 @@ def _by_member(objects: list[dict]) -> dict[str, list]:
 def _example_text(value: object) -> str | None:
     if isinstance(value, str):
         return _utf8(value)
-    return json.dumps(value) if isinstance(value, int | float) else None
+    if isinstance(value, bytes):
+        return value.decode()
+    return json.dumps(value) if isinstance(value, bool) else None
 
 
 def _utf8(text: str) -> str:

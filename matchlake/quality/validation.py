@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +12,7 @@ from matchlake.gold.matchups import end_of_game_aggregates, lane_players
 from matchlake.gold.tables import AGGREGATES, MATCHUP
 from matchlake.operators.compare import reconcile
 from matchlake.operators.joins import salted_lookup
-from matchlake.plans.gold_build import build_gold
-from matchlake.plans.silver_load import load_silver
-from matchlake.session import run_together
+from matchlake.plans.build import build_lake
 from matchlake.silver.matches import MATCHES
 from matchlake.silver.players import LEAGUE_ENTRIES
 from matchlake.silver.readers import ParsedSilver, Silver, StoredSilver
@@ -82,14 +79,9 @@ def validate_lake(lake: Lake) -> int:
 
 
 def gold_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the aggregates and the silver columns behind them, then compare group by group."""
+    """Store silver, build the aggregates from the stored tables, and compare group by group."""
     lake = Lake.scratch(spark, folder)
-    with lake.new_run() as log:
-        builds = {
-            "silver": partial(load_silver, lake, _COUNTED_FROM, log=log),
-            "gold": partial(build_gold, ParsedSilver(lake.bronze), lake.gold, log, [AGGREGATES]),
-        }
-        run_together(spark, builds)
+    build_lake(lake, [table.name for table in (*AGGREGATES.inputs, AGGREGATES)])
     return compare_with_silver(lake.gold.read(AGGREGATES), StoredSilver(lake.silver))
 
 

@@ -10,13 +10,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.analytics import champions, kills, leads, loadouts, network, players, vision
+from matchlake.analytics import (
+    champions,
+    kills,
+    leads,
+    loadouts,
+    network,
+    objectives,
+    players,
+    tier_history,
+    vision,
+)
 from matchlake.bronze import backlog, landing, work_list
 from matchlake.gold import labels, matchups, snapshots
 from matchlake.models import lane_strength, playstyles, positions, win_probability
 from matchlake.monitoring import rate_limits, requests, run_logs
-from matchlake.plans import build, extraction, gold_build, replay, silver_trials
-from matchlake.quality import audits, drift, keys, profile, required_fields, validation
+from matchlake.plans import build, build_trials, extraction, gold_build, replay, silver_trials
+from matchlake.quality import audits, drift, keys, profile, refetches, required_fields, validation
 from matchlake.serving import csv_export, database, lookup
 from matchlake.silver import challenges, current_ladder
 from matchlake.streaming import matches, monitors, responses
@@ -41,7 +51,11 @@ _ALL: tuple[Report, ...] = (
     matchups.matchup_min_sample,
     snapshots.nearest_frame_snapshots,
     build.materialize_all_layers,
+    build_trials.refresh_all_from_responses,
+    build_trials.publish_open_tables,
+    build_trials.killed_run_post_mortem,
     extraction.bronze_extraction_run,
+    extraction.bronze_configured_run,
     gold_build.gold_matchup_detail,
     gold_build.gold_matchup_intervals,
     gold_build.gold_matchup_aggregates,
@@ -73,6 +87,7 @@ _ALL: tuple[Report, ...] = (
     keys.gold_key_violations,
     profile.json_field_profile,
     profile.event_field_catalog,
+    refetches.silver_refetch_audit,
     required_fields.required_field_report,
     validation.gold_validation,
     validation.gold_staleness_report,
@@ -101,9 +116,11 @@ _ALL: tuple[Report, ...] = (
     loadouts.opening_item_builds,
     network.player_components,
     network.player_crawl_depth,
+    objectives.objective_timings,
     players.player_profiles,
     players.ladder_standings,
     players.approx_distinct_players,
+    tier_history.ladder_tier_history,
     vision.ward_activity,
     lane_strength.champion_lane_strength,
     playstyles.playstyle_clusters,

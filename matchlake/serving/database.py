@@ -9,12 +9,13 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.errors import LoadRolledBack
 from matchlake.gold.tables import AGGREGATES, GOLD_TABLES, LOOKUPS, GoldTable
 from matchlake.operators.schemas import literal_rows
 from matchlake.plans.gold_build import scratch_gold
-from matchlake.quality.keys import mark_violations
+from matchlake.quality.keys import key_violations, mark_violations
 from matchlake.session import run_together
 from matchlake.sources.jdbc import Database, Transaction, embedded_database
 from matchlake.sources.lake import Layer
@@ -82,21 +83,30 @@ def export_database(
     return counts
 
 
-def gold_export_database(spark: SparkSession, folder: str) -> DataFrame:
+def gold_export_database(spark: SparkSession, folder: str, set_aside: bool = False) -> DataFrame:
     """Build gold and load it into the database that `URL_SETTING` names, or an embedded one.
 
-    Rows that break a key are set aside. Gives per table the rows in gold, set aside and loaded.
+    Gives per table the `status`, its rows in gold and those loaded, and the rules that rows break.
+    On a broken rule the whole load is 'rolled_back', unless those rows are to be `set_aside`.
     """
     lake, built = scratch_gold(spark, folder)
     url = spark.conf.get(URL_SETTING, None)
     with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
-        loaded = export_database(lake.gold, database, lake.root / "rejects")
+        try:
+            rejects = lake.root / "rejects" if set_aside else None
+            status, loaded = "committed", export_database(lake.gold, database, rejects)
+        except LoadRolledBack:
+            status, loaded = "rolled_back", dict.fromkeys(built, 0)
     report = [
-        {"table_name": name, "gold_rows": built[name].rows, "loaded_rows": rows}
+        {"table_name": name, "status": status, "gold_rows": built[name].rows, "loaded_rows": rows}
         for name, rows in loaded.items()
     ]
-    return literal_rows(spark, report).selectExpr(
-        "table_name", "gold_rows", "gold_rows - loaded_rows AS rejected_rows", "loaded_rows"
+    broken = "array_join(sort_array(collect_list(rule) FILTER (WHERE bad_rows > 0)), ', ')"
+    rules = key_violations(lake.gold).groupBy("table_name").agg(F.expr(f"{broken} AS broken_rules"))
+    return (
+        literal_rows(spark, report)
+        .join(rules, "table_name")
+        .select("table_name", "status", "gold_rows", "loaded_rows", "broken_rules")
     )
 
 

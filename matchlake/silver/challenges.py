@@ -12,8 +12,6 @@ from matchlake.silver.participants import PARTICIPANTS
 from matchlake.silver.readers import ParsedSilver
 from matchlake.sources.lake import Layer
 
-MAX_COLUMNS = 2_000
-
 # One bit per kind of value, so that the kinds seen in a column can be combined with OR.
 _WHOLE, _FRACTION, _BOOLEAN, _WHOLE_LIST, _OTHER = 1, 2, 4, 8, 16
 _TYPE_OF_KINDS = {
@@ -30,19 +28,23 @@ def challenge_members(participants: DataFrame) -> DataFrame:
 
     If two keys give one name, the later wins.
     """
-    named = F.expr(
-        f"""transform(
-            map_entries(from_json(challenges_json, 'map<string,variant>')),
-            m -> struct(
-                'challenges_' || {SNAKE_CASE.format("m.key")} AS column_name,
-                m.key AS key,
-                m.value AS value))"""
-    )
-    latest = first_per_field(F.reverse(named), "column_name")
-    members = participants.select(*PARTICIPANTS.keys, F.inline(latest))
+    members = participants.select(*PARTICIPANTS.keys, F.inline(_named_members()))
     return members.withColumn("kind", _kind_of(F.col("value")))
 
 
+def challenge_texts() -> Column:
+    """A map from column name to the text of each challenge that is a number or a list of them."""
+
+    def entry(member: Column) -> Column:
+        value = member["value"]
+        number, numbers = (value.cast(to).cast("string") for to in ("double", "array<bigint>"))
+        kind = _kind_of(value)
+        text = F.when(kind.isin(_WHOLE, _FRACTION), number).when(kind == _WHOLE_LIST, numbers)
+        return F.struct(member["column_name"], text)
+
+    return F.map_from_entries(F.coalesce(F.transform(_named_members(), entry), F.array()))
+
+
 def column_catalog(participants: DataFrame) -> DataFrame:
     """Per challenge column its type, how many participants fill it, and the keys behind it."""
     types = F.create_map(*(F.lit(part) for pair in _TYPE_OF_KINDS.items() for part in pair))
@@ -62,12 +64,9 @@ def column_catalog(participants: DataFrame) -> DataFrame:
 def spread_challenges(participants: DataFrame) -> DataFrame:
     """Replace `challenges_json` by one typed `challenges_*` column per key found in any row.
 
-    Reads `participants` once to find the columns, so pass it persisted. With more than
-    `MAX_COLUMNS` keys the JSON column is kept instead, and nothing is lost.
+    Reads `participants` once to find the columns, so pass it persisted.
     """
-    columns = column_catalog(participants).orderBy("column_name").take(MAX_COLUMNS + 1)
-    if len(columns) > MAX_COLUMNS:
-        return participants
+    columns = column_catalog(participants).orderBy("column_name").collect()
     if not columns:
         return participants.drop("challenges_json")
     types = {key: column.data_type for column in columns for key in column["keys"]}
@@ -111,6 +110,18 @@ def _read_challenges(spark: SparkSession, folder: str) -> DataFrame:
     return ParsedSilver(Layer.open(spark, folder)).read(PARTICIPANTS.only("challenges_json"))
 
 
+def _named_members() -> Column:
+    named = F.expr(
+        f"""transform(
+            map_entries(from_json(challenges_json, 'map<string,variant>')),
+            m -> struct(
+                'challenges_' || {SNAKE_CASE.format("m.key")} AS column_name,
+                m.key AS key,
+                m.value AS value))"""
+    )
+    return first_per_field(F.reverse(named), "column_name")
+
+
 def _kind_of(value: Column) -> Column:
     """Null for a JSON null."""
     sql_type = F.schema_of_variant(value)

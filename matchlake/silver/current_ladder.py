@@ -11,23 +11,11 @@ from pyspark.sql.types import StringType, TimestampType
 from matchlake.bronze.tables import LEAGUE_ENTRIES_RAW
 from matchlake.operators.schemas import struct_of
 from matchlake.silver.players import LEAGUE_ENTRIES
-from matchlake.sources.lake import Lake, PlainTable
-from matchlake.sources.table import Table
+from matchlake.sources.change_log import ChangeLog
+from matchlake.sources.lake import Lake
 
 _VALUES = ("queue_type", "tier", "rank", "league_points", "wins", "losses")
 
-CURRENT_LADDER = PlainTable(
-    "current_ladder",
-    struct_of(
-        puuid=StringType(),
-        region=StringType(),
-        **{name: LEAGUE_ENTRIES.schema[name].dataType for name in _VALUES},
-        raw_json=StringType(),
-        first_seen=TimestampType(),
-        last_seen=TimestampType(),
-    ),
-)
-
 
 def sightings(raw: DataFrame) -> DataFrame:
     """Each readable ladder row, shaped like a row of the current ladder.
@@ -53,12 +41,24 @@ def newest_per_player(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_ladder(ladder: Table, raw: DataFrame) -> int:
-    """Apply a load of raw ladder rows. If it fails, the table stays as it was."""
-    rows = sightings(raw)
-    if ladder.exists():
-        rows = rows.unionByName(ladder.read())
-    return ladder.replace(newest_per_player(rows))
+CURRENT_LADDER = ChangeLog(
+    "current_ladder",
+    struct_of(
+        puuid=StringType(),
+        region=StringType(),
+        **{name: LEAGUE_ENTRIES.schema[name].dataType for name in _VALUES},
+        raw_json=StringType(),
+        first_seen=TimestampType(),
+        last_seen=TimestampType(),
+    ),
+    fold=newest_per_player,
+    present=lambda players: players.drop("raw_json"),
+)
+
+
+def upsert_ladder(lake: Lake, raw: DataFrame) -> int:
+    """Apply a load of raw ladder rows and count its players. A failed load changes nothing."""
+    return CURRENT_LADDER.changes(lake).append(newest_per_player(sightings(raw)))
 
 
 def league_entries_upsert(
@@ -66,8 +66,8 @@ def league_entries_upsert(
 ) -> DataFrame:
     """Each player's newest sighting, upserted in two loads of which the older arrives late."""
     lake = Lake.scratch(spark, folder)
-    raw, ladder = lake.bronze.read(LEAGUE_ENTRIES_RAW), lake.silver.table(CURRENT_LADDER)
+    raw = lake.bronze.read(LEAGUE_ENTRIES_RAW)
     is_recent = F.col("ingested_at") >= split_at
-    upsert_ladder(ladder, raw.where(is_recent))
-    upsert_ladder(ladder, raw.where(~is_recent))
-    return ladder.read().drop("raw_json")
+    upsert_ladder(lake, raw.where(is_recent))
+    upsert_ladder(lake, raw.where(~is_recent))
+    return CURRENT_LADDER.read(lake)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from matchlake.operators.flatten import Field, Part, document_schema, element_columns
 from matchlake.operators.merge import first_per_key
@@ -17,10 +18,25 @@ from matchlake.sources.lake import Layer
 class FrameContents(SilverTable):
     """The elements of a collection in each row of `frames`, keyed by their position or name.
 
-    A field of `frames`, such as the frame's time, can be asked for along with its own.
+    A field of `frames`, such as the frame's time, can be asked for along with its own. With
+    `types`, the table has only the elements whose column `type` is one of them.
     """
 
     frames: SilverTable = field(kw_only=True)
+    types: tuple[str, ...] = field(default=(), kw_only=True)
+
+    def thinned(self, documents: DataFrame) -> DataFrame:
+        """Elements of other types become null, and so keep their positions but weigh nothing."""
+        if not self.types or self.json_column in self.columns:
+            return documents
+        frames, member = self._collection_path.split("[].")
+
+        def without_others(frame: Column) -> Column:
+            kept = F.transform(frame[member], lambda e: F.when(e["type"].isin(*self.types), e))
+            return frame.withField(member, kept)
+
+        thin_frames = F.transform(f"document.{frames}", without_others)
+        return documents.withColumn("document", F.col("document").withField(frames, thin_frames))
 
     def from_documents(self, documents: DataFrame) -> DataFrame:
         """The same rows as for any silver table, found without sorting them one by one.
@@ -31,43 +47,69 @@ class FrameContents(SilverTable):
         that, and stored files keep each match together. An element is kept if it is the first
         with its id in those versions, oldest first.
         """
-        own, inherited = self._split()
-        parent = self.frames.only(*inherited)
-        element_id, *values = own.fields[len(parent.keys) :]
-        path = self.row_path.removesuffix(".*").removesuffix("[]")
-        collection = typed(path, document_schema([element_id, *values], below=path), "elements")
-        copies = (
-            parent.only(*inherited, collection)
-            .occurrences(documents)
-            .selectExpr(*parent.columns, *PRECEDENCE, *_ids_and_elements(element_id))
-        )
-        so_far = f"(PARTITION BY {', '.join(parent.keys)} ORDER BY {', '.join(PRECEDENCE)})"
-        return (
-            first_per_key(copies, [*parent.keys, "ids"], PRECEDENCE)
+        keys, (_, inherited) = self.frames.keys, self._split()
+        so_far = f"(PARTITION BY {', '.join(keys)} ORDER BY {', '.join(PRECEDENCE)})"
+        return self._elements(
+            first_per_key(self._frame_copies(documents), [*keys, "ids"], PRECEDENCE)
             .repartition("match_id")
             .selectExpr(
-                *parent.keys,
+                *keys,
                 *(f"first({column.name}) OVER {so_far} AS {column.name}" for column in inherited),
                 f"flatten(collect_list(ids) OVER {so_far}) AS ids_so_far",
                 "ids",
                 "elements",
             )
-            .selectExpr("* EXCEPT (elements)", "posexplode(elements) AS (place, element)")
+        )
+
+    def from_mostly_single(self, documents: DataFrame, refetched: DataFrame) -> DataFrame:
+        """As `from_documents`, for cached documents whose repeated keys are all in `refetched`.
+
+        The other matches have no versions to merge, and are not shuffled at all.
+        """
+        single, several = (documents.join(refetched, "document_key", how) for how in ("anti", "semi"))
+        frames = self._frame_copies(single).withColumn("ids_so_far", F.col("ids"))
+        return self._elements(frames).union(self.from_documents(several))
+
+    def from_layer(self, silver: Layer) -> DataFrame:
+        own, inherited = self._split()
+        if not inherited:
+            return self._of_types(super().from_layer(silver))
+        frames = self.frames.only(*inherited).from_layer(silver)
+        return own.from_layer(silver).join(frames, list(self.frames.keys))
+
+    @property
+    def _collection_path(self) -> str:
+        return self.row_path.removesuffix(".*").removesuffix("[]")
+
+    def _frame_copies(self, documents: DataFrame) -> DataFrame:
+        """Every frame of every document, with its `elements` and their `ids`."""
+        own, inherited = self._split()
+        parent, path = self.frames.only(*inherited), self._collection_path
+        element_id, *values = own.fields[len(parent.keys) :]
+        collection = typed(path, document_schema([element_id, *values], below=path), "elements")
+        return (
+            parent.only(*inherited, collection)
+            .occurrences(documents)
+            .selectExpr(*parent.columns, *PRECEDENCE, *_ids_and_elements(element_id))
+        )
+
+    def _elements(self, frames: DataFrame) -> DataFrame:
+        """A row for each element that is the first with its id in `ids_so_far`."""
+        own, inherited = self._split()
+        element_id, *values = own.fields[len(self.frames.keys) :]
+        return self._of_types(
+            frames.selectExpr("* EXCEPT (elements)", "posexplode(elements) AS (place, element)")
             .where("array_position(ids_so_far, ids[place]) > size(ids_so_far) - size(ids) + place")
             .selectExpr(
-                *parent.keys,
+                *self.frames.keys,
                 f"ids[place] AS {element_id.name}",
                 *element_columns(values, self.row_path, "element"),
                 *(column.name for column in inherited),
             )
         )
 
-    def from_layer(self, silver: Layer) -> DataFrame:
-        own, inherited = self._split()
-        if not inherited:
-            return super().from_layer(silver)
-        frames = self.frames.only(*inherited).from_layer(silver)
-        return own.from_layer(silver).join(frames, list(self.frames.keys))
+    def _of_types(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("type").isin(*self.types)) if self.types else rows
 
     def _split(self) -> tuple[SilverTable, list[Field]]:
         """This table without the fields that belong to the frame, and those fields."""

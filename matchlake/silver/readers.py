@@ -28,7 +28,7 @@ class StoredSilver:
         return self.layer.has(table)
 
     def is_empty(self, table: SilverTable) -> bool:
-        return not self.read(table.only()).take(1)
+        return not (self.has(table) and self.read(table.only()).take(1))
 
     def read(self, table: SilverTable) -> DataFrame:
         return table.from_layer(self.layer)
@@ -49,6 +49,8 @@ class ParsedSilver:
 
     def is_empty(self, table: SilverTable) -> bool:
         """Stops at the first document that gives a row."""
+        if not self.has(table):
+            return True
         keys = table.only()
         return not keys.occurrences(parse_documents(self._raw(table.source), [keys])).take(1)
 
@@ -56,14 +58,17 @@ class ParsedSilver:
         return self.read_all(table)[0]
 
     def read_all(self, *tables: SilverTable) -> list[DataFrame]:
-        """Several tables for one query, with each source scanned and parsed only once."""
+        """Different tables for one query, with each source scanned and parsed only once."""
         documents = {}
         for source, group in by_source(tables).items():
             parsed = parse_documents(self._raw(source), group)
+            for table in group:
+                parsed = table.thinned(parsed)
             documents[source] = without_copies(parsed) if len(group) > 1 else parsed
         return [table.from_documents(documents[table.source]) for table in tables]
 
     def _raw(self, source: BronzeTable) -> DataFrame:
+        self.bronze.require([source])
         raw = self.bronze.read(source)
         if self.ingested_before is None:
             return raw
@@ -73,7 +78,14 @@ class ParsedSilver:
 Silver = StoredSilver | ParsedSilver
 
 
+class SilverFolder(str):
+    """The path of a silver layer. Give it to a report in place of a folder of bronze tables."""
+
+
 def open_silver(spark: SparkSession, folder: str) -> Silver:
-    """The silver tables in `folder` if it has any, else those that its bronze tables give."""
+    """The tables of a `SilverFolder`, or else those that the bronze tables in `folder` give.
+
+    Reading a table fails if it, or the bronze table behind it, is absent.
+    """
     layer = Layer.open(spark, folder)
-    return StoredSilver(layer) if layer.has_any(SILVER_TABLES) else ParsedSilver(layer)
+    return StoredSilver(layer) if isinstance(folder, SilverFolder) else ParsedSilver(layer)

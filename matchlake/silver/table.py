@@ -63,11 +63,16 @@ class SilverTable:
         rows = flatten(documents, "document", self.row_path, self.fields)
         return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in self.keys))
 
+    def thinned(self, documents: DataFrame) -> DataFrame:
+        """The documents without what they were parsed for but this table will not give."""
+        return documents
+
     def from_documents(self, documents: DataFrame) -> DataFrame:
         return first_per_key(self.occurrences(documents), self.keys, PRECEDENCE, self.columns)
 
     def from_layer(self, silver: Layer) -> DataFrame:
         """The stored rows. A field without a column is read from `json_column`."""
+        silver.require([self])
         rows = silver.read(self)
         if unstored := [field for field in self.fields if field.name not in rows.columns]:
             if self.json_column is None:
@@ -85,7 +90,9 @@ class SilverTable:
         return flatten(documents, "document", self.row_path, self.fields).drop("place")
 
 
-def parse_documents(raw: DataFrame, tables: Sequence[SilverTable]) -> DataFrame:
+def parse_documents(
+    raw: DataFrame, tables: Sequence[SilverTable], carry: Sequence[str] = ()
+) -> DataFrame:
     """Parse, in one pass, what `tables` of one source need from each valid `raw_json`.
 
     Gives `document`, its `document_key`, `ingested_at`, and a `tie_breaker` that orders documents
@@ -97,7 +104,7 @@ def parse_documents(raw: DataFrame, tables: Sequence[SilverTable]) -> DataFrame:
     parsed = F.explode(parse_document("raw_json", schema))
     return (
         raw.withColumn("tie_breaker", tie_breaker)
-        .select("ingested_at", "tie_breaker", parsed.alias("document"))
+        .select("ingested_at", "tie_breaker", *carry, parsed.alias("document"))
         .withColumn("document_key", F.col(f"document.{source.document_key}"))
     )
 

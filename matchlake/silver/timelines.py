@@ -1,5 +1,7 @@
 """The course of a match: its frames, every player's state in each, and its events."""
 
+from dataclasses import replace
+
 from pyspark.sql.types import ArrayType, LongType
 
 from matchlake.bronze.tables import MATCH_TIMELINES_RAW
@@ -90,6 +92,13 @@ CREATOR_ID = number(f"{_EVENT}.creatorId")
 WARD_TYPE = text(f"{_EVENT}.wardType")
 ITEM_ID = number(f"{_EVENT}.itemId")
 BEFORE_ID = number(f"{_EVENT}.beforeId")
+MONSTER_TYPE = text(f"{_EVENT}.monsterType")
+BUILDING_TYPE = text(f"{_EVENT}.buildingType")
+
+
+def events_of(*types: str) -> SilverTable:
+    """The events of some types. Others are dropped before any shuffle; keep the column `type`."""
+    return replace(EVENTS, types=types)
 
 
 def timed_states(*stats: str) -> SilverTable:

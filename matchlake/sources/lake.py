@@ -68,11 +68,6 @@ class Layer:
     def has(self, declared: Declared) -> bool:
         return self.table(declared).exists()
 
-    def has_any(self, tables: Iterable[Declared]) -> bool:
-        """Whether this folder has an entry for any of `tables`, from a single listing."""
-        names = ",".join(table.name for table in tables)
-        return bool(self.location.children(f"{{{names}}}{{,.parquet}}"))
-
     def require(self, tables: Iterable[Declared]) -> None:
         if absent := [table.name for table in tables if not self.has(table)]:
             raise MissingInput(f"{self.location} lacks {', '.join(absent)}")

@@ -26,6 +26,15 @@ class Location:
     def __repr__(self) -> str:
         return self.uri
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
+    @property
+    def parent(self) -> Location:
+        folder, slash, _ = self.uri.rpartition("/")
+        return Location(self.spark, folder if slash else ".")
+
     def _java_class(self, name: str):
         return getattr(self.spark._jvm, name)
 
@@ -53,6 +62,11 @@ class Location:
         entries = self._file_system.globStatus((self / pattern)._path) or []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_child(self, pattern: str) -> Location | None:
+        """The last of `children`, without fetching the names of the others."""
+        entries = self._file_system.globStatus((self / pattern)._path)
+        return self / entries[-1].getPath().getName() if entries else None
+
     def numbered(self, prefix: str) -> list[Location]:
         """The entries named `<prefix><number>`, oldest first."""
         return [self / name for name in self.children(f"{prefix}*")]
@@ -74,14 +88,27 @@ class Location:
 
     def write_bytes(self, content: bytes) -> None:
         """Create a small control file that becomes visible whole or not at all."""
-        folder, _, name = self.uri.rpartition("/")
-        draft = Location(self.spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+        self._drafted(content).move_to(self)
+
+    def rewrite_text(self, text: str) -> None:
+        """Create a small file, or give new content to one that this run has created."""
+        draft = self._drafted(text.encode())
+        if not self._file_system.rename(draft._path, self._path):
+            self.discard()
+            draft.move_to(self)
+
+    def discard(self) -> None:
+        """Remove a file or folder that this run has made."""
+        self._file_system.delete(self._path, True)
+
+    def _drafted(self, content: bytes) -> Location:
+        draft = self.parent / f".{self.name}.{uuid.uuid4().hex}"
         stream = self._file_system.create(draft._path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        draft.move_to(self)
+        return draft
 
     def move_to(self, target: Location) -> None:
         """Rename to a path that does not exist yet."""

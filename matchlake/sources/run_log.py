@@ -11,36 +11,28 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
+from matchlake.errors import Stopped
 from matchlake.sources.location import Location
 
 REQUIRED_FIELDS = ("run_id", "asset_name", "endpoint", "severity", "event_type", "message", "ts")
 
 _console = logging.getLogger("matchlake")
 
+# Object stores cannot append, so a file is rewritten for each line. A long log goes on in
+# `<asset>.2.jsonl` and so forth.
+_LINES_PER_FILE = 1000
+
 
 class RunLog:
-    """The log of one run, used as a context manager.
+    """The log of one run. Each line is on storage, and in Python's `logging`, when a call returns.
 
-    Lines go to Python's `logging` at once. The files are written when the outermost `with` block
-    ends, in success or failure, because object stores cannot append.
+    Threads may log side by side, each for its own assets.
     """
 
-    def __init__(self, folder: Location) -> None:
+    def __init__(self, logs: Location) -> None:
         self.run_id = uuid.uuid4().hex[:12]
-        self._folder = folder / self.run_id
+        self.folder = logs / self.run_id
         self._lines: dict[str, list[str]] = defaultdict(list)
-        self._depth = 0
-
-    def __enter__(self) -> RunLog:
-        self._depth += 1
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._depth -= 1
-        if self._depth:
-            return
-        for asset, lines in self._lines.items():
-            (self._folder / f"{asset}.jsonl").write_text("".join(f"{line}\n" for line in lines))
 
     def info(self, asset: str, event_type: str, **facts: object) -> None:
         self._add(logging.INFO, asset, event_type, facts)
@@ -56,6 +48,9 @@ class RunLog:
         figures: dict[str, object] = {}
         try:
             yield figures
+        except Stopped as stop:
+            self.warning(asset, "stage_stopped", message=str(stop))
+            raise
         except Exception as error:
             self._add(logging.ERROR, asset, "stage_failed", {"message": str(error)})
             raise
@@ -71,6 +66,9 @@ class RunLog:
             "message": event_type,
             "ts": f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%S.%fZ}",
         }
-        line = json.dumps(required | facts, default=str)
-        self._lines[asset].append(line)
+        line, lines = json.dumps(required | facts, default=str), self._lines[asset]
+        full_files = len(lines) // _LINES_PER_FILE
+        lines.append(f"{line}\n")
+        name = f"{asset}.{full_files + 1}.jsonl" if full_files else f"{asset}.jsonl"
+        (self.folder / name).rewrite_text("".join(lines[full_files * _LINES_PER_FILE :]))
         _console.log(level, line)

@@ -1,155 +1,220 @@
-"""Parquet tables that are written one load at a time.
+"""Parquet tables that any reader can open, written one load at a time.
 
-Each write goes to a new folder `<table>/load=<n>` and counts only once its marker file is
-there. A crash therefore never leaves half a load visible, a table can be replaced while it
-is being read, and nothing is overwritten or deleted.
+A table's folder holds its current rows and nothing else, as `load=<n>` folders that agree in their
+column types. A load is written elsewhere and renamed into place, so a crash never shows half of
+one. Each carries a manifest of the whole table, and opening a table reads only the last. What a
+replacement supersedes is kept in `_upkeep/<table>`, beside the tables, for a retention job.
 """
 
 from __future__ import annotations
 
 import json
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from matchlake.errors import MissingInput
 from matchlake.operators.merge import absent_rows, narrowed_to_batch
-from matchlake.operators.schemas import empty_frame, union_widened, void_to_string
+from matchlake.operators.schemas import converted, empty_frame, storable, union_widened, widened
 from matchlake.session import persisted
 from matchlake.sources.location import Location, write_parquet
 
-_LOAD_PREFIX = "load="
-_MARKER = "_LOAD.json"
+LOAD = "load"
+_MANIFEST = "_TABLE.json"
+
+Notes = Mapping[str, object]
 
 
 @dataclass(frozen=True)
-class Load:
-    """One finished write. `tags` name the batches that it holds, so that a job can resume."""
+class Manifest:
+    """A table's loads, its columns, and the `notes` in which jobs keep their progress."""
+
+    first: int = 1
+    last: int = 0
+    was_replaced: bool = False
+    schema: StructType = field(default_factory=StructType)
+    notes: Notes = field(default_factory=dict)
+
+    @classmethod
+    def parse(cls, text: str) -> Manifest:
+        facts = json.loads(text)
+        return cls(**facts | {"schema": StructType.fromJson(facts["schema"])})
+
+    @property
+    def loads(self) -> range:
+        return range(self.first, self.last + 1)
+
+    def text(self) -> str:
+        return json.dumps(vars(self) | {"schema": self.schema.toNullable().jsonValue()})
 
-    location: Location
-    schema: StructType
-    rows: int
-    replaces: bool
-    tags: list[str]
+    def following(self, schema: StructType, notes: Notes | None, replaces: bool = False) -> Manifest:
+        first = self.last + 1 if replaces else self.first
+        notes = {**self.notes, **(notes or {})}
+        return Manifest(first, self.last + 1, replaces or self.was_replaced, schema, notes)
 
 
 class Table:
     """A table made of its loads since the last replacement.
 
-    Until it is first replaced it also holds the rows of `<table>.parquet`, if plain Parquet
-    was delivered under that name, and those of `base`. A table over a base is a working copy
-    that costs nothing to make and never touches the original. One writer at a time.
+    Until it is first replaced it also holds, as load 0, the rows of `<table>.parquet`, if plain
+    Parquet was delivered under that name, and those of `base`. A table over a base is a working
+    copy that costs nothing to make and never touches the original. One writer at a time.
     """
 
     def __init__(
         self, location: Location, schema: StructType | None = None, base: Table | None = None
     ) -> None:
         self.location = location
+        self.upkeep = location.parent / "_upkeep" / location.name
         self._schema = schema
         self._base = base
         self._spark = location.spark
         self._delivered = Location(location.spark, f"{location.uri}.parquet")
+        self._successor = self.upkeep / "successor"
 
     def exists(self) -> bool:
         return (
             self._delivered.exists()
-            or any((folder / _MARKER).exists() for folder in self._load_folders())
+            or self._last_load() is not None
             or (self._base is not None and self._base.exists())
         )
 
-    def loads(self) -> list[Load]:
-        """The loads that make up the table now, newest first."""
-        loads = []
-        for folder in reversed(self._load_folders()):
-            marker = folder / _MARKER
-            if marker.exists():
-                facts = json.loads(marker.read_text())
-                loads.append(Load(folder, StructType.fromJson(facts.pop("schema")), **facts))
-                if loads[-1].replaces:
-                    break
-        return loads
-
-    def tags(self) -> set[str]:
-        return {tag for load in self.loads() for tag in load.tags}
+    def manifest(self) -> Manifest:
+        last = self._last_load()
+        return Manifest() if last is None else Manifest.parse((last / _MANIFEST).read_text())
 
     def unused_folders(self) -> list[str]:
         """Replaced and unfinished loads, for a retention job to remove."""
-        live = {load.location.uri for load in self.loads()}
-        return [folder.uri for folder in self._load_folders() if folder.uri not in live]
-
-    def read(self) -> DataFrame:
-        """The rows stored now; later writes do not change the result. Absent means empty."""
-        parts = self._parts()
-        if parts:
-            return void_to_string(union_widened(parts))
-        if self._schema is None:
-            raise MissingInput(f"no table at {self.location}")
-        return empty_frame(self._spark, self._schema)
+        return [(self.upkeep / name).uri for name in self.upkeep.children("{draft,retired}-*")]
+
+    def read(self, loads: Collection[int] | None = None, numbered: bool = False) -> DataFrame:
+        """The rows stored now, or those of some `loads`; `numbered` adds the column `load`.
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> int:
-        """Add `rows`, creating the table if need be, and return how many there were."""
-        folder, count = self._write(rows)
-        self._publish(Load(folder, rows.schema, count, replaces=False, tags=[tag] if tag else []))
+        An absent table is empty. Later appends do not change the result; a replacement ends it.
+        """
+        parts = self._parts(loads)
+        if not parts and self._schema is None:
+            raise MissingInput(f"no table at {self.location}")
+        rows = union_widened(parts or [_as_load_zero(empty_frame(self._spark, self._schema))])
+        return rows if numbered else rows.drop(LOAD)
+
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> int:
+        """Add `rows` and `notes` in one step, creating the table if need be; returns the count.
+
+        New columns cost nothing. Should a column need a wider type, the table is rewritten.
+        """
+        current = self.manifest()
+        schema = widened([current.schema, rows.schema])
+        draft = self._new_draft()
+        count = write_parquet(converted(rows, storable(schema)), draft)
+        if not (count or notes) and self.exists():
+            draft.discard()
+        elif storable(schema).fields[: len(current.schema)] == storable(current.schema).fields:
+            self._publish(draft, current.following(schema, notes))
+        else:
+            added = self._spark.read.schema(storable(schema)).parquet(draft.uri)
+            rewritten = self._new_draft()
+            write_parquet(converted(self.read(), added.schema).unionByName(added, True), rewritten)
+            self._publish(rewritten, current.following(schema, notes, replaces=True))
+            draft.discard()
         return count
 
+    def append_in_parts(self, rows: DataFrame, part: str) -> Iterator[int]:
+        """Write `rows` in one job; each step of the iterator then adds one more part as a load.
+
+        `part` is a column of whole numbers that is not stored; the steps give its values in order.
+        """
+        draft, schema = self._new_draft(), rows.drop(part).schema
+        rows.write.partitionBy(part).parquet(draft.uri)
+        manifest = self.manifest()
+        try:
+            for number in sorted(int(name.split("=")[1]) for name in draft.children(f"{part}=*")):
+                manifest = manifest.following(widened([manifest.schema, schema]), None)
+                self._publish(draft / f"{part}={number}", manifest)
+                yield number
+        finally:
+            draft.discard()
+
     def replace(
-        self, rows: DataFrame, tags: Iterable[str] = (), keep_if_empty: bool = False
+        self, rows: DataFrame, notes: Notes | None = None, keep_if_empty: bool = False
     ) -> int:
         """Make `rows` the whole table; `keep_if_empty` keeps what is stored if there are none."""
-        folder, count = self._write(rows)
+        draft = self._new_draft()
+        count = write_parquet(converted(rows, storable(rows.schema)), draft)
         if count or not (keep_if_empty and self.exists()):
-            self._publish(Load(folder, rows.schema, count, replaces=True, tags=sorted(tags)))
+            self._publish(draft, self.manifest().following(rows.schema, notes, replaces=True))
+        else:
+            draft.discard()
         return count
 
     def insert_absent(
         self, rows: DataFrame, keys: Sequence[str], spread_by: str | None = None
     ) -> int:
-        """Append the `absent_rows`. Stored rows are never updated."""
+        """Append the `absent_rows`; a `spread_by` column is not stored. No row is ever updated."""
+        helpers = [spread_by] if spread_by else []
         if not self.exists():
-            return self.append(rows)
+            return self.append(rows.drop(*helpers))
         with persisted(rows):
             size = rows.count()
             if not size:
                 return 0
             stored = narrowed_to_batch(self.read(), rows.select(*keys), size)
-            return self.append(absent_rows(rows, stored, keys, spread_by))
+            return self.append(absent_rows(rows, stored, keys, spread_by).drop(*helpers))
 
     def compact(self) -> int:
         """Rewrite many small loads as one. The scan packs small files, so rows keep their order."""
-        return self.replace(self.read(), self.tags())
+        return self.replace(converted(self.read(), self.manifest().schema))
+
+    def _folder(self) -> Location:
+        """A successor that a crash kept from moving in is the table already."""
+        return self._successor if self._successor.exists() else self.location
 
-    def _load_folders(self) -> list[Location]:
-        return self.location.numbered(_LOAD_PREFIX)
+    def _last_load(self) -> Location | None:
+        return self._folder().last_child(f"{LOAD}=*")
 
-    def _parts(self) -> list[DataFrame]:
-        """One scan for each schema that the table has been written with."""
-        loads = self.loads()
-        parts = []
-        if not any(load.replaces for load in loads):
-            parts += self._base._parts() if self._base is not None else []
+    def _parts(self, loads: Collection[int] | None) -> list[DataFrame]:
+        manifest, parts = self.manifest(), []
+        if not manifest.was_replaced and (loads is None or 0 in loads):
+            parts += self._base._parts(None) if self._base is not None else []
             if self._delivered.exists():
                 reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
                 parts.append(reader.parquet(self._delivered.uri))
-        folders = defaultdict(list)
-        for load in [load for load in reversed(loads) if load.rows] or loads[:1]:
-            folders[load.schema].append(load.location.uri)
-        return parts + [
-            self._spark.read.schema(schema).parquet(*uris) for schema, uris in folders.items()
-        ]
-
-    def _write(self, rows: DataFrame) -> tuple[Location, int]:
-        folder = self.location.next_numbered(_LOAD_PREFIX)
-        return folder, write_parquet(rows, folder)
-
-    @staticmethod
-    def _publish(load: Load) -> None:
-        facts = {
-            "rows": load.rows,
-            "replaces": load.replaces,
-            "tags": load.tags,
-            "schema": load.schema.toNullable().jsonValue(),
-        }
-        (load.location / _MARKER).write_text(json.dumps(facts))
+        parts = list(map(_as_load_zero, parts))
+        if chosen := [n for n in manifest.loads if loads is None or n in loads]:
+            folder = self._folder()
+            schema = StructType([*storable(manifest.schema), StructField(LOAD, IntegerType())])
+            uris = [folder.uri] if loads is None else [(folder / _name(n)).uri for n in chosen]
+            parts.append(self._spark.read.schema(schema).option("basePath", folder.uri).parquet(*uris))
+        return parts
+
+    def _new_draft(self) -> Location:
+        return self.upkeep / f"draft-{uuid.uuid4().hex}"
+
+    def _publish(self, draft: Location, manifest: Manifest) -> None:
+        (draft / _MANIFEST).write_text(manifest.text())
+        self._move_successor_in()
+        if manifest.first == manifest.last and self.location.exists():
+            whole = self._new_draft()
+            draft.move_to(whole / _name(manifest.last))
+            whole.move_to(self._successor)
+            self._move_successor_in()
+        else:
+            draft.move_to(self.location / _name(manifest.last))
+
+    def _move_successor_in(self) -> None:
+        if self._successor.exists():
+            if self.location.exists():
+                self.location.move_to(self.upkeep.next_numbered("retired-"))
+            self._successor.move_to(self.location)
+
+
+def _name(load: int) -> str:
+    return f"{LOAD}={load:08d}"
+
+
+def _as_load_zero(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(LOAD, F.lit(0))

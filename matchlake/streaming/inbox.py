@@ -52,8 +52,8 @@ def in_any_order(*columns: str) -> Column:
 
 def in_ingestion_order(raw: DataFrame, key: str) -> Column:
     """Deal bronze rows over deliveries of equal size, oldest first."""
-    chunks = plan_chunks(raw, key, max(raw.count() / DELIVERIES, 1))
-    numbers = (F.when(chunk.condition, number) for number, chunk in enumerate(chunks))
+    chunks = plan_chunks(raw, key, max(raw.count() / DELIVERIES, 1), at_least=DELIVERIES)
+    numbers = (F.when(chunk.condition(key), number) for number, chunk in enumerate(chunks))
     return F.coalesce(*numbers, F.lit(0))
 
 

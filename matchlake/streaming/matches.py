@@ -14,14 +14,14 @@ from matchlake.functions.text import patch_of
 from matchlake.gold.matchups import lane_pairs, lane_players
 from matchlake.operators.merge import absent_rows, first_per_key, narrowed_to_batch
 from matchlake.operators.schemas import struct_of, union_all
-from matchlake.plans.silver_load import merge_batch
+from matchlake.plans.silver_load import logged_stages, merge_batch
 from matchlake.session import persisted
 from matchlake.silver.catalog import MATCH_TABLES
 from matchlake.silver.fields import text
 from matchlake.silver.participants import PARTICIPANTS
 from matchlake.silver.table import parse_documents
-from matchlake.sources.lake import Lake, Layer, PlainTable
-from matchlake.sources.table import Table
+from matchlake.sources.change_log import ChangeLog
+from matchlake.sources.lake import Lake, Layer
 from matchlake.streaming.inbox import (
     Inbox,
     catch_up,
@@ -40,8 +40,12 @@ _MATCHUP = {
 _COUNTS = {"games": "1L", "decided": "bigint(win_a IS NOT NULL)", "wins_a": "bigint(win_a IS TRUE)"}
 _PLAYERS = lane_players("champion_id", "win", text("info.gameVersion"))
 
-MATCHUP_TOTALS = PlainTable(
-    "matchup_totals", struct_of(**_MATCHUP, **dict.fromkeys(_COUNTS, LongType()))
+# A change either adds to a matchup's counts or names a match that has been counted.
+MATCHUP_TOTALS = ChangeLog(
+    "matchup_totals",
+    struct_of(**_MATCHUP, **dict.fromkeys(_COUNTS, LongType()), document_key=StringType()),
+    fold=lambda changes: _summed(changes, "document_key"),
+    present=lambda totals: totals.where("document_key IS NULL").drop("document_key"),
 )
 READINESS = LiveView(
     name="match_readiness",
@@ -63,8 +67,9 @@ def silver_writer(details: DataFrame, lake: Lake) -> DataStreamWriter:
     """
 
     def merge(batch: DataFrame, _: int) -> None:
-        with lake.new_run() as log:
-            merge_batch(batch, MATCH_TABLES, lake.silver, log)
+        log = lake.new_run()
+        with logged_stages(log, MATCH_TABLES) as added:
+            added.update(merge_batch(batch, MATCH_TABLES, lake.silver, log))
 
     return for_each_batch(details, merge, lake.streams / "silver")
 
@@ -72,25 +77,20 @@ def silver_writer(details: DataFrame, lake: Lake) -> DataStreamWriter:
 def totals_writer(details: DataFrame, lake: Lake) -> DataStreamWriter:
     """Add each match, from its first valid document only, to the running `MATCHUP_TOTALS`.
 
-    The totals are tagged with the batch that last changed them, and the batch's matches are
-    listed as counted only afterwards. A batch that comes again after a crash at any point is
-    thus added exactly once.
+    A batch's games and the list of its matches are stored in one step. So a match is counted once
+    whether a batch comes again after a crash or the stream's progress is lost altogether.
     """
-    totals = lake.gold.table(MATCHUP_TOTALS)
-    home = lake.streams / "totals"
-    counted = Table(home / "counted_matches", struct_of(document_key=StringType()))
+    changes = MATCHUP_TOTALS.changes(lake)
 
-    def add(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, _: int) -> None:
         documents = parse_documents(batch, [_PLAYERS]).dropna(subset="document_key")
         firsts = first_per_key(documents, ["document_key"], ["ingested_at", "tie_breaker"])
         with persisted(firsts):
-            known = narrowed_to_batch(counted.read(), firsts.select("document_key"), firsts.count())
+            known = narrowed_to_batch(changes.read(), firsts.select("document_key"), firsts.count())
             new = absent_rows(firsts, known, ["document_key"])
-            if (tag := f"batch {batch_id}") not in totals.tags():
-                totals.replace(_with_games_added(totals.read(), new), [tag])
-            counted.append(new.select("document_key"))
+            changes.append(union_all([_summed(_games(new)), new.select("document_key")]))
 
-    return for_each_batch(details, add, home / "progress")
+    return for_each_batch(details, add, lake.streams / MATCHUP_TOTALS.name)
 
 
 def readiness_writer(details: DataFrame, timelines: DataFrame, lake: Lake) -> DataStreamWriter:
@@ -142,14 +142,16 @@ def stream_match_readiness(spark: SparkSession, folder: str) -> DataFrame:
     return READINESS.read(lake)
 
 
-def _with_games_added(totals: DataFrame, documents: DataFrame) -> DataFrame:
-    games = (
+def _games(documents: DataFrame) -> DataFrame:
+    return (
         lane_pairs(_PLAYERS.from_documents(documents).dropna(subset="champion_id"))
         .withColumn("patch", patch_of(F.col("game_version_a")))
         .selectExpr(*_MATCHUP, *(f"{count} AS {name}" for name, count in _COUNTS.items()))
     )
-    sums = (F.sum(name).alias(name) for name in _COUNTS)
-    return games.unionByName(totals).groupBy(*_MATCHUP).agg(*sums)
+
+
+def _summed(counts: DataFrame, *also_by: str) -> DataFrame:
+    return counts.groupBy(*_MATCHUP, *also_by).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
 def _replay_details(

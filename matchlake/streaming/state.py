@@ -2,46 +2,35 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
 from matchlake.operators.merge import first_per_key
+from matchlake.sources.change_log import ChangeLog
 from matchlake.sources.lake import Lake
-from matchlake.sources.table import Table
 from matchlake.streaming.inbox import for_each_batch
 
 
-@dataclass(frozen=True)
-class LiveView:
+class LiveView(ChangeLog):
     """The stored result of a streaming aggregate that has one row per key.
 
-    Each batch appends only the rows that changed, so its cost does not grow with the view. A
-    key's row from the latest batch is current, which makes a repeated batch harmless.
+    Each batch appends only the rows that changed, and a key's latest row is current, which makes
+    a repeated batch harmless. Versions count on even if the stream's progress is reset.
     """
 
-    name: str
-    keys: tuple[str, ...]
-    schema: StructType
+    def __init__(self, name: str, keys: tuple[str, ...], schema: StructType) -> None:
+        super().__init__(
+            name,
+            StructType([*schema, StructField("version", LongType())]),
+            fold=lambda changes: first_per_key(changes, keys, ["-version"]),
+            present=lambda latest: latest.drop("version"),
+        )
 
     def writer(self, aggregate: DataFrame, lake: Lake) -> DataStreamWriter:
-        def record(changed: DataFrame, batch_id: int) -> None:
-            self.changes(lake).append(changed.selectExpr("*", f"{batch_id}L AS batch_id"))
-
-        return for_each_batch(aggregate, record, lake.streams / self.name / "progress")
-
-    def read(self, lake: Lake) -> DataFrame:
-        return self._current(lake).drop("batch_id")
-
-    def compact(self, lake: Lake) -> int:
-        """Drop the rows that later ones have replaced. The stream must not be running."""
-        return self.changes(lake).replace(self._current(lake))
+        changes = self.changes(lake)
 
-    def changes(self, lake: Lake) -> Table:
-        stamped = StructType([*self.schema, StructField("batch_id", LongType())])
-        return Table(lake.streams / self.name / "changes", stamped)
+        def record(changed: DataFrame, _: int) -> None:
+            changes.append(changed.selectExpr("*", f"{changes.manifest().last}L AS version"))
 
-    def _current(self, lake: Lake) -> DataFrame:
-        return first_per_key(self.changes(lake).read(), self.keys, ["-batch_id"])
+        return for_each_batch(aggregate, record, lake.streams / self.name)

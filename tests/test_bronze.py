@@ -87,8 +87,7 @@ def test_json_files_keep_every_field_and_drop_keyless_elements(lake, tmp_path):
     account = {"puuid": " Ä ", "extra": {"deep": [1, 2.5, None, "😀"]}}
     elements = [account, account, {"puuid": None}, {}, None, 3]
     (tmp_path / "accounts_raw.json").write_text(json.dumps(elements, indent=2))
-    with lake.new_run() as log:
-        assert land_json_files(lake.bronze, lake.root, log) == {"accounts_raw": 2}
+    assert land_json_files(lake.bronze, lake.root, lake.new_run()) == {"accounts_raw": 2}
     stored = lake.bronze.read(ACCOUNTS_RAW)
     assert stored.schema == ACCOUNTS_RAW.schema
     row = stored.first()
@@ -99,8 +98,7 @@ def test_compressed_files_are_read_and_empty_ones_give_nothing(lake, tmp_path):
     (folder := tmp_path / "accounts_raw.json").mkdir()
     for number, text in enumerate([b'[{"puuid": "a"}]', b"[]", b""]):
         (folder / f"{number}.json.gz").write_bytes(gzip.compress(text))
-    with lake.new_run() as log:
-        assert land_json_files(lake.bronze, lake.root, log) == {"accounts_raw": 1}
+    assert land_json_files(lake.bronze, lake.root, lake.new_run()) == {"accounts_raw": 1}
 
 
 def test_a_cut_off_file_fails_the_load(lake, tmp_path):

@@ -18,8 +18,7 @@ def build(lake, tmp_path):
         if timelines is not None:
             given["match_timelines_raw"] = [raw("key", document) for document in timelines]
         write_tables(tmp_path / "bronze", **given)
-        with lake.new_run() as log:
-            return build_gold(ParsedSilver(lake.bronze), lake.gold, log, tables, **options)
+        return build_gold(ParsedSilver(lake.bronze), lake.gold, lake.new_run(), tables, **options)
 
     return run
 

@@ -42,11 +42,11 @@ def test_incidents_can_be_narrowed(spark, tmp_path):
 
 
 def test_the_lakes_own_log_files_can_be_queried(spark, lake):
-    with lake.new_run() as log:
-        with log.stage("done"):
-            log.info("done", "batch_written", batch=5)
-        log.info("open", "stage_start")
-        log.warning("open", "input_absent")
+    log = lake.new_run()
+    with log.stage("done"):
+        log.info("done", "batch_written", batch=5)
+    log.info("open", "stage_start")
+    log.warning("open", "input_absent")
     summary = run_log_summary(spark, lake.logs.uri).where("first_ts <= last_ts")
     figures = ("lines", "warnings", "rows_written", "unfinished_stages")
     assert rows_of(summary, *figures) == [(2, 1, 0, 1), (3, 0, 5, 0)]
