@@ -98,11 +98,11 @@ class FrameContents(SilverTable):
         own, inherited = self._split()
         element_id, *values = own.fields[len(self.frames.keys) :]
         return self._of_types(
-            frames.selectExpr("* EXCEPT (elements)", "posexplode(elements) AS (place, element)")
-            .where("array_position(ids_so_far, ids[place]) > size(ids_so_far) - size(ids) + place")
+            frames.selectExpr("* EXCEPT (elements)", "posexplode(elements) AS (slot, element)")
+            .where("array_position(ids_so_far, ids[slot]) > size(ids_so_far) - size(ids) + slot")
             .selectExpr(
                 *self.frames.keys,
-                f"ids[place] AS {element_id.name}",
+                f"ids[slot] AS {element_id.name}",
                 *element_columns(values, self.row_path, "element"),
                 *(column.name for column in inherited),
             )

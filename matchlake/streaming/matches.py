@@ -129,7 +129,7 @@ def stream_silver_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_matchup_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stream all raw details into running game and win counts per matchup and patch."""
-    return _replay_details(spark, folder, totals_writer).gold.read(MATCHUP_TOTALS)
+    return MATCHUP_TOTALS.read(_replay_details(spark, folder, totals_writer))
 
 
 def stream_match_readiness(spark: SparkSession, folder: str) -> DataFrame:
