@@ -117,7 +117,7 @@ def test_landing_and_upkeep(lake, awkward, capsys):
         assert main([*command, "--lake", lake.root.uri]) == 0
     capsys.readouterr()
     assert main(["compact", "--lake", lake.root.uri]) == 0
-    assert "league_entries_raw/load=00000001" in capsys.readouterr().out
+    assert "_upkeep/league_entries_raw/retired-" in capsys.readouterr().out
 
 
 def test_a_stream_catches_up_in_small_batches(lake, tmp_path):
@@ -126,8 +126,8 @@ def test_a_stream_catches_up_in_small_batches(lake, tmp_path):
         write_tables(delivery, match_details_raw=[raw(key, detail(key))])
     options = ["--lake", lake.root.uri, "--max-bytes", "1"]
     assert main(["stream", "totals", str(tmp_path / "in"), *options]) == 0
-    assert lake.gold.table(MATCHUP_TOTALS).tags() == {"batch 1"}
-    assert rows_of(lake.gold.read(MATCHUP_TOTALS), "games") == [(2,)] * 5
+    assert len(MATCHUP_TOTALS.changes(lake).manifest().loads) == 2
+    assert rows_of(MATCHUP_TOTALS.read(lake), "games") == [(2,)] * 5
 
 
 def test_a_live_view_can_be_queried_by_name(spark, lake, tmp_path):
@@ -143,7 +143,8 @@ def test_a_live_view_can_be_queried_by_name(spark, lake, tmp_path):
     ["gold_matchup_aggregates", "kill_gold_context", "kill_heatmap", "keystone_win_rates"],
 )
 def test_reports_give_the_same_rows_from_stored_silver(spark, untidy, awkward, tmp_path, name):
-    assert main(["report", name, f"{untidy[1]}/silver", "--output", str(tmp_path / "out")]) == 0
+    source = ["--from-silver", f"{untidy[1]}/silver"]
+    assert main(["report", name, *source, "--output", str(tmp_path / "out")]) == 0
     written = spark.read.parquet(str(tmp_path / "out")).toArrow().to_pylist()
     assert_same_rows(written, stated_rows(awkward, name))
 

@@ -62,5 +62,5 @@ def test_key_scans_do_not_read_the_documents(spark, sample, plan_of):
 def test_a_chunks_time_range_reaches_the_scan(spark, sample, plan_of):
     raw = Layer.open(spark, sample).read(MATCH_TIMELINES_RAW)
     chunk = plan_chunks(raw, "match_id", chunk_rows=20)[1]
-    (pushed,) = re.findall("PushedFilters: (.*)", plan_of(raw.where(chunk.condition)))
+    (pushed,) = re.findall("PushedFilters: (.*)", plan_of(raw.where(chunk.condition("match_id"))))
     assert "GreaterThanOrEqual(ingested_at" in pushed and "LessThanOrEqual(ingested_at" in pushed

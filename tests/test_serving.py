@@ -13,6 +13,7 @@ from matchlake.sources.copy_csv import read_csv, read_records, write_csv
 from matchlake.sources.jdbc import Database
 from matchlake.sources.table import Table
 from tests.awkward import ODD_NAMES
+from tests.builders import detail, ladder_entry, participant, raw, timeline, write_tables
 from tests.compare import rows_of
 
 
@@ -114,15 +115,28 @@ def test_rows_staged_twice_by_a_retried_task_are_loaded_once(lake, database, mon
     assert served_lanes(database) == [[("TOP",)]] * 3
 
 
-def test_the_database_report_counts_what_the_database_holds(spark, sample, database):
+def test_the_database_report_tells_a_commit_from_a_rollback(spark, database, tmp_path):
     with_url = spark.newSession()
     with_url.conf.set(URL_SETTING, database.url)
-    report = gold_export_database(with_url, sample).collect()
-    assert len(report) == 3
-    assert report == gold_export_database(spark, sample).collect()
-    for row in report:
-        assert 0 < row.loaded_rows == database.read_table(qualified(row.table_name)).count()
-        assert row.gold_rows == row.loaded_rows + row.rejected_rows
+
+    def export(name: str, players: list[dict]) -> list:
+        folder = write_tables(
+            tmp_path / name,
+            match_details_raw=[raw("M1", detail("M1", participants=players))],
+            match_timelines_raw=[raw("M1", timeline("M1"))],
+            league_entries_raw=[raw("player1", ladder_entry("player1"))],
+        )
+        return gold_export_database(with_url, folder).collect()
+
+    players = [participant(number) for number in range(1, 11)]
+    committed = export("tidy", players)
+    refused = export("lane_held_twice", [*players, participant(11, championId=6)])
+    assert [(row.status, row.loaded_rows) for row in refused] == [("rolled_back", 0)] * 3
+    assert "primary_key" in {row.broken_rules for row in refused}
+    assert [(row.status, row.broken_rules) for row in committed] == [("committed", "")] * 3
+    for row in committed:
+        served = database.read_table(qualified(row.table_name)).count()
+        assert 0 < row.gold_rows == row.loaded_rows == served
 
 
 def test_a_lookup_reads_one_shard_and_finds_a_blank_patch(spark, lake):

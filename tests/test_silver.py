@@ -13,7 +13,6 @@ from matchlake.plans.control import StopSignal
 from matchlake.plans.replay import TEAM_FEATS, replay_fields
 from matchlake.plans.silver_load import load_silver
 from matchlake.plans.silver_trials import silver_match_participants
-from matchlake.silver import challenges
 from matchlake.silver.catalog import MATCH_TABLES, SILVER_TABLES, TIMELINE_TABLES
 from matchlake.silver.current_ladder import CURRENT_LADDER, upsert_ladder
 from matchlake.silver.matches import MATCHES, TEAMS
@@ -124,10 +123,24 @@ def test_hundreds_of_challenge_keys_each_get_a_column(spark, tmp_path):
     assert {key: stored[f"challenges_{key}"] for key in values} == values
 
 
-def test_too_many_challenge_keys_stay_in_one_json_column(spark, tmp_path):
-    values = {f"key{n}": n for n in range(challenges.MAX_COLUMNS + 1)}
-    folder = write_tables(tmp_path, match_details_raw=[with_challenges("M1", values)])
-    assert json.loads(silver_match_participants(spark, folder).first().challenges_json) == values
+def test_thousands_of_challenge_keys_leave_other_matches_intact(spark, tmp_path):
+    values = {f"key{n}": n for n in range(2001)}
+    details = [with_challenges("M1", values), with_challenges("M2", {"kda": 2})]
+    stored = silver_match_participants(spark, write_tables(tmp_path, match_details_raw=details))
+    wide, plain = sorted(stored.toArrow().to_pylist(), key=lambda row: row["match_id"])
+    assert {key: wide[f"challenges_{key}"] for key in values} == values
+    assert plain["challenges_kda"] == 2
+
+
+def test_a_late_row_redoes_only_its_own_chunk(lake, tmp_path):
+    rows = [raw(f"p{day}", ladder_entry(f"p{day}"), day=day) for day in range(6)]
+    write_tables(tmp_path / "bronze", league_entries_raw=rows)
+    load_silver(lake, [LEAGUE_ENTRIES], chunk_rows=2)
+    late = raw("late", ladder_entry("late"), day=0.5)
+    write_tables(tmp_path / "bronze", league_entries_raw=[*rows, late])
+    assert added(load_silver(lake, [LEAGUE_ENTRIES], chunk_rows=3, stop=StopSignal(1))) == [1]
+    assert added(load_silver(lake, [LEAGUE_ENTRIES], chunk_rows=3, stop=StopSignal(0))) == [0]
+    assert len(lake.silver.table(LEAGUE_ENTRIES).manifest().loads) == 4
 
 
 @pytest.mark.parametrize(("chunk_rows", "steps"), [(14, 5), (1000, 1)])
@@ -158,11 +171,11 @@ def test_replaying_twice_changes_nothing(lake, tmp_path):
 
 def test_the_ladder_survives_repeated_and_failed_loads(lake, awkward, tmp_path):
     (tmp_path / "bronze").symlink_to(awkward)
-    rows, ladder = lake.bronze.read(LEAGUE_ENTRIES_RAW), lake.silver.table(CURRENT_LADDER)
-    upsert_ladder(ladder, rows)
-    assert ladder.read().schema == CURRENT_LADDER.schema
-    before = rows_of(ladder.read())
-    upsert_ladder(ladder, rows.where("region = 'kr'"))
+    rows = lake.bronze.read(LEAGUE_ENTRIES_RAW)
+    upsert_ladder(lake, rows)
+    assert CURRENT_LADDER.changes(lake).read().schema == CURRENT_LADDER.schema
+    before = rows_of(CURRENT_LADDER.read(lake))
+    upsert_ladder(lake, rows.where("region = 'kr'"))
     with pytest.raises(PySparkException, match="lost input"):
-        upsert_ladder(ladder, rows.where("IF(region = 'kr', raise_error('lost input'), true)"))
-    assert rows_of(ladder.read()) == before
+        upsert_ladder(lake, rows.where("IF(region = 'kr', raise_error('lost input'), true)"))
+    assert rows_of(CURRENT_LADDER.read(lake)) == before

@@ -39,12 +39,24 @@ def test_a_missing_folder_is_reported(spark, tmp_path):
 
 def test_appends_add_up_from_the_last_replacement(spark, table):
     assert table.append(spark.range(2)) == 2
+    table.replace(table.read().selectExpr("id + 10 AS id"))
     before = table.read()
-    table.replace(before.selectExpr("id + 10 AS id"))
-    table.append(spark.range(5, 6), tag="five")
+    table.append(spark.range(5, 6), {"added": "five"})
     assert ids(table) == [5, 10, 11]
-    assert table.tags() == {"five"}
-    assert rows_of(before) == [(0,), (1,)]
+    assert table.manifest().notes == {"added": "five"}
+    assert rows_of(before) == [(10,), (11,)]
+
+
+def test_a_plain_reader_sees_only_current_rows(spark, table):
+    for start in (0, 10, 20):
+        table.replace(spark.range(start, start + 2))
+    assert rows_of(spark.read.parquet(table.location.uri), "id") == [(20,), (21,)]
+
+
+def test_appending_nothing_publishes_no_load(spark, table):
+    table.append(spark.range(1))
+    table.append(spark.range(0))
+    assert len(table.manifest().loads) == 1
 
 
 def test_an_empty_result_can_leave_the_table_alone(spark, table):
@@ -59,7 +71,7 @@ def test_a_failed_write_is_invisible_and_blocks_nothing(spark, table):
     table.append(spark.range(1))
     with pytest.raises(PySparkException, match="bad row"):
         table.replace(spark.range(100).selectExpr("IF(id = 99, raise_error('bad row'), id) AS id"))
-    unfinished = table.location.next_numbered("load=")
+    unfinished = table.upkeep / "draft-interrupted"
     spark.range(50, 60).write.parquet(unfinished.uri)
     table.append(spark.range(1, 2))
     assert ids(table) == [0, 1]
@@ -80,12 +92,14 @@ def test_a_working_copy_leaves_its_base_unchanged(spark, table, tmp_path):
     assert (ids(table), ids(copy)) == ([0, 1], [0, 1, 2])
 
 
-def test_compaction_keeps_the_rows_and_tags(spark, table):
+def test_compaction_keeps_the_rows_and_notes(spark, table):
     for start in range(3):
-        table.append(spark.range(start, start + 1), tag=str(start))
+        table.append(spark.range(start, start + 1), {str(start): start})
     assert table.compact() == 3
-    assert table.tags() == {"0", "1", "2"}
-    assert (len(table.loads()), len(table.unused_folders()), ids(table)) == (1, 3, [0, 1, 2])
+    assert table.manifest().notes == {"0": 0, "1": 1, "2": 2}
+    assert (len(table.manifest().loads), ids(table)) == (1, [0, 1, 2])
+    (retired,) = table.unused_folders()
+    assert rows_of(spark.read.parquet(retired), "id", "load") == [(0, 1), (1, 2), (2, 3)]
 
 
 def test_a_column_of_nulls_reads_as_text_until_it_gets_a_type(spark, table):
@@ -109,9 +123,11 @@ def test_settings_made_by_the_user_are_kept(spark):
 
 
 def test_the_log_of_a_failed_run_is_written(lake):
-    with pytest.raises(ValueError), lake.new_run() as log, log.stage("asset", endpoint="/x"):
-        raise ValueError("went wrong")
+    log = lake.new_run()
     file = Path(lake.logs.uri) / log.run_id / "asset.jsonl"
+    with pytest.raises(ValueError, match="went wrong"), log.stage("asset", endpoint="/x"):
+        assert "stage_start" in file.read_text()
+        raise ValueError("went wrong")
     start, failure = map(json.loads, file.read_text().splitlines())
     assert all(type(line[field]) is str for line in (start, failure) for field in REQUIRED_FIELDS)
     assert (start["event_type"], start["endpoint"]) == ("stage_start", "/x")

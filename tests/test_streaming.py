@@ -83,15 +83,15 @@ def test_silver_survives_a_crash_and_a_replay_without_progress(lake, arrive, cra
 @pytest.mark.parametrize("after_append", [False, True])
 def test_totals_count_a_match_once_across_a_crash(lake, arrive, crash, after_append):
     stream = arrive(MATCH_DETAILS_RAW, [raw("M1", detail("M1"))] * 2)
-    crash(totals_writer(stream, lake), "counted_matches", after_append)
+    crash(totals_writer(stream, lake), MATCHUP_TOTALS.name, after_append)
     stream = arrive(MATCH_DETAILS_RAW, [raw(key, detail(key), day=1) for key in ("M1", "M2")])
     catch_up(totals_writer(stream, lake))
-    assert rows_of(lake.gold.read(MATCHUP_TOTALS), "games", "decided", "wins_a") == [(2, 2, 2)] * 5
+    assert rows_of(MATCHUP_TOTALS.read(lake), "games", "decided", "wins_a") == [(2, 2, 2)] * 5
 
 
 def test_windows_count_late_and_repeated_calls_once_across_a_crash(lake, arrive, crash):
     stream = arrive(API_CALLS, [call(1, 90_000), call(2, 0)])
-    crash(rate_writer(stream, lake), "changes", after_append=True)
+    crash(rate_writer(stream, lake), RATE_WINDOWS.name, after_append=True)
     stream = arrive(API_CALLS, [call(2, 0), call(3, 59, status_code=429)])
     catch_up(rate_writer(stream, lake))
     assert RATE_WINDOWS.compact(lake) == 4
