@@ -177,6 +177,18 @@ def _event(random: Random, minute: int) -> dict:
     return _spoil(random, fields, list(fields)) | {"type": kind}
 
 
+def _objectives(minute: int) -> list[dict]:
+    """Takes at fixed intervals: some at the same time, some unnamed and some untimed."""
+    every = {
+        3: {"type": "ELITE_MONSTER_KILL", "monsterType": "DRAGON"},
+        4: {"type": "BUILDING_KILL", "buildingType": "TOWER_BUILDING"},
+        6: {"type": "ELITE_MONSTER_KILL", "monsterType": "DRAGON"},
+        7: {"type": "BUILDING_KILL"},
+        8: {"type": "ELITE_MONSTER_KILL", "monsterType": "DRAGON", "timestamp": None},
+    }
+    return [{"timestamp": minute * 60_000} | take for n, take in every.items() if minute % n == 0]
+
+
 def _frame(random: Random, minute: int) -> dict:
     states = {
         str(number): _spoil(
@@ -192,6 +204,7 @@ def _frame(random: Random, minute: int) -> dict:
         states |= {"x": state(1, 0), "01": state(1, 99), "11": random.choice([None, 4])}
     values = frame(minute, participantFrames=states)
     values["events"] = [_event(random, minute) for _ in range(random.randrange(12))]
+    values["events"] += _objectives(minute)
     return _spoil(random, values, list(values))
 
 

@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from matchlake.bronze.tables import LEAGUE_ENTRIES_RAW
 from matchlake.cli import main
 from matchlake.gold.tables import AGGREGATES
 from matchlake.plans.build import table_counts
@@ -115,8 +116,12 @@ def test_exports(database, tidy, untidy, tmp_path):
 def test_landing_and_upkeep(lake, awkward, capsys):
     for command in (["land", awkward], ["land", awkward], ["update-ladder"]):
         assert main([*command, "--lake", lake.root.uri]) == 0
+    ladder = lake.bronze.table(LEAGUE_ENTRIES_RAW)
+    assert len(ladder.manifest().loads) == 1
+    rows = 2 * ladder.append(ladder.read())
     capsys.readouterr()
     assert main(["compact", "--lake", lake.root.uri]) == 0
+    assert (len(ladder.manifest().loads), ladder.read().count()) == (1, rows)
     assert "_upkeep/league_entries_raw/retired-" in capsys.readouterr().out
 
 
