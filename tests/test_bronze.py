@@ -10,11 +10,11 @@ from pyspark.errors import PySparkException
 from matchlake.bronze.adoption import adopt_tables
 from matchlake.bronze.backlog import bronze_fetch_backlog, listed_match_ids, stacked_rows
 from matchlake.bronze.chunks import plan_chunks
-from matchlake.bronze.json_files import land_json_files
+from matchlake.bronze.json_files import land_json_files, read_json_arrays
 from matchlake.bronze.tables import ACCOUNTS_RAW, BRONZE_TABLES, MATCH_DETAILS_RAW
 from matchlake.errors import Stopped
 from matchlake.plans.control import StopSignal
-from matchlake.plans.extraction import run_extraction
+from matchlake.plans.extraction import WHOLE_STAGES, run_extraction
 from matchlake.sources.feeds import API_RESPONSES
 from matchlake.sources.lake import Layer
 from tests.builders import ladder_entry, raw, response, write_tables
@@ -62,10 +62,10 @@ def test_one_run_fills_an_empty_lake_and_a_second_adds_nothing(lake, responses):
     assert batches.dropna().distinct().count() == len(BRONZE_TABLES)
 
 
-@pytest.mark.parametrize(("steps", "rows_kept"), [(1, 2), (2, 5)])
+@pytest.mark.parametrize(("steps", "rows_kept"), [(1, 2), (4, 5)])
 def test_a_stopped_run_is_finished_by_the_next(lake, responses, steps, rows_kept):
     with pytest.raises(Stopped):
-        run_extraction(lake, responses, StopSignal(max_steps=steps))
+        run_extraction(lake, responses, WHOLE_STAGES, StopSignal(max_steps=steps))
     assert len(landed(lake)) == rows_kept
     run_extraction(lake, responses)
     assert landed(lake) == LANDED
@@ -104,8 +104,8 @@ def test_compressed_files_are_read_and_empty_ones_give_nothing(lake, tmp_path):
 def test_a_cut_off_file_fails_the_load(lake, tmp_path):
     # The text is cut off on purpose.
     (tmp_path / "accounts_raw.json").write_text('[{"puuid": "a"}, {"pu')
-    with pytest.raises(PySparkException, match="accounts_raw.json"), lake.new_run() as log:
-        land_json_files(lake.bronze, lake.root, log)
+    with pytest.raises(PySparkException, match="accounts_raw.json"):
+        land_json_files(lake.bronze, lake.root, lake.new_run())
     assert not lake.bronze.has(ACCOUNTS_RAW)
 
 
@@ -124,8 +124,23 @@ def test_chunks_cover_every_row_in_order_and_split_a_large_batch(spark, tmp_path
     folder = write_tables(tmp_path, match_details_raw=rows)
     table = Layer.open(spark, folder).read(MATCH_DETAILS_RAW)
     chunks = plan_chunks(table, "match_id", chunk_rows=25)
-    parts = [rows_of(table.where(chunk.condition), "ingested_at", "match_id") for chunk in chunks]
+    conditions = [chunk.condition("match_id") for chunk in chunks]
+    parts = [rows_of(table.where(inside), "ingested_at", "match_id") for inside in conditions]
     assert [len(part) for part in parts] == [chunk.rows for chunk in chunks]
     assert all(23 <= len(part) <= 27 for part in parts)
     assert all(earlier[-1][0] <= later[0][0] for earlier, later in zip(parts, parts[1:]))
     assert len({match_id for part in parts for _, match_id in part}) == 100
+
+
+def test_a_heavy_last_batch_still_leaves_three_chunks(spark, tmp_path):
+    rows = [raw(f"M{n}", {}, day=n) for n in range(6)] + [raw("M6", {}, day=6)] * 4
+    table = Layer.open(spark, write_tables(tmp_path, match_details_raw=rows)).read(MATCH_DETAILS_RAW)
+    chunks = plan_chunks(table, "match_id", chunk_rows=4, at_least=3)
+    assert [chunk.rows for chunk in chunks] == [4, 2, 4]
+
+
+def test_a_large_array_file_is_cut_only_between_its_elements(lake, tmp_path):
+    elements = [{"puuid": f'p{n}}}"]\\', "deep": [{"n": n}, {}]} for n in range(5)]
+    (tmp_path / "large.json").write_text(json.dumps(elements, indent=1))
+    found = rows_of(read_json_arrays(lake.root / "large.json", whole_file_bytes=10), "raw_json")
+    assert sorted((json.loads(text) for (text,) in found), key=lambda e: e["puuid"]) == elements

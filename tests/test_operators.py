@@ -18,11 +18,15 @@ from matchlake.operators.joins import (
 from matchlake.operators.merge import absent_rows, first_per_key, narrowed_to_batch
 from matchlake.operators.ranking import page_of, top_per_group
 from matchlake.operators.running import running_total, trailing_counts
-from matchlake.operators.schemas import union_widened, void_to_string
+from matchlake.operators.schemas import converted, storable, union_widened
 from tests.brute_force import breadth_first, neighbours_of
 from tests.compare import in_order, rows_of
 
 
+def as_stored(rows):
+    return converted(rows, storable(rows.schema))
+
+
 @pytest.fixture
 def random() -> Random:
     return Random(3)
@@ -147,7 +151,7 @@ def test_unmatched_rows_allows_rounding_only(spark):
 def test_union_widens_types(spark):
     old = spark.sql("SELECT 1L AS number, NULL AS late, array(1L) AS mixed, NULL AS never")
     new = spark.sql("SELECT 2.5D AS number, true AS late, 'x' AS mixed, 3L AS added")
-    merged = void_to_string(union_widened([old, new]))
+    merged = as_stored(union_widened([old, new]))
     assert [kind for _, kind in merged.dtypes] == "double boolean string string bigint".split()
     assert rows_of(merged) == [(1.0, None, "[1]", None, None), (2.5, True, "x", None, 3)]
 

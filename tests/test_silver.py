@@ -18,7 +18,7 @@ from matchlake.silver.current_ladder import CURRENT_LADDER, upsert_ladder
 from matchlake.silver.matches import MATCHES, TEAMS
 from matchlake.silver.participants import PARTICIPANTS, SCALAR_TYPES
 from matchlake.silver.players import ACCOUNTS, LEAGUE_ENTRIES
-from matchlake.silver.readers import ParsedSilver
+from matchlake.silver.readers import ParsedSilver, open_silver
 from tests.brute_force import kept_participants
 from tests.builders import INPUT_TABLES, detail, ladder_entry, participant, raw, team, write_tables
 from tests.compare import assert_same_rows, assert_same_table, rows_of
@@ -179,3 +179,11 @@ def test_the_ladder_survives_repeated_and_failed_loads(lake, awkward, tmp_path):
     with pytest.raises(PySparkException, match="lost input"):
         upsert_ladder(lake, rows.where("IF(region = 'kr', raise_error('lost input'), true)"))
     assert rows_of(CURRENT_LADDER.read(lake)) == before
+
+
+def test_stray_folders_and_trailing_text_change_no_report(spark, tmp_path):
+    # The second text is corrupted on purpose.
+    accounts = [raw("a", {"puuid": "a"}), raw("b", '{"puuid":"b"}],"x":[')]
+    folder = write_tables(tmp_path, accounts_raw=accounts)
+    (tmp_path / ACCOUNTS.name).mkdir()
+    assert rows_of(open_silver(spark, folder).read(ACCOUNTS), "puuid") == [("a",)]
