@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm import arrays
-from matchlake.llm.steps import Batches, Columns, map_batches, stored, with_group_totals
-from matchlake.operators.joins import broadcast_if_small
+from matchlake.llm.steps import Batches, Columns, map_batches, sift, stored, with_group_totals
 
 BUCKET_ROWS = 4096
 SPANS = "array<struct<start: long, end: long>>"
@@ -133,23 +132,22 @@ class RepeatSearch:
     def with_spans(self, texts: DataFrame) -> DataFrame:
         """Add to (doc_id, text) the `spans` that such windows cover: unmerged, null if none."""
         pieces = map_batches(self._with_shared_anchors(texts), self._cut_pieces, _ROWS)
-        rounds, size, width = [], 0, self.matcher.window
+        rounds, width = [], self.matcher.window
         while True:
             width = -(-width // _NARROWING)
-            outcome, rows = stored(map_batches(self._dealt(pieces), self._judge, _ROWS, width=width))
+            outcome, _ = stored(map_batches(self._dealt(pieces), self._judge, _ROWS, width=width))
             rounds.append(outcome.where("context IS NULL"))
             passed_on = outcome.where("context IS NOT NULL").drop("size")
-            open_rows = passed_on.count()
-            size += rows - open_rows
-            if not open_rows:
+            if passed_on.isEmpty():
                 break
             pieces = with_group_totals(
                 passed_on, ["bucket"], "doc_id", "count(*) AS size", having="size > 1"
             )
-        spans = reduce(DataFrame.union, rounds).groupBy("doc_id")
+        found = reduce(DataFrame.union, rounds)
         span = "struct(starts[0] AS start, starts[0] + length AS end)"
-        spans = spans.agg(F.expr(f"collect_list({span}) AS spans"))
-        return texts.join(broadcast_if_small(spans, size), "doc_id", "left")
+        spans = found.groupBy("doc_id").agg(F.expr(f"collect_list({span}) AS spans"))
+        affected, clean = sift(texts, found)
+        return affected.join(spans, "doc_id", "left").unionByName(clean, allowMissingColumns=True)
 
     def _with_shared_anchors(self, texts: DataFrame) -> DataFrame:
         """The texts that have an anchor which occurs twice, with those anchors' bucket sizes."""
@@ -158,9 +156,10 @@ class RepeatSearch:
         sized = with_group_totals(
             anchors, ["bucket"], "doc_id", "sum(uses) AS size", having="size > 1"
         )
-        shared, size = stored(sized.drop("uses"))
+        shared, _ = stored(sized.drop("uses"))
         lists = shared.groupBy("doc_id").agg(F.expr("collect_list(struct(bucket, size)) AS shared"))
-        return texts.join(broadcast_if_small(lists, size), "doc_id")
+        affected, _ = sift(texts, shared)
+        return affected.join(lists, "doc_id")
 
     def _dealt(self, pieces: DataFrame) -> DataFrame:
         part = F.expr(f"pmod(xxhash64(doc_id), ceil(size / {self.bucket_rows}))")

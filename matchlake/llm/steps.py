@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matchlake.operators.joins import BROADCAST_KEYS
 from matchlake.session import scoped_settings
 from matchlake.sources.location import materialize
 from matchlake.sources.shipping import ship_package
@@ -22,6 +23,10 @@ Columns = Iterator[Sequence]
 SALTS = 64
 _SALTS_USED = "bit_or(shiftleft(1L, _salt)) AS _salt"
 
+# A blocked Bloom filter: an id sets three bits of the long in its slot.
+_SLOT = f"pmod(xxhash64(doc_id), {BROADCAST_KEYS})"
+_BITS = " | ".join(f"shiftleft(1L, hash(doc_id, {n}) & 63)" for n in range(3))
+
 
 def map_batches(rows: DataFrame, task: Callable[..., Columns], schema: str, **options) -> DataFrame:
     """Run `task(batches, **options)` on each partition; it yields the columns of `schema`."""
@@ -62,6 +67,18 @@ def spread_lookup(
     return salted.join(_copy_per_salt(wanted), [*keys, "_salt"], how).drop("_salt")
 
 
+def sift(docs: DataFrame, named: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling `docs`: those whose doc_id may be in `named`, and those whose is not.
+
+    Only the first need enter a join with `named`. The filter that is broadcast has a fixed number
+    of slots, so more ids do not make it larger; they let more of the other documents through.
+    """
+    slots = named.groupBy(F.expr(f"{_SLOT} AS _slot")).agg(F.expr(f"bit_or({_BITS}) AS _bits"))
+    marked = docs.join(F.broadcast(slots), F.expr(f"{_SLOT} = _slot"), "left")
+    possible = F.expr(f"(({_BITS}) & ~zeroifnull(_bits)) = 0")
+    return marked.where(possible).drop(*slots.columns), marked.where(~possible).drop(*slots.columns)
+
+
 def _salt(spread_by: str) -> Column:
     return F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int")
 
