@@ -15,9 +15,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm.steps import spread_lookup, stored
+from matchlake.llm.steps import sift, spread_lookup, stored
 from matchlake.llm.tables import document_texts, read_table
-from matchlake.operators.joins import BROADCAST_KEYS, broadcast_if_small, salted_lookup
+from matchlake.operators.joins import BROADCAST_KEYS, salted_lookup
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -138,7 +138,7 @@ def _extended_hits(
         hits = fingerprints.join(F.broadcast(shapes), "fingerprint")
     else:
         hits = salted_lookup(fingerprints, shapes, ["fingerprint"], "doc_id", "inner")
-    places, size = stored(
+    places, _ = stored(
         hits.selectExpr("doc_id", "position", "inline(shapes)")
         .where("position >= lead")
         .selectExpr("doc_id", "struct(position - lead AS start, length) AS place")
@@ -148,8 +148,9 @@ def _extended_hits(
         "transform(filter(places, p -> p.start + p.length <= size(words)), p -> struct("
         f"p.start AS start, p.length AS length, {_phrase('p.start', 'p.length')} AS phrase))"
     )
+    suspects, _ = sift(texts, places)
     extended = (
-        texts.join(broadcast_if_small(by_document, size), "doc_id")
+        suspects.join(by_document, "doc_id")
         .select("doc_id", "places", _words().alias("words"))
         .selectExpr("doc_id", f"inline({phrases})")
     )
