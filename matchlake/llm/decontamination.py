@@ -22,8 +22,10 @@ from matchlake.operators.joins import BROADCAST_KEYS, salted_lookup
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# A ranked hash has its position in these low bits, so that the leftmost of equal hashes is least.
-_POSITION = 2**31 - 1
+# A pick is a hash with its place in the block in the low bits, so the leftmost of equals is least.
+_PLACE = 2**12 - 1
+_BLOCK_WINDOWS = 8
+_POSITION, _FINGERPRINT = f"block + int(pick & {_PLACE})", f"pick & ~{_PLACE}L AS fingerprint"
 
 
 @dataclass(frozen=True)
@@ -34,14 +36,25 @@ class Winnowing:
     choices: int
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """To `words` add `grams`, the hash at each position, and `picks`, the position kept."""
-        words = ", ".join(f"words[i + {n}]" for n in range(self.gram))
-        choices = ", ".join(f"ranked[i + {n}]" for n in range(self.choices))
-        least = f"least({choices})" if self.choices > 1 else choices
+        """A row per `block` of windows of `words`, with the `picks` of these windows in order.
+
+        A block has a fixed shape, so that its hashing is generated code; lambdas over a whole text
+        would be interpreted. The windows of a last block may reach beyond the words.
+        """
+        n_grams = _BLOCK_WINDOWS + self.choices - 1
+        last = f"greatest(size(words) - {self.gram + self.choices - 1}, 0)"
+        words = [F.xxhash64(F.get("words", F.col("block") + n)) for n in range(n_grams + self.gram - 1)]
+        grams = [
+            F.xxhash64(*_elements("hashes", n, self.gram)).bitwiseAND(~_PLACE).bitwiseOR(n)
+            for n in range(n_grams)
+        ]
+        choices = [_elements("grams", n, self.choices) for n in range(_BLOCK_WINDOWS)]
+        picks = [F.least(*among) if self.choices > 1 else among[0] for among in choices]
         return (
-            rows.withColumn("grams", _slide("words", self.gram, f"xxhash64({words})"))
-            .withColumn("ranked", F.expr(f"transform(grams, (h, i) -> h & ~{_POSITION}L | i)"))
-            .withColumn("picks", _slide("ranked", self.choices, f"int({least} & {_POSITION})"))
+            rows.withColumn("block", F.expr(f"explode(sequence(0, {last}, {_BLOCK_WINDOWS}))"))
+            .withColumn("hashes", F.array(*words))
+            .withColumn("grams", F.array(*grams))
+            .withColumn("picks", F.array(*picks))
         )
 
 
@@ -55,8 +68,8 @@ def find_contamination(
     Null and empty texts have no words, and texts of any length are used whole. Repeated items
     count once. An item without an id hits words but is not listed; without items nothing is hit.
     """
-    if not 1 <= gram <= window:
-        raise ValueError("gram must be between 1 and window")
+    if not 1 <= gram <= window <= _PLACE - _BLOCK_WINDOWS:
+        raise ValueError(f"1 <= gram <= window <= {_PLACE - _BLOCK_WINDOWS} must hold")
     texts = document_texts(docs, "string")
     items = (
         benchmark.select("item_id", _words().alias("words"))
@@ -91,10 +104,8 @@ def _words() -> Column:
     return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
 
 
-def _slide(array: str, width: int, value: str) -> Column:
-    """`value` for every position i at which `width` elements of `array` start."""
-    positions = f"sequence(0, size({array}) - {width})"
-    return F.expr(f"if(size({array}) < {width}, array(), transform({positions}, i -> {value}))")
+def _elements(array: str, start: int, count: int) -> list[Column]:
+    return [F.get(array, n) for n in range(start, start + count)]
 
 
 def _phrase(start: str, length: str) -> str:
@@ -110,19 +121,21 @@ def _schemes(items: DataFrame) -> list[Winnowing]:
 
 def _windows(items: DataFrame, scheme: Winnowing) -> DataFrame:
     """Each window with a fingerprint that every occurrence keeps, `lead` words from its start."""
-    window = (
-        f"struct({_phrase('i', 'length')} AS phrase, grams[picks[i]] AS fingerprint,"
-        " picks[i] - i AS lead)"
-    )
-    return scheme.apply(items.where(F.col("gram") == scheme.gram)).selectExpr(
-        "item_id", "length", f"inline(transform(sequence(0, size(words) - length), i -> {window}))"
+    blocks = scheme.apply(items.where(F.col("gram") == scheme.gram))
+    whole = "slice(picks, 1, greatest(size(words) - length - block + 1, 0))"
+    return blocks.selectExpr("*", f"posexplode({whole}) AS (shift, pick)").selectExpr(
+        "item_id",
+        "length",
+        f"{_phrase('block + shift', 'length')} AS phrase",
+        _FINGERPRINT,
+        f"{_POSITION} - (block + shift) AS lead",
     )
 
 
 def _fingerprints(texts: DataFrame, scheme: Winnowing) -> DataFrame:
-    kept = "transform(array_distinct(picks), i -> struct(i AS position, grams[i] AS fingerprint))"
-    words = texts.select("doc_id", _words().alias("words"))
-    return scheme.apply(words).selectExpr("doc_id", f"inline({kept})")
+    blocks = scheme.apply(texts.select("doc_id", _words().alias("words")))
+    kept = blocks.selectExpr("doc_id", "block", "explode(array_distinct(picks)) AS pick")
+    return kept.selectExpr("doc_id", f"{_POSITION} AS position", _FINGERPRINT)
 
 
 def _extended_hits(
