@@ -20,7 +20,7 @@ from matchlake.llm.tables import document_texts, read_table
 from matchlake.operators.joins import BROADCAST_KEYS, salted_lookup
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 
 # A pick is a hash with its place in the block in the low bits, so the leftmost of equals is least.
 _PLACE = 2**12 - 1
@@ -80,7 +80,7 @@ def find_contamination(
     windows, size = stored(reduce(DataFrame.union, (_windows(items, s) for s in schemes)))
     fingerprints = reduce(DataFrame.union, (_fingerprints(texts, s) for s in schemes))
     hits = _occurrences(_extended_hits(fingerprints, windows, size, texts), windows)
-    counts = texts.select("doc_id", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
+    counts = texts.select("doc_id", F.size(_words()).cast("long").alias("n_words"))
     return counts.join(hits, "doc_id", "left").withColumns(
         {name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")}
     )
@@ -100,8 +100,10 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _words() -> Column:
+    """Separators are made spaces, since a split at one plain character needs no regex engine."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
+    plain = F.translate(text, ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _elements(array: str, start: int, count: int) -> list[Column]:
