@@ -106,9 +106,11 @@ class Encoder:
         data, bounds = arrays.text_bytes(texts)
         rule = (cuts[0] + np.uint8(2) * cuts[1]).ravel()[data[:-1] * np.uint16(256) + data[1:]]
         is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[:-2] = (rule & 1) > 0
-        is_edge[1:-1] |= rule > 1
         is_edge[bounds] = True
+        # The last byte of a text and the first of the next are not neighbours.
+        rule[is_edge[1:-1]] = 0
+        is_edge[:-2] |= (rule & 1) > 0
+        is_edge[1:-1] |= rule > 1
         edges = np.flatnonzero(is_edge)
         chunks = arrays.binary_array(data, edges).dictionary_encode()
         encoded = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())

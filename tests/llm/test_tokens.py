@@ -64,6 +64,13 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(byte_level, word_
         assert_agrees_with_library(Tokenizer.from_file(encoding.path))
 
 
+def test_the_library_is_asked_about_a_repeated_word_once(byte_level, word_level):
+    for encoding in (byte_level, word_level):
+        encoder = Encoder(Path(encoding.path).read_text(encoding="utf-8"), encoding.end_id)
+        encoder.encode(pa.array([" again" * 3]))
+        assert b" again" in encoder._remembered
+
+
 def test_a_tokenizer_that_cannot_be_cut_is_given_whole_texts(byte_level):
     tokenizer = Tokenizer.from_file(byte_level.path)
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
