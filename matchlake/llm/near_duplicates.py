@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm import arrays
+from matchlake.llm.stars import as_stars
 from matchlake.llm.steps import (
     Batches,
     Columns,
@@ -32,7 +33,6 @@ from matchlake.llm.steps import (
     with_group_totals,
 )
 from matchlake.llm.tables import document_texts, read_table
-from matchlake.operators.graph import connected_components
 from matchlake.operators.joins import broadcast_if_small
 
 _TILE = ["leader", "low_block", "high_block"]
@@ -93,7 +93,7 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _linked_components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """(doc_id, component_id) of the documents that have a link."""
+    """(component_id, doc_id) of the documents from which a lesser id can be reached."""
     overlaps, size = stored(_overlaps(sketches, similarity))
     overlaps = broadcast_if_small(overlaps, size)
     members, _ = stored(sketches.join(overlaps, "doc_id"))
@@ -101,10 +101,11 @@ def _linked_components(sketches: DataFrame, texts: DataFrame, similarity: Simila
 
     with_leaders = members.selectExpr("*", "doc_id AS component_id", "doc_id = leader AS is_probe")
     links, _ = stored(_verified(_likely_pairs(with_leaders, similarity), texts, similarity))
-    components = _components(links)
+    stars = as_stars(links)
+    components = stars.toDF("component_id", "doc_id")
     unsettled, _ = stored(_unsettled(members.where("doc_id != leader"), components))
     more, found = stored(_verified(_likely_pairs(unsettled, similarity), texts, similarity))
-    return _components(links.union(more)) if found else components
+    return as_stars(stars.union(more)).toDF(*components.columns) if found else components
 
 
 def _overlaps(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -174,11 +175,6 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return map_batches(pairs, _verify, "low long, high long", similarity=similarity)
 
 
-def _components(links: DataFrame) -> DataFrame:
-    ends = links.selectExpr("struct(low, high) AS link", "explode(array(low, high)) AS doc_id")
-    return stored(connected_components(ends, "link", "doc_id").drop("component_size"))[0]
-
-
 def _sketch(batches: Batches, similarity: Similarity) -> Columns:
     for batch in arrays.text_slices(batches):
         data, bounds = arrays.text_bytes(batch["text"])
