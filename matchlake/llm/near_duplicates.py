@@ -6,12 +6,14 @@ estimates its similarity, and the pairs that pass are verified on their real shi
 
 A list is never expanded into all its pairs. Its members are first compared with its leader only,
 which links a group of near copies of any size in linear work. Then just the members that are
-still in different components are compared, in tiles of bounded size.
+still in different components are compared, in tiles of bounded size. There a parity bitmap
+(Sandes, Teodoro and Melo, 2020) proves most near misses apart, which spares shuffling their texts.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, pairwise
@@ -28,15 +30,17 @@ from matchlake.llm.steps import (
     Batches,
     Columns,
     map_batches,
+    sift,
     spread_lookup,
     stored,
     with_group_totals,
 )
 from matchlake.llm.tables import document_texts, read_table
-from matchlake.operators.joins import broadcast_if_small
 
 _TILE = ["leader", "low_block", "high_block"]
 _PADDING = np.iinfo(np.int64).max
+_PARITY_BITS = 8192
+_SKETCH = "doc_id long, n_shingles long, sketch array<long>"
 
 
 @dataclass(frozen=True)
@@ -60,6 +64,10 @@ class Similarity:
         binomial = (comb(size, n) * chance**n * (1 - chance) ** (size - n) for n in range(size))
         return max(1, sum(tail <= self.miss_rate for tail in accumulate(binomial)))
 
+    def most_unshared(self, total: np.ndarray) -> np.ndarray:
+        """How many of two linked documents' `total` shingles can be in just one of them."""
+        return total * (100 - self.percent) // (100 + self.percent)
+
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (least doc_id reachable) and kept.
@@ -69,8 +77,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     Texts of any length are used whole; an empty table gives an empty result.
     """
     texts = document_texts(docs)
-    schema = "doc_id long, n_shingles long, digest binary, sketch array<long>"
-    sketches, _ = stored(map_batches(texts, _sketch, schema, similarity=similarity))
+    sketches, _ = stored(_sketches(texts, similarity, "digest", _digest))
     originals, _ = stored(
         sketches.where("n_shingles > 0")
         .groupBy("digest", "n_shingles")
@@ -92,12 +99,18 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, sf_dir, "documents"))
 
 
+def _sketches(texts: DataFrame, similarity: Similarity, name: str, summary: Callable) -> DataFrame:
+    """Each text's sketch and, in the column `name`, the `summary` of all its shingle hashes."""
+    schema = f"{_SKETCH}, {name} binary"
+    return map_batches(texts, _sketch, schema, similarity=similarity, summary=summary)
+
+
 def _linked_components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """(component_id, doc_id) of the documents from which a lesser id can be reached."""
-    overlaps, size = stored(_overlaps(sketches, similarity))
-    overlaps = broadcast_if_small(overlaps, size)
-    members, _ = stored(sketches.join(overlaps, "doc_id"))
-    texts, _ = stored(texts.join(overlaps, "doc_id", "left_semi"))
+    overlaps, _ = stored(_overlaps(sketches, similarity))
+    overlapping, _ = sift(texts, overlaps)
+    texts, _ = stored(overlapping.join(overlaps, "doc_id", "left_semi"))
+    members, _ = stored(_sketches(texts, similarity, "parity", parity).join(overlaps, "doc_id"))
 
     with_leaders = members.selectExpr("*", "doc_id AS component_id", "doc_id = leader AS is_probe")
     links, _ = stored(_verified(_likely_pairs(with_leaders, similarity), texts, similarity))
@@ -175,7 +188,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return map_batches(pairs, _verify, "low long, high long", similarity=similarity)
 
 
-def _sketch(batches: Batches, similarity: Similarity) -> Columns:
+def _sketch(batches: Batches, similarity: Similarity, summary: Callable) -> Columns:
     for batch in arrays.text_slices(batches):
         data, bounds = arrays.text_bytes(batch["text"])
         words = arrays.find_words(arrays.not_white_space(data), bounds)
@@ -192,28 +205,37 @@ def _sketch(batches: Batches, similarity: Similarity) -> Columns:
         yield (
             batch["doc_id"],
             [len(values) for values in sets],
-            [hashlib.blake2b(values, digest_size=16).digest() for values in sets],
             [values[: similarity.sketch_size] for values in sets],
+            [summary(values) for values in sets],
         )
 
 
+def _digest(hashes: np.ndarray) -> bytes:
+    return hashlib.blake2b(hashes, digest_size=16).digest()
+
+
+def parity(hashes: np.ndarray) -> bytes:
+    """A bitmap in which each hash flips one bit: two sets differ at least as much as theirs do."""
+    return np.packbits(np.bincount(hashes % _PARITY_BITS, minlength=_PARITY_BITS) % 2 > 0).tobytes()
+
+
 def _screen_tiles(batches: Batches, similarity: Similarity) -> Columns:
     least_share = similarity.least_shared / similarity.sketch_size
     for batch in arrays.whole_groups(batches, _TILE, 16 * similarity.block_rows):
         names = [*_TILE, "block", "doc_id", "component_id", "n_shingles"]
         leader, low, high, block, ids, component, size = (arrays.numbers(batch, n) for n in names)
         sketches = _padded(batch["sketch"], similarity.sketch_size)
+        parities = arrays.text_bytes(batch["parity"])[0].view(np.uint64).reshape(len(batch), -1)
         pairs = [np.empty((2, 0), np.int64)]
         for start, end in pairwise(arrays.run_bounds(leader, low, high)):
             rows = np.arange(start, end)
             facing = rows[block[rows] == high[start]]
             for probe in rows[block[rows] == low[start]]:
                 others = facing[facing > probe] if low[start] == high[start] else facing
-                others = others[
-                    (component[others] != component[probe])
-                    & (100 * size[others] >= similarity.percent * size[probe])
-                    & (100 * size[probe] >= similarity.percent * size[others])
-                ]
+                others = others[component[others] != component[probe]]
+                flipped = np.bitwise_count(parities[others] ^ parities[probe]).sum(1, np.int64)
+                unshared = np.maximum(flipped, np.abs(size[others] - size[probe]))
+                others = others[unshared <= similarity.most_unshared(size[others] + size[probe])]
                 alike = ids[others[union_estimates(sketches[probe], sketches[others]) >= least_share]]
                 pairs.append([np.minimum(alike, ids[probe]), np.maximum(alike, ids[probe])])
         yield np.concatenate(pairs, axis=1)

@@ -5,6 +5,7 @@ from matchlake.llm.near_duplicates import (
     Similarity,
     near_duplicate_groups,
     near_duplicates,
+    parity,
     union_estimates,
 )
 from tests.compare import assert_same_table, rows_of
@@ -42,6 +43,19 @@ def test_the_estimate_looks_only_at_the_smallest_values_of_the_union():
     assert list(union_estimates(np.array([1, 2, 3, 9]), others)) == [1, 0.25, 0]
 
 
+@pytest.mark.parametrize(("size", "shift", "least"), [(50, 0, 0), (400, 60, 110), (90_000, 30_000, 1)])
+def test_parities_never_differ_in_more_bits_than_the_sets_in_members(size, shift, least):
+    hashes = np.random.default_rng(0).integers(-(2**63), 2**63, size + shift)
+    flipped = int.from_bytes(parity(hashes[:size])) ^ int.from_bytes(parity(hashes[shift:]))
+    assert least <= flipped.bit_count() <= 2 * shift
+
+
+def test_the_limit_on_unshared_shingles_is_the_threshold_exactly():
+    common, unshared = np.indices((60, 60))
+    within = unshared <= Similarity().most_unshared(2 * common + unshared)
+    assert np.array_equal(within, 100 * common >= 75 * (common + unshared))
+
+
 def test_a_lower_miss_rate_lets_more_pairs_through():
     assert Similarity(miss_rate=1e-12).least_shared < Similarity().least_shared < 0.75 * 64
 
