@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
@@ -12,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matchlake.operators.joins import BROADCAST_KEYS
-from matchlake.session import scoped_settings
+from matchlake.session import bound_arrow_batches, scoped_settings
 from matchlake.sources.location import materialize
 from matchlake.sources.shipping import ship_package
 
@@ -31,6 +33,7 @@ _BITS = " | ".join(f"shiftleft(1L, hash(doc_id, {n}) & 63)" for n in range(3))
 def map_batches(rows: DataFrame, task: Callable[..., Columns], schema: str, **options) -> DataFrame:
     """Run `task(batches, **options)` on each partition; it yields the columns of `schema`."""
     ship_package(rows.sparkSession)
+    bound_arrow_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     return rows.mapInArrow(partial(_typed, partial(task, **options), to_arrow_schema(fields)), fields)
 
@@ -100,3 +103,11 @@ def _typed(task: Callable[[Batches], Columns], schema: pa.Schema, batches: Batch
         ]
         if len(arrays[0]):
             yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+    _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    """Spark reuses Python workers, whose allocators would each keep the most they ever held."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

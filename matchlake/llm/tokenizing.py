@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise, product
@@ -11,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -19,11 +21,16 @@ from matchlake.errors import MissingInput
 from matchlake.llm import arrays
 
 ID = np.dtype("<u4")
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 
-# About 100 MB in each Python worker.
+# At most 56 MB in each Python worker.
 _REMEMBERED_CHUNKS = 1 << 20
+_REMEMBERED_BYTES = 1 << 25
 _REMEMBERED_LENGTH = 48
+_SLOT_BITS = 22
+
+# In one call the library takes many times the memory of the words that it is given.
+_ASKED_BYTES = 1 << 14
 
 # The first bytes of Unicode's white space characters beyond ASCII.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -55,7 +62,7 @@ class Encoding:
 
 
 class Encoder:
-    """Gives the library's ids for whole texts, but asks it about each distinct word only once.
+    """Gives the library's ids for whole texts, but asks it only about words not met lately.
 
     Texts are cut only where the usual word patterns cut anyway, whatever stands around. A
     tokenizer that disagrees on a set of probe texts is given whole texts instead.
@@ -63,7 +70,6 @@ class Encoder:
 
     def __init__(self, definition: str, end_id: int) -> None:
         self._definition, self._end_id = definition, end_id
-        self._remembered: dict[bytes, bytes] = {}
 
     @cached_property
     def id_bits(self) -> int:
@@ -75,6 +81,10 @@ class Encoder:
         ids, bounds = self._encode(texts, self._cuts)
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
+    @cached_property
+    def _remembered(self) -> _Memo:
+        return _Memo()
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -113,22 +123,69 @@ class Encoder:
         is_edge[1:-1] |= rule > 1
         edges = np.flatnonzero(is_edge)
         chunks = arrays.binary_array(data, edges).dictionary_encode()
-        encoded = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_edges = arrays.text_bytes(pa.array(encoded, pa.large_binary()).take(chunks.indices))
+        ids, id_edges = arrays.text_bytes(self._look_up(chunks.dictionary).take(chunks.indices))
         return ids.view(ID), id_edges[np.searchsorted(edges, bounds)] // ID.itemsize
 
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
         """The ids of each chunk, as bytes."""
-        if len(self._remembered) > _REMEMBERED_CHUNKS:
-            self._remembered.clear()
-        encoded = list(map(self._remembered.get, chunks))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        words = [chunks[place].decode(errors="replace") for place in new]
-        result = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(result.ids, ID).tobytes()
-        edges = np.searchsorted(result.word_ids, np.arange(len(new) + 1)) * ID.itemsize
-        for place, (start, end) in zip(new, pairwise(edges.tolist())):
-            encoded[place] = ids[start:end]
-            if len(chunks[place]) <= _REMEMBERED_LENGTH:
-                self._remembered[chunks[place]] = encoded[place]
-        return encoded
+        encoded = self._remembered.get(chunks)
+        new = chunks.filter(encoded.is_null())
+        ids = pa.array(self._ask(new.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        self._remembered.add(new, ids)
+        return pc.replace_with_mask(encoded, encoded.is_null(), ids)
+
+    def _ask(self, chunks: list[bytes]) -> Iterator[bytes]:
+        """The library's ids for each chunk, in calls of bounded size. No chunk is cut."""
+        calls = arrays.bounds_of(list(map(len, chunks)))[1:] // _ASKED_BYTES
+        for first, last in pairwise(arrays.run_bounds(calls)):
+            words = [chunk.decode(errors="replace") for chunk in chunks[first:last]]
+            result = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(result.ids, ID).tobytes()
+            edges = np.searchsorted(result.word_ids, np.arange(len(words) + 1)) * ID.itemsize
+            yield from (ids[start:end] for start, end in pairwise(edges.tolist()))
+
+
+class _Memo:
+    """The ids of short chunks, in arrays of a fixed size that start afresh when they are full.
+
+    Chunks and their ids alternate in one buffer. A hash only says where to look: bytes decide.
+    """
+
+    def __init__(self) -> None:
+        self._data = np.zeros(_REMEMBERED_BYTES, np.uint8)
+        self._bounds = np.zeros(2 * _REMEMBERED_CHUNKS + 1, np.int32)
+        self._places = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._clear()
+
+    def __contains__(self, chunk: bytes) -> bool:
+        return self.get(pa.array([chunk]))[0].is_valid
+
+    def get(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk, or null."""
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        held = pa.Array.from_buffers(pa.binary(), self._size, buffers)
+        places = self._places[self._slots(chunks)]
+        unknown = pc.not_equal(held.take(places), chunks).to_numpy(zero_copy_only=False)
+        return held.take(pa.array(places + 1, mask=unknown)).cast(pa.large_binary())
+
+    def add(self, chunks: pa.Array, ids: pa.Array) -> None:
+        short = np.flatnonzero(pc.binary_length(chunks).to_numpy() <= _REMEMBERED_LENGTH)
+        alternating = np.stack([short, short + len(chunks)], axis=1).ravel()
+        data, bounds = arrays.text_bytes(pa.concat_arrays([chunks, ids]).take(alternating))
+        first, start = self._size, int(self._bounds[self._size])
+        if first + len(bounds) > len(self._bounds) or start + len(data) > len(self._data):
+            self._clear()
+            return
+        self._data[start : start + len(data)] = data
+        self._bounds[first : first + len(bounds)] = start + bounds
+        self._size += len(alternating)
+        self._places[self._slots(chunks.take(short))] = np.arange(first, self._size, 2)
+
+    def _clear(self) -> None:
+        """All slots lead to the empty chunk, which has no ids."""
+        self._places[:], self._size = 0, 2
+
+    @staticmethod
+    def _slots(chunks: pa.Array) -> np.ndarray:
+        data, bounds = arrays.text_bytes(chunks)
+        return arrays.range_hashes(data, bounds[:-1], bounds[1:]) >> (64 - _SLOT_BITS)

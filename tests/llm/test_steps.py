@@ -1,4 +1,4 @@
-"""The id filter and the components of links."""
+"""Arrow tasks, the id filter and the components of links."""
 
 import random
 from itertools import pairwise
@@ -6,10 +6,21 @@ from itertools import pairwise
 import pytest
 
 from matchlake.llm.stars import as_stars
-from matchlake.llm.steps import sift
+from matchlake.llm.steps import map_batches, sift
 from tests.compare import rows_of
 
 
+def test_a_task_gets_long_texts_whole_and_a_few_megabytes_at_a_time(spark):
+    def measure(batches):
+        for batch in batches:
+            yield [[sum(map(len, batch["text"].to_pylist()))]]
+
+    docs = spark.range(0, 300, 1, 1).selectExpr("rpad(string(id), 100000, 'x') AS text")
+    sizes = [row.size for row in map_batches(docs, measure, "size long").collect()]
+    assert sum(sizes) == 30_000_000
+    assert max(sizes) < 5_000_000
+
+
 @pytest.mark.parametrize("named_ids", [[], [7, 7], list(range(-5000, 5000, 3))])
 def test_sifting_loses_no_document_and_lets_few_others_through(spark, named_ids):
     docs = spark.range(-5000, 5000).selectExpr("id AS doc_id", "string(id) AS text")

@@ -1,6 +1,7 @@
 """Encoding, the packed file format and sequence packing."""
 
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 from itertools import accumulate, pairwise
@@ -12,6 +13,7 @@ import pytest
 from pyspark.errors import PySparkException
 from tokenizers import Tokenizer, pre_tokenizers
 
+from matchlake.llm import tokenizing
 from matchlake.llm.best_fit import best_fit
 from matchlake.llm.packing import assemble_sequences, pack_documents, packed_sequence_layout
 from matchlake.llm.token_files import read_token_files, token_file_round_trip, write_token_files
@@ -71,6 +73,31 @@ def test_the_library_is_asked_about_a_repeated_word_once(byte_level, word_level)
         assert b" again" in encoder._remembered
 
 
+def test_new_words_do_not_make_an_encoder_hold_more_memory(word_level):
+    encoder = Encoder(Path(word_level.path).read_text(encoding="utf-8"), word_level.end_id)
+    encoder.encode(pa.array(["first words"]))
+    texts = pa.array([" ".join(f"w{n}" for n in range(50_000))])
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert b" w49999" in encoder._remembered
+    assert held < 1 << 20
+
+
+@pytest.mark.parametrize(
+    ("bound", "size"), [("_REMEMBERED_CHUNKS", 300), ("_REMEMBERED_BYTES", 5000), ("_SLOT_BITS", 2)]
+)
+def test_ids_stay_exact_when_remembered_words_overflow_or_collide(word_level, monkeypatch, bound, size):
+    monkeypatch.setattr(tokenizing, bound, size)
+    encoder = Encoder(Path(word_level.path).read_text(encoding="utf-8"), word_level.end_id)
+    texts = numbered([*ODD_TEXTS, "xy" * 20_000, prose(0, 9000), *(prose(n, 90, 500) for n in range(30))])
+    for doc_id, expected in library_ids(word_level, texts).items():
+        assert encoder.encode(pa.array([texts[doc_id] or ""]))[0].tolist() == expected.tolist()
+
+
 def test_a_tokenizer_that_cannot_be_cut_is_given_whole_texts(byte_level):
     tokenizer = Tokenizer.from_file(byte_level.path)
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
