@@ -2,15 +2,17 @@
 
 Each word is masked in turn and predicted from both sides:
 
-    P(word | neighbours) = P(class of the word | neighbours) * P(word | its class)
+    P(word | neighbours) = P(its class | neighbours) * P(word | its class, neighbours)
 
-The first factor is a `WindowNetwork`. It is trained in rounds, in which every task descends on its
-own documents and Spark averages the weights; each epoch covers all documents. The second comes
-from exact counts of every word: the frequent ones are broadcast, and the rest are joined.
+The first factor is a `WindowNetwork`, the second a `TreeSoftmax`. Both start from exact counts of
+every word and are trained in rounds, in which every task descends on its own documents and Spark
+averages the weights; each epoch covers all documents. Listed words are broadcast and have a leaf
+each. The rest reach a leaf by their hash, and divide it by their own counts, which are joined.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
@@ -26,10 +28,13 @@ from matchlake.llm import arrays
 from matchlake.llm.steps import Batches, Columns, map_batches, stored
 from matchlake.llm.tables import document_texts, read_table
 from matchlake.llm.window_network import PADDING, RmsProp, WindowNetwork
+from matchlake.llm.word_tree import TreeSoftmax, WordTrees
 
 # A word is known by a hash whose two low bits tell its shape: capital first, punctuation last.
 _SHAPES = 4
 _COUNTED_SLICES = 32
+_HASHED_LEAVES = 1 << 18
+_BLOCK_BYTES = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -45,21 +50,31 @@ class Training:
     learning_rate: float = 0.01
     batch_words: int = 1024
     listed_words: int = 1 << 19
+    softmax: TreeSoftmax = TreeSoftmax()
+    softmax_rate_factor: float = 30
+
+    def parts(self, weights: np.ndarray) -> list[np.ndarray]:
+        """The weights of the network and those of the softmax."""
+        return np.split(weights, [-self.softmax.size])
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The listed words. The arrays have one more entry per shape, for words that are not listed."""
+    """Entries are the listed words, the hashed leaves in use, and one per shape for new words."""
 
     words: pd.Index
+    unlisted_entries: np.ndarray
     inputs: np.ndarray
     classes: np.ndarray
-    log_share_of_class: np.ndarray
+    trees: WordTrees
+    log_share_of_leaf: np.ndarray
     class_shares: np.ndarray
 
     def entries(self, words: np.ndarray) -> np.ndarray:
         found = self.words.get_indexer(words)
-        return np.where(found < 0, len(self.words) + words % _SHAPES, found)
+        unlisted = np.flatnonzero(found < 0)
+        found[unlisted] = self.unlisted_entries[words[unlisted] % _HASHED_LEAVES]
+        return found
 
 
 @dataclass(frozen=True)
@@ -101,6 +116,7 @@ def fit_masked_model(docs: DataFrame, training: Training = Training()) -> Masked
     vocabulary, unlisted = _vocabulary(counts, training)
     known = docs.sparkSession.sparkContext.broadcast(vocabulary)
     weights = training.network.initial_weights(vocabulary.class_shares)
+    weights = np.concatenate([weights, training.softmax.initial_weights()])
     for step in range(training.epochs * training.rounds):
         epoch, number = divmod(step, training.rounds)
         lot = F.pmod(F.xxhash64("doc_id", F.lit(epoch)), F.lit(2**training.rounds - 1)) + 1
@@ -117,34 +133,36 @@ def pseudo_likelihood_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _vocabulary(counts: DataFrame, training: Training) -> tuple[Vocabulary, DataFrame]:
     """List whole octaves of frequency while they fit; also return the counts of the others."""
-    octaves = (
-        counts.selectExpr("length(bin(uses)) AS octave", f"pmod(word, {_SHAPES}) AS shape", "uses")
-        .groupBy("octave", "shape")
-        .agg(F.count("*"), F.sum("uses"))
-    )
-    words, uses = np.zeros((2, 64, _SHAPES), np.int64)
-    for octave, shape, *totals in octaves.collect():
-        words[octave, shape], uses[octave, shape] = totals
-    lowest = max(1, int(np.sum(np.cumsum(words.sum(axis=1)[::-1]) > training.listed_words)))
+    words = np.zeros(64, np.int64)
+    for octave, size in counts.groupBy(F.length(F.bin("uses"))).count().collect():
+        words[octave] = size
+    lowest = max(1, int(np.sum(np.cumsum(words[::-1]) > training.listed_words)))
     is_listed = F.col("uses") >= 2 ** (lowest - 1)
     listed = counts.where(is_listed).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
     columns = (listed[name].to_numpy() for name in ("word", "uses"))
-    return _classify(*columns, uses[:lowest].sum(axis=0), training.network), counts.where(~is_listed)
+    unlisted, leaf_uses = counts.where(~is_listed), np.zeros(_HASHED_LEAVES, np.int64)
+    leaves = unlisted.groupBy(F.pmod("word", F.lit(_HASHED_LEAVES))).sum("uses").toArrow()
+    leaf_uses[leaves[0].to_numpy()] = leaves[1].to_numpy()
+    return _classify(*columns, leaf_uses, training.network), unlisted
 
 
 def _classify(
-    words: np.ndarray, uses: np.ndarray, unlisted_uses: np.ndarray, network: WindowNetwork
+    words: np.ndarray, uses: np.ndarray, leaf_uses: np.ndarray, network: WindowNetwork
 ) -> Vocabulary:
     """Half the classes are single frequent words; the rest are shapes in bands of equal mass.
 
-    A word too rare for an embedding of its own is represented by its class.
+    A class is only the first step to a word: its tree leads on to each entry. The network sees a
+    rare neighbour as its class, while the softmax sees every neighbour's entry.
     """
     bands = network.classes // (2 * _SHAPES)
     singles = network.classes - bands * _SHAPES
-    shapes = np.concatenate([words % _SHAPES, np.arange(_SHAPES)])
-    mass = np.concatenate([uses, unlisted_uses + 1])
+    leaves = np.flatnonzero(leaf_uses)
+    shapes = np.concatenate([words, leaves, np.arange(_SHAPES)]) % _SHAPES
+    mass = np.concatenate([uses, leaf_uses[leaves], np.ones(_SHAPES, np.int64)])
     rank = np.arange(len(mass))
-    is_listed = rank < len(words)
+    unlisted_entries = np.tile(rank[-_SHAPES:], _HASHED_LEAVES // _SHAPES)
+    unlisted_entries[leaves] = rank[len(words) : -_SHAPES]
+    is_listed, is_seen = rank < len(words), rank < len(words) + len(leaves)
     is_single = is_listed & (rank < singles)
     banded = np.where(is_single, 0, mass)
     band = (np.cumsum(banded) - banded) * bands // banded.sum()
@@ -153,9 +171,11 @@ def _classify(
     own_input = PADDING + 1 + network.classes + rank
     return Vocabulary(
         words=pd.Index(words),
-        inputs=np.where(is_listed & (own_input < network.inputs), own_input, PADDING + 1 + classes),
+        unlisted_entries=unlisted_entries,
+        inputs=np.where(is_seen & (own_input < network.inputs), own_input, PADDING + 1 + classes),
         classes=classes,
-        log_share_of_class=np.log(np.where(is_listed, mass, 1) / class_mass[classes]),
+        trees=WordTrees.grow(classes, mass),
+        log_share_of_leaf=np.where(is_listed, 0, -np.log(mass)),
         class_shares=class_mass / class_mass.sum(),
     )
 
@@ -165,13 +185,10 @@ def _train_round(
 ) -> np.ndarray:
     """The mean of the tasks' weights, each counting by the words that it has learnt from."""
     options = {"training": training, "weights": weights, "known": known, "rate": rate}
-    means = (
-        map_batches(texts, _descend, "place int, weight float, words long", **options)
-        .groupBy("place")
-        .agg(F.expr("float(sum(weight * words) / sum(words)) AS weight"))
-        .toArrow()
-    )
-    return means.sort_by("place")["weight"].to_numpy() if len(means) else weights
+    changes = map_batches(texts, _descend, "block int, change binary, words long", **options)
+    means = map_batches(changes.repartition("block"), _average, "block int, change array<float>")
+    means = stored(means)[0].toArrow().sort_by("block")
+    return weights + means["change"].combine_chunks().flatten().to_numpy() if len(means) else weights
 
 
 def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -187,6 +204,14 @@ def _count_words(batches: Batches) -> Columns:
         yield arrays.distinct_counts(np.concatenate(gathered))
 
 
+def _contexts(
+    entries: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary, network: WindowNetwork
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's neighbours, as the network takes them and as the softmax does."""
+    inputs, ranks = vocabulary.inputs[entries], PADDING + 1 + entries
+    return network.windows(inputs, bounds), network.windows(ranks, bounds)
+
+
 def _minibatches(size: int, training: Training) -> Iterator[slice]:
     """Every n-th word, so that each step sees many documents."""
     steps = -(-size // training.batch_words)
@@ -196,28 +221,48 @@ def _minibatches(size: int, training: Training) -> Iterator[slice]:
 def _descend(
     batches: Batches, training: Training, weights: np.ndarray, known: Broadcast, rate: float
 ) -> Columns:
-    vocabulary, network, descent, seen = known.value, training.network, RmsProp(weights, rate), 0
+    vocabulary, network, softmax = known.value, training.network, training.softmax
+    class_weights, word_weights = training.parts(weights.copy())
+    descent, seen = RmsProp(class_weights, rate), 0
+    state = word_weights, softmax.initial_squares(), rate * training.softmax_rate_factor
     for batch in arrays.text_slices(batches):
         words, bounds = _words(batch)
         entries = vocabulary.entries(words)
-        windows = network.windows(vocabulary.inputs[entries], bounds)
+        windows, neighbours = _contexts(entries, bounds, vocabulary, network)
         targets = vocabulary.classes[entries]
         for chosen in _minibatches(len(words), training):
             descent.step(network.gradient(descent.weights, windows[chosen], targets[chosen]))
+            softmax.descend(*state, vocabulary.trees, neighbours[chosen], entries[chosen])
         seen += len(words)
     if seen:
-        yield np.arange(len(weights)), descent.weights, np.full(len(weights), seen)
+        change = np.concatenate([descent.weights, word_weights]) - weights
+        data = change.astype(np.float16).view(np.uint8)
+        blocks = arrays.binary_array(data, np.append(np.arange(0, len(data), _BLOCK_BYTES), len(data)))
+        yield np.arange(len(blocks)), blocks, np.full(len(blocks), seen)
+
+
+def _average(batches: Batches) -> Columns:
+    sums, totals = defaultdict(float), defaultdict(int)
+    for batch in batches:
+        for block, change, words in zip(*batch.to_pydict().values()):
+            sums[block] += words * np.frombuffer(change, np.float16).astype(float)
+            totals[block] += words
+    yield list(sums), [(sums[block] / totals[block]).astype(np.float32) for block in sums]
 
 
 def _score(batches: Batches, training: Training, weights: np.ndarray, known: Broadcast) -> Columns:
-    vocabulary, network = known.value, training.network
+    vocabulary, network, softmax = known.value, training.network, training.softmax
+    class_weights, word_weights = training.parts(weights)
     for batch in arrays.text_slices(batches):
         words, bounds = _words(batch)
         entries = vocabulary.entries(words)
-        windows = network.windows(vocabulary.inputs[entries], bounds)
-        targets, logs = vocabulary.classes[entries], vocabulary.log_share_of_class[entries]
+        windows, neighbours = _contexts(entries, bounds, vocabulary, network)
+        targets, logs = vocabulary.classes[entries], vocabulary.log_share_of_leaf[entries]
         for chosen in _minibatches(len(words), training):
-            logs[chosen] += network.log_probabilities(weights, windows[chosen], targets[chosen])
+            logs[chosen] += network.log_probabilities(class_weights, windows[chosen], targets[chosen])
+            logs[chosen] += softmax.log_probabilities(
+                word_weights, vocabulary.trees, neighbours[chosen], entries[chosen]
+            )
         unlisted = np.flatnonzero(entries >= len(vocabulary.words))
         yield (
             batch["doc_id"],

@@ -7,6 +7,7 @@ import pytest
 
 from matchlake.llm.pseudo_likelihood import Training, fit_masked_model, pseudo_likelihood_scores
 from matchlake.llm.window_network import WindowNetwork
+from matchlake.llm.word_tree import TreeSoftmax, WordTrees
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, sample_texts, untidy
 
@@ -65,6 +66,33 @@ def test_held_out_text_in_order_beats_the_same_words_shuffled(spark):
     assert 1000 < unseen < math.inf
 
 
+@pytest.mark.parametrize("listed_words", [0, 10_000])
+def test_neighbours_tell_apart_words_of_the_same_frequency_and_shape(spark, listed_words):
+    chance = random.Random(0)
+
+    def text(shift: int = 0) -> str:
+        numbers = chance.sample(range(100), 100)
+        return " ".join(f"open{n} middle close{(n + shift) % 100}" for n in numbers)
+
+    corpus = documents(spark, {n: text() for n in range(3000)}).repartition(3)
+    model = fit_masked_model(corpus, Training(listed_words=listed_words))
+    scores = model.score(documents(spark, {1: text(), 2: text(shift=1)}))
+    matched, mismatched = (row.pseudo_perplexity for row in sorted(scores.collect()))
+    # Knowing only the class would leave some 30 words to choose from, for a perplexity over 7.
+    assert 1 <= matched < 4
+    assert mismatched > 50
+
+
+def test_the_words_of_each_class_share_a_probability_of_one_in_any_context():
+    chance, softmax = np.random.default_rng(0), TreeSoftmax(vectors=16)
+    classes = np.append(chance.integers(0, 3, 99), 3)
+    trees = WordTrees.grow(classes, chance.integers(1, 1000, 100))
+    weights = chance.normal(size=softmax.size)
+    for window in chance.integers(0, 100, (5, 4)):
+        logs = softmax.log_probabilities(weights, trees, np.tile(window, (100, 1)), np.arange(100))
+        assert np.bincount(classes, np.exp(logs)) == pytest.approx(np.ones(4))
+
+
 def test_an_empty_table_has_no_scores(spark):
     docs = documents(spark, {})
     assert rows_of(fit_masked_model(docs).score(docs)) == []
