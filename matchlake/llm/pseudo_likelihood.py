@@ -33,8 +33,13 @@ from matchlake.llm.word_tree import TreeSoftmax, WordTrees
 # A word is known by a hash whose two low bits tell its shape: capital first, punctuation last.
 _SHAPES = 4
 _COUNTED_SLICES = 32
+# Words that share this many high bits are shuffled as one row, which costs less than a row each.
+_PREFIX_BITS = 12
 _HASHED_LEAVES = 1 << 18
 _BLOCK_BYTES = 1 << 12
+# Words scored in one call: the network's layers should fit the cache, a tree's levels be long.
+_NETWORK_RUN = 1 << 10
+_SOFTMAX_RUN = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -111,8 +116,7 @@ class MaskedModel:
 def fit_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
     """Count and train on every word of every document. An empty table gives an untrained model."""
     texts = document_texts(docs)
-    counts = map_batches(texts, _count_words, "word long, uses long").groupBy("word")
-    counts, _ = stored(counts.agg(F.sum("uses").alias("uses")))
+    counts, _ = stored(_word_counts(texts))
     vocabulary, unlisted = _vocabulary(counts, training)
     known = docs.sparkSession.sparkContext.broadcast(vocabulary)
     weights = training.network.initial_weights(vocabulary.class_shares)
@@ -131,6 +135,17 @@ def pseudo_likelihood_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fit_masked_model(docs).score(docs)
 
 
+def _word_counts(texts: DataFrame) -> DataFrame:
+    return (
+        map_batches(texts, _count_words, "prefix long, words array<long>, uses array<long>")
+        .repartition("prefix")
+        .selectExpr("prefix", "uses", "posexplode(words) AS (place, word)")
+        .groupBy("prefix", "word")
+        .agg(F.expr("sum(uses[place]) AS uses"))
+        .drop("prefix")
+    )
+
+
 def _vocabulary(counts: DataFrame, training: Training) -> tuple[Vocabulary, DataFrame]:
     """List whole octaves of frequency while they fit; also return the counts of the others."""
     words = np.zeros(64, np.int64)
@@ -201,21 +216,30 @@ def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def _count_words(batches: Batches) -> Columns:
     hashes = (_words(batch)[0] for batch in arrays.text_slices(batches))
     for gathered in batched(hashes, _COUNTED_SLICES):
-        yield arrays.distinct_counts(np.concatenate(gathered))
+        words, uses = arrays.distinct_counts(np.concatenate(gathered))
+        prefixes = words >> (64 - _PREFIX_BITS)
+        runs = arrays.run_bounds(prefixes)
+        yield prefixes[runs[:-1]], *(pa.ListArray.from_arrays(runs, part) for part in (words, uses))
 
 
 def _contexts(
     entries: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary, network: WindowNetwork
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each word's neighbours, as the network takes them and as the softmax does."""
-    inputs, ranks = vocabulary.inputs[entries], PADDING + 1 + entries
+    inputs, ranks = np.array([vocabulary.inputs[entries], PADDING + 1 + entries], np.int32)
     return network.windows(inputs, bounds), network.windows(ranks, bounds)
 
 
-def _minibatches(size: int, training: Training) -> Iterator[slice]:
+def _minibatches(training: Training, *columns: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Every n-th word, so that each step sees many documents."""
+    size = len(columns[0])
     steps = -(-size // training.batch_words)
-    return (slice(first, None, steps) for first in range(steps))
+    chosen = [np.arange(first, size, steps) for first in range(steps)]
+    return zip(*([column.take(rows, axis=0) for rows in chosen] for column in columns))
+
+
+def _runs(size: int, length: int) -> Iterator[slice]:
+    return (slice(start, start + length) for start in range(0, size, length))
 
 
 def _descend(
@@ -229,10 +253,10 @@ def _descend(
         words, bounds = _words(batch)
         entries = vocabulary.entries(words)
         windows, neighbours = _contexts(entries, bounds, vocabulary, network)
-        targets = vocabulary.classes[entries]
-        for chosen in _minibatches(len(words), training):
-            descent.step(network.gradient(descent.weights, windows[chosen], targets[chosen]))
-            softmax.descend(*state, vocabulary.trees, neighbours[chosen], entries[chosen])
+        # The factors share no weights. One after the other, each stays in the CPU cache.
+        for minibatch in _minibatches(training, windows, vocabulary.classes[entries]):
+            descent.step(network.gradient(descent.weights, *minibatch))
+        softmax.descend(*state, vocabulary.trees, _minibatches(training, neighbours, entries))
         seen += len(words)
     if seen:
         change = np.concatenate([descent.weights, word_weights]) - weights
@@ -258,10 +282,11 @@ def _score(batches: Batches, training: Training, weights: np.ndarray, known: Bro
         entries = vocabulary.entries(words)
         windows, neighbours = _contexts(entries, bounds, vocabulary, network)
         targets, logs = vocabulary.classes[entries], vocabulary.log_share_of_leaf[entries]
-        for chosen in _minibatches(len(words), training):
-            logs[chosen] += network.log_probabilities(class_weights, windows[chosen], targets[chosen])
-            logs[chosen] += softmax.log_probabilities(
-                word_weights, vocabulary.trees, neighbours[chosen], entries[chosen]
+        for run in _runs(len(words), _NETWORK_RUN):
+            logs[run] += network.log_probabilities(class_weights, windows[run], targets[run])
+        for run in _runs(len(words), _SOFTMAX_RUN):
+            logs[run] += softmax.log_probabilities(
+                word_weights, vocabulary.trees, neighbours[run], entries[run]
             )
         unlisted = np.flatnonzero(entries >= len(vocabulary.words))
         yield (

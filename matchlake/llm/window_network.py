@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
@@ -38,29 +39,30 @@ class WindowNetwork:
 
     def windows(self, inputs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each token, the inputs around it in its own document; its own is left out."""
-        places = np.arange(len(inputs)) + self.radius * (arrays.owners(bounds) + 1)
-        padded = np.full(len(inputs) + self.radius * len(bounds), PADDING)
-        padded[places] = inputs
-        sides = [shift for shift in range(-self.radius, self.radius + 1) if shift]
-        return np.stack([padded[places + shift] for shift in sides], axis=1)
+        starts = np.arange(len(inputs)) + self.radius * arrays.owners(bounds)
+        padded = np.full(len(inputs) + self.radius * len(bounds), PADDING, inputs.dtype)
+        padded[self.radius :][starts] = inputs
+        sides = [shift for shift in range(2 * self.radius + 1) if shift != self.radius]
+        return np.stack([padded[shift:].take(starts) for shift in sides], axis=1)
 
     def log_probabilities(
         self, weights: np.ndarray, windows: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
-        *_, logits = self._forward(weights, windows)
-        return logits[targets, np.arange(len(targets))] - np.log(np.exp(logits).sum(axis=0))
+        *_, logits = self._forward(self._layers(weights), windows)
+        own = logits.take(_cells_of(targets))
+        return own - np.log(np.exp(logits, out=logits).sum(axis=0))
 
     def gradient(self, weights: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Of the mean negative log-probability of `targets`."""
-        embedded, hidden, logits = self._forward(weights, windows)
-        embedding, first, _, second, _ = self._layers(weights)
-        errors = np.exp(logits)
+        embedding, first, _, second, _ = layers = self._layers(weights)
+        embedded, hidden, logits = self._forward(layers, windows)
+        errors = np.exp(logits, out=logits)
         errors /= errors.sum(axis=0) * len(targets)
-        errors[targets, np.arange(len(targets))] -= 1 / len(targets)
-        hidden_errors = (second.T @ errors) * (hidden > 0)
-        cells = np.arange(embedding.size).reshape(embedding.shape).take(windows, axis=0)
+        errors.ravel()[_cells_of(targets)] -= 1 / len(targets)
+        hidden_errors = second.T @ errors
+        hidden_errors *= hidden > 0
         parts = [
-            np.bincount(cells.ravel(), (hidden_errors.T @ first).ravel(), embedding.size),
+            _row_sums(embedding.shape, windows, hidden_errors.T @ first),
             hidden_errors @ embedded,
             hidden_errors.sum(axis=1),
             errors @ hidden.T,
@@ -85,12 +87,14 @@ class WindowNetwork:
             weights = weights[math.prod(shape) :]
         return layers
 
-    def _forward(self, weights: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _forward(self, layers: list[np.ndarray], windows: np.ndarray) -> tuple[np.ndarray, ...]:
         """The later layers have a column per token, which makes the softmax's sums fast."""
-        embedding, first, hidden_bias, second, class_bias = self._layers(weights)
+        embedding, first, hidden_bias, second, class_bias = layers
         embedded = embedding.take(windows, axis=0).reshape(len(windows), first.shape[1])
-        hidden = np.maximum(first @ embedded.T + hidden_bias, 0)
-        logits = second @ hidden + class_bias
+        hidden = first @ embedded.T
+        hidden += hidden_bias
+        logits = second @ np.maximum(hidden, np.zeros_like(hidden[0]), out=hidden)
+        logits += class_bias
         logits -= logits.max(axis=0)
         return embedded, hidden, logits
 
@@ -106,6 +110,30 @@ class RmsProp:
 
     def step(self, gradient: np.ndarray) -> None:
         self._steps += 1
-        self._mean_squares += (1 - self._DECAY) * (gradient * gradient + 1e-12 - self._mean_squares)
-        rate = self._rate * math.sqrt(1 - self._DECAY**self._steps)
-        self.weights -= rate * gradient / np.sqrt(self._mean_squares)
+        work = np.square(gradient)
+        work += 1e-12
+        work -= self._mean_squares
+        work *= 1 - self._DECAY
+        self._mean_squares += work
+        np.multiply(gradient, self._rate * math.sqrt(1 - self._DECAY**self._steps), out=work)
+        work /= np.sqrt(self._mean_squares)
+        self.weights -= work
+
+
+def _cells_of(rows: np.ndarray) -> np.ndarray:
+    """Flat places in a matrix with a column per token, given one row for each."""
+    return rows * len(rows) + np.arange(len(rows))
+
+
+def _row_sums(shape: tuple[int, int], rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A table of `values` summed by row; as complex numbers, two columns are added at once."""
+    kind = float if shape[1] % 2 else complex
+    sums = np.zeros(shape).view(kind)
+    cells = _cell_numbers(sums.shape).take(rows, axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), values.astype(float).ravel().view(kind))
+    return sums.view(float)
+
+
+@lru_cache(maxsize=1)
+def _cell_numbers(shape: tuple[int, int]) -> np.ndarray:
+    return np.arange(math.prod(shape)).reshape(shape)

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import batched, pairwise
 
 import numpy as np
 
+from matchlake.llm import arrays
+
 _ROOT = -1
+# A walk up the trees takes some NumPy calls for each level, so several minibatches share one.
+_BATCHES_PER_WALK = 32
+
+Minibatches = Iterable[tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -14,11 +23,13 @@ class WordTrees:
     """A Huffman tree over the words of each class, with forks numbered from the most used.
 
     Fork f has the branches 2f and 2f + 1; `odds` has the log of the ratio of their uses.
+    `depths` has the number of forks above each word.
     """
 
     branch_to_word: np.ndarray
     branch_to_fork: np.ndarray
     odds: np.ndarray
+    depths: np.ndarray
 
     @classmethod
     def grow(cls, classes: np.ndarray, uses: np.ndarray) -> WordTrees:
@@ -39,18 +50,31 @@ class WordTrees:
         branches = np.full(size, _ROOT, np.int32)
         branches[children.ravel()] = np.arange(children.size)
         odds = np.log(mass[children[:, 0]] / mass[children[:, 1]]).astype(np.float32)
-        return cls(branches[: len(uses)], branches[len(uses) + order], odds)
-
-    def paths(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each fork on the way to each word: the word's place, the fork, and the side (±1)."""
-        places, branches, steps = np.arange(len(words)), self.branch_to_word[words], []
-        while len(places):
-            (inner,) = (branches != _ROOT).nonzero()
-            places, branches = places.take(inner), branches.take(inner)
-            steps.append((places, branches))
-            branches = self.branch_to_fork.take(branches >> 1)
-        places, branches = (np.concatenate(part, dtype=np.intp) for part in zip(*steps))
-        return places, branches >> 1, 1 - 2 * (branches & 1).astype(np.float32)
+        depths = np.zeros(size, np.uint8)
+        for pairs in reversed(joined):
+            size -= len(pairs)
+            depths[pairs] = depths[size : size + len(pairs), None] + 1
+        return cls(branches[: len(uses)], branches[len(uses) + order], odds, depths[: len(uses)])
+
+    def deepest_first(self, words: np.ndarray) -> np.ndarray:
+        """The places of the words that have a fork above them, by falling depth."""
+        depths = self.depths.take(words)
+        return np.argsort(~depths, kind="stable")[: np.count_nonzero(depths)]
+
+    def climb(self, words: np.ndarray) -> Iterator[np.ndarray]:
+        """The branches at each level above words given deepest first; each level is a prefix."""
+        branches = self.branch_to_word.take(words)
+        for climbing in len(words) - np.cumsum(np.bincount(self.depths.take(words)))[:-1]:
+            yield branches[:climbing]
+            branches = self.branch_to_fork.take(branches[:climbing] >> 1)
+
+    def paths(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The branches above each word, end to end, and their bounds."""
+        bounds, order = arrays.bounds_of(self.depths.take(words)), self.deepest_first(words)
+        starts, paths = bounds.take(order), np.empty(bounds[-1], np.int32)
+        for level, branches in enumerate(self.climb(words.take(order))):
+            paths[level:][starts[: len(branches)]] = branches
+        return paths, bounds
 
 
 @dataclass(frozen=True)
@@ -83,9 +107,16 @@ class TreeSoftmax:
         self, weights: np.ndarray, trees: WordTrees, windows: np.ndarray, words: np.ndarray
     ) -> np.ndarray:
         """Of each word among the words of its class."""
-        places, *_, margins = self._forward(weights, trees, windows, words)
-        logs = np.minimum(margins, 0) - np.log(1 + np.exp(-np.abs(margins)))
-        return np.bincount(places, logs, len(words))
+        embedding, fork_vectors = self._tables(weights)
+        order = trees.deepest_first(words)
+        contexts = _contexts(embedding, self._rows(windows.take(order, axis=0)))
+        logs = np.zeros(len(order))
+        for branches in trees.climb(words.take(order)):
+            forks, climbing = branches >> 1, slice(len(branches))
+            moves = _dots(fork_vectors.take(self._rows(forks), axis=0), contexts[climbing])
+            margins = _sides(branches) * (trees.odds.take(forks) + moves)
+            logs[climbing] += np.minimum(margins, 0) - np.log(1 + np.exp(-np.abs(margins)))
+        return np.bincount(order, logs, len(words))
 
     def descend(
         self,
@@ -93,51 +124,86 @@ class TreeSoftmax:
         squares: np.ndarray,
         rate: float,
         trees: WordTrees,
-        windows: np.ndarray,
-        words: np.ndarray,
+        minibatches: Minibatches,
     ) -> None:
-        """One AdaGrad step, in place, on only the vectors that these words use."""
-        places, forks, sides, own, contexts, margins = self._forward(weights, trees, windows, words)
-        errors = (sides * (1 - np.tanh(margins / 2)) / 2)[:, None]
-        by_word = np.zeros((len(words), self.dimension), np.float32)
-        _add_rows(by_word, places, own * errors)
-        by_neighbour = (by_word @ self._rotations(windows.shape[1]).T).reshape(-1, self.dimension)
-        slopes = [(windows.ravel(), by_neighbour), (forks, contexts * errors)]
-        for table, summed, (ranks, slope) in zip(self._tables(weights), squares, slopes):
-            rows = self._rows(ranks)
-            np.add.at(summed, rows, _dots(slope, slope).view(np.float32))
-            slope *= (rate / np.sqrt(summed[rows]))[:, None]
-            _add_rows(table, rows, slope)
+        """One AdaGrad step for each (windows, words), in place, on only the vectors it uses."""
+        (embedding, fork_vectors), (word_squares, fork_squares) = self._tables(weights), squares
+        for neighbours, depths, forks, sides, odds in self._walks(trees, minibatches):
+            contexts, width = _contexts(embedding, neighbours), neighbours.shape[1]
+            own, by_fork = fork_vectors.take(forks, axis=0), contexts.repeat(depths, axis=0)
+            errors = 0.5 * (sides - np.tanh(0.5 * (odds + _dots(own, by_fork))))
+            own *= errors[:, None]
+            by_word = np.add.reduceat(_pairs(own), np.cumsum(depths) - depths).view(np.float32)
+
+            sizes = errors * errors * _dots(contexts, contexts).repeat(depths)
+            by_fork *= (errors * _adapted(rate, fork_squares, forks, sizes))[:, None]
+            _add_rows(fork_vectors, forks, by_fork)
+
+            # A rotation keeps a gradient's size, so it is the same for all of a word's neighbours.
+            rows, sizes = neighbours.ravel(), _dots(by_word, by_word).repeat(width)
+            rotated = by_word @ _rotations(width, self.dimension).T
+            by_neighbour = rotated.reshape(-1, self.dimension)
+            by_neighbour *= _adapted(rate, word_squares, rows, sizes)[:, None]
+            _add_rows(embedding, rows, by_neighbour)
 
     def _tables(self, weights: np.ndarray) -> np.ndarray:
         return weights.reshape(2, self.vectors, self.dimension)
 
     def _rows(self, ranks: np.ndarray) -> np.ndarray:
         half = self.vectors // 2
-        return np.minimum(ranks, half + (ranks & half - 1))
+        return np.minimum(ranks, half + (ranks & half - 1)).astype(np.intp, copy=False)
 
-    def _rotations(self, width: int) -> np.ndarray:
-        """Sums a window's embeddings, each rotated by its place so that order counts."""
-        targets = np.add.outer(np.arange(width), np.arange(self.dimension)) % self.dimension
-        return np.eye(self.dimension, dtype=np.float32)[targets.ravel()]
+    def _walks(self, trees: WordTrees, minibatches: Minibatches) -> Iterator[tuple]:
+        """Per minibatch: the neighbours' rows and depth by word, and row, side and odds by fork.
 
-    def _forward(
-        self, weights: np.ndarray, trees: WordTrees, windows: np.ndarray, words: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        embedding, fork_vectors = self._tables(weights)
-        embedded = embedding.take(self._rows(windows), axis=0).reshape(len(words), -1)
-        summed = embedded @ self._rotations(windows.shape[1])
-        places, forks, sides = trees.paths(words)
-        own, contexts = fork_vectors.take(self._rows(forks), axis=0), summed.take(places, axis=0)
-        margins = sides * (trees.odds[forks] + _dots(own, contexts))
-        return places, forks, sides, own, contexts, margins
+        A word that is alone in its class has no fork and so no gradient; it is not among them.
+        """
+        for group in batched(minibatches, _BATCHES_PER_WALK):
+            neighbours, climbers = [], []
+            for windows, words in group:
+                order = trees.deepest_first(words)
+                neighbours.append(self._rows(windows.take(order, axis=0)))
+                climbers.append(words.take(order))
+            branches, bounds = trees.paths(np.concatenate(climbers))
+            forks, depths = branches >> 1, np.diff(bounds)
+            rows, sides, odds = self._rows(forks), _sides(branches), trees.odds.take(forks)
+            cuts = arrays.bounds_of([len(words) for words in climbers])
+            for around, (first, last) in zip(neighbours, pairwise(cuts)):
+                steps = slice(bounds[first], bounds[last])
+                yield around, depths[first:last], rows[steps], sides[steps], odds[steps]
+
+
+def _contexts(embedding: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    rotations = _rotations(neighbours.shape[1], embedding.shape[1])
+    return embedding.take(neighbours, axis=0).reshape(-1, len(rotations)) @ rotations
+
+
+@lru_cache(maxsize=1)
+def _rotations(width: int, dimension: int) -> np.ndarray:
+    """Sums a window's embeddings, each rotated by its place so that order counts."""
+    targets = np.add.outer(np.arange(width), np.arange(dimension)) % dimension
+    return np.eye(dimension, dtype=np.float32)[targets.ravel()]
+
+
+def _sides(branches: np.ndarray) -> np.ndarray:
+    return 1 - 2 * (branches & 1).astype(np.float32)
 
 
 def _dots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", first, second)
 
 
+def _adapted(rate: float, squares: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Add squared gradients to the sums of their `rows`, and return the rate for each."""
+    np.add.at(squares, rows, sizes.view(np.float32))
+    return rate / np.sqrt(squares.take(rows))
+
+
+def _pairs(vectors: np.ndarray) -> np.ndarray:
+    """NumPy sums and scatters rows column by column; as complex numbers, two columns go at once."""
+    return vectors.view(np.complex64)
+
+
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """NumPy scatters fast only column by column; as complex numbers, two columns go at once."""
-    for column, added in zip(table.view(np.complex64).T, values.view(np.complex64).T):
+    for column, added in zip(_pairs(table).T, _pairs(values).T.copy()):
         np.add.at(column, rows, added)

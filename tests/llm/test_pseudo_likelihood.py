@@ -1,10 +1,14 @@
+import cProfile
 import math
+import pstats
 import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from matchlake.llm import pseudo_likelihood
 from matchlake.llm.pseudo_likelihood import Training, fit_masked_model, pseudo_likelihood_scores
 from matchlake.llm.window_network import WindowNetwork
 from matchlake.llm.word_tree import TreeSoftmax, WordTrees
@@ -93,6 +97,72 @@ def test_the_words_of_each_class_share_a_probability_of_one_in_any_context():
         assert np.bincount(classes, np.exp(logs)) == pytest.approx(np.ones(4))
 
 
+def plain_steps(trees: WordTrees, tables: np.ndarray, windows: np.ndarray, words: np.ndarray):
+    """Fork by fork: the word's place, the rows used, the context, the side and its probability."""
+    half = tables.shape[1] // 2
+
+    def row(rank: int) -> int:
+        return rank if rank < half else half + rank % half
+
+    for place, (window, word) in enumerate(zip(windows, words)):
+        rows, branch = [row(rank) for rank in window], trees.branch_to_word[word]
+        context = sum(np.roll(tables[0, own], shift) for shift, own in enumerate(rows))
+        while branch >= 0:
+            fork, side = branch // 2, 1 - 2 * (branch % 2)
+            odds = trees.odds[fork] + tables[1, row(fork)] @ context
+            yield place, rows, row(fork), context, side, 1 / (1 + math.exp(-side * odds))
+            branch = trees.branch_to_fork[fork]
+
+
+def test_the_softmax_learns_and_scores_as_plain_adagrad_does_fork_by_fork():
+    chance, softmax, rate = np.random.default_rng(0), TreeSoftmax(vectors=16), 0.3
+    trees = WordTrees.grow(np.append(chance.integers(0, 3, 99), 3), chance.integers(1, 1000, 100))
+    chosen = [np.array([99, 99]), *(chance.integers(70, 100, size) for size in range(1, 40))]
+    minibatches = [(chance.integers(0, 100, (len(words), 4)), words) for words in chosen]
+    weights, squares = softmax.initial_weights(), softmax.initial_squares()
+    tables, summed = weights.reshape(2, 16, -1).astype(float), squares.astype(float)
+    for minibatch in minibatches:
+        slopes = Counter()
+        for place, rows, fork, context, side, share in plain_steps(trees, tables, *minibatch):
+            slopes[1, fork, len(slopes)] = side * (1 - share) * context
+            for shift, row in enumerate(rows):
+                slopes[0, row, (place, shift)] += side * (1 - share) * np.roll(tables[1, fork], -shift)
+        for (table, row, _), slope in slopes.items():
+            summed[table, row] += slope @ slope
+        for (table, row, _), slope in slopes.items():
+            tables[table, row] += rate * slope / math.sqrt(summed[table, row])
+    softmax.descend(weights, squares, rate, trees, minibatches)
+    assert weights == pytest.approx(tables.ravel(), abs=1e-5)
+
+    scored, logs = (chance.integers(0, 100, (100, 4)), np.arange(100)), np.zeros(100)
+    for place, *_, share in plain_steps(trees, tables, *scored):
+        logs[place] += math.log(share)
+    assert softmax.log_probabilities(weights, trees, *scored) == pytest.approx(logs, abs=1e-4)
+
+
+def test_scoring_takes_few_calls_for_many_words(spark):
+    text = prose(0, 200_000, 20_000)
+    model = fit_masked_model(documents(spark, {1: text}), Training(epochs=0))
+    batches = iter([pa.record_batch({"doc_id": [1], "text": [text.encode()]})])
+    with cProfile.Profile() as profile:
+        (scored,) = pseudo_likelihood._score(batches, model.training, model.weights, model.vocabulary)
+    assert scored[2] == pytest.approx([unigram_likelihoods({1: text})[1]], rel=1e-4)
+    assert pstats.Stats(profile).total_calls < 10_000
+
+
+def test_many_distinct_words_are_counted_in_few_shuffled_rows():
+    text = " ".join(f"word{number % 50_000}" for number in range(60_000)).encode()
+    ((*_, uses),) = pseudo_likelihood._count_words(iter([pa.record_batch({"text": [text]})]))
+    assert len(uses) < 5_000
+    assert Counter(uses.flatten().to_pylist()) == {1: 40_000, 2: 10_000}
+
+
+def test_a_table_without_words_scores_zero(spark):
+    docs = documents(spark, {1: None, 2: " "})
+    scores = fit_masked_model(docs).score(docs)
+    assert rows_of(scores, "doc_id", "n_words", "log_likelihood") == [(1, 0, 0), (2, 0, 0)]
+
+
 def test_an_empty_table_has_no_scores(spark):
     docs = documents(spark, {})
     assert rows_of(fit_masked_model(docs).score(docs)) == []
