@@ -1,7 +1,9 @@
 import cProfile
+import gc
 import math
 import pstats
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -23,6 +25,15 @@ def unigram_likelihoods(texts: dict) -> dict[int, float]:
     return {key: sum(math.log(uses[word] / total) for word in own) for key, own in words.items()}
 
 
+def release_jvm_objects(spark) -> None:
+    """Py4J frees unused JVM objects in its own thread, whose calls a profile would count too."""
+    gc.collect()
+    pending = spark.sparkContext._gateway._gateway_client.finalizer_deque
+    deadline = time.monotonic() + 60
+    while pending and time.monotonic() < deadline:
+        time.sleep(0.05)
+
+
 def test_the_gradient_equals_finite_differences():
     network = WindowNetwork(inputs=6, radius=2, dimension=3, hidden=4, classes=5)
     chance = np.random.default_rng(0)
@@ -144,6 +155,7 @@ def test_scoring_takes_few_calls_for_many_words(spark):
     text = prose(0, 200_000, 20_000)
     model = fit_masked_model(documents(spark, {1: text}), Training(epochs=0))
     batches = iter([pa.record_batch({"doc_id": [1], "text": [text.encode()]})])
+    release_jvm_objects(spark)
     with cProfile.Profile() as profile:
         (scored,) = pseudo_likelihood._score(batches, model.training, model.weights, model.vocabulary)
     assert scored[2] == pytest.approx([unigram_likelihoods({1: text})[1]], rel=1e-4)
